@@ -1,0 +1,55 @@
+"""Answering a table of JSON scoring requests, each with a list of records to score."""
+
+from pyspark.sql import DataFrame
+
+from faultdesk.functions.decision import TOP_PROBABILITY
+from faultdesk.functions.expressions import all_of, first_label
+from faultdesk.ml.features import Inputs
+from faultdesk.ml.forest import PREDICTION, Classifier
+
+RECORDS_PATH = "$.dataframe_records"
+
+OK, BAD_BODY, BAD_RECORD = "ok", "cuerpo_invalido", "registro_invalido"
+
+
+def parse_requests(requests: DataFrame, inputs: Inputs) -> DataFrame:
+    """One row per record, with its ``posicion``, its ``estado`` and the inputs as typed columns.
+
+    A record is valid if it has every input with the right JSON type. A body without records gives
+    a single row. Bodies are parsed as variants, because a fixed schema would quietly turn a number
+    into a string and lose a whole body to one bad record.
+    """
+    # The variant parser stops at the end of the first value; the bracketed text shows what follows.
+    is_one_value = "json_array_length(concat('[', cuerpo, ', 0]')) = 2"
+    listed = f"try_variant_get(try_parse_json(cuerpo), '{RECORDS_PATH}', 'array<variant>')"
+    records = requests.selectExpr(
+        "solicitud_id", f"posexplode_outer(IF({is_one_value}, {listed}, NULL)) AS (place, record)"
+    )
+    fields = [
+        *(_field(name, "double", "BIGINT|DECIMAL|DOUBLE") for name in inputs.numbers),
+        *(_field(name, "boolean", "BOOLEAN") for name in inputs.flags),
+        *(_field(name, "string", "STRING") for name in inputs.categories),
+    ]
+    complete = all_of(f"{name} IS NOT NULL" for name in inputs.names)
+    state = first_label({BAD_BODY: "place IS NULL", OK: complete}, otherwise=BAD_RECORD)
+    return records.selectExpr("solicitud_id", "place", *fields).selectExpr(
+        "solicitud_id", "nvl(place, 0) AS posicion", f"{state} AS estado", *inputs.names
+    )
+
+
+def answer_requests(requests: DataFrame, classifier: Classifier) -> DataFrame:
+    """Each record's most probable action and its probability; both null unless it is valid."""
+    scored = classifier.score(parse_requests(requests, classifier.encoding.inputs))
+    return scored.selectExpr(
+        "solicitud_id",
+        "posicion",
+        "estado",
+        f"IF(estado = '{OK}', {PREDICTION}, NULL) AS accion_predicha",
+        f"IF(estado = '{OK}', {TOP_PROBABILITY}, NULL) AS score",
+    )
+
+
+def _field(name: str, kind: str, json_types: str) -> str:
+    value = f"try_variant_get(record, '$.{name}')"
+    has_type = f"schema_of_variant({value}) RLIKE '^({json_types})'"
+    return f"IF({has_type}, try_cast({value} AS {kind}), NULL) AS {name}"
