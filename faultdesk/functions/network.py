@@ -25,5 +25,6 @@ SECTOR = ("cable_padre",)
 ELEMENT = ("cabecera", "interfaz")
 
 HEAD_END = f"IF(tecnologia = '{COAX.name}', {COAX.head_end_column}, {FIBRE.head_end_column})"
+HAS_TECHNOLOGY = f"tecnologia IN ('{COAX.name}', '{FIBRE.name}')"
 HAS_SECTOR = "cable_padre != ''"
 HAS_ELEMENT = "cabecera != '' AND interfaz != ''"

@@ -1,8 +1,8 @@
 """What a ticket must satisfy to enter silver, and the softer checks that are only reported."""
 
 from faultdesk.functions.decision import on_battery
-from faultdesk.functions.expressions import all_of, any_of, fails, one_of, quoted
-from faultdesk.functions.network import COAX, FIBRE, TECHNOLOGIES, Technology
+from faultdesk.functions.expressions import all_of, any_of, fails, quoted
+from faultdesk.functions.network import COAX, FIBRE, HAS_TECHNOLOGY, Technology
 
 
 def expect_not_null(column: str) -> str:
@@ -27,7 +27,7 @@ def expect_non_negative(column: str) -> str:
 # Keyed by the reason that is reported when the expectation is false or null.
 EXPECTATIONS = {
     "ticket_nulo": expect_not_null("ticket"),
-    "tecnologia_invalida": one_of("tecnologia", [network.name for network in TECHNOLOGIES]),
+    "tecnologia_invalida": HAS_TECHNOLOGY,
     "tiempos_incoherentes": expect_ordered("hora_caida", "hora_restablecimiento"),
     "voltaje_invalido": expect_non_negative("fuente_voltaje"),
     "amperaje_invalido": expect_non_negative("fuente_amperaje"),

@@ -18,6 +18,7 @@ from faultdesk.ml.features import (
     class_weights,
     label_number,
 )
+from faultdesk.session import spread
 from faultdesk.sources.files import Folder
 from faultdesk.sources.scratch import materialize
 
@@ -71,8 +72,7 @@ class Classifier:
         )
         # Bagging and the node cache go by row position, so the rows must come back in the same
         # order after the loss of an executor.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        stable = materialize(examples.repartition(cores))
+        stable = materialize(spread(examples))
         # Declaring the classes gives a probability also to one that no training row has.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(recipe.classes)}}
         learner = RandomForestClassifier(
@@ -107,7 +107,7 @@ class Classifier:
 
     def score(self, rows: DataFrame, prediction: str = PREDICTION) -> DataFrame:
         """Add the most probable class as ``prediction``, and the probability of each class."""
-        vectors = rows.withColumn("features", array_to_vector(F.expr(self.encoding.vector())))
+        vectors = spread(rows).withColumn("features", array_to_vector(F.expr(self.encoding.vector())))
         scored = self.forest.transform(vectors).withColumn("_p", vector_to_array("probability"))
         return scored.selectExpr(
             *rows.columns, *(f"_p[{n}] AS {name}" for n, name in enumerate(PROBABILITIES))

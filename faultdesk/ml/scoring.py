@@ -1,8 +1,8 @@
-"""Answering a table of JSON scoring requests, each with a list of records to score."""
+"""Using the action classifier: on gold, and on a table of JSON requests with records to score."""
 
 from pyspark.sql import DataFrame
 
-from faultdesk.functions.decision import TOP_PROBABILITY
+from faultdesk.functions.decision import PROBABILITIES, TOP_PROBABILITY
 from faultdesk.functions.expressions import all_of, first_label
 from faultdesk.ml.features import Inputs
 from faultdesk.ml.forest import PREDICTION, Classifier
@@ -12,6 +12,12 @@ RECORDS_PATH = "$.dataframe_records"
 OK, BAD_BODY, BAD_RECORD = "ok", "cuerpo_invalido", "registro_invalido"
 
 
+def ticket_scores(gold: DataFrame, classifier: Classifier) -> DataFrame:
+    """Each ticket's predicted action and probabilities, beside the action that the rule gives."""
+    scored = classifier.score(gold, "accion_predicha")
+    return scored.select("ticket", "accion_recomendada", "accion_predicha", *PROBABILITIES)
+
+
 def parse_requests(requests: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per record, with its ``posicion``, its ``estado`` and the inputs as typed columns.
 

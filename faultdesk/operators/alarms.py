@@ -5,22 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultdesk.functions.expressions import as_rows, columns, decoded, first_label, holds
+from faultdesk.functions.expressions import array_of, as_rows, columns, decoded, first_label, holds
 from faultdesk.functions.network import (
     COAX,
     ELEMENT,
     FIBRE,
     HAS_ELEMENT,
     HAS_SECTOR,
+    HAS_TECHNOLOGY,
     SECTOR,
     TECHNOLOGIES,
 )
 from faultdesk.functions.notification import GROUP_FORMAT, IMPACTS, URGENCIES, filled_in
-from faultdesk.functions.quality import EXPECTATIONS
 from faultdesk.functions.times import minutes_apart, slot
 from faultdesk.operators.keyed import attach
 from faultdesk.operators.layers import with_head_end
-from faultdesk.operators.ordered import as_of, later, running_in_time, so_far
+from faultdesk.operators.ordered import Timelines, as_of, later, so_far
 from faultdesk.schema import BRONZE
 
 # The formats of a ticket that is made from an alarm.
@@ -29,6 +29,8 @@ SUMMARY_FORMAT = "{descripcion} ({tecnologia}) en {ciudad}"
 
 # A ticket and an alarm up to this many whole minutes apart report the same drop.
 SAME_DROP_MINUTES = 7
+# Further apart than this, they have nothing to do with each other.
+SEARCH_MINUTES = 240
 
 _IS_OF = {network: f"cod_tecnologia = {network.alarm_code}" for network in TECHNOLOGIES}
 _TECHNOLOGY = first_label({network.name: test for network, test in _IS_OF.items()})
@@ -73,23 +75,18 @@ def alarms_to_tickets(alarms: DataFrame, cities: DataFrame) -> DataFrame:
 
 def reported_drops(tickets: DataFrame) -> DataFrame:
     """Each distinct ticket, element and start time, of open tickets too."""
-    identified = "ticket IS NOT NULL AND hora_caida IS NOT NULL"
-    return (
-        with_head_end(tickets)
-        .where(f"{identified} AND {EXPECTATIONS['tecnologia_invalida']} AND {HAS_ELEMENT}")
-        .select("ticket", *ELEMENT, "hora_caida")
-    )
+    return _on_elements(tickets).select("ticket", *ELEMENT, "hora_caida")
 
 
 def monitoring_correlation(
-    silver: DataFrame, alarms: DataFrame, search_minutes: int = 240
+    silver: DataFrame, alarms: DataFrame, search_minutes: int = SEARCH_MINUTES
 ) -> DataFrame:
     """Each ticket's nearest alarm on its element, and whether that is the same drop.
 
     Only the last alarm before the ticket and the first after it can be nearest, so those two are
     looked up and a flapping element never multiplies rows.
     """
-    drops = reported_drops(silver).distinct()
+    drops = reported_drops(silver)
     around = as_of(
         drops,
         alarms.where(HAS_ELEMENT).selectExpr("*", "inicio AS hora_caida"),
@@ -109,7 +106,7 @@ def monitoring_correlation(
     )
     minutes = "int(bigint(nearest.gap) DIV 60)"
     return (
-        attach(drops, around, [*ELEMENT, "hora_caida"])
+        attach(drops.distinct(), around, [*ELEMENT, "hora_caida"])
         .withColumn("nearest", F.expr(f"least({', '.join(candidates)})"))
         .selectExpr(
             *drops.columns,
@@ -120,22 +117,44 @@ def monitoring_correlation(
     )
 
 
+def alarms_without_ticket(
+    alarms: DataFrame, tickets: DataFrame, search_minutes: int = SEARCH_MINUTES
+) -> DataFrame:
+    """The alarms that no ticket on their element accounts for: outages that nobody followed up.
+
+    A ticket accounts for the alarms from ``search_minutes`` before its start until its end, or
+    until that long after its start if it ends sooner. An open ticket has not ended.
+    """
+    reach = f"INTERVAL {search_minutes} MINUTES"
+    end = "nvl(hora_restablecimiento, TIMESTAMP_NTZ '9999-12-31')"
+    located = alarms.where(HAS_ELEMENT).select("alarma_id", *ELEMENT, *SECTOR, "inicio", "elementos")
+    covering = as_of(
+        located,
+        _on_elements(tickets).withColumn("inicio", F.expr(f"hora_caida - {reach}")),
+        ELEMENT,
+        "inicio",
+        until=so_far("max", f"greatest({end}, hora_caida + {reach})"),
+    )
+    covered = covering.where("until >= inicio")
+    return attach(located.distinct(), covered, [*ELEMENT, "inicio"], "left_anti")
+
+
 def same_drop_matches(drops: DataFrame, alarms: DataFrame) -> DataFrame:
-    """Every distinct pair of a reported drop and an alarm on its element at nearly the same time.
+    """Every pair of a reported drop and an alarm on its element at nearly the same time.
 
-    Rows meet only within neighbouring slots of that tolerance, so the join's work follows the
-    number of matches and not the length of an element's history.
+    Rows meet only within time slots twice as long as that tolerance, so the join's work follows the
+    number of matches and not the length of an element's history. Inputs should be free of repeats.
     """
-    seconds = 60 * (SAME_DROP_MINUTES + 1)
-    own_slot = slot("hora_caida", seconds)
-    reaching = drops.selectExpr("*", f"explode(sequence({own_slot} - 1, {own_slot} + 1)) AS slot")
-    slotted = alarms.selectExpr(*ELEMENT, "alarma_id", "inicio", f"{slot('inicio', seconds)} slot")
+    reach = SAME_DROP_MINUTES + 1
+    seconds = 2 * 60 * reach
+    ends = (slot(f"inicio {sign} INTERVAL {reach} MINUTES", seconds) for sign in "-+")
+    reaching = alarms.selectExpr(*ELEMENT, "alarma_id", "inicio", f"explode({array_of(ends)}) slot")
+    slotted = drops.withColumn("slot", F.expr(slot("hora_caida", seconds)))
     minutes = f"int({minutes_apart('hora_caida', 'inicio')}) AS delta_correlacion_min"
     return (
-        attach(reaching.distinct(), slotted.distinct(), [*ELEMENT, "slot"], "inner")
+        attach(slotted, reaching, [*ELEMENT, "slot"], "inner")
         .selectExpr("ticket", "hora_caida", "alarma_id", "inicio", minutes)
-        .where(f"delta_correlacion_min <= {SAME_DROP_MINUTES}")
-        .distinct()
+        .where(f"delta_correlacion_min < {reach}")
     )
 
 
@@ -146,25 +165,22 @@ def simultaneous_failures(alarms: DataFrame, within_seconds: int = 300) -> DataF
     alarm's time window, so the alarms of a storm are never paired with each other.
     """
     drop = [*SECTOR, "tecnologia", "inicio"]
-    distinct_alarms = (
-        alarms.selectExpr("alarma_id", *SECTOR, f"{_TECHNOLOGY} AS tecnologia", "inicio")
-        .where(f"tecnologia IS NOT NULL AND {HAS_SECTOR}")
-        .distinct()
+    reports = alarms.selectExpr("alarma_id", *SECTOR, f"{_TECHNOLOGY} AS tecnologia", "inicio").where(
+        f"tecnologia IS NOT NULL AND {HAS_SECTOR}"
     )
     other = f"IF(tecnologia = '{COAX.name}', '{FIBRE.name}', '{COAX.name}')"
     reach = f"INTERVAL {within_seconds} SECONDS"
     marks = as_rows(
         [
-            {"network": other, "instant": f"inicio - {reach}", "edge": "-1", "n": "0L"},
-            {"network": "tecnologia", "instant": "inicio", "edge": "0", "n": "count"},
-            {"network": other, "instant": f"inicio + {reach}", "edge": "1", "n": "0L"},
+            {"network": other, "instant": f"inicio - {reach}", "edge": "-1"},
+            {"network": "tecnologia", "instant": "inicio", "edge": "0"},
+            {"network": other, "instant": f"inicio + {reach}", "edge": "1"},
         ]
     )
-    scanned = running_in_time(
-        distinct_alarms.groupBy(*drop).count().select(*drop, marks),
-        [*SECTOR, "network"],
+    scanned = Timelines(reports.select(*SECTOR, marks), [*SECTOR, "network"]).running(
+        reports.distinct().groupBy(*drop).count().select("*", marks),
         ["instant", "edge"],
-        seen=so_far("sum", "n"),
+        seen=so_far("sum", "IF(edge = 0, count, 0)"),
         next_alarm=later("min", "IF(edge = 0, instant, NULL)"),
     )
     counterparts = (
@@ -172,4 +188,9 @@ def simultaneous_failures(alarms: DataFrame, within_seconds: int = 300) -> DataF
         .groupBy(*drop)
         .agg(*columns(n_contrapartes="sum(edge * seen)", primera_contraparte="min(next_alarm)"))
     )
-    return attach(distinct_alarms, counterparts.where("n_contrapartes > 0"), drop, "inner")
+    return attach(reports.distinct(), counterparts.where("n_contrapartes > 0"), drop, "inner")
+
+
+def _on_elements(tickets: DataFrame) -> DataFrame:
+    identified = "ticket IS NOT NULL AND hora_caida IS NOT NULL"
+    return with_head_end(tickets).where(f"{identified} AND {HAS_TECHNOLOGY} AND {HAS_ELEMENT}")

@@ -1,31 +1,30 @@
 """Connected components of a graph that is given as a DataFrame of edges."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from faultdesk.functions.expressions import as_rows, columns
+from faultdesk.operators.keyed import attach
 from faultdesk.sources.scratch import materialize
 
+_JUMPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``) with a ``component``, one of its members.
+    """Label each ``node`` that the edges (``a``, ``b``) link to another with its ``component``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the leader among
-    itself and its neighbours, and the edges between different leaders form the next, smaller graph.
-    A fresh hash picks the leaders in each pass, so even a long chain shrinks by a constant factor
-    and the number of passes is logarithmic. Each pass is written out, which keeps lineage short.
+    The graph is contracted as in Borůvka's algorithm: nodes gather around leaders, and the edges
+    between different leaders form the next, smaller graph. A fresh hash ranks the nodes in each
+    pass, so a star collapses at once, a chain shrinks by a constant factor whatever its ids, and
+    the number of passes is logarithmic. Each pass is written out, which keeps the lineage short.
     """
     edges = materialize(_simple(edges))
     passes = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        leaders = materialize(_leaders(edges, seed))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
 
-    labels = passes.pop() if passes else _leaders(edges, 0)
+    labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
         labels = _relabel(leaders, "leader", labels)
     return labels.selectExpr("node", "leader AS component")
@@ -36,18 +35,22 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draws = (f"named_struct('draw', xxhash64({seed}, {end}), 'node', {end})" for end in "ab")
-    return (
-        edges.selectExpr("a", "b", f"least({', '.join(draws)}) AS winner")
-        .select(as_rows([{"node": "a"}, {"node": "b"}]), "winner")
-        .groupBy("node")
-        .agg(*columns(leader="min(winner).node"))
-    )
+    """Each node's best-ranked neighbour, traded for that one's own leader while it ranks better."""
+
+    def rank(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS draw, {node} AS id)"
+
+    ends = as_rows([{"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"}])
+    leaders = edges.select(ends).groupBy("node").agg(*columns(leader=f"min({rank('neighbour')}).id"))
+    for _ in range(_JUMPS):
+        leaders = attach(leaders, leaders.toDF("leader", "above"), ["leader"]).selectExpr(
+            "node", f"least({rank('leader')}, {rank('above')}).id AS leader"
+        )
+    return leaders
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    renamed = leaders.selectExpr(f"node AS {column}", "leader AS _new")
     others = [name for name in rows.columns if name != column]
-    joined = rows.join(renamed, column, "left")
+    joined = attach(rows, leaders.toDF(column, "_new"), [column])
     return joined.selectExpr(*others, f"coalesce(_new, {column}) AS {column}")

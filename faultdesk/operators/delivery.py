@@ -23,6 +23,8 @@ from faultdesk.sources.messaging import (
 
 PREVIEW_LENGTH = 80
 
+WAS_DELIVERED = one_of("status_envio", [SENT, SIMULATED])
+
 
 def alert_outbox(alerts: DataFrame, priority: str = "P1", k: int = 10) -> DataFrame:
     """A simulated send of the ``k`` alerts of one priority that affect the most customers."""
@@ -48,10 +50,8 @@ def unsent_alerts(alerts: DataFrame, audit: DataFrame) -> DataFrame:
 
 def send_schedule(alerts: DataFrame, per_second: float = MESSAGES_PER_SECOND) -> DataFrame:
     """Each ticket's most pressing alert, with its place in the queue and its second to be sent."""
-    order = "prioridad, clientes_afectados DESC, grupo_whatsapp NULLS LAST"
-    first_alerts = first_per_group(alerts, ["ticket"], order)
     queue_order = ["prioridad", F.desc("clientes_afectados"), "ticket"]
-    numbered = number_rows(first_alerts, queue_order, "posicion")
+    numbered = number_rows(_most_pressing(alerts), queue_order, "posicion")
     return numbered.withColumn("segundo", F.expr(f"bigint((posicion - 1) / {per_second})"))
 
 
@@ -96,13 +96,23 @@ def send_attempts(schedule: DataFrame, messenger: Messenger, senders: int) -> Da
 
 def delivery_report(audit: DataFrame) -> DataFrame:
     """Per ticket, its attempts and whether it is still pending, was delivered, or went out twice."""
-    delivered = one_of("status_envio", [SENT, SIMULATED])
     figures = columns(
         n_intentos="count(*)",
-        n_envios=f"count_if({delivered})",
+        n_envios=f"count_if({WAS_DELIVERED})",
         n_errores=f"count_if(status_envio = '{FAILED}')",
-        primer_envio=f"min(IF({delivered}, {audit_time('ts_envio_utc')}, NULL))",
+        primer_envio=f"min(IF({WAS_DELIVERED}, {audit_time('ts_envio_utc')}, NULL))",
     )
     state = first_label({"pendiente": "n_envios = 0", "entregado": "n_envios = 1"}, "doble")
     attempts = audit.where("ticket IS NOT NULL").distinct()
     return attempts.groupBy("ticket").agg(*figures).withColumn("estado", F.expr(state))
+
+
+def retry_queue(alerts: DataFrame, audit: DataFrame) -> DataFrame:
+    """The most pressing alert of each ticket that was tried but never delivered, with its tries."""
+    pending = delivery_report(audit).where("n_envios = 0").select("ticket", "n_intentos")
+    return attach(_most_pressing(alerts), pending, ["ticket"], "inner")
+
+
+def _most_pressing(alerts: DataFrame) -> DataFrame:
+    order = "prioridad, clientes_afectados DESC, grupo_whatsapp NULLS LAST"
+    return first_per_group(alerts, ["ticket"], order)

@@ -7,6 +7,31 @@ from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import all_of
 
+# A key is hot from about this many rows, as estimated from this share of the table.
+HOT_KEY_ROWS = 5000
+PROBED_SHARE = 0.01
+# Any key that is not among this many heaviest holds at most 0.05% of the rows.
+MAX_HOT_KEYS = 2000
+
+
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A condition that holds for the keys with very many rows, so that their work can be split.
+
+    It only steers how work is spread: results must not depend on which keys it picks.
+    """
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    heaviest = (
+        rows.select(*keys)
+        .sample(PROBED_SHARE, seed=0)
+        .groupBy(F.expr(fingerprint))
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * PROBED_SHARE)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    listed = ", ".join(f"{key}L" for key, _ in heaviest)
+    return f"{fingerprint} IN ({listed})" if listed else "false"
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-key figures back onto rows; a null key matches a null key.

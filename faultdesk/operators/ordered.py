@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import columns
 from faultdesk.functions.times import HOUR, slot
+from faultdesk.operators.keyed import is_hot_key
 from faultdesk.sources.scratch import materialize
 
 Combine = Literal["sum", "min", "max"]
@@ -38,30 +39,37 @@ def later(combine: Combine, value: str) -> Measure:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: str,
+    split: str = "true",
+    **measures: Measure,
 ) -> DataFrame:
     """Add running aggregates per key, as ``OVER (PARTITION BY keys ORDER BY order)`` would.
 
-    ``block`` is an expression that never decreases along ``order``; it cuts a key's rows into
-    pieces that are scanned in parallel. Each piece starts from a seed row that carries the total of
-    the pieces before (or after) it, so only one row per block ever meets the rest of its key.
-    A measure over no rows is null.
+    ``block`` is an expression that never decreases along ``order``. It cuts the rows of each key
+    that meets the condition ``split`` into pieces that are scanned in parallel. A piece starts from
+    a seed row that carries the total of the pieces before (or after) it, so only one row per block
+    ever meets the rest of its key. A measure over no rows is null.
     """
-    blocked = rows.select(
-        "*", *columns(_block=block, **{name: m.value for name, m in measures.items()})
-    )
-    totals = blocked.groupBy(*keys, "_block").agg(
-        *columns(**{name: f"{m.combine}({name})" for name, m in measures.items()})
-    )
+    values = {name: measure.value for name, measure in measures.items()}
+    totals = {name: f"{measure.combine}({name})" for name, measure in measures.items()}
     carried = {
         name: _over(name, measure._replace(includes_current=False), keys, ["_block"])
         for name, measure in measures.items()
     }
-    seeds = totals.select(*keys, "_block", *columns(_seed="true", **carried))
     scanned = {
         name: F.expr(_over(name, measure, [*keys, "_block"], order, first="_seed NULLS LAST, "))
         for name, measure in measures.items()
     }
+    blocked = rows.select("*", *columns(_block=f"IF({split}, {block}, 0)", **values))
+    seeds = (
+        blocked.where(split)
+        .groupBy(*keys, "_block")
+        .agg(*columns(**totals))
+        .select(*keys, "_block", *columns(_seed="true", **carried))
+    )
     return (
         blocked.unionByName(seeds, allowMissingColumns=True)
         .withColumns(scanned)
@@ -70,11 +78,19 @@ def running(
     )
 
 
-def running_in_time(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
-) -> DataFrame:
-    """``running`` for an order that starts with a timestamp, in blocks of one hour."""
-    return running(rows, keys, order, slot(order[0], HOUR), **measures)
+class Timelines:
+    """Scans along time per key, in which the hot keys of ``rows`` are cut into hours.
+
+    Cutting every key would double the data for nothing, since most have a row in few of the hours.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self._is_hot = is_hot_key(rows, keys)
+
+    def running(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+        """``running`` for an order that starts with a timestamp."""
+        return running(rows, self._keys, order, slot(order[0], HOUR), self._is_hot, **measures)
 
 
 def as_of(
@@ -86,15 +102,13 @@ def as_of(
     where an inequality join would pair every probe with all of its key's events.
     """
     values = columns(**{name: measure.value for name, measure in measures.items()})
-    per_instant = {name: f"{measure.combine}({name})" for name, measure in measures.items()}
-    timeline = (
-        events.select(*keys, time, *values)
-        .unionByName(probes.selectExpr(*keys, time, "true AS _asked"), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(*columns(_asked="any(_asked)", **{f"_{n}": total for n, total in per_instant.items()}))
+    marks = events.select(*keys, time, *values).unionByName(
+        probes.selectExpr(*keys, time, "true AS _asked"), allowMissingColumns=True
     )
+    per_instant = {f"_{name}": f"{measure.combine}({name})" for name, measure in measures.items()}
+    instants = marks.groupBy(*keys, time).agg(*columns(_asked="any(_asked)", **per_instant))
     totals = {name: measure._replace(value=f"_{name}") for name, measure in measures.items()}
-    scanned = running_in_time(timeline, keys, [time], **totals)
+    scanned = Timelines(marks, keys).running(instants, [time], **totals)
     return scanned.where("_asked").select(*keys, time, *measures)
 
 

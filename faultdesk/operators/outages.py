@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from faultdesk.functions.decision import ACTIONS, decide, self_restore_rate
 from faultdesk.functions.expressions import as_rows, columns, first_label
 from faultdesk.functions.network import ELEMENT, HAS_ELEMENT, HAS_SECTOR, SECTOR
-from faultdesk.functions.times import minutes_apart, month_of
+from faultdesk.functions.numbers import rounded_ratio
+from faultdesk.functions.times import HOUR, minutes_apart, month_of, slot
 from faultdesk.operators.components import connected_components
 from faultdesk.operators.keyed import attach
 from faultdesk.operators.layers import with_head_end
-from faultdesk.operators.ordered import earlier, later, running_in_time, so_far
+from faultdesk.operators.ordered import Timelines, earlier, later, running, so_far
 from faultdesk.sources.scratch import materialize
 
 # The columns through which follow-up tickets refer to the same incident.
@@ -72,12 +73,8 @@ def failing_elements_estimate(silver: DataFrame) -> DataFrame:
 
 def repeat_faults(silver: DataFrame, within_hours: int = 168) -> DataFrame:
     """The elements that failed again soon after being restored: repairs that did not hold."""
-    outages = (
-        with_head_end(silver)
-        .where(HAS_ELEMENT)
-        .groupBy(*ELEMENT, "hora_caida")
-        .agg(*columns(fin="max(hora_restablecimiento)"))
-    )
+    tickets = with_head_end(silver).where(HAS_ELEMENT)
+    outages = _outages(tickets, ELEMENT)
     previous = earlier("max", "struct(hora_caida, fin)")
     relapse = f"hora_caida BETWEEN previous.fin AND previous.fin + INTERVAL {within_hours} HOURS"
     figures = columns(
@@ -85,7 +82,7 @@ def repeat_faults(silver: DataFrame, within_hours: int = 168) -> DataFrame:
         n_reincidencias=f"count_if({relapse})",
         ultima_reincidencia=f"max(IF({relapse}, hora_caida, NULL))",
     )
-    in_sequence = running_in_time(outages, ELEMENT, ["hora_caida"], previous=previous)
+    in_sequence = Timelines(tickets, ELEMENT).running(outages, ["hora_caida"], previous=previous)
     return in_sequence.groupBy(*ELEMENT).agg(*figures).where("n_reincidencias > 0")
 
 
@@ -93,10 +90,10 @@ def sector_downtime(silver: DataFrame) -> DataFrame:
     """Each sector's periods of unavailability, with overlapping or touching tickets merged."""
     tickets = silver.where(HAS_SECTOR)
     start = [*SECTOR, "hora_caida"]
-    outages = tickets.groupBy(*start).agg(*columns(fin="max(hora_restablecimiento)"))
-    covered = running_in_time(outages, SECTOR, ["hora_caida"], down_until=earlier("max", "fin"))
+    outages, timelines = _outages(tickets, SECTOR), Timelines(tickets, SECTOR)
+    covered = timelines.running(outages, ["hora_caida"], down_until=earlier("max", "fin"))
     period_start = so_far("max", "IF(down_until >= hora_caida, NULL, hora_caida)")
-    periods = running_in_time(covered, SECTOR, ["hora_caida"], inicio=period_start)
+    periods = timelines.running(covered, ["hora_caida"], inicio=period_start)
     figures = columns(
         fin="max(hora_restablecimiento)",
         minutos=minutes_apart("inicio", "max(hora_restablecimiento)"),
@@ -107,6 +104,30 @@ def sector_downtime(silver: DataFrame) -> DataFrame:
     return in_periods.groupBy(*SECTOR, "inicio").agg(*figures)
 
 
+def sector_availability(periods: DataFrame) -> DataFrame:
+    """The service-level report: per sector and month with downtime, the share of time in service.
+
+    Takes the periods of ``sector_downtime``; one that runs past a month's end is divided there.
+    """
+    months = "sequence(trunc(inicio, 'month'), trunc(fin, 'month'), INTERVAL 1 MONTH)"
+    in_months = periods.selectExpr("*", f"explode({months}) AS month").select(
+        *SECTOR,
+        "month",
+        *columns(
+            since="greatest(inicio, CAST(month AS TIMESTAMP_NTZ))",
+            until="least(fin, CAST(add_months(month, 1) AS TIMESTAMP_NTZ))",
+        ),
+    )
+    down, length = "bigint(sum(until - since))", "(86400L * day(last_day(month)))"
+    figures = columns(
+        mes=month_of("month"),
+        n_periodos="count(*)",
+        minutos_caido=f"{down} DIV 60",
+        pct_disponibilidad=rounded_ratio(f"100 * ({length} - {down})", length, 3),
+    )
+    return in_months.where("until > since").groupBy(*SECTOR, "month").agg(*figures).drop("month")
+
+
 def crew_peak_demand(silver: DataFrame) -> DataFrame:
     """For each region and day, the most faults that needed someone on site at the same moment."""
     jobs = (
@@ -118,8 +139,13 @@ def crew_peak_demand(silver: DataFrame) -> DataFrame:
     changes = (
         jobs.select("region", edges).groupBy("region", "since").agg(*columns(change="sum(change)"))
     )
-    stretches = running_in_time(
-        changes, ["region"], ["since"], active=so_far("sum", "change"), until=later("min", "since")
+    stretches = running(
+        changes,
+        ["region"],
+        ["since"],
+        slot("since", HOUR),
+        active=so_far("sum", "change"),
+        until=later("min", "since"),
     )
     days = "sequence(date(since), date(until - INTERVAL 1 MICROSECOND))"
     moment = "greatest(since, CAST(dia AS TIMESTAMP_NTZ))"
@@ -155,3 +181,8 @@ def linked_ticket_groups(bronze: DataFrame, links: Sequence[str] = LINK_COLUMNS)
         .join(linked, "ticket", "left")
         .selectExpr("ticket", "nvl(first, ticket) AS incidente", "nvl(size, 1) AS n_tickets")
     )
+
+
+def _outages(tickets: DataFrame, place: Sequence[str]) -> DataFrame:
+    """One row per place and start time, with the latest end (``fin``) among its tickets."""
+    return tickets.groupBy(*place, "hora_caida").agg(*columns(fin="max(hora_restablecimiento)"))

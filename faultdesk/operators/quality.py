@@ -43,14 +43,13 @@ def quality_report(bronze: DataFrame) -> DataFrame:
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, with their numbers of rows and of different rows.
 
-    Rows are compared by a SHA-256 digest, so their long texts are never shuffled.
+    Rows are compared by a 128-bit fingerprint, so their long texts are never shuffled.
     """
-    # Adding zero turns -0.0 into 0.0, which SQL holds to be equal.
-    values = (f"{n} + 0D AS {n}" if kind == "double" else n for n, kind in rows.dtypes)
-    to_microseconds = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    digest = f"unhex(sha2(to_json(struct({', '.join(values)}), {to_microseconds}), 256))"
+    # The hash skips nulls, so it is also told where they are.
+    content = [*rows.columns, *(f"isnull({name})" for name in rows.columns)]
+    halves = (F.expr(f"xxhash64({', '.join(parts)})") for parts in (content, content[::-1]))
     return (
-        rows.groupBy(key, *columns(version=digest))
+        rows.groupBy(key, *halves)
         .count()
         .groupBy(key)
         .agg(*columns(n_filas="sum(count)", n_sobrantes="sum(count) - 1", n_versiones="count(*)"))

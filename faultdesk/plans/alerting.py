@@ -1,5 +1,6 @@
 """Publishing the alert queue, sending from it, and keeping the audit of what was sent."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import reduce
 
@@ -13,6 +14,7 @@ from faultdesk.operators.alerts import (
     alerts_by_priority,
 )
 from faultdesk.operators.delivery import (
+    WAS_DELIVERED,
     alert_outbox,
     send_attempts,
     send_schedule,
@@ -30,6 +32,8 @@ WAVE = timedelta(minutes=2)
 # After this long, a ticket that a run has claimed but not audited is free for other runs.
 CLAIM_LIFETIME = timedelta(hours=1)
 
+_NEEDED_TO_SEND = ("ticket", "grupo_whatsapp", "prioridad", "clientes_afectados", "mensaje")
+
 
 def publish_alert_view(lake: Lakehouse) -> None:
     """Create or replace the catalog view that shows stored gold's current alerts."""
@@ -74,23 +78,34 @@ def record_simulated_sends(audit: Log, alerts: DataFrame) -> DataFrame:
     return audit.append_new(simulated_sends(alerts), ["ticket"])
 
 
-def deliver_alerts(lake: Lakehouse, messenger: Messenger, senders: int = 8) -> DataFrame:
+def deliver_alerts(
+    lake: Lakehouse, messenger: Messenger, senders: int = 4, retry_failed: bool = False
+) -> DataFrame:
     """Send each unsent ticket's alert, most pressing first, and return the audit rows added.
 
+    With ``retry_failed``, tickets whose attempts have all failed count as unsent.
+
     The queue goes out in waves. A wave's tickets are claimed before anything is sent, so runs that
     overlap never take the same ticket; the rate limit, however, is kept by each run on its own.
     """
     audit = audit_log(lake)
     claims = lake.log("gold", "envios_reclamados", "Alerts that a run has taken on", "alert queue")
-    schedule = send_schedule(unsent_alerts(load_alerts(lake), audit.snapshot()))
-    length = schedule.count()
-    per_wave = int(messenger.per_second * WAVE.total_seconds()) if messenger.per_second else length
     still_claimed = f"reclamado > now() - INTERVAL {CLAIM_LIFETIME.total_seconds()} SECONDS"
 
+    def unsent(alerts: DataFrame) -> DataFrame:
+        return unsent_alerts(alerts, audit.snapshot().where(WAS_DELIVERED if retry_failed else "true"))
+
+    schedule = send_schedule(unsent(load_alerts(lake).select(*_NEEDED_TO_SEND)))
     attempts = []
-    for sent in range(0, length, max(per_wave, 1)):
-        wave = schedule.where(F.col("posicion").between(sent + 1, sent + max(per_wave, 1)))
-        wanted = unsent_alerts(wave, audit.snapshot()).withColumn("reclamado", F.now())
+    for wave in _waves(schedule, messenger.per_second):
+        wanted = unsent(wave).withColumn("reclamado", F.now())
         claimed = claims.append_new(wanted, ["ticket"], among=still_claimed)
         attempts.append(audit.append(send_attempts(claimed, messenger, senders)))
     return reduce(DataFrame.unionByName, attempts, audit.snapshot().limit(0))
+
+
+def _waves(schedule: DataFrame, per_second: float | None) -> Iterator[DataFrame]:
+    length = schedule.count()
+    size = max(1, int(per_second * WAVE.total_seconds()) if per_second else length)
+    for sent in range(0, length, size):
+        yield schedule.where(F.col("posicion").between(sent + 1, sent + size))

@@ -18,6 +18,7 @@ from faultdesk.ml.features import WITHOUT_OWN_OUTCOME, Encoding, Inputs
 from faultdesk.ml.forest import ACTION_RECIPE, PREDICTION, Classifier, Recipe
 from faultdesk.ml.pilot import VERSION, pilot_counts
 from faultdesk.ml.registry import ModelRegistry
+from faultdesk.ml.scoring import answer_requests, ticket_scores
 from faultdesk.ml.split import TEST, TRAIN, stratified_split
 from faultdesk.plans.reporting import store_reports
 from faultdesk.session import side_by_side
@@ -76,6 +77,18 @@ def train_action_classifier(lake: Lakehouse, recipe: Recipe = ACTION_RECIPE) ->
     return TrainingRun(version, classifier, summary)
 
 
+def store_ticket_scores(lake: Lakehouse, version: int | None = None) -> DataFrame:
+    """Score stored gold with a saved model, by default the latest, and store the predictions."""
+    scores = ticket_scores(lake.gold.read(), action_models(lake).load(version))
+    return store_reports(lake, "model", {"scores": scores})["scores"].read()
+
+
+def store_answers(lake: Lakehouse, requests: DataFrame, version: int | None = None) -> DataFrame:
+    """Answer scoring requests with a saved model, by default the latest, and store the answers."""
+    answers = answer_requests(requests, action_models(lake).load(version))
+    return store_reports(lake, "model", {"answers": answers})["answers"].read()
+
+
 def verify_saved_versions(
     gold: DataFrame, registry: ModelRegistry, recipe: Recipe = ACTION_RECIPE
 ) -> DataFrame:

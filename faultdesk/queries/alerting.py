@@ -15,6 +15,8 @@ from faultdesk.schema import ALERT
 from faultdesk.sources.feeds import SEND_AUDIT
 from faultdesk.sources.messaging import DryRun
 
+_SCHEDULED = ("ticket", "grupo_whatsapp", "prioridad", "clientes_afectados")
+
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the alerts as a view over stored gold and read them through it, in order."""
@@ -56,9 +58,7 @@ def unsent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unsent ticket's place in the queue and its second under the rate limit."""
-    queue = _alerts(spark, data_dir).select(
-        "ticket", "grupo_whatsapp", "prioridad", "clientes_afectados"
-    )
+    queue = _alerts(spark, data_dir).select(*_SCHEDULED)
     return delivery.send_schedule(delivery.unsent_alerts(queue, SEND_AUDIT.read(spark, data_dir)))
 
 
@@ -85,5 +85,11 @@ def alert_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_report(SEND_AUDIT.read(spark, data_dir))
 
 
+def alert_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts whose every attempt failed, which ordinary send runs pass over."""
+    queue = _alerts(spark, data_dir).select(*_SCHEDULED)
+    return delivery.retry_queue(queue, SEND_AUDIT.read(spark, data_dir))
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.compose_alerts(decided_rows(spark, data_dir))

@@ -14,3 +14,8 @@ def statement(name: str) -> str:
     """The complete SQL of ``sql/<name>.sql``, over views that are named after the source tables."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return (_FOLDER / f"{name}.sql").is_file()

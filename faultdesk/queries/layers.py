@@ -7,7 +7,7 @@ from faultdesk.operators.layers import to_bronze
 from faultdesk.plans import incremental, refresh
 from faultdesk.queries.workspace import silver_rows, temporary_lakehouse
 from faultdesk.sources.feeds import ALARMS, CHANGES, CITIES, EXPORT, TICKETS
-from faultdesk.sources.lakehouse import Lakehouse, MergeLayout
+from faultdesk.sources.lakehouse import Lakehouse
 from faultdesk.sources.landing import read_landing_csv, write_landing_csv
 
 
@@ -83,7 +83,7 @@ def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tickets as bronze and merge the change feed into the stored table."""
-    lake = temporary_lakehouse(spark, MergeLayout())
+    lake = temporary_lakehouse(spark, mergeable=True)
     lake.bronze.replace(TICKETS.read(spark, data_dir))
     incremental.merge_into_bronze(lake, CHANGES.read(spark, data_dir))
     return lake.bronze.read()
@@ -91,7 +91,7 @@ def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and gold, then bring both up to date from the change feed alone."""
-    lake = temporary_lakehouse(spark, MergeLayout())
+    lake = temporary_lakehouse(spark, mergeable=True)
     lake.silver.replace(silver_rows(spark, data_dir))
     refresh.build_gold(lake)
     incremental.merge_into_silver_and_gold(lake, CHANGES.read(spark, data_dir))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultdesk.functions.decision import PROBABILITIES
 from faultdesk.ml import backtest, drift, features, split
 from faultdesk.ml.features import Encoding, Inputs
 from faultdesk.ml.forest import Classifier
-from faultdesk.ml.requests import answer_requests
+from faultdesk.ml.scoring import answer_requests, ticket_scores
 from faultdesk.operators.layers import with_signals
 from faultdesk.plans import training
 from faultdesk.queries.workspace import (
@@ -60,8 +59,7 @@ def train_action_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved classifier's action and probabilities for every gold row."""
-    scored = _latest_classifier(spark, data_dir).score(gold_rows(spark, data_dir), "accion_predicha")
-    return scored.select("ticket", _LABEL, "accion_predicha", *PROBABILITIES)
+    return ticket_scores(gold_rows(spark, data_dir), _latest_classifier(spark, data_dir))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

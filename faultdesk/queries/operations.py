@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultdesk.functions.network import ELEMENT
 from faultdesk.operators import alarms, history, outages, power
 from faultdesk.operators.layers import valid_tickets
 from faultdesk.queries.workspace import silver_rows
@@ -13,6 +14,11 @@ def prior_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.prior_solutions(silver_rows(spark, data_dir))
 
 
+def element_prior_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last three fixes on each ticket's own head-end and interface before it began."""
+    return history.prior_solutions(silver_rows(spark, data_dir), ELEMENT)
+
+
 def fault_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each ticket's element and sector had failed, and recovered alone, before it."""
     return history.fault_history(silver_rows(spark, data_dir))
@@ -43,6 +49,11 @@ def sector_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.sector_downtime(silver_rows(spark, data_dir))
 
 
+def sector_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's downtime and availability per month, for the service-level report."""
+    return outages.sector_availability(sector_downtime(spark, data_dir))
+
+
 def crew_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most crews and technicians that each region needed at once, day by day."""
     return outages.crew_peak_demand(silver_rows(spark, data_dir))
@@ -58,6 +69,12 @@ def monitoring_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.monitoring_correlation(silver_rows(spark, data_dir), ALARMS.read(spark, data_dir))
 
 
+def alarms_without_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drops that monitoring saw and for which nobody opened a ticket."""
+    tickets = TICKETS.read(spark, data_dir)
+    return alarms.alarms_without_ticket(ALARMS.read(spark, data_dir), tickets)
+
+
 def simultaneous_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms that show coax and fibre of one sector going down within five minutes."""
     return alarms.simultaneous_failures(ALARMS.read(spark, data_dir))

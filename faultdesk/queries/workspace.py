@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultdesk.operators.layers import to_gold, to_silver, with_action
 from faultdesk.sources.feeds import TICKETS
-from faultdesk.sources.lakehouse import Lakehouse, MergeLayout, TableNames
+from faultdesk.sources.lakehouse import Lakehouse, TableNames
 from faultdesk.sources.scratch import scratch_folder
 
 
@@ -26,10 +26,10 @@ def decided_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_action(silver_rows(spark, data_dir))
 
 
-def temporary_lakehouse(spark: SparkSession, merge_layout: MergeLayout | None = None) -> Lakehouse:
+def temporary_lakehouse(spark: SparkSession, mergeable: bool = False) -> Lakehouse:
     """An empty lakehouse with a folder and namespaces of its own."""
     names = TableNames().prefixed(f"faultdesk_{uuid4().hex[:12]}_")
-    return Lakehouse(spark, scratch_folder(spark, "lakehouse"), names, merge_layout)
+    return Lakehouse(spark, scratch_folder(spark, "lakehouse"), names, mergeable)
 
 
 def lakehouse_with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:

@@ -1,11 +1,11 @@
-"""The Spark session that the command line runs on, and running independent actions side by side."""
+"""The Spark session that the command line runs on, and two ways of keeping its cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -24,6 +27,12 @@ def session_builder(app_name: str = "faultdesk") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of costly per-row work if the rows come from too few files for that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:

@@ -40,13 +40,14 @@ class MergeLayout(NamedTuple):
 class Lakehouse:
     """The tables below one ``root`` folder, each in ``<root>/<namespace>/<table>``.
 
-    With a ``merge_layout`` the three layers are partitioned so that they can take the change feed.
+    If ``mergeable``, the three layers are partitioned so that they can take the change feed.
     """
 
     spark: SparkSession
     root: str
     names: TableNames = TableNames()
-    merge_layout: MergeLayout | None = None
+    mergeable: bool = False
+    layout: MergeLayout = MergeLayout()
 
     def __post_init__(self) -> None:
         for name in self.names:
@@ -101,14 +102,14 @@ class Lakehouse:
 
     def periodic(self, timestamp: str) -> Partitioning:
         """This deployment's partitioning by time."""
-        return by_period(timestamp, (self.merge_layout or MergeLayout()).period)
+        return by_period(timestamp, self.layout.period)
 
     def hashed(self, key: str) -> Partitioning:
         """This deployment's partitioning by key."""
-        return by_hash(key, (self.merge_layout or MergeLayout()).buckets)
+        return by_hash(key, self.layout.buckets)
 
     def _main_table(self, layer: str, source: str, for_merges: Partitioning) -> Table:
         name = getattr(self.names, layer).rpartition(".")[2]
         upstream = f", from {getattr(self.names, source)}" if source in LAYERS else ""
-        partitioning = for_merges if self.merge_layout else None
+        partitioning = for_merges if self.mergeable else None
         return self.table(layer, name, LAYERS[layer] + upstream, source, partitioning)

@@ -1,10 +1,14 @@
 """The landing folder, where tickets arrive as CSV files with headers."""
 
+import csv
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultdesk.schema import BRONZE, ddl
+from faultdesk.session import spread
 from faultdesk.sources.feeds import arrival_options
 
 EXPORT_SUBFOLDER = "export"
@@ -30,6 +34,9 @@ _WRITING = {
 # Spark binds CSV fields by position, so each file's header is checked against the expected one.
 _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
+# Text that every header line contains, and hardly any other line.
+_HEADER_MARK = "hora_caida"
+
 
 def write_landing_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
     """Land the rows as CSV files, in place of the previous export.
@@ -37,15 +44,34 @@ def write_landing_csv(rows: DataFrame, folder: str, split_by: str | None = None)
     The export has a subfolder of its own, so files that other systems have landed stay untouched.
     With ``split_by``, rows that differ in that column go to different files.
     """
-    writer = rows.write.options(**_WRITING)
-    if split_by:
-        writer = writer.partitionBy(split_by)
-    writer.csv(f"{folder}/{EXPORT_SUBFOLDER}", mode="overwrite")
+    writer = rows.write.partitionBy(split_by) if split_by else spread(rows).write
+    writer.options(**_WRITING).csv(f"{folder}/{EXPORT_SUBFOLDER}", mode="overwrite")
 
 
 def read_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """All landed files as text columns, named by the header that the files must share."""
-    return spark.read.options(**_READING).csv(folder, recursiveFileLookup=True)
+    """All landed files as text, each by its own header; only the columns that all of them have."""
+
+    def read(header: str) -> DataFrame:
+        names = next(csv.reader([header]))
+        reader = spark.read.schema(_all_text(names)).options(**_READING)
+        return reader.csv(folder, recursiveFileLookup=True)
+
+    headers = _headers(spark, folder)
+    layouts = dict(headers.groupBy("header").count().collect())
+    if not layouts:
+        raise ValueError(f"No file in {folder} has a header with the column {_HEADER_MARK}")
+    usual = max(layouts, key=layouts.get)
+    if len(layouts) == 1:
+        return read(usual)
+
+    unusual = dict(headers.where(F.col("header") != usual).collect())
+    file = F.col("_metadata.file_path")
+    parts = [read(usual).where(~file.isin(list(unusual)))] + [
+        read(header).where(file.isin([path for path in unusual if unusual[path] == header]))
+        for header in set(unusual.values())
+    ]
+    shared = [name for name in parts[0].columns if all(name in part.columns for part in parts)]
+    return reduce(DataFrame.union, (part.select(*shared) for part in parts))
 
 
 def stream_landing_csv(
@@ -54,6 +80,21 @@ def stream_landing_csv(
     header: Iterable[str] = tuple(BRONZE),
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Landed files as they arrive, as the text columns that ``header`` declares."""
-    reader = spark.readStream.schema(ddl(dict.fromkeys(header, "string")))
+    """Landed files as they arrive, as text. A file with another ``header`` stops the stream."""
+    reader = spark.readStream.schema(_all_text(header))
     return reader.options(**_READING, **arrival_options(files_per_batch)).csv(folder)
+
+
+def _all_text(names: Iterable[str]) -> str:
+    return ddl(dict.fromkeys(names, "string"))
+
+
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's path and ``header`` line."""
+    return (
+        spark.read.text(folder, recursiveFileLookup=True)
+        .where(f"_metadata.file_block_start = 0 AND contains(value, '{_HEADER_MARK}')")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line").alias("header"))
+    )

@@ -195,7 +195,7 @@ class Table:
         if not self.partitioning or stored != self.partitioning.column:
             raise ValueError(
                 f"{self.name} is not laid out for this merge (its partition column is {stored});"
-                " refresh it with the same merge layout first"
+                " refresh it as mergeable, with the same layout, first"
             )
         return self.partitioning
 

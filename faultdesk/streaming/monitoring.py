@@ -23,6 +23,7 @@ _MATCH = {
     "inicio": "timestamp_ntz",
     "delta_correlacion_min": "int",
 }
+_MATCH_KEY = ("ticket", "hora_caida", "alarma_id")
 _POWER_CUT = {
     "cable_padre": "string",
     "ventana_inicio": "timestamp_ntz",
@@ -74,14 +75,16 @@ def stream_alarm_matches(
         alarms.where(HAS_ELEMENT).selectExpr("alarma_id", *ELEMENT, "inicio AS hora_caida"),
         allowMissingColumns=True,
     )
+    seen.create(dict(reports.dtypes))
 
     def match(batch: DataFrame, _: int) -> None:
-        arrived = seen.append(batch.distinct())
-        span = time_span(arrived, "hora_caida", margin_minutes=SAME_DROP_MINUTES + 1)
+        before = seen.snapshot()
+        new = seen.append(batch.distinct())
+        span = time_span(new, "hora_caida", margin_minutes=SAME_DROP_MINUTES + 1)
         if span:
-            around = seen.snapshot().where(f"hora_caida {span}")
-            found = _pairs(arrived, around).union(_pairs(around, arrived)).distinct()
-            matches.append_new(found, list(_MATCH)[:3], among=f"hora_caida {span}")
+            old = before.where(f"hora_caida {span}").distinct()
+            found = _pairs(new, new.union(old)).union(_pairs(old, new)).distinct()
+            matches.append_new(found, _MATCH_KEY, among=f"hora_caida {span}")
 
     return start_batches(reports, match, matches, every)
 

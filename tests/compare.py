@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from faultdesk.sources.feeds import FEEDS
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view for each source table in the folder."""
-    connection = duckdb.connect()
-    for feed in FEEDS:
-        path = Path(feed.path(data_dir))
-        if path.exists():
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB gives, with a view for each source table in the folder."""
+    with duckdb.connect() as connection:
+        for feed in FEEDS:
+            path = Path(feed.path(data_dir))
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(feed.name)
-    return connection
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -35,14 +35,6 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_rows(actual.collect(), expected.collect())
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and rows as DuckDB gives for the statement."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        assert actual.columns == expected.columns
-        assert_same_rows(actual.collect(), expected.fetchall())
-
-
 def _same(one: object, other: object) -> bool:
     if isinstance(one, (tuple, list)) and isinstance(other, (tuple, list)):
         return len(one) == len(other) and all(map(_same, one, other))
