@@ -12,7 +12,7 @@ from faultdesk.schema import BRONZE
 from faultdesk.session import session_builder
 from faultdesk.sources import feeds
 from faultdesk.sources.database import DatabaseTable
-from faultdesk.sources.lakehouse import Lakehouse, MergeLayout, TableNames
+from faultdesk.sources.lakehouse import Lakehouse, Layout, TableNames
 from faultdesk.sources.landing import stream_landing_csv
 from faultdesk.sources.messaging import MESSAGES_PER_SECOND, ChatGateway, DryRun
 from faultdesk.streaming import ingest, monitoring, tickets
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = all_queries()[args.name](spark, args.data)
     else:
         names = TableNames(*(getattr(args, field) for field in TableNames._fields))
-        layout = MergeLayout(args.period, args.buckets)
+        layout = Layout(args.period, args.buckets)
         result = args.job(Lakehouse(spark, args.root, names, args.mergeable, layout), args)
     if result is not None:
         result.show(args.rows, truncate=False)
@@ -42,7 +42,8 @@ def _refresh(lake: Lakehouse, args: Namespace) -> DataFrame:
 
 def _refresh_from_database(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Rebuild bronze, silver and gold from the operational database."""
-    refresh.ingest_database(lake, DatabaseTable(args.url, args.table, args.time_column, args.slices))
+    database = DatabaseTable(args.url, args.table, args.time_column, args.slices)
+    refresh.ingest_database(lake, database)
     return refresh.refresh_from_bronze(lake)
 
 
@@ -82,7 +83,8 @@ def _train(lake: Lakehouse, _: Namespace) -> DataFrame:
 def _score(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Store a saved model's predictions for gold or, with --data, for the scoring requests."""
     if args.data:
-        return training.store_answers(lake, feeds.REQUESTS.read(lake.spark, args.data), args.version)
+        requests = feeds.REQUESTS.read(lake.spark, args.data)
+        return training.store_answers(lake, requests, args.version)
     return training.store_ticket_scores(lake, args.version)
 
 
@@ -142,8 +144,9 @@ def _parser() -> ArgumentParser:
 
     def add(job: Job, *shared: ArgumentParser) -> ArgumentParser:
         name = job.__name__.strip("_").replace("_", "-")
-        parents = [lakehouse, output, *shared]
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
+        command = commands.add_parser(
+            name, help=job.__doc__, description=job.__doc__, parents=[lakehouse, output, *shared]
+        )
         command.set_defaults(job=job)
         return command
 
@@ -174,7 +177,7 @@ def _parser() -> ArgumentParser:
     channel.add_argument("--simulate", action="store_true", help="audit, but send nothing")
     command.add_argument("--per-second", type=float, default=MESSAGES_PER_SECOND)
     command.add_argument("--senders", type=int, default=4, help="tasks that send in parallel")
-    command.add_argument("--retry-failed", action="store_true", help="also try failed tickets again")
+    command.add_argument("--retry-failed", action="store_true", help="try failed tickets again")
 
     command = add(_stream_landing, landing, streaming)
     command.add_argument("--header", nargs="+", default=list(BRONZE), help="the files' columns")
@@ -200,7 +203,7 @@ def _output_options() -> ArgumentParser:
 
 def _lakehouse_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
-    options, layout = parser.add_argument_group("lakehouse"), MergeLayout()
+    options, layout = parser.add_argument_group("lakehouse"), Layout()
     options.add_argument("--root", required=True, help="folder of the stored tables")
     for field, name in TableNames()._asdict().items():
         options.add_argument(f"--{field.replace('_', '-')}", default=name, help=f"default {name}")

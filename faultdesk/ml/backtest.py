@@ -34,7 +34,7 @@ def predict_latest_month(silver: DataFrame, recipe: Recipe = OUTCOME_RECIPE) ->
 
 
 def monthly_retrain_backtest(silver: DataFrame, recipe: Recipe = OUTCOME_RECIPE) -> DataFrame:
-    """For each month, the recall of a model retrained at its start, beside that of the fixed rule."""
+    """For each month, the recall of a model retrained at its start, beside the fixed rule's."""
     examples = _examples(silver, recipe)
     months = [month for month in _months(examples) if month.training_rows] or [_NO_MONTH]
     predictions = side_by_side(

@@ -61,7 +61,8 @@ def _monthly_frequencies(silver: DataFrame, inputs: Inputs) -> DataFrame:
 
 def _beside_first_month(frequencies: DataFrame) -> DataFrame:
     """For each later month and value, its frequency then (``later``) and at first (``base``)."""
-    first, *others = sorted(row.mes for row in frequencies.select("mes").distinct().collect()) or [""]
+    months = sorted(row.mes for row in frequencies.select("mes").distinct().collect())
+    first, *others = months or [""]
     is_first = f"mes = {quoted(first)}"
     compared_in = f"IF({is_first}, {array_of(map(quoted, others))}, array(mes))"
     return (

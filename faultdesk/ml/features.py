@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultdesk.functions.decision import ACTIONS, Branches
-from faultdesk.functions.expressions import array_of, columns, holds, quoted
+from faultdesk.functions.expressions import array_of, columns, holds, one_of, quoted
 from faultdesk.functions.numbers import finite
 from faultdesk.operators.keyed import attach
 from faultdesk.operators.profiling import long_form
@@ -37,7 +37,9 @@ class Inputs(NamedTuple):
 
 ALL_INPUTS = Inputs(NUMBERS, FLAGS, CATEGORIES)
 # The duration and the sector's rate depend on how the ticket itself ended.
-WITHOUT_OWN_OUTCOME = ALL_INPUTS.without("tiempo_resolucion_min", "pct_autorrestablecimiento_sector")
+WITHOUT_OWN_OUTCOME = ALL_INPUTS.without(
+    "tiempo_resolucion_min", "pct_autorrestablecimiento_sector"
+)
 KNOWN_AT_OPENING = WITHOUT_OWN_OUTCOME.without("n_fallas_sector")
 IN_SILVER = ALL_INPUTS.without("pct_autorrestablecimiento_sector", "n_fallas_sector")
 
@@ -129,11 +131,11 @@ def label_number(label: str, classes: Branches) -> str:
     return f"int(array_position({array_of(map(quoted, classes))}, {label})) - 1"
 
 
-def class_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add ``peso``, with which all classes weigh the same and the weights add up to the row count."""
-    weight = "sum(count) OVER () / count(*) OVER () / count"
-    per_class = rows.groupBy(label).count().select(label, *columns(peso=weight))
-    return attach(rows, per_class, [label])
+def class_weights(rows: DataFrame, label: str, classes: Branches = ACTIONS) -> DataFrame:
+    """Add ``peso``, under which the classes that occur weigh the same and a row 1 on average."""
+    sizes = rows.where(one_of(label, classes)).groupBy(label).count()
+    per_class = sizes.select(label, *columns(peso="sum(count) OVER () / count(*) OVER () / count"))
+    return attach(rows, F.broadcast(per_class), [label])
 
 
 def _fit_scales(

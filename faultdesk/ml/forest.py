@@ -65,7 +65,7 @@ class Classifier:
     def fit(cls, rows: DataFrame, recipe: Recipe) -> "Classifier":
         """Fit the encoding, balanced class weights and the forest, all on these rows only."""
         encoding = Encoding.fit(rows, recipe.inputs)
-        examples = class_weights(rows, recipe.label).selectExpr(
+        examples = class_weights(rows, recipe.label, recipe.classes).selectExpr(
             f"{encoding.vector()} AS features",
             f"{label_number(recipe.label, recipe.classes)} AS label",
             "peso",
@@ -107,7 +107,8 @@ class Classifier:
 
     def score(self, rows: DataFrame, prediction: str = PREDICTION) -> DataFrame:
         """Add the most probable class as ``prediction``, and the probability of each class."""
-        vectors = spread(rows).withColumn("features", array_to_vector(F.expr(self.encoding.vector())))
+        features = array_to_vector(F.expr(self.encoding.vector()))
+        vectors = spread(rows).withColumn("features", features)
         scored = self.forest.transform(vectors).withColumn("_p", vector_to_array("probability"))
         return scored.selectExpr(
             *rows.columns, *(f"_p[{n}] AS {name}" for n, name in enumerate(PROBABILITIES))

@@ -35,9 +35,10 @@ def explain_recommendation(gold: DataFrame, scores: DataFrame, min_wait: float =
     Waiting in vain costs more than a needless visit, so a wait that scores below ``min_wait``
     becomes a dispatch that is marked for review.
     """
-    current = first_per_group(
-        scores.where(f"ticket IS NOT NULL AND {_HAS_SCORES}"), ["ticket"], "ts DESC, puntaje_id DESC"
-    ).select("ticket", *columns(accion_modelo=most_probable(), score=TOP_PROBABILITY))
+    usable = scores.where(f"ticket IS NOT NULL AND {_HAS_SCORES}")
+    current = first_per_group(usable, ["ticket"], "ts DESC, puntaje_id DESC").select(
+        "ticket", *columns(accion_modelo=most_probable(), score=TOP_PROBABILITY)
+    )
     doubtful = f"(accion_modelo = '{ACTIONS.wait}' AND score < {min_wait})"
     return attach(gold, current, ["ticket"], "inner").selectExpr(
         *current.columns,
@@ -56,7 +57,7 @@ def wait_threshold_sweep(
     ``elegido`` marks the lowest threshold that reaches the target recall of dispatches. Rows are
     first counted by the highest threshold they clear, so only those counts are copied.
     """
-    cleared = (f"IF({PROBABILITIES.wait} >= {percent} / 100, {percent}, -1)" for percent in percents)
+    cleared = (f"IF({PROBABILITIES.wait} >= {level} / 100, {level}, -1)" for level in percents)
     counts = pilot_counts(
         scores.withColumn("cleared", F.expr(f"greatest(-1, {', '.join(cleared)})")),
         [*VERSION, "cleared"],

@@ -36,5 +36,5 @@ class ModelRegistry:
         """The given version, or the highest."""
         chosen = self.latest() if version is None else version
         if chosen not in self.versions():
-            raise LookupError(f"{self._folder.path} has no version {chosen}: only {self.versions()}")
+            raise LookupError(f"{self._folder.path} has no version {chosen}")
         return Classifier.load(self._spark, f"{self._folder.path}/{_KEY}={chosen}")

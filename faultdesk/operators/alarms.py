@@ -127,7 +127,8 @@ def alarms_without_ticket(
     """
     reach = f"INTERVAL {search_minutes} MINUTES"
     end = "nvl(hora_restablecimiento, TIMESTAMP_NTZ '9999-12-31')"
-    located = alarms.where(HAS_ELEMENT).select("alarma_id", *ELEMENT, *SECTOR, "inicio", "elementos")
+    shown = ["alarma_id", *ELEMENT, *SECTOR, "inicio", "elementos"]
+    located = alarms.where(HAS_ELEMENT).select(*shown)
     covering = as_of(
         located,
         _on_elements(tickets).withColumn("inicio", F.expr(f"hora_caida - {reach}")),
@@ -165,8 +166,10 @@ def simultaneous_failures(alarms: DataFrame, within_seconds: int = 300) -> DataF
     alarm's time window, so the alarms of a storm are never paired with each other.
     """
     drop = [*SECTOR, "tecnologia", "inicio"]
-    reports = alarms.selectExpr("alarma_id", *SECTOR, f"{_TECHNOLOGY} AS tecnologia", "inicio").where(
-        f"tecnologia IS NOT NULL AND {HAS_SECTOR}"
+    reports = (
+        alarms.withColumn("tecnologia", F.expr(_TECHNOLOGY))
+        .where(f"tecnologia IS NOT NULL AND {HAS_SECTOR}")
+        .select("alarma_id", *drop)
     )
     other = f"IF(tecnologia = '{COAX.name}', '{FIBRE.name}', '{COAX.name}')"
     reach = f"INTERVAL {within_seconds} SECONDS"

@@ -1,4 +1,4 @@
-"""The operational database's change feed. For one ticket, the highest ``cambio_id`` is the truth."""
+"""The operational database's change feed. For one ticket, the highest ``cambio_id`` wins."""
 
 from pyspark.sql import DataFrame
 

@@ -41,7 +41,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return f"struct(xxhash64({seed}, {node}) AS draw, {node} AS id)"
 
     ends = as_rows([{"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"}])
-    leaders = edges.select(ends).groupBy("node").agg(*columns(leader=f"min({rank('neighbour')}).id"))
+    best = columns(leader=f"min({rank('neighbour')}).id")
+    leaders = edges.select(ends).groupBy("node").agg(*best)
     for _ in range(_JUMPS):
         leaders = attach(leaders, leaders.toDF("leader", "above"), ["leader"]).selectExpr(
             "node", f"least({rank('leader')}, {rank('above')}).id AS leader"

@@ -59,7 +59,7 @@ def strong_correlations(matrix: DataFrame, threshold: float = 0.15) -> DataFrame
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per pair for a whole task. Cell [a, b] of a matrix is about a where b is known too."""
+    """One row per pair for a whole task. A matrix cell [a, b] is about a where b is known."""
     centre, sums, low, high = None, 0.0, np.inf, -np.inf
     for batch in batches:
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
@@ -67,8 +67,8 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if centre is None:
             # Sums of squares around a nearby centre keep their precision; around zero they do not.
             centre = (np.nansum(values, axis=1) / known.sum(axis=1).clip(1))[:, None]
-        ones, offsets = known.astype(float), np.where(known, values - centre, 0.0)
-        sums += np.stack([ones @ ones.T, offsets @ ones.T, offsets**2 @ ones.T, offsets @ offsets.T])
+        ones, x = known.astype(float), np.where(known, values - centre, 0.0)
+        sums += np.stack([ones @ ones.T, x @ ones.T, x**2 @ ones.T, x @ x.T])
         subsets = [values if mask.all() else values[:, mask] for mask in known]
         low = np.fmin(low, np.stack([np.fmin.reduce(s, 1, initial=np.inf) for s in subsets], 1))
         high = np.fmax(high, np.stack([np.fmax.reduce(s, 1, initial=-np.inf) for s in subsets], 1))

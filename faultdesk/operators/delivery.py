@@ -89,13 +89,13 @@ def send_attempts(schedule: DataFrame, messenger: Messenger, senders: int) -> Da
     return (
         schedule.repartition(senders, "posicion")
         .sortWithinPartitions("posicion")
-        .selectExpr("ticket", "grupo_whatsapp", "prioridad", "mensaje", "sha2(ticket, 256) AS clave")
+        .withColumn("clave", F.sha2("ticket", 256))
         .mapInPandas(send, ddl(AUDIT))
     )
 
 
 def delivery_report(audit: DataFrame) -> DataFrame:
-    """Per ticket, its attempts and whether it is still pending, was delivered, or went out twice."""
+    """Per ticket, its attempts and whether it is pending, was delivered, or went out twice."""
     figures = columns(
         n_intentos="count(*)",
         n_envios=f"count_if({WAS_DELIVERED})",

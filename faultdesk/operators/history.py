@@ -85,7 +85,7 @@ def fault_history(silver: DataFrame) -> DataFrame:
 
 
 def open_ticket_triage(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """For every open ticket: the action, the alert decision, and its sector's record and last fix."""
+    """Each open ticket's action and alert decision, with its sector's record and last fix."""
     still_open = with_action(with_signals(bronze.where(IS_VALID_BUT_OPEN)))
     # The least of these pairs is the latest fix and, among simultaneous ones, the first as text.
     fix = "struct(TIMESTAMP_NTZ '1970-01-01' - hora_restablecimiento, solucion_aplicada)"
@@ -147,7 +147,7 @@ def _located(tickets: DataFrame, place: Sequence[str]) -> DataFrame:
 def _record_at_opening(
     tickets: DataFrame, closed: DataFrame, place: Sequence[str], **more: Measure
 ) -> DataFrame:
-    """Per place and start time of ``tickets``: its ``faults`` closed earlier and those ``restored``."""
+    """Per place and start of ``tickets``, the ``faults`` closed earlier and those ``restored``."""
     record = as_of(
         _located(tickets, place).selectExpr(*place, "hora_caida AS instant"),
         _located(closed, place).selectExpr("*", "hora_restablecimiento AS instant"),

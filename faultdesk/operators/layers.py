@@ -14,6 +14,7 @@ from faultdesk.functions.quality import IS_VALID
 from faultdesk.functions.times import resolution_minutes
 from faultdesk.operators.keyed import attach
 from faultdesk.schema import BRONZE, GOLD, SILVER
+from faultdesk.sources.scratch import materialize
 
 
 def to_bronze(raw: DataFrame, keep_empty_strings: bool = False) -> DataFrame:
@@ -80,8 +81,14 @@ def sector_statistics(silver: DataFrame) -> DataFrame:
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
-    """Every silver row with its sector's statistics and its recommended action."""
-    return attach(with_action(silver), sector_statistics(silver), SECTOR).selectExpr(*GOLD)
+    """Every silver row with its sector's statistics and its recommended action.
+
+    The statistics are computed first, so that Spark knows their size when it plans the join. If
+    they are small enough to broadcast, the tickets themselves are never shuffled.
+    """
+    sectors = sector_statistics(silver)
+    measured = materialize(sectors.select(*(name for name in sectors.columns if name in GOLD)))
+    return attach(with_action(silver), measured, SECTOR).selectExpr(*GOLD)
 
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,17 +7,28 @@ so dense regions cost no more per query than sparse ones.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultdesk.functions.expressions import columns
+from faultdesk.functions.expressions import array_of, columns
 from faultdesk.operators.keyed import attach, top_per_group
 from faultdesk.operators.ordered import number_rows
 from faultdesk.sources.scratch import materialize
 
 CELL_SIZE = 64
 
+_Z_KEYS = ("z_high", "z_low")
+
+
+class _Space(NamedTuple):
+    """How many locations there are, and the cube that holds them."""
+
+    size: int
+    width: float
+    origin: dict[str, float]
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -34,18 +45,17 @@ def nearest_neighbours(
     # One more than k, because a query's own id may turn up among its neighbours.
     needed = k + 1
     # Queries at one location share a search, and there no more than that many points can matter.
-    sites = top_per_group(points.selectExpr(*axes, "id AS site"), axes, "site", needed).drop("orden")
+    sites = top_per_group(points.selectExpr(*axes, "id AS site"), axes, "site", needed)
     locations = sites.unionByName(queries.select(*axes).distinct(), allowMissingColumns=True)
-    curve = _z_order(points.select(*axes).union(queries.select(*axes)), axes)
-    placed = number_rows(locations, [*map(F.expr, curve), *axes], "place").withColumn(
-        "cell", F.expr(f"(place - 1) DIV {cell_size}")
-    )
+    space = _measure(points.select(*axes).union(queries.select(*axes)), axes)
+    placed = number_rows(_with_z_order(locations, space), [*_Z_KEYS, *axes], "place")
+    placed = placed.withColumn("cell", F.expr(f"(place - 1) DIV {cell_size}"))
     members = placed.where("site IS NOT NULL").select("cell", "site", *axes)
     searches = placed.where("site IS NULL").selectExpr(
         "place AS search", "cell", *(f"{axis} AS q_{axis}" for axis in axes)
     )
 
-    levels = _box_levels(members, axes, placed.count(), cell_size)
+    levels = _box_levels(members, axes, space.size, cell_size)
     frontier = _with_first_radius(searches, members, axes, needed).withColumn(
         "cell", F.expr(f"cell DIV {cell_size ** len(levels)}")
     )
@@ -62,38 +72,45 @@ def nearest_neighbours(
     )
 
 
-def _z_order(locations: DataFrame, axes: Sequence[str]) -> list[str]:
-    """Two sort keys that interleave the high and the low bits of the coordinates."""
-    extents = (f"max({axis}) - min({axis})" for axis in axes)
-    *origin, extent = locations.selectExpr(
-        *(f"coalesce(min({axis}), 0D)" for axis in axes), f"greatest(1E-9, {', '.join(extents)})"
+def _measure(locations: DataFrame, axes: Sequence[str]) -> _Space:
+    extents = ", ".join(f"max({axis}) - min({axis})" for axis in axes)
+    size, width, *origin = locations.selectExpr(
+        "count(*)", f"greatest(1E-9, {extents})", *(f"nvl(min({axis}), 0D)" for axis in axes)
     ).first()
-    bits = 62 // len(axes)
-    steps = min(4**bits, 2**52) - 1
-    grid = [f"bigint(({a} - {low!r}D) / {extent!r}D * {steps})" for a, low in zip(axes, origin)]
-    return [
-        " + ".join(
-            "("
-            + " + ".join(
-                f"shiftleft(shiftright({position}, {lowest + bit}) & 1, {bit * len(axes) + lane})"
-                for bit in range(bits)
-            )
-            + ")"
-            for lane, position in enumerate(grid)
+    return _Space(size, width, dict(zip(axes, origin)))
+
+
+def _with_z_order(locations: DataFrame, space: _Space) -> DataFrame:
+    """Add two sort keys, which interleave the high and the low bits of the grid coordinates.
+
+    Bits are spaced out four at a time; bit by bit, the code is too long for the JVM to compile.
+    """
+    lanes = len(space.origin)
+    bits = min(60 // lanes // 4 * 4, 12)
+    spaced = array_of(f"{int(('0' * (lanes - 1)).join(f'{n:04b}'), 2)}L" for n in range(16))
+    grid = {
+        f"grid_{axis}": f"int(({axis} - {low!r}D) / {space.width!r}D * {4**bits - 1})"
+        for axis, low in space.origin.items()
+    }
+    keys = {
+        key: " | ".join(
+            f"shiftleft({spaced}[shiftright({step}, {lowest + bit}) & 15], {bit * lanes + lane})"
+            for lane, step in enumerate(grid)
+            for bit in range(0, bits, 4)
         )
-        for lowest in (bits, 0)
-    ]
+        for key, lowest in zip(_Z_KEYS, (bits, 0))
+    }
+    return locations.select("*", *columns(**grid)).select(*locations.columns, *columns(**keys))
 
 
 def _box_levels(
     members: DataFrame, axes: Sequence[str], size: int, cell_size: int
 ) -> list[DataFrame]:
     """Each cell's bounding box, point count and parent; smallest cells first, up to one parent."""
-    edges = {f"{end}_{axis}": end for axis in axes for end in ("min", "max")}
-    boxes = members.selectExpr(
-        "cell AS parent", "1 AS n", *(f"{edge[4:]} AS {edge}" for edge in edges)
-    )
-    merged = columns(n="sum(n)", **{edge: f"{end}({edge})" for edge, end in edges.items()})
+    edges = {f"{end}_{axis}": (end, axis) for axis in axes for end in ("min", "max")}
+    corners = {edge: axis for edge, (_, axis) in edges.items()}
+    merged = columns(n="sum(n)", **{edge: f"{end}({edge})" for edge, (end, _) in edges.items()})
+    boxes = members.select(*columns(parent="cell", n="1", **corners))
     levels = []
     while not levels or size > cell_size ** (len(levels) + 1):
         cells = boxes.groupBy(*columns(cell="parent")).agg(*merged)
@@ -105,7 +122,7 @@ def _box_levels(
 def _with_first_radius(
     searches: DataFrame, members: DataFrame, axes: Sequence[str], needed: int
 ) -> DataFrame:
-    """Add a squared ``radius`` that holds enough points of the search's own cell, if it has them."""
+    """Add a squared ``radius`` that holds enough points of the search's own cell, or infinity."""
     own_cell = _with_distance(searches.join(members, "cell", "left"), axes)
     farthest_needed = f"get(sort_array(collect_list(squared)), {needed - 1})"
     return own_cell.groupBy(*searches.columns).agg(

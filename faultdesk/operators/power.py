@@ -53,14 +53,13 @@ def battery_episodes(readings: DataFrame, max_gap_minutes: int = FRESH_MINUTES)
     continues = f"previous.volts < {MAINS_VOLTS} AND ts - previous.ts <= {gap}"
     recovers = f"next.volts >= {MAINS_VOLTS} AND next.ts - ts <= {gap}"
     timelines = Timelines(readings, node)
-    on_battery = (
-        timelines.running(usable, ["ts"], previous=earlier("max", reading), next=later("min", reading))
-        .where(f"volts < {MAINS_VOLTS}")
-        .selectExpr(
-            *usable.columns,
-            f"IF({continues}, NULL, ts) AS start",
-            f"IF({recovers}, next.ts, NULL) AS recovery",
-        )
+    with_neighbours = timelines.running(
+        usable, ["ts"], previous=earlier("max", reading), next=later("min", reading)
+    )
+    on_battery = with_neighbours.where(f"volts < {MAINS_VOLTS}").selectExpr(
+        *usable.columns,
+        f"IF({continues}, NULL, ts) AS start",
+        f"IF({recovers}, next.ts, NULL) AS recovery",
     )
     figures = columns(
         fin="max(ts)", n_lecturas="count(*)", voltaje_min="min(volts)", vuelta_red="max(recovery)"
@@ -69,24 +68,24 @@ def battery_episodes(readings: DataFrame, max_gap_minutes: int = FRESH_MINUTES)
     return in_episodes.groupBy(*node, "inicio").agg(*figures)
 
 
-def battery_nodes_per_window(
+def battery_reports(
     readings: DataFrame, minutes: int = FRESH_MINUTES, max_delay_hours: int = 24
 ) -> DataFrame:
-    """Each node's lowest battery voltage per sector and clock window, without overdue readings."""
+    """The battery readings that are not overdue, each with its clock window. Works on a stream."""
     on_time = f"recibido <= ts + INTERVAL {max_delay_hours} HOURS"
     return (
         readings.where(f"{battery_voltage()} AND {HAS_SECTOR} AND {on_time}")
         .withColumn("ventana_inicio", F.window("ts", f"{minutes} minutes").start)
-        .groupBy(*SECTOR_WINDOW, "nodo_id")
-        .agg(*columns(voltaje_min="min(fuente_voltaje)"))
+        .select(*SECTOR_WINDOW, "nodo_id", "fuente_voltaje")
     )
 
 
-def power_cuts(node_windows: DataFrame, min_nodes: int = POWER_CUT_NODES) -> DataFrame:
-    """The sectors and windows in which enough different nodes ran on battery."""
-    figures = columns(nodos_en_bateria="count(DISTINCT nodo_id)", voltaje_min="min(voltaje_min)")
-    windows = node_windows.groupBy(*SECTOR_WINDOW).agg(*figures)
-    return windows.where(f"nodos_en_bateria >= {min_nodes}")
+def power_cuts(reports: DataFrame, min_nodes: int = POWER_CUT_NODES) -> DataFrame:
+    """The sectors and windows in which enough different nodes reported battery."""
+    figures = columns(
+        nodos_en_bateria="count(DISTINCT nodo_id)", voltaje_min="min(fuente_voltaje)"
+    )
+    return reports.groupBy(*SECTOR_WINDOW).agg(*figures).where(f"nodos_en_bateria >= {min_nodes}")
 
 
 def _battery_count_changes(readings: DataFrame, minutes: int) -> DataFrame:

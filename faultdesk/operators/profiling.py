@@ -16,8 +16,15 @@ from faultdesk.operators.keyed import attach
 from faultdesk.operators.ordered import later, running, so_far
 from faultdesk.schema import CATEGORIES, FLAGS, NUMBERS
 
-HISTOGRAM_VARIABLES = tuple(
-    name for name in NUMBERS if name not in {"cantidad_nodos", "cantidad_arpones", "fuente_amperaje"}
+HISTOGRAM_VARIABLES = (
+    "clientes_afectados",
+    "elementos_afectados",
+    "tiempo_resolucion_min",
+    "delta_correlacion_min",
+    "fuente_voltaje",
+    "nodos_sector_en_bateria",
+    "pct_autorrestablecimiento_sector",
+    "n_fallas_sector",
 )
 BOX_VARIABLES = ("clientes_afectados", "tiempo_resolucion_min")
 CROSSTAB_VARIABLES = ("tecnologia", "region")
@@ -80,15 +87,13 @@ def value_counts(rows: DataFrame, variables: Sequence[str] = CATEGORIES) -> Data
 
 def flag_rates(rows: DataFrame, variables: Sequence[str] = FLAGS) -> DataFrame:
     """How often each flag is true where it is known."""
-    counts = rows.selectExpr(
-        *(f"struct(count({flag}) AS known, count_if({flag}) AS set) AS {flag}" for flag in variables)
+    counts = {flag: f"struct(count({flag}) AS known, count_if({flag}) AS on)" for flag in variables}
+    lines = as_rows(
+        {"variable": quoted(flag), "n": f"{flag}.known", "n_verdadero": f"{flag}.on"}
+        for flag in variables
     )
-    return counts.select(
-        as_rows(
-            {"variable": quoted(flag), "n": f"{flag}.known", "n_verdadero": f"{flag}.set"}
-            for flag in variables
-        )
-    ).withColumn("porcentaje", F.expr(percentage("n_verdadero", "n")))
+    share = F.expr(percentage("n_verdadero", "n"))
+    return rows.agg(*columns(**counts)).select(lines).withColumn("porcentaje", share)
 
 
 def action_crosstab(gold: DataFrame, variables: Sequence[str] = CROSSTAB_VARIABLES) -> DataFrame:

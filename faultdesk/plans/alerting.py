@@ -93,7 +93,8 @@ def deliver_alerts(
     still_claimed = f"reclamado > now() - INTERVAL {CLAIM_LIFETIME.total_seconds()} SECONDS"
 
     def unsent(alerts: DataFrame) -> DataFrame:
-        return unsent_alerts(alerts, audit.snapshot().where(WAS_DELIVERED if retry_failed else "true"))
+        tried = audit.snapshot()
+        return unsent_alerts(alerts, tried.where(WAS_DELIVERED) if retry_failed else tried)
 
     schedule = send_schedule(unsent(load_alerts(lake).select(*_NEEDED_TO_SEND)))
     attempts = []

@@ -12,14 +12,15 @@ from faultdesk.operators.layers import to_gold, to_silver
 from faultdesk.sources.files import Folder
 from faultdesk.sources.lakehouse import Lakehouse
 from faultdesk.sources.scratch import materialize
-from faultdesk.sources.tables import Table
+from faultdesk.sources.tables import PartitionedTable, Table
 
 
 def merge_into_bronze(lake: Lakehouse, changes: DataFrame) -> None:
     """Apply a batch of inserts, updates and deletes to stored bronze."""
-    fresh = _not_yet_applied(lake.bronze, changes)
-    lake.bronze.upsert(fresh.select("ticket"), rows_after(fresh))
-    _record_applied(lake.bronze, fresh)
+    bronze = _mergeable(lake.bronze)
+    fresh = _not_yet_applied(bronze, changes)
+    bronze.upsert(fresh.select("ticket"), rows_after(fresh))
+    _record_applied(bronze, fresh)
 
 
 def merge_into_silver_and_gold(lake: Lakehouse, changes: DataFrame) -> None:
@@ -28,7 +29,7 @@ def merge_into_silver_and_gold(lake: Lakehouse, changes: DataFrame) -> None:
     Gold is rewritten only in the partitions that hold a sector which loses or gains a row. Those
     are noted before silver changes, because afterwards the sectors that tickets left are unknown.
     """
-    silver, gold = lake.silver, lake.gold
+    silver, gold = _mergeable(lake.silver), _mergeable(lake.gold)
     silver.finish_upsert()
     fresh = _not_yet_applied(silver, changes)
     tickets, incoming = fresh.select("ticket"), to_silver(rows_after(fresh))
@@ -41,6 +42,12 @@ def merge_into_silver_and_gold(lake: Lakehouse, changes: DataFrame) -> None:
     _record_applied(silver, fresh)
 
 
+def _mergeable(table: Table) -> PartitionedTable:
+    if not isinstance(table, PartitionedTable):
+        raise ValueError(f"{table.name} can take changes only in a mergeable lakehouse")
+    return table
+
+
 def _applied_changes(table: Table) -> Folder:
     # Inside the table's folder, so that a full reload starts the record afresh.
     return Folder(table.spark, f"{table.path}/_merge/applied")

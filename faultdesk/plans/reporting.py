@@ -11,7 +11,9 @@ from faultdesk.sources.lakehouse import Lakehouse
 from faultdesk.sources.tables import Table
 
 
-def store_reports(lake: Lakehouse, topic: str, reports: Mapping[str, DataFrame]) -> dict[str, Table]:
+def store_reports(
+    lake: Lakehouse, topic: str, reports: Mapping[str, DataFrame]
+) -> dict[str, Table]:
     """Replace the gold-layer table ``<topic>_<name>`` of each report, several at a time."""
     tables = {
         name: lake.table("gold", f"{topic}_{name}", f"{topic} {name}".replace("_", " "), "gold")

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from faultdesk.functions.decision import PROBABILITIES, SHORT_NAMES
+from faultdesk.functions.decision import PROBABILITIES
 from faultdesk.functions.expressions import as_rows, columns, quoted
 from faultdesk.ml.evaluation import (
     classification_report,
@@ -56,24 +57,8 @@ def train_action_classifier(lake: Lakehouse, recipe: Recipe = ACTION_RECIPE) ->
     counts = materialize(confusion_counts(held_out, recipe.label, PREDICTION))
     matrix = confusion_matrix(counts)
     store_reports(lake, "model", {"classes": classification_report(counts), "confusion": matrix})
-    parameters = columns(
-        version=str(version),
-        n_arboles=str(recipe.trees),
-        profundidad_max=str(recipe.max_depth),
-        semilla=str(recipe.seed),
-        n_entradas=str(len(recipe.inputs.names)),
-    )
-    log = lake.log("gold", "metricas_modelo", "Parameters and metrics of each training run", "gold")
-    metrics = log.append(run_metrics(counts).select(*parameters, "*")).first()
-
-    cells = {f"pred_{name}": f"nvl(pred_{name}, 0)" for name in SHORT_NAMES}
-    sizes = examples.groupBy(recipe.label).agg(*columns(n_filas="count(*)"))
-    per_action = sizes.join(matrix.withColumnRenamed("accion_real", recipe.label), recipe.label, "left")
-    summary = per_action.select(
-        *sizes.columns,
-        *columns(n_test=" + ".join(cells.values()), **cells),
-        *columns(**{name: f"{metrics[name]!r}D" for name in _METRICS}),
-    )
+    metrics = _record_run(lake, version, recipe, counts)
+    summary = _per_action(examples, matrix).withColumns({m: F.lit(metrics[m]) for m in _METRICS})
     return TrainingRun(version, classifier, summary)
 
 
@@ -152,6 +137,26 @@ def _split_examples(gold: DataFrame, recipe: Recipe) -> DataFrame:
     return materialize(stratified_split(rows, recipe.label, seed=recipe.seed).drop("ticket"))
 
 
+def _record_run(lake: Lakehouse, version: int, recipe: Recipe, counts: DataFrame) -> Row:
+    parameters = columns(
+        version=str(version),
+        n_arboles=str(recipe.trees),
+        profundidad_max=str(recipe.max_depth),
+        semilla=str(recipe.seed),
+        n_entradas=str(len(recipe.inputs.names)),
+    )
+    log = lake.log("gold", "metricas_modelo", "Parameters and metrics of each training run", "gold")
+    return log.append(run_metrics(counts).select(*parameters, "*")).first()
+
+
+def _per_action(examples: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Each action's rows, how many of them were held out, and how those were predicted."""
+    action, cells = "accion_recomendada", matrix.columns[1:]
+    sizes = examples.groupBy(action).agg(*columns(n_filas="count(*)"))
+    predicted = sizes.join(matrix.toDF(action, *cells), action, "left").fillna(0)
+    return predicted.selectExpr(*sizes.columns, f"{' + '.join(cells)} AS n_test", *cells)
+
+
 def _with_predictions(
     rows: DataFrame, classifiers: Sequence[Classifier], names: Sequence[str]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, to check the Spark jobs against.
 
 The statements are in DuckDB's dialect and favour the obvious formulation, such as an inequality
-join or a window over a whole key, over the one that scales. ``{{name}}`` includes another statement.
+join or a window over a whole key, over the one that scales. ``{{name}}`` includes another one.
 """
 
 import re

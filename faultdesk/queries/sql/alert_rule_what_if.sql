@@ -4,7 +4,8 @@ WITH rules AS (
 ),
 verdicts AS (
     SELECT *, (
-        nodo_vip OR clientes_afectados > umbral_clientes OR impacto = 'Critico' OR urgencia = 'Critica'
+        nodo_vip OR clientes_afectados > umbral_clientes OR impacto = 'Critico'
+            OR urgencia = 'Critica'
         OR severidad_minima = 'alto' AND (impacto = 'Alto' OR urgencia = 'Alta')
     ) IS TRUE AS alerts
     FROM rules LEFT JOIN {{valid_tickets}} ON true

@@ -2,10 +2,14 @@
 WITH signals AS (
     SELECT
         * REPLACE (
-            array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN split(impacto, ' ')], ' ') AS impacto,
-            array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN split(urgencia, ' ')], ' ') AS urgencia,
-            (tecnologia = 'HFC' AND fuente_voltaje > 0 AND fuente_voltaje < 50) IS TRUE AS flag_en_bateria,
-            (date_diff('second', hora_caida, hora_restablecimiento) // 60)::INTEGER AS tiempo_resolucion_min
+            array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN split(impacto, ' ')], ' ')
+                AS impacto,
+            array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN split(urgencia, ' ')], ' ')
+                AS urgencia,
+            (tecnologia = 'HFC' AND fuente_voltaje > 0 AND fuente_voltaje < 50) IS TRUE
+                AS flag_en_bateria,
+            (date_diff('second', hora_caida, hora_restablecimiento) // 60)::INTEGER
+                AS tiempo_resolucion_min
         ),
         cantidad_nodos + cantidad_arpones AS elementos_afectados,
         nullif(if(tecnologia = 'HFC', cmts, olt), '') AS cabecera
@@ -15,7 +19,8 @@ SELECT
     *,
     greatest(
         1,
-        if(flag_en_bateria AND nodos_sector_en_bateria >= 2 AND correlacion_grafica_monitoreo, 2, 1),
+        if(flag_en_bateria AND nodos_sector_en_bateria >= 2 AND correlacion_grafica_monitoreo, 2,
+            1),
         if(falla_simultanea_nodo_arpon, 3, 1)
     ) AS rama,
     ['DESPACHAR_CUADRILLA', 'ESPERAR_AUTORRESTABLECIMIENTO', 'TECNICO_URGENTE'][rama] AS accion,

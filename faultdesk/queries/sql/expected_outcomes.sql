@@ -1,4 +1,5 @@
-SELECT ticket, expected AS forma_resolucion, rama = 2 AS restablecio_autonomo, recorded AS forma_registrada,
+SELECT ticket, expected AS forma_resolucion, rama = 2 AS restablecio_autonomo,
+    recorded AS forma_registrada,
     expected = recorded AS coincide
 FROM (
     SELECT ticket, rama, forma_resolucion AS recorded,

@@ -1,5 +1,6 @@
 WITH current AS (
-    SELECT DISTINCT ON (ticket) ticket, prediccion, score, prediccion = acciones[2] AND score < 0.8 AS revisar
+    SELECT DISTINCT ON (ticket) ticket, prediccion, score,
+        prediccion = acciones[2] AND score < 0.8 AS revisar
     FROM {{pilot_predictions}}
     ORDER BY ts DESC, puntaje_id DESC
 )

@@ -11,7 +11,8 @@ WITH cells AS (
     ) UNPIVOT INCLUDE NULLS (text FOR variable IN (COLUMNS(* EXCLUDE (mes))))
 ),
 usable AS (
-    SELECT *, if(regexp_matches(variable, 'afectados|^cantidad|aje$|^nodos|_min$'), TRY_CAST(text AS DOUBLE), NULL) AS x
+    SELECT *, if(regexp_matches(variable, 'afectados|^cantidad|aje$|^nodos|_min$'),
+        TRY_CAST(text AS DOUBLE), NULL) AS x
     FROM cells
     WHERE text IS NOT NULL AND coalesce(isfinite(x), true)
 ),
@@ -19,7 +20,8 @@ comparisons AS (
     SELECT DISTINCT variable, mes, min(mes) OVER () AS base FROM cells QUALIFY mes > base
 ),
 frequencies AS (
-    SELECT c.variable, c.mes, text, x, count(*) FILTER (u.mes = base) AS in_base, count(*) FILTER (u.mes = c.mes) AS in_month
+    SELECT c.variable, c.mes, text, x, count(*) FILTER (u.mes = base) AS in_base,
+        count(*) FILTER (u.mes = c.mes) AS in_month
     FROM comparisons c LEFT JOIN usable u ON u.variable = c.variable AND u.mes IN (c.mes, base)
     GROUP BY ALL
 ),
@@ -35,7 +37,7 @@ gaps AS (
 )
 SELECT
     variable, mes, n_base, n_mes,
-    CASE WHEN n_base * n_mes = 0 THEN NULL WHEN count(x) > 0 THEN max(cumulative_gap) ELSE sum(gap) / 2 END
-        AS distancia
+    CASE WHEN n_base * n_mes = 0 THEN NULL WHEN count(x) > 0 THEN max(cumulative_gap)
+        ELSE sum(gap) / 2 END AS distancia
 FROM gaps
 GROUP BY variable, mes, n_base, n_mes

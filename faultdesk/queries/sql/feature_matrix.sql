@@ -20,7 +20,8 @@ scaled AS (
 SELECT
     ticket,
     list_position(
-        ['DESPACHAR_CUADRILLA', 'ESPERAR_AUTORRESTABLECIMIENTO', 'TECNICO_URGENTE'], accion_recomendada
+        ['DESPACHAR_CUADRILLA', 'ESPERAR_AUTORRESTABLECIMIENTO', 'TECNICO_URGENTE'],
+            accion_recomendada
     ) - 1 AS etiqueta,
     numbers || [if(flag, 1, 0) FOR flag IN flatten([
         [

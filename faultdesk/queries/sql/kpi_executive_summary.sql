@@ -7,5 +7,6 @@ SELECT
     count_if(accion_recomendada = 'DESPACHAR_CUADRILLA')::BIGINT AS total_despachar,
     total_tickets - total_tecnico_urgente - total_despachar AS total_esperar,
     count_if(nodo_vip IS TRUE)::BIGINT AS total_nodos_vip,
-    round(sum(round(10000 * pct_autorrestablecimiento_sector)) / count(*)) / 100 AS pct_autorres_global
+    round(sum(round(10000 * pct_autorrestablecimiento_sector)) / count(*)) / 100
+        AS pct_autorres_global
 FROM {{gold_decisions}}

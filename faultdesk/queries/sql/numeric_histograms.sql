@@ -1,8 +1,9 @@
 WITH cells AS (
     FROM {{numeric_cells}}
     WHERE x IS NOT NULL AND variable IN (
-        'clientes_afectados', 'elementos_afectados', 'tiempo_resolucion_min', 'delta_correlacion_min',
-        'fuente_voltaje', 'nodos_sector_en_bateria', 'pct_autorrestablecimiento_sector', 'n_fallas_sector'
+        'clientes_afectados', 'elementos_afectados', 'tiempo_resolucion_min',
+        'delta_correlacion_min', 'fuente_voltaje', 'nodos_sector_en_bateria',
+        'pct_autorrestablecimiento_sector', 'n_fallas_sector'
     )
 ),
 bins AS (

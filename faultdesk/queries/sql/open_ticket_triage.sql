@@ -16,6 +16,8 @@ FROM
             first(p.solucion_aplicada ORDER BY p.hora_restablecimiento DESC, p.solucion_aplicada)
                 FILTER (p.solucion_aplicada != '') AS ultima_solucion
         FROM silver p
-        WHERE p.cable_padre = t.cable_padre AND p.cable_padre != '' AND p.hora_restablecimiento < t.hora_caida
+        WHERE p.cable_padre = t.cable_padre AND p.cable_padre != ''
+            AND p.hora_restablecimiento < t.hora_caida
     ) history
-WHERE t.motivos = 'tiempos_incoherentes' AND t.hora_caida IS NOT NULL AND t.hora_restablecimiento IS NULL
+WHERE t.motivos = 'tiempos_incoherentes' AND t.hora_caida IS NOT NULL
+    AND t.hora_restablecimiento IS NULL

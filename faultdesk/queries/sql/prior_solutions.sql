@@ -2,11 +2,13 @@ WITH tickets AS (
     SELECT DISTINCT ON (ticket) *
     FROM {{valid_tickets}}
     WHERE cable_padre != ''
-    ORDER BY hora_restablecimiento DESC, hora_caida DESC, cable_padre DESC, solucion_aplicada DESC NULLS LAST
+    ORDER BY hora_restablecimiento DESC, hora_caida DESC, cable_padre DESC,
+        solucion_aplicada DESC NULLS LAST
 )
 SELECT
     t.ticket,
-    (row_number() OVER (PARTITION BY t.ticket ORDER BY p.hora_restablecimiento DESC, p.ticket))::INTEGER AS orden,
+    (row_number() OVER (PARTITION BY t.ticket
+        ORDER BY p.hora_restablecimiento DESC, p.ticket))::INTEGER AS orden,
     t.cable_padre,
     p.ticket AS ticket_previo,
     p.hora_restablecimiento AS cierre_previo,

@@ -10,11 +10,14 @@ FROM (
             count(*) FILTER (motivos LIKE '%amperaje_invalido%') AS amperaje_invalido,
             count(*) FILTER (motivos != '') AS rechazada,
             count(*) FILTER (tecnologia = 'HFC'
-                AND (olt != '' OR cantidad_arpones > 0 OR fuente_monitoreo = 'ZABBIX')) AS hfc_inconsistente,
+                AND (olt != '' OR cantidad_arpones > 0 OR fuente_monitoreo = 'ZABBIX'))
+                    AS hfc_inconsistente,
             count(*) FILTER (tecnologia = 'GPON'
-                AND (cmts != '' OR cantidad_nodos > 0 OR fuente_monitoreo = 'CACTI')) AS gpon_inconsistente,
+                AND (cmts != '' OR cantidad_nodos > 0 OR fuente_monitoreo = 'CACTI'))
+                    AS gpon_inconsistente,
             count(*) FILTER (flag_en_bateria
-                != ((tecnologia = 'HFC' AND fuente_voltaje > 0 AND fuente_voltaje < 50) IS TRUE)) AS bateria_discrepante
+                != ((tecnologia = 'HFC' AND fuente_voltaje > 0 AND fuente_voltaje < 50) IS TRUE))
+                    AS bateria_discrepante
         FROM {{checked_tickets}}
     ) ON COLUMNS(* EXCLUDE (n_filas)) INTO NAME regla VALUE n_fallas
 )

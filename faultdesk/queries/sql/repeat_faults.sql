@@ -1,7 +1,8 @@
 WITH outages AS (
     SELECT
         cabecera, interfaz, hora_caida,
-        lag(max(hora_restablecimiento)) OVER (PARTITION BY cabecera, interfaz ORDER BY hora_caida) AS previous_end,
+        lag(max(hora_restablecimiento)) OVER (PARTITION BY cabecera, interfaz ORDER BY hora_caida)
+            AS previous_end,
         hora_caida BETWEEN previous_end AND previous_end + INTERVAL 7 DAYS AS relapse
     FROM {{valid_tickets}}
     WHERE cabecera != '' AND interfaz != ''

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, (max(hora_restablecimiento) OVER (
-        PARTITION BY cable_padre ORDER BY hora_caida ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY cable_padre ORDER BY hora_caida
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) >= hora_caida) IS NOT TRUE AS opens
     FROM {{valid_tickets}}
     WHERE cable_padre != ''
@@ -12,5 +13,6 @@ SELECT
     date_sub('minute', inicio, fin) AS minutos,
     count(DISTINCT ticket) AS n_tickets,
     max(clientes_afectados) AS clientes_max
-FROM (SELECT *, count_if(opens) OVER (PARTITION BY cable_padre ORDER BY hora_caida) AS period FROM marked)
+FROM (SELECT *, count_if(opens) OVER (PARTITION BY cable_padre ORDER BY hora_caida) AS period
+    FROM marked)
 GROUP BY cable_padre, period

@@ -1,4 +1,5 @@
-WITH alarms AS (SELECT DISTINCT * FROM monitor_alarms WHERE cod_tecnologia IN (1, 2) AND cable_padre != '')
+WITH alarms AS (SELECT DISTINCT * FROM monitor_alarms
+    WHERE cod_tecnologia IN (1, 2) AND cable_padre != '')
 SELECT
     a.alarma_id,
     a.cable_padre,

@@ -14,7 +14,8 @@ WITH usage AS (
 SELECT
     tecnologia, sintoma, flag_en_bateria, simultanea AS falla_simultanea_nodo_arpon,
     (row_number() OVER (
-        PARTITION BY tecnologia, sintoma, flag_en_bateria, simultanea ORDER BY n_tickets DESC, solucion_aplicada
+        PARTITION BY tecnologia, sintoma, flag_en_bateria, simultanea
+            ORDER BY n_tickets DESC, solucion_aplicada
     ))::INTEGER AS orden,
     solucion_aplicada, n_tickets, ultimo_uso
 FROM usage

@@ -1,6 +1,7 @@
 SELECT * EXCLUDE (fila)
 FROM (
-    SELECT fila, ticket, variable, if(min(x) OVER v = max(x) OVER v, 0 * x, (x - avg(x) OVER v) / stddev_pop(x) OVER v) AS z
+    SELECT fila, ticket, variable,
+        if(min(x) OVER v = max(x) OVER v, 0 * x, (x - avg(x) OVER v) / stddev_pop(x) OVER v) AS z
     FROM {{numeric_cells}}
     WINDOW v AS (PARTITION BY variable)
 ) PIVOT (first(z) FOR variable IN (

@@ -1,6 +1,8 @@
 WITH decided AS (
-    SELECT *, if(prediccion = acciones[2] AND p_esperar < umbral_pct / 100, acciones[1], prediccion) AS final
-    FROM (SELECT *, unnest(range(35, 100, 5))::INTEGER AS umbral_pct FROM {{pilot_predictions}} WHERE juzgado)
+    SELECT *, if(prediccion = acciones[2] AND p_esperar < umbral_pct / 100, acciones[1], prediccion)
+        AS final
+    FROM (SELECT *, unnest(range(35, 100, 5))::INTEGER AS umbral_pct FROM {{pilot_predictions}}
+        WHERE juzgado)
 ),
 swept AS (
     SELECT

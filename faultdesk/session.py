@@ -15,8 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -28,7 +29,7 @@ def session_builder(app_name: str = "faultdesk") -> SparkSession.Builder:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work if the rows come from too few files for that."""
+    """Give every core a share of costly per-row work if the rows come from too few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 

@@ -7,7 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from faultdesk.sources.files import Folder
-from faultdesk.sources.tables import Log, Namespace, Partitioning, Table, by_hash, by_period
+from faultdesk.sources.tables import (
+    Log,
+    Namespace,
+    PartitionedTable,
+    Partitioning,
+    Table,
+    by_hash,
+    by_period,
+)
 
 LAYERS = {
     "bronze": "Tickets as they arrived, typed but unchecked",
@@ -29,12 +37,20 @@ class TableNames(NamedTuple):
         return TableNames(*(prefix + name for name in self))
 
 
-class MergeLayout(NamedTuple):
+class Layout(NamedTuple):
     """How tables that are updated in place are partitioned. Finer layouts suit larger tables."""
 
     period: str = "month"
     buckets: int = 8
 
+    def by_time(self, timestamp: str) -> Partitioning:
+        """One partition per period."""
+        return by_period(timestamp, self.period)
+
+    def by_key(self, key: str) -> Partitioning:
+        """One partition per hash bucket."""
+        return by_hash(key, self.buckets)
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -47,29 +63,31 @@ class Lakehouse:
     root: str
     names: TableNames = TableNames()
     mergeable: bool = False
-    layout: MergeLayout = MergeLayout()
+    layout: Layout = Layout()
 
     def __post_init__(self) -> None:
         for name in self.names:
             if not re.fullmatch(r"\w+(\.\w+){1,2}", name, re.ASCII):
                 raise ValueError(f"{name!r} is not of the form namespace.table")
+        if len({name.lower() for name in self.names}) < len(self.names):
+            raise ValueError("Each layer and the alert view need a namespace.table of their own")
         # The catalog would resolve a relative location against its own warehouse folder.
         object.__setattr__(self, "root", Folder(self.spark, self.root).path)
 
     @property
     def bronze(self) -> Table:
         """The typed, unfiltered tickets."""
-        return self._main_table("bronze", "tickets_noc", self.periodic("hora_caida"))
+        return self._main_table("bronze", "tickets_noc", self.layout.by_time("hora_caida"))
 
     @property
     def silver(self) -> Table:
         """The valid tickets."""
-        return self._main_table("silver", "bronze", self.periodic("hora_caida"))
+        return self._main_table("silver", "bronze", self.layout.by_time("hora_caida"))
 
     @property
     def gold(self) -> Table:
         """The decisions."""
-        return self._main_table("gold", "silver", self.hashed("cable_padre"))
+        return self._main_table("gold", "silver", self.layout.by_key("cable_padre"))
 
     def layers(self) -> dict[str, Table]:
         """The three main tables by layer name, upstream first."""
@@ -85,31 +103,24 @@ class Lakehouse:
         for layer in LAYERS:
             self.namespace(layer).create(self.spark)
 
-    def table(
-        self,
-        layer: str,
-        name: str,
-        description: str,
-        source: str,
-        partitioning: Partitioning | None = None,
-    ) -> Table:
+    def table(self, layer: str, name: str, description: str, source: str) -> Table:
         """A further table in a layer's namespace."""
-        return Table(self.spark, self.namespace(layer), name, description, source, partitioning)
+        return Table(self.spark, self.namespace(layer), name, description, source)
+
+    def partitioned_table(
+        self, layer: str, name: str, description: str, source: str, partitioning: Partitioning
+    ) -> PartitionedTable:
+        """A table in a layer's namespace that is updated in place."""
+        namespace = self.namespace(layer)
+        return PartitionedTable(self.spark, namespace, name, description, source, partitioning)
 
     def log(self, layer: str, name: str, description: str, source: str) -> Log:
         """An append-only table in a layer's namespace."""
         return Log(self.spark, self.namespace(layer), name, description, source)
 
-    def periodic(self, timestamp: str) -> Partitioning:
-        """This deployment's partitioning by time."""
-        return by_period(timestamp, self.layout.period)
-
-    def hashed(self, key: str) -> Partitioning:
-        """This deployment's partitioning by key."""
-        return by_hash(key, self.layout.buckets)
-
     def _main_table(self, layer: str, source: str, for_merges: Partitioning) -> Table:
         name = getattr(self.names, layer).rpartition(".")[2]
         upstream = f", from {getattr(self.names, source)}" if source in LAYERS else ""
-        partitioning = for_merges if self.mergeable else None
-        return self.table(layer, name, LAYERS[layer] + upstream, source, partitioning)
+        if self.mergeable:
+            return self.partitioned_table(layer, name, LAYERS[layer] + upstream, source, for_merges)
+        return self.table(layer, name, LAYERS[layer] + upstream, source)

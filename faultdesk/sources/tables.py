@@ -1,8 +1,7 @@
-"""Parquet tables in Spark's catalog, and the three ways in which jobs write them.
+"""Parquet tables in Spark's catalog.
 
-``replace`` swaps all rows, ``upsert`` swaps the rows of some keys, and ``Log.append_new`` adds rows
-that are not there yet. After a stop at any point, repeating the call gives the same table as one
-clean run. Only logs allow several writers at once.
+A ``Table`` is replaced as a whole, a ``PartitionedTable`` can also swap the rows of some keys, and
+a ``Log`` only grows. Only logs allow several writers at once.
 """
 
 import json
@@ -11,7 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import quoted
@@ -28,27 +27,6 @@ _STALE_PARTITIONS = "_merge/stale"
 _JOURNAL = "_merge/journal"
 
 
-class Partitioning(NamedTuple):
-    """An integer column that only lays a table out in folders; ``Table.read`` hides it.
-
-    Its name spells out the scheme, so a job with other settings cannot merge into the table.
-    """
-
-    column: str
-    expression: str
-
-
-def by_period(timestamp: str, period: str = "month") -> Partitioning:
-    """One partition per ``day``, ``week`` or ``month``: recent changes leave the past unwritten."""
-    day = f"date({timestamp})" if period == "day" else f"trunc({timestamp}, {quoted(period)})"
-    return Partitioning(f"{timestamp}_{period}", f"nvl(int(date_format({day}, 'yyyyMMdd')), 0)")
-
-
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, with all rows of a key in the same one."""
-    return Partitioning(f"{key}_mod_{buckets}", f"int(pmod(xxhash64({key}), {buckets}))")
-
-
 class Namespace(NamedTuple):
     """A catalog schema and the folder that holds its tables."""
 
@@ -64,6 +42,13 @@ class Namespace(NamedTuple):
         )
 
 
+class _Definition(NamedTuple):
+    columns: dict[str, str]
+    partition_column: str | None
+    location: str
+    source: str
+
+
 @dataclass(frozen=True)
 class Table:
     """An external table whose description names the ``source`` that it is built from.
@@ -77,7 +62,6 @@ class Table:
     short_name: str
     description: str
     source: str
-    partitioning: Partitioning | None = None
 
     @property
     def name(self) -> str:
@@ -94,6 +78,11 @@ class Table:
         """The table's own folder, for bookkeeping files."""
         return Folder(self.spark, self.path)
 
+    @property
+    def partition_column(self) -> str | None:
+        """The integer column, if any, that only lays the table out in folders; reads hide it."""
+        return None
+
     def exists(self) -> bool:
         """Whether the table has been written completely."""
         return bool(self.folder.read_text(_DEFINITION))
@@ -101,13 +90,12 @@ class Table:
     def register(self) -> None:
         """Add the stored table to this session's catalog if it is not there."""
         if not self.spark.catalog.tableExists(self.name):
-            definition = self._definition()
-            self.namespace.create(self.spark)
-            self._add_to_catalog(definition)
+            self._add_to_catalog(self._definition())
 
     def read(self) -> DataFrame:
         """The current rows, through the catalog."""
-        return self._stored().selectExpr(*self._definition()["columns"])
+        names = self._definition().columns
+        return self._stored().selectExpr(*names)
 
     def snapshot(self) -> DataFrame:
         """The rows in the files that are there now.
@@ -115,8 +103,8 @@ class Table:
         Every action on the result sees this one state, or fails if it has been replaced meanwhile.
         """
         definition = self._definition()
-        files = self.spark.read.schema(ddl(definition["columns"])).parquet(definition["location"])
-        return files.selectExpr(*definition["columns"])
+        files = self.spark.read.schema(ddl(definition.columns)).parquet(definition.location)
+        return files.selectExpr(*definition.columns)
 
     def create(self, columns: Schema) -> None:
         """Make the table, empty, unless it exists."""
@@ -125,26 +113,120 @@ class Table:
 
     def link(self, location: str, columns: Schema, source: str) -> None:
         """Let the table stand for Parquet data that lies elsewhere, without copying it."""
-        if self.partitioning:
+        if self.partition_column:
             raise ValueError(f"{self.name} is partitioned, so it has to hold its own data")
         self._define(columns, Folder(self.spark, location).path, source)
 
     def replace(self, rows: DataFrame, source: str | None = None) -> None:
         """Make the rows, with their schema, the table's whole content."""
-        self._write(rows, "static")
+        self._overwrite(rows, "static")
         self._define(dict(rows.dtypes), self.path, source or self.source)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _overwrite(self, rows: DataFrame, partitions: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", partitions)
+        writer.parquet(self.path, mode="overwrite")
+
+    def _stored(self) -> DataFrame:
+        self.register()
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _register_partitions(self) -> None:
+        self.register()
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def _definition(self) -> _Definition:
+        text = self.folder.read_text(_DEFINITION)
+        if not text:
+            raise LookupError(f"There is no complete table {self.name} in {self.path}")
+        return _Definition(**json.loads(text))
+
+    def _define(self, columns: Schema, location: str, source: str) -> None:
+        definition = _Definition(dict(columns), self.partition_column, location, source)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.folder.write_text(_DEFINITION, json.dumps(definition._asdict()))
+        self._add_to_catalog(definition)
+
+    def _add_to_catalog(self, definition: _Definition) -> None:
+        columns, partition_column, location, source = definition
+        layout = f"PARTITIONED BY ({partition_column} int)" if partition_column else ""
+        self.namespace.create(self.spark)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {layout}"
+            f" LOCATION {quoted(location)}"
+            f" COMMENT {quoted(f'{self.description}. Source: {source}')}"
+            f" TBLPROPERTIES ({quoted(SOURCE_PROPERTY)} = {quoted(source)})"
+        )
+        if partition_column:
+            self.spark.catalog.recoverPartitions(self.name)
+
+
+class Partitioning(NamedTuple):
+    """How rows are dealt into folders.
+
+    The column's name spells out the scheme, so a job with other settings cannot write to the table.
+    """
+
+    column: str
+    expression: str
+
+
+def by_period(timestamp: str, period: str = "month") -> Partitioning:
+    """One partition per ``day``, ``week`` or ``month``: recent changes leave the past unwritten."""
+    day = f"date({timestamp})" if period == "day" else f"trunc({timestamp}, {quoted(period)})"
+    return Partitioning(f"{timestamp}_{period}", f"nvl(int(date_format({day}, 'yyyyMMdd')), 0)")
+
+
+def by_hash(key: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, with all rows of a key in the same one."""
+    return Partitioning(f"{key}_mod_{buckets}", f"int(pmod(xxhash64({key}), {buckets}))")
+
+
+@dataclass(frozen=True)
+class PartitionedTable(Table):
+    """A table that is updated by rewriting only some of its partitions.
+
+    Overwriting a partition is not atomic, so the partitions are first marked as stale. The mark
+    outlasts a stop, and tells the next run what is left to do.
+    """
+
+    partitioning: Partitioning
+
+    @property
+    def partition_column(self) -> str:
+        return self.partitioning.column
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which the rows belong."""
+        numbers = rows.selectExpr(self.partitioning.expression).distinct()
+        return {number for (number,) in numbers.collect()}
+
+    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
+        """The rows of those partitions; no other files are listed or opened."""
+        self._check_layout()
+        wanted = F.col(self.partition_column).isin(sorted(partitions))
+        return self._stored().where(wanted).drop(self.partition_column)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A stop may leave some of them added."""
+        self._check_layout()
+        self._writer(rows).parquet(self.path, mode="append")
+        self._register_partitions()
+
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
         """Take out the stored rows that match a row of ``keys``, and put in ``rows``.
 
-        Only the partitions that lose or gain a row are written. Their new content goes to a journal
-        first, so it survives a stop in the middle of overwriting them.
+        The new content of the partitions that lose or gain a row goes to a journal first, so it
+        survives a stop in the middle of overwriting them. Repeating an upsert changes nothing.
         """
         self.finish_upsert()
         outgoing = attach(self.read(), keys, keys.columns, "left_semi")
         touched = self.partitions_of(outgoing.unionByName(rows))
         if touched:
-            kept = attach(self._read_partitions(touched), keys, keys.columns, "left_anti")
+            kept = attach(self.read_partitions(touched), keys, keys.columns, "left_anti")
             kept.unionByName(rows).write.parquet(f"{self.path}/{_JOURNAL}", mode="overwrite")
             self.mark_stale(touched)
             self.finish_upsert()
@@ -152,119 +234,70 @@ class Table:
     def finish_upsert(self) -> None:
         """Complete an upsert that was stopped after it had written its journal."""
         if self.stale_partitions():
-            reader = self.spark.read.schema(ddl(self._definition()["columns"]))
+            reader = self.spark.read.schema(ddl(self._definition().columns))
             self.rewrite_stale(reader.parquet(f"{self.path}/{_JOURNAL}"))
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions in which the rows belong."""
-        numbers = rows.selectExpr(self._merge_layout().expression).distinct()
-        return {number for (number,) in numbers.collect()}
-
     def stale_partitions(self) -> set[int]:
         """The partitions that are waiting for ``rewrite_stale``."""
+        self._check_layout()
         return set(map(int, self.folder.read_text(_STALE_PARTITIONS).split()))
 
+    def mark_stale(self, partitions: set[int]) -> None:
+        """Note that these partitions, too, have to be rewritten."""
+        stale = self.stale_partitions()
+        if partitions - stale:
+            self.folder.write_text(_STALE_PARTITIONS, " ".join(map(str, stale | partitions)))
+
     def in_stale_partitions(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong in a stale partition."""
-        partition = F.expr(self._merge_layout().expression)
+        partition = F.expr(self.partitioning.expression)
         return rows.where(partition.isin(sorted(self.stale_partitions())))
 
-    def mark_stale(self, partitions: Iterable[int]) -> None:
-        """Note lastingly that these partitions, too, have to be rewritten."""
-        stale = self.stale_partitions().union(partitions)
-        self.folder.write_text(_STALE_PARTITIONS, " ".join(map(str, sorted(stale))))
-
     def rewrite_stale(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the stale partitions."""
         for emptied in self.stale_partitions() - self.partitions_of(rows):
-            partition = f"{self.path}/{self._merge_layout().column}={emptied}"
+            partition = f"{self.path}/{self.partition_column}={emptied}"
             rows.limit(0).write.parquet(partition, mode="overwrite")
-        self._write(rows, "dynamic")
+        self._overwrite(rows, "dynamic")
         self._register_partitions()
         self.folder.write_text(_STALE_PARTITIONS, "")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write
-        if self.partitioning:
-            column, expression = self.partitioning
-            writer = rows.selectExpr("*", f"{expression} AS {column}").write.partitionBy(column)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        column, expression = self.partitioning
+        return rows.selectExpr("*", f"{expression} AS {column}").write.partitionBy(column)
 
-    def _merge_layout(self) -> Partitioning:
-        stored = self._definition()["partition_column"]
-        if not self.partitioning or stored != self.partitioning.column:
+    def _check_layout(self) -> None:
+        stored = self._definition().partition_column
+        if stored != self.partition_column:
             raise ValueError(
-                f"{self.name} is not laid out for this merge (its partition column is {stored});"
-                " refresh it as mergeable, with the same layout, first"
+                f"{self.name} is not laid out for this merge: it is partitioned by {stored}"
+                f" and not by {self.partition_column}"
             )
-        return self.partitioning
-
-    def _read_partitions(self, partitions: Iterable[int]) -> DataFrame:
-        stored = self._stored()
-        column = self._merge_layout().column
-        return stored.where(stored[column].isin(sorted(partitions))).drop(column)
-
-    def _stored(self) -> DataFrame:
-        self.register()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def _definition(self) -> dict:
-        text = self.folder.read_text(_DEFINITION)
-        if not text:
-            raise LookupError(f"There is no complete table {self.name} in {self.path}")
-        return json.loads(text)
-
-    def _define(self, columns: Schema, location: str, source: str) -> None:
-        definition = {
-            "columns": dict(columns),
-            "partition_column": self.partitioning and self.partitioning.column,
-            "location": location,
-            "source": source,
-        }
-        self.namespace.create(self.spark)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.folder.write_text(_DEFINITION, json.dumps(definition))
-        self._add_to_catalog(definition)
-
-    def _register_partitions(self) -> None:
-        self.register()
-        self.spark.catalog.recoverPartitions(self.name)
-
-    def _add_to_catalog(self, definition: dict) -> None:
-        partition_column, source = definition["partition_column"], definition["source"]
-        layout = f"PARTITIONED BY ({partition_column} int)" if partition_column else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(definition['columns'])})"
-            f" USING parquet {layout} LOCATION {quoted(definition['location'])}"
-            f" COMMENT {quoted(f'{self.description}. Source: {source}')}"
-            f" TBLPROPERTIES ({quoted(SOURCE_PROPERTY)} = {quoted(source)})"
-        )
-        if partition_column:
-            self.spark.catalog.recoverPartitions(self.name)
-
-
-_BATCH = "lote"
 
 
 @dataclass(frozen=True)
 class Log(Table):
     """An append-only table that grows by numbered batches, each visible whole or not at all."""
 
-    partitioning: Partitioning = Partitioning(_BATCH, "0")
+    @property
+    def partition_column(self) -> str:
+        return "lote"
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, store them as the next batch and return them as stored."""
         self.create(dict(rows.dtypes))
-        return self._published(self.folder.publish_next(_BATCH, rows.write.parquet), rows)
+        number = self.folder.publish_next(self.partition_column, rows.write.parquet)
+        return self._published(number, rows)
 
     def append_at(self, number: int, rows: DataFrame) -> DataFrame | None:
         """Like ``append``, as that very batch; ``None``, and no change, if the batch exists."""
         self.create(dict(rows.dtypes))
-        if number in self.folder.numbers(_BATCH):
-            return None
-        won = self.folder.publish(_BATCH, [number], rows.write.parquet) is not None
-        return self._published(number, rows) if won else None
+        taken = self.folder.contains(f"{self.partition_column}={number}") or (
+            self.folder.publish(self.partition_column, [number], rows.write.parquet) is None
+        )
+        # Also if it was taken: its writer may have been stopped before telling the catalog.
+        stored = self._published(number, rows)
+        return None if taken else stored
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
         """Append the rows whose key no stored row has, and return them as they were stored.
@@ -275,15 +308,17 @@ class Log(Table):
         self.create(dict(rows.dtypes))
         added = None
         while added is None:
-            number = self.folder.next_number(_BATCH)
+            number = self.folder.next_number(self.partition_column)
             known = self.snapshot().where(among).select(*keys).distinct()
             added = self.append_at(number, attach(rows, known, keys, "left_anti"))
         return added
 
     def after_batch(self, number: int) -> DataFrame:
         """The rows that were appended after that batch."""
-        return self._stored().where(f"{_BATCH} > {number}").drop(_BATCH)
+        batch = self.partition_column
+        return self._stored().where(f"{batch} > {number}").drop(batch)
 
     def _published(self, number: int, rows: DataFrame) -> DataFrame:
         self._register_partitions()
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{_BATCH}={number}")
+        batch = f"{self.path}/{self.partition_column}={number}"
+        return self.spark.read.schema(rows.schema).parquet(batch)

@@ -29,7 +29,7 @@ def stream_to_silver(lake: Lakehouse, every: str | None = None) -> StreamingQuer
 
 
 def _append(rows: DataFrame, table: Table, every: str | None) -> StreamingQuery:
-    if table.partitioning:
+    if table.partition_column:
         raise ValueError(f"{table.name} is laid out for merges and cannot be fed by a stream")
     table.create(dict(rows.dtypes))
     if not table.folder.contains(_SINK_LOG) and table.snapshot().inputFiles():

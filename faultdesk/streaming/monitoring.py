@@ -1,8 +1,8 @@
 """Streams from the monitoring systems: power cuts, and alarms that confirm tickets.
 
 Files may arrive in any order here, and a watermark would silently drop the rows of a delayed one.
-So what has been seen is kept in log tables and not in the state store, which without a watermark
-would grow for ever. A batch reads back only the stretch of time that its own rows fall in.
+So what has been seen is kept in tables partitioned by time and not in the state store, which
+without a watermark would grow for ever. A batch reads back only the periods that its rows fall in.
 """
 
 from pyspark.sql import DataFrame
@@ -11,32 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from faultdesk.functions.network import ELEMENT, HAS_ELEMENT
 from faultdesk.operators.alarms import SAME_DROP_MINUTES, reported_drops, same_drop_matches
 from faultdesk.operators.keyed import attach
-from faultdesk.operators.power import SECTOR_WINDOW, battery_nodes_per_window, power_cuts
+from faultdesk.operators.power import SECTOR_WINDOW, battery_reports, power_cuts
 from faultdesk.sources.lakehouse import Lakehouse
-from faultdesk.sources.tables import Log, Table
-from faultdesk.streaming.runner import start_batches, time_span
-
-_MATCH = {
-    "ticket": "string",
-    "hora_caida": "timestamp_ntz",
-    "alarma_id": "bigint",
-    "inicio": "timestamp_ntz",
-    "delta_correlacion_min": "int",
-}
-_MATCH_KEY = ("ticket", "hora_caida", "alarma_id")
-_POWER_CUT = {
-    "cable_padre": "string",
-    "ventana_inicio": "timestamp_ntz",
-    "nodos_en_bateria": "bigint",
-    "voltaje_min": "double",
-}
-
-
-def power_cuts_table(lake: Lakehouse) -> Table:
+from faultdesk.sources.tables import Log, PartitionedTable
+from faultdesk.streaming.runner import cached, start_batches
+
+
+def power_cuts_table(lake: Lakehouse) -> PartitionedTable:
     """The table that ``stream_power_cuts`` keeps."""
-    description = "Sectors and quarters of an hour with several nodes on battery"
-    layout = lake.periodic("ventana_inicio")
-    return lake.table("gold", "cortes_electricos", description, "power_readings", layout)
+    return lake.partitioned_table(
+        "gold",
+        "cortes_electricos",
+        description="Sectors and quarters of an hour with several nodes on battery",
+        source="power_readings",
+        partitioning=lake.layout.by_time("ventana_inicio"),
+    )
 
 
 def matches_log(lake: Lakehouse) -> Log:
@@ -48,43 +37,58 @@ def matches_log(lake: Lakehouse) -> Log:
 def stream_power_cuts(
     lake: Lakehouse, readings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per sector and window with a likely power cut, revised as readings arrive."""
-    cuts = power_cuts_table(lake)
-    cuts.create(_POWER_CUT)
-    seen = lake.log("silver", "nodos_en_bateria", "Nodes on battery, by window", "power_readings")
+    """Keep one row per sector and window with a likely power cut, revised as readings arrive.
+
+    A replayed batch stores its reports again, which changes neither a distinct count nor a minimum.
+    """
+    cuts, reports = power_cuts_table(lake), battery_reports(readings)
+    seen = lake.partitioned_table(
+        "silver", "nodos_en_bateria", "Nodes on battery, by window", cuts.source, cuts.partitioning
+    )
+    seen.create(dict(reports.dtypes))
+    cuts.create(dict(power_cuts(reports).dtypes))
 
     def revise(batch: DataFrame, _: int) -> None:
-        arrived = seen.append(battery_nodes_per_window(batch))
-        span = time_span(arrived, "ventana_inicio")
-        if span:
-            windows = arrived.select(*SECTOR_WINDOW).distinct()
-            around = seen.snapshot().where(f"ventana_inicio {span}")
-            cuts.upsert(windows, power_cuts(attach(around, windows, SECTOR_WINDOW, "left_semi")))
+        seen.append(batch)
+        windows = batch.select(*SECTOR_WINDOW).distinct()
+        around = seen.read_partitions(seen.partitions_of(batch))
+        with cached(power_cuts(attach(around, windows, SECTOR_WINDOW, "left_semi"))) as revised:
+            cuts.upsert(revised.select(*SECTOR_WINDOW), revised)
 
-    return start_batches(readings, revise, cuts, every)
+    return start_batches(reports, revise, cuts, every)
 
 
 def stream_alarm_matches(
     lake: Lakehouse, tickets: DataFrame, alarms: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append each match of a ticket and an alarm once, as soon as the later of the two arrives."""
+    """Append each match of a ticket and an alarm once, as soon as the later of the two arrives.
+
+    Only reports that have not been seen yet are matched, so no pair can turn up twice. They count
+    as seen once their matches are stored, under the batch's number.
+    """
     matches = matches_log(lake)
-    matches.create(_MATCH)
-    seen = lake.log("silver", "caidas_vistas", "Drops reported by tickets and alarms", matches.source)
     reports = reported_drops(tickets).unionByName(
         alarms.where(HAS_ELEMENT).selectExpr("alarma_id", *ELEMENT, "inicio AS hora_caida"),
         allowMissingColumns=True,
     )
-    seen.create(dict(reports.dtypes))
-
-    def match(batch: DataFrame, _: int) -> None:
-        before = seen.snapshot()
-        new = seen.append(batch.distinct())
-        span = time_span(new, "hora_caida", margin_minutes=SAME_DROP_MINUTES + 1)
-        if span:
-            old = before.where(f"hora_caida {span}").distinct()
-            found = _pairs(new, new.union(old)).union(_pairs(old, new)).distinct()
-            matches.append_new(found, _MATCH_KEY, among=f"hora_caida {span}")
+    seen = lake.partitioned_table(
+        "silver",
+        "caidas_vistas",
+        description="Drops that tickets and alarms have reported",
+        source=matches.source,
+        partitioning=lake.layout.by_time("hora_caida"),
+    )
+    if not matches.exists():
+        seen.replace(lake.spark.createDataFrame([], reports.schema).limit(0))
+        matches.create(dict(_pairs(seen.read(), seen.read()).dtypes))
+    reach = f"INTERVAL {SAME_DROP_MINUTES + 1} MINUTES"
+    within_reach = f"explode(array(hora_caida - {reach}, hora_caida + {reach})) AS hora_caida"
+
+    def match(batch: DataFrame, number: int) -> None:
+        old = seen.read_partitions(seen.partitions_of(batch.selectExpr(within_reach)))
+        with cached(attach(batch.distinct(), old, batch.columns, "left_anti")) as new:
+            matches.append_at(number, _pairs(new, new.union(old)).union(_pairs(old, new)))
+            seen.append(new)
 
     return start_batches(reports, match, matches, every)
 

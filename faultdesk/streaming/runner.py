@@ -1,6 +1,7 @@
 """Starting the streams that feed stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,21 +34,16 @@ def start_batches(
     """
 
     def handle_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             handle(batch, number)
-        finally:
-            batch.unpersist()
 
     return start(rows.writeStream.outputMode(mode).foreachBatch(handle_cached), target, every)
 
 
-def time_span(rows: DataFrame, time: str, margin_minutes: int = 0) -> str | None:
-    """``BETWEEN`` the rows' first and last time, widened by a margin; ``None`` without rows.
-
-    As a filter on a log that was written in order of arrival, it lets Spark skip the other files.
-    """
-    margin = f"INTERVAL {margin_minutes} MINUTES"
-    ends = rows.selectExpr(f"string(min({time}) - {margin})", f"string(max({time}) + {margin})")
-    first, last = ends.first()
-    return first and f"BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of one batch. Their lineage stays, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

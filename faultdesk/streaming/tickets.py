@@ -11,20 +11,30 @@ from faultdesk.plans.alerting import audit_log, record_simulated_sends
 from faultdesk.schema import GOLD
 from faultdesk.sources.feeds import stream_parquet
 from faultdesk.sources.lakehouse import Lakehouse
-from faultdesk.sources.tables import Table
+from faultdesk.sources.tables import PartitionedTable
 from faultdesk.streaming.runner import start_batches
 
 
-def sector_statistics_table(lake: Lakehouse) -> Table:
+def sector_statistics_table(lake: Lakehouse) -> PartitionedTable:
     """The table that ``stream_sector_statistics`` keeps."""
-    description = "Each sector's current fault count and self-restore rate"
-    return lake.table("gold", "sectores", description, "tickets_noc", lake.hashed("cable_padre"))
+    return lake.partitioned_table(
+        "gold",
+        "sectores",
+        description="Each sector's current fault count and self-restore rate",
+        source="tickets_noc",
+        partitioning=lake.layout.by_key("cable_padre"),
+    )
 
 
-def backlog_table(lake: Lakehouse) -> Table:
+def backlog_table(lake: Lakehouse) -> PartitionedTable:
     """The table that ``stream_open_backlog`` keeps."""
-    description = "The tickets that are open now"
-    return lake.table("gold", "tickets_abiertos", description, "ticket_changes", lake.hashed("ticket"))
+    return lake.partitioned_table(
+        "gold",
+        "tickets_abiertos",
+        description="The tickets that are open now",
+        source="ticket_changes",
+        partitioning=lake.layout.by_time("hora_caida"),
+    )
 
 
 def stream_alerts(
@@ -38,7 +48,11 @@ def stream_alerts(
     audit = audit_log(lake)
     arriving = stream_parquet(lake.spark, lake.gold.path, GOLD, files_per_batch)
     alerts = compose_alerts(arriving).select("ticket", "grupo_whatsapp", "prioridad")
-    return start_batches(alerts, lambda batch, _: record_simulated_sends(audit, batch), audit, every)
+
+    def record(batch: DataFrame, _: int) -> None:
+        record_simulated_sends(audit, batch)
+
+    return start_batches(alerts, record, audit, every)
 
 
 def stream_sector_statistics(

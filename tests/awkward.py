@@ -35,16 +35,23 @@ _HEAD_ENDS = ["H1"] * 5 + ["H2", "", None]
 _INTERFACES = ["GE0"] * 5 + ["GE1", "", None]
 _VOLTAGES = [54.0, 55.5, 45.0, 45.0, 41.5, 49.99, 50.0, 0.0] * 3 + [math.nan, -1.0, None]
 _FLAGS = [True, True, False, False, None]
+_COUNTS = [0, 1, 2, 2, 9, None]
+_RARE_CUSTOMERS = [2000, 2001, 10001, -1, None]
+_IMPACTS = ["Bajo", "aLTO", " Alto", "CRITICO", "CRÍTICO", "casi alto", "", None]
+_FIXES = ["Empalme", "empalme", "Ónix", "Zanja", "Reinicio", "", None]
+_BAD_AUDIT_TIMES = ["ayer", "2025-10-31 10:00:00"]
+_SPELLINGS = {"None": None, "nan": "NaN", "inf": "Infinity"}
 
 
 def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
     """Rows for every source table but the scoring requests."""
     draw = Random(seed)
+    alarm_ids = draw.sample(range(999_900, 10**6 + size), size // 2)
     tables = {
         "tickets_noc": [_ticket(draw, size) for _ in range(size)],
         "ticket_changes": [_change(draw, size, n) for n in draw.sample(range(size), size // 2)],
         "send_audit": [_attempt(draw, size) for _ in range(size // 2)],
-        "monitor_alarms": [_alarm(draw, n) for n in draw.sample(range(999_900, 10**6 + size), size // 2)],
+        "monitor_alarms": [_alarm(draw, n) for n in alarm_ids],
         "power_readings": [_reading(draw) for _ in range(size * 2)],
     }
     return {
@@ -75,19 +82,19 @@ def _ticket(draw: Random, size: int) -> dict:
     minutes = draw.choice([0, 0.5, 5, 5, 10, 15] * 6 + [60, 3000, -5, None, None, None])
     return {
         **{name: draw.choice(_FLAGS) for name, kind in BRONZE.items() if kind == "boolean"},
-        **{name: draw.choice([0, 1, 2, 2, 9, None]) for name, kind in BRONZE.items() if kind == "int"},
+        **{name: draw.choice(_COUNTS) for name, kind in BRONZE.items() if kind == "int"},
         "ticket": _ticket_id(draw, size),
         "region": draw.choice(["SUR", "SUR", "SUR ", "COSTA", "O'${x}\\", None]),
         "ciudad": draw.choice(["Ícara", "Zarzal 🔌", None]),
         "itsm_servicenow": draw.choice([f"N{draw.randrange(size)}", "", None]),
         "workorder_salesforce": draw.choice([f"N{draw.randrange(size)}", "", None]),
-        "clientes_afectados": draw.choice([draw.randrange(900)] * 9 + [2000, 2001, 10001, -1, None]),
+        "clientes_afectados": draw.choice([draw.randrange(900)] * 9 + _RARE_CUSTOMERS),
         "tecnologia": draw.choice(["HFC"] * 14 + ["GPON"] * 8 + ["hfc", "HFC ", None]),
         "cmts": draw.choice(_HEAD_ENDS),
         "olt": draw.choice(_HEAD_ENDS),
         "interfaz": draw.choice(_INTERFACES),
         "cable_padre": draw.choice(_SECTORS),
-        "impacto": draw.choice(["Bajo", "aLTO", " Alto", "CRITICO", "CRÍTICO", "casi alto", "", None]),
+        "impacto": draw.choice(_IMPACTS),
         "urgencia": draw.choice(["Baja", "Media", "alta", "Alta ", "Critica", "media-alta", None]),
         "descripcion": draw.choice(TEXTS),
         "avances": draw.choice(TEXTS),
@@ -99,7 +106,7 @@ def _ticket(draw: Random, size: int) -> dict:
         "hora_restablecimiento": None if minutes is None else start + timedelta(minutes=minutes),
         "forma_resolucion": draw.choice([*OUTCOMES, "otra", None]),
         "accion_recomendada": draw.choice([*ACTIONS, None]),
-        "solucion_aplicada": draw.choice(["Empalme", "empalme", "Ónix", "Zanja", "Reinicio", "", None]),
+        "solucion_aplicada": draw.choice(_FIXES),
     }
 
 
@@ -112,7 +119,7 @@ def _change(draw: Random, size: int, number: int) -> dict:
 def _exported(draw: Random, size: int, number: int) -> dict:
     row = {"fila_id": number, "archivo": f"semana {number % 3}.csv", "canal_origen": "web"}
     for name, value in _ticket(draw, size).items():
-        text = None if value is None else str(value).replace("nan", "NaN").replace("inf", "Infinity")
+        text = _SPELLINGS.get(str(value), str(value))
         if BRONZE[name] != "string" and text:
             readable = [text, f" {text} ", text.replace(" ", "T").replace("True", "YES")]
             text = draw.choice(readable * 20 + ["", "  ", draw.choice(UNREADABLE[BRONZE[name]])])
@@ -127,7 +134,7 @@ def _attempt(draw: Random, size: int) -> dict:
         "prioridad": "P2",
         "status_envio": draw.choice(["enviado", "simulado", "error", "error", "ENVIADO", None]),
         "error_msg": "",
-        "ts_envio_utc": draw.choice([_time(draw).isoformat()] * 4 + ["ayer", "2025-10-31 10:00:00"]),
+        "ts_envio_utc": draw.choice([_time(draw).isoformat()] * 4 + _BAD_AUDIT_TIMES),
     }
 
 

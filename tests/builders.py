@@ -73,7 +73,8 @@ def change(number: int, operation: str, row: dict) -> dict:
 
 def arrow_table(schema: Schema, rows: list[dict]) -> pa.Table:
     """The rows under the schema; columns that a row lacks are null."""
-    return pa.Table.from_pylist(rows, pa.schema({n: _ARROW_TYPES[kind] for n, kind in schema.items()}))
+    types = {name: _ARROW_TYPES[kind] for name, kind in schema.items()}
+    return pa.Table.from_pylist(rows, pa.schema(types))
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: Schema = BRONZE) -> DataFrame:

@@ -10,8 +10,8 @@ from faultdesk.plans import incremental
 from faultdesk.plans.incremental import merge_into_bronze, merge_into_silver_and_gold
 from faultdesk.plans.refresh import build_gold
 from faultdesk.schema import CHANGE
-from faultdesk.sources.lakehouse import MergeLayout
-from faultdesk.sources.tables import Table
+from faultdesk.sources.lakehouse import Layout
+from faultdesk.sources.tables import PartitionedTable
 from tests.builders import change, frame, ticket
 from tests.compare import assert_same_frames
 from tests.overrides import stopped_at
@@ -42,7 +42,7 @@ MERGED = [*UNTOUCHED, NEIGHBOUR, MOVED, ticket("reopened", end=None), ticket("ne
 
 @pytest.fixture
 def mergeable(lake):
-    return replace(lake, mergeable=True, layout=MergeLayout(buckets=64))
+    return replace(lake, mergeable=True, layout=Layout(buckets=64))
 
 
 @pytest.fixture
@@ -79,7 +79,7 @@ def test_late_and_repeated_batches_undo_nothing_not_even_a_delete(spark, with_br
 
 def test_rows_survive_a_stop_between_deleting_and_rewriting_a_partition(spark, with_bronze):
     changes = frame(spark, CHANGES, CHANGE)
-    with stopped_at(Table, "rewrite_stale"):
+    with stopped_at(PartitionedTable, "rewrite_stale"):
         merge_into_bronze(with_bronze, changes)
     for file in files_of(with_bronze.bronze, "neighbour"):
         Path(file.removeprefix("file://")).unlink()
@@ -96,7 +96,7 @@ def test_a_full_reload_forgets_which_changes_were_applied(spark, with_bronze):
 
 
 def test_a_merge_with_another_layout_is_refused(spark, with_bronze):
-    weekly = replace(with_bronze, layout=MergeLayout(period="week"))
+    weekly = replace(with_bronze, layout=Layout(period="week"))
     with pytest.raises(ValueError, match="not laid out for this merge"):
         merge_into_bronze(weekly, frame(spark, CHANGES, CHANGE))
 
@@ -112,7 +112,11 @@ def test_gold_is_rewritten_only_where_a_sector_was_touched(spark, with_silver_an
 
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
-    [(Table, "rewrite_stale", 1), (Table, "rewrite_stale", 2), (incremental, "_record_applied", 1)],
+    [
+        (PartitionedTable, "rewrite_stale", 1),
+        (PartitionedTable, "rewrite_stale", 2),
+        (incremental, "_record_applied", 1),
+    ],
     ids=["before silver", "between silver and gold", "after gold"],
 )
 def test_a_stopped_merge_is_completed_by_running_it_again(

@@ -138,7 +138,8 @@ def in_database(rows, **options):
 
 def test_the_database_load_brings_every_row_once_and_unchanged(spark, lake):
     rows = [ticket(str(n), start=n // 3) for n in range(60)]
-    rows += [ticket(None, hora_caida=None), ticket(olt="", hora_caida=at(0, 123), avances="ñ" * 40_000)]
+    rows.append(ticket(None, hora_caida=None))
+    rows.append(ticket(olt="", hora_caida=at(0, 123), avances="ñ" * 40_000))
     source = frame(spark, rows + rows[:2])
     database = in_database(source)
     for _ in range(2):

@@ -48,7 +48,8 @@ class TestSplit:
     def test_a_quarter_of_each_class_is_held_out_with_tickets_kept_whole(self, rows):
         split = stratified_split(rows, "label").collect()
         assert_same_rows([row[:2] for row in split], rows.collect())
-        assert Counter(row.label for row in split if row.particion == "test") == {"a": 750, "b": 126}
+        test_sizes = Counter(row.label for row in split if row.particion == "test")
+        assert test_sizes == {"a": 750, "b": 126}
         sides = Counter(row[:2] for row in set(split))
         divided = Counter(label for (_, label), count in sides.items() if count > 1)
         assert max(divided.values()) == 1
@@ -72,7 +73,10 @@ class TestEncoding:
         ]
         training.save_encoding(lake, "kept", frame(spark, fitted_on, self.SCHEMA), self.INPUTS)
         encoding = training.load_encoding(lake, "kept")
-        later = [{"x": 7.0, "constant": 9.0, "flag": True, "kind": "é"}, {"x": math.nan, "kind": "new"}]
+        later = [
+            {"x": 7.0, "constant": 9.0, "flag": True, "kind": "é"},
+            {"x": math.nan, "kind": "new"},
+        ]
         vectors = frame(spark, later, self.SCHEMA).selectExpr("kind", f"{encoding.vector()} AS v")
         assert list(encoding.features()) == ["x", "constant", "flag", "kind_z", "kind_é"]
         assert values(vectors, "kind", "v") == {"é": [2, 0, 1, 0, 1], "new": [0, 0, 0, 0, 0]}

@@ -43,7 +43,7 @@ def test_silver_keeps_valid_tickets_and_the_rest_get_all_their_reasons(spark):
 
 
 def test_battery_flag_comes_from_the_voltage_and_not_from_the_operator(spark):
-    rows = [ticket(str(volts), fuente_voltaje=volts) for volts in (0.0, 0.01, 49.99, 50.0, math.nan)]
+    rows = [ticket(str(v), fuente_voltaje=v) for v in (0.0, 0.01, 49.99, 50.0, math.nan)]
     rows.append(ticket("fibre", tecnologia="GPON", fuente_voltaje=45.0, flag_en_bateria=True))
     flags = values(to_silver(frame(spark, rows)), "ticket", "flag_en_bateria")
     assert {name for name, flag in flags.items() if flag} == {"0.01", "49.99"}
@@ -114,8 +114,9 @@ def test_notification_rule_needs_more_than_the_customer_limit(spark):
 
 
 def test_alert_priorities_reasons_and_message(spark):
+    severe = {"impacto": "ALTO", "urgencia": "Critica"}
     cases = {
-        "all": {"nodo_vip": True, "clientes_afectados": 2500, "impacto": "ALTO", "urgencia": "Critica"},
+        "all": {"nodo_vip": True, "clientes_afectados": 2500, **severe},
         "many": {"clientes_afectados": 2001},
         "no city": {"nodo_vip": True, "ciudad": None},
         "damage": {"falla_simultanea_nodo_arpon": True},

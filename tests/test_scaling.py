@@ -59,9 +59,8 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark
 
 
 def test_a_hot_keys_timeline_is_spread_over_tasks(spark, skewed):
-    assert values(skewed.where(is_hot_key(skewed, ["key"])).groupBy("key").count(), "key", "count") == {
-        "hot": 20_000
-    }
+    found_hot = skewed.where(is_hot_key(skewed, ["key"])).groupBy("key").count()
+    assert values(found_hot, "key", "count") == {"hot": 20_000}
     with session_settings(spark, NO_COALESCING):
         scanned = Timelines(skewed, ["key"]).running(skewed, ["time"], n=so_far("sum", "1"))
         assert largest_task_share(scanned) < 0.15
@@ -69,7 +68,8 @@ def test_a_hot_keys_timeline_is_spread_over_tasks(spark, skewed):
 
 
 def test_top_per_group_limits_groups_before_the_shuffle(skewed):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_per_group(skewed, ["key"], "time", 3)))
+    plan = plan_of(top_per_group(skewed, ["key"], "time", 3))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("split", ["true", "false", "key <=> 'a'"])
@@ -88,7 +88,8 @@ def test_running_equals_a_plain_window(spark, split):
         f"max(x) {over} UNBOUNDED PRECEDING AND 1 PRECEDING) AS high",
         f"min(x) {over} 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS low",
     )
-    assert_same_frames(running(table, ["key"], ["place"], "place DIV 30", split, **measures), expected)
+    found = running(table, ["key"], ["place"], "place DIV 30", split, **measures)
+    assert_same_frames(found, expected)
 
 
 def test_rows_are_numbered_without_gaps_even_among_a_flood_of_copies(spark, skewed):

@@ -7,7 +7,7 @@ from faultdesk.plans.alerting import audit_log
 from faultdesk.queries.crosscheck import statement
 from faultdesk.sources.feeds import ALARMS, CHANGES, EXPORT, READINGS, TICKETS
 from faultdesk.sources.landing import stream_landing_csv, write_landing_csv
-from faultdesk.sources.tables import Log, Table
+from faultdesk.sources.tables import Log, PartitionedTable
 from faultdesk.streaming import ingest, monitoring, tickets
 from tests.awkward import awkward_tables
 from tests.builders import deliver, frame, gold_of, ticket, write_tables
@@ -34,7 +34,11 @@ def feed_in_three_parts(data_dir, feeds, run, stop):
             run().awaitTermination()
 
 
-def assert_equals_batch_result(table, name, data_dir):
+def stopped_after_storing():
+    return stopped_at(PartitionedTable, "upsert", after=True)
+
+
+def assert_matches_sql(table, name, data_dir):
     expected = run_sql(statement(name), data_dir)[1]
     assert expected
     assert_same_rows(table.read().collect(), expected)
@@ -44,8 +48,8 @@ def test_sector_statistics(spark, lake, data_dir):
     def run():
         return tickets.stream_sector_statistics(lake, TICKETS.stream(spark, data_dir))
 
-    feed_in_three_parts(data_dir, [TICKETS], run, stopped_at(Table, "upsert", after=True))
-    assert_equals_batch_result(tickets.sector_statistics_table(lake), "stream_sector_stats", data_dir)
+    feed_in_three_parts(data_dir, [TICKETS], run, stopped_after_storing())
+    assert_matches_sql(tickets.sector_statistics_table(lake), "stream_sector_stats", data_dir)
 
 
 def test_open_backlog(spark, lake, data_dir):
@@ -55,26 +59,26 @@ def test_open_backlog(spark, lake, data_dir):
         snapshot = TICKETS.read(spark, data_dir)
         return tickets.stream_open_backlog(lake, snapshot, CHANGES.stream(spark, data_dir))
 
-    feed_in_three_parts(data_dir, [CHANGES], run, stopped_at(Table, "rewrite_stale"))
-    assert_equals_batch_result(tickets.backlog_table(lake), "stream_open_backlog", data_dir)
+    feed_in_three_parts(data_dir, [CHANGES], run, stopped_at(PartitionedTable, "rewrite_stale"))
+    assert_matches_sql(tickets.backlog_table(lake), "stream_open_backlog", data_dir)
 
 
 def test_power_cuts(spark, lake, data_dir):
     def run():
         return monitoring.stream_power_cuts(lake, READINGS.stream(spark, data_dir))
 
-    feed_in_three_parts(data_dir, [READINGS], run, stopped_at(Table, "upsert", after=True))
-    assert_equals_batch_result(monitoring.power_cuts_table(lake), "stream_power_cuts", data_dir)
+    feed_in_three_parts(data_dir, [READINGS], run, stopped_after_storing())
+    assert_matches_sql(monitoring.power_cuts_table(lake), "stream_power_cuts", data_dir)
 
 
-@pytest.mark.parametrize("after", [False, True], ids=["before storing", "after storing"])
-def test_alarm_matches(spark, lake, data_dir, after):
+@pytest.mark.parametrize("last_step", [(Log, "append_at"), (PartitionedTable, "append")])
+def test_alarm_matches(spark, lake, data_dir, last_step):
     def run():
         streams = TICKETS.stream(spark, data_dir), ALARMS.stream(spark, data_dir)
         return monitoring.stream_alarm_matches(lake, *streams)
 
-    feed_in_three_parts(data_dir, [TICKETS, ALARMS], run, stopped_at(Log, "append_new", after=after))
-    assert_equals_batch_result(monitoring.matches_log(lake), "stream_ticket_alarm_matches", data_dir)
+    feed_in_three_parts(data_dir, [TICKETS, ALARMS], run, stopped_at(*last_step, after=True))
+    assert_matches_sql(monitoring.matches_log(lake), "stream_ticket_alarm_matches", data_dir)
 
 
 def test_alerts_are_audited_once_across_replays_and_refreshes_of_gold(spark, lake):
@@ -87,7 +91,7 @@ def test_alerts_are_audited_once_across_replays_and_refreshes_of_gold(spark, lak
     assert sorted(row.ticket for row in audit_log(lake).read().collect()) == ["first", "second"]
 
 
-def test_each_landing_file_is_taken_once_also_when_a_batch_is_replayed(spark, lake, data_dir, tmp_path):
+def test_each_landing_file_is_taken_once_despite_replays(spark, lake, data_dir, tmp_path):
     landing = tmp_path / "landing"
 
     def run():
@@ -105,7 +109,7 @@ def test_each_landing_file_is_taken_once_also_when_a_batch_is_replayed(spark, la
             mark.unlink()
     run()
     assert_same_frames(lake.bronze.read(), to_bronze(EXPORT.read(spark, data_dir)))
-    assert_equals_batch_result(lake.silver, "stream_landing_to_silver", data_dir)
+    assert_matches_sql(lake.silver, "stream_landing_to_silver", data_dir)
 
 
 def test_a_stream_refuses_a_table_that_a_batch_job_loaded(spark, lake, tmp_path):
