@@ -30,6 +30,14 @@ def finite(value: str) -> str:
     return f"IF(abs(double({value})) < double('Infinity'), double({value}), NULL)"
 
 
+def deviation(value: str) -> str:
+    """Aggregate: the population standard deviation, exactly 0 for a constant or empty column.
+
+    Merging partial results can leave a constant column with a deviation of about 1e-17.
+    """
+    return f"IF(min({value}) < max({value}), stddev_pop({value}), 0D)"
+
+
 def magnitude_block(value: str) -> str:
     """A block number that never decreases with ``value``, for numbers of unknown range.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultdesk.functions.decision import ACTIONS, Branches
 from faultdesk.functions.expressions import array_of, columns, holds, one_of, quoted
-from faultdesk.functions.numbers import finite
+from faultdesk.functions.numbers import deviation, finite
 from faultdesk.operators.keyed import attach
 from faultdesk.operators.profiling import long_form
 from faultdesk.schema import CATEGORIES, FLAGS, NUMBERS
@@ -82,10 +82,10 @@ class Encoding:
     def scaled(self) -> dict[str, str]:
         """Each number in deviations from its mean; null where it is null, NaN or infinite."""
         return {
-            name: f"({finite(name)} - {self.means[name]!r}D) / {deviation!r}D"
-            if deviation
+            name: f"({finite(name)} - {self.means[name]!r}D) / {unit!r}D"
+            if unit
             else f"IF({finite(name)} IS NULL, NULL, 0D)"
-            for name, deviation in self.deviations.items()
+            for name, unit in self.deviations.items()
         }
 
     def indicators(self) -> dict[str, str]:
@@ -143,10 +143,10 @@ def _fit_scales(
 ) -> tuple[dict[str, float], dict[str, float]]:
     if not numbers:
         return {}, {}
-    fitted = rows.selectExpr(
-        *(array_of(f"nvl({f}({finite(n)}), 0D)" for n in numbers) for f in ("avg", "stddev_pop"))
-    )
-    means, deviations = fitted.first()
+    values = [finite(name) for name in numbers]
+    means, deviations = rows.selectExpr(
+        array_of(f"nvl(avg({value}), 0D)" for value in values), array_of(map(deviation, values))
+    ).first()
     return dict(zip(numbers, means)), dict(zip(numbers, deviations))
 
 

@@ -16,7 +16,7 @@ from faultdesk.functions.decision import (
 from faultdesk.functions.expressions import all_of, array_of, columns, one_of
 from faultdesk.functions.numbers import ratio_or_zero
 from faultdesk.ml.evaluation import confusion_counts
-from faultdesk.operators.keyed import attach, first_per_group
+from faultdesk.operators.keyed import attach_salted, first_per_group
 
 VERSION = ("version_modelo",)
 
@@ -40,7 +40,7 @@ def explain_recommendation(gold: DataFrame, scores: DataFrame, min_wait: float =
         "ticket", *columns(accion_modelo=most_probable(), score=TOP_PROBABILITY)
     )
     doubtful = f"(accion_modelo = '{ACTIONS.wait}' AND score < {min_wait})"
-    return attach(gold, current, ["ticket"], "inner").selectExpr(
+    return attach_salted(gold, current, ["ticket"], "inner").selectExpr(
         *current.columns,
         f"IF({doubtful}, '{ACTIONS.dispatch}', accion_modelo) AS accion_final",
         f"{doubtful} AS revisar",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultdesk.operators.keyed import attach
+from faultdesk.operators.keyed import attach_salted
 from faultdesk.operators.ordered import number_rows
 from faultdesk.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def stratified_split(
     drawn = rows.withColumn("_draw", F.expr(f"xxhash64({seed}, {key})")).withColumn(
         "_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS)
     )
-    placed = attach(drawn, materialize(_cuts(drawn, label, test_share)), [label])
+    placed = attach_salted(drawn, materialize(_cuts(drawn, label, test_share)), [label])
 
     content = F.expr(f"xxhash64(to_json(struct({', '.join(rows.columns)})))")
     on_cut = number_rows(placed.where("_bucket = _cut"), [label, "_draw", key, content], "_place")

@@ -24,7 +24,8 @@ from faultdesk.operators.ordered import Timelines, as_of, later, so_far
 from faultdesk.schema import BRONZE
 
 # The formats of a ticket that is made from an alarm.
-TICKET_ID_FORMAT = "TKT-%06d"
+TICKET_PREFIX = "TKT-"
+TICKET_MIN_DIGITS = 6
 SUMMARY_FORMAT = "{descripcion} ({tecnologia}) en {ciudad}"
 
 # A ticket and an alarm up to this many whole minutes apart report the same drop.
@@ -48,8 +49,9 @@ def enrich_geography(alarms: DataFrame, cities: DataFrame) -> DataFrame:
 
 def alarms_to_tickets(alarms: DataFrame, cities: DataFrame) -> DataFrame:
     """One bronze row per alarm, with its codes spelled out; what alarms do not know is null."""
+    digits = f"greatest({TICKET_MIN_DIGITS}, length(alarma_id))"
     fields = {
-        "ticket": f"format_string('{TICKET_ID_FORMAT}', alarma_id)",
+        "ticket": f"concat('{TICKET_PREFIX}', lpad(alarma_id, {digits}, '0'))",
         "fuente_monitoreo": first_label({net.monitor: test for net, test in _IS_OF.items()}),
         "impacto": decoded("cod_impacto", IMPACTS),
         "urgencia": decoded("cod_urgencia", URGENCIES),

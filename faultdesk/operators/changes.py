@@ -17,7 +17,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """The changes that are later than all that have been ``applied`` to their ticket."""
-    highest = applied.groupBy("ticket").agg(*columns(_applied="max(cambio_id)"))
+    relevant = attach(applied, latest.select("ticket"), ["ticket"], "left_semi")
+    highest = relevant.groupBy("ticket").agg(*columns(_applied="max(cambio_id)"))
     compared = attach(latest, highest, ["ticket"])
     return compared.where("_applied IS NULL OR cambio_id > _applied").drop("_applied")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultdesk.functions.expressions import columns, first_label, one_of, quoted
 from faultdesk.functions.parsing import audit_time
 from faultdesk.functions.times import utc_now_text
-from faultdesk.operators.keyed import attach, first_per_group
+from faultdesk.operators.keyed import attach, attach_salted, first_per_group
 from faultdesk.operators.ordered import number_rows
 from faultdesk.schema import AUDIT, ddl
 from faultdesk.sources.messaging import (
@@ -45,7 +45,7 @@ def alert_outbox(alerts: DataFrame, priority: str = "P1", k: int = 10) -> DataFr
 
 def unsent_alerts(alerts: DataFrame, audit: DataFrame) -> DataFrame:
     """The alerts of the tickets for which the audit holds no attempt of any status."""
-    return attach(alerts, audit.select("ticket").distinct(), ["ticket"], "left_anti")
+    return attach_salted(alerts, audit.select("ticket").distinct(), ["ticket"], "left_anti")
 
 
 def send_schedule(alerts: DataFrame, per_second: float = MESSAGES_PER_SECOND) -> DataFrame:

@@ -9,9 +9,9 @@ from faultdesk.functions.decision import SEVERE_DAMAGE, self_restore_rate
 from faultdesk.functions.expressions import all_of, columns, holds
 from faultdesk.functions.network import ELEMENT, SECTOR
 from faultdesk.functions.notification import CURRENT_RULE, priority
-from faultdesk.functions.numbers import finite
+from faultdesk.functions.numbers import deviation, finite
 from faultdesk.functions.quality import IS_VALID, IS_VALID_BUT_OPEN
-from faultdesk.operators.keyed import attach, first_per_group, top_per_group
+from faultdesk.operators.keyed import attach, attach_salted, first_per_group, top_per_group
 from faultdesk.operators.layers import with_action, with_head_end, with_signals
 from faultdesk.operators.neighbours import nearest_neighbours
 from faultdesk.operators.ordered import Measure, Timelines, as_of, earlier, so_far
@@ -76,12 +76,13 @@ def fault_history(silver: DataFrame) -> DataFrame:
         ELEMENT: ("n_fallas_elemento", "pct_autorrestablecimiento_elemento"),
         SECTOR: ("n_fallas_sector_previas", "pct_autorrestablecimiento_sector_previo"),
     }
-    tickets = with_head_end(silver).select("ticket", "hora_caida", *ELEMENT, *SECTOR)
+    tickets = result = with_head_end(silver).select("ticket", "hora_caida", *ELEMENT, *SECTOR)
     for place, (count, rate) in places.items():
         figures = columns(**{count: "faults", rate: self_restore_rate("restored", "faults")})
-        record = _record_at_opening(silver, silver, place).select(*place, "hora_caida", *figures)
-        tickets = attach(tickets, record, [*place, "hora_caida"]).drop(*place)
-    return tickets
+        opening = [*place, "hora_caida"]
+        record = _record_at_opening(silver, silver, place).select(*opening, *figures)
+        result = attach_salted(result, record, opening, probe=tickets).drop(*place)
+    return result
 
 
 def open_ticket_triage(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def open_ticket_triage(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     fix = "struct(TIMESTAMP_NTZ '1970-01-01' - hora_restablecimiento, solucion_aplicada)"
     last_fix = earlier("min", f"IF({_HAS_FIX}, {fix}, NULL)")
     record = _record_at_opening(still_open, silver, SECTOR, last_fix=last_fix)
-    return attach(still_open, record, [*SECTOR, "hora_caida"]).selectExpr(
+    return attach_salted(still_open, record, [*SECTOR, "hora_caida"]).selectExpr(
         "ticket",
         "cable_padre",
         "hora_caida",
@@ -133,7 +134,7 @@ def similar_tickets(bronze: DataFrame, signals: Sequence[str] = SIGNALS, k: int
         .groupBy(*columns(id="ticket", is_open=is_open))
         .agg(*columns(**{signal: f"double(max({signal}))" for signal in signals}))
     )
-    spreads = tickets.where("NOT is_open").selectExpr(*(f"stddev_pop({s})" for s in signals))
+    spreads = tickets.where("NOT is_open").selectExpr(*map(deviation, signals))
     units = dict(zip(signals, spreads.first()))
     scaled = tickets.withColumns({s: F.col(s) / (unit or 1.0) for s, unit in units.items()})
     nearest = nearest_neighbours(scaled.where("is_open"), scaled.where("NOT is_open"), signals, k)

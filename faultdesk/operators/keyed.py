@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import all_of
 
-# A key is hot from about this many rows, as estimated from this share of the table.
+# A key is hot from about this many rows on, as estimated from this share of the table.
 HOT_KEY_ROWS = 5000
 PROBED_SHARE = 0.01
 # Any key that is not among this many heaviest holds at most 0.05% of the rows.
 MAX_HOT_KEYS = 2000
+# Into how many parts a join divides the rows of a hot key.
+SALTS = 256
 
+_NO_HOT_KEY = "false"
 
-def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str:
     """A condition that holds for the keys with very many rows, so that their work can be split.
 
-    It only steers how work is spread: results must not depend on which keys it picks.
+    It only steers how work is spread: no result depends on which keys it picks.
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
     heaviest = (
@@ -30,15 +34,15 @@ def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
         .take(MAX_HOT_KEYS)
     )
     listed = ", ".join(f"{key}L" for key, _ in heaviest)
-    return f"{fingerprint} IN ({listed})" if listed else "false"
+    return f"{fingerprint} IN ({listed})" if listed else _NO_HOT_KEY
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join per-key figures back onto rows; a null key matches a null key.
 
     This takes the place of a window over the key, which would give a hot key to one task. Spark
-    broadcasts ``lookup`` only if it measures small, and otherwise splits the oversized partitions
-    of ``rows``. It can split them only if both sides are shuffled for this very join, which the
+    broadcasts ``lookup`` only if it is small, and otherwise splits the oversized partitions of
+    ``rows``. It can split them only if both sides are shuffled for this very join, which the
     null-safe comparison ensures even when ``lookup`` has just been grouped by the same keys.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
@@ -46,6 +50,27 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def attach_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """``attach`` for rows that may hold a flood of copies.
+
+    Spark finds skew by compressed bytes, of which copies have few. So unless ``lookup`` is small
+    enough to broadcast, hot keys are salted outright, by their rows' partition of origin. They are
+    looked for in ``probe``, if there is a cheaper DataFrame than ``rows`` with the same keys.
+    """
+    hot = _NO_HOT_KEY if _fits_broadcast(lookup) else find_hot_keys(probe or rows, keys)
+    if hot == _NO_HOT_KEY:
+        return attach(rows, lookup, keys, how)
+    salted = rows.selectExpr("*", f"IF({hot}, spark_partition_id() % {SALTS}, 0) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {SALTS - 1}, 0))) AS _salt")
+    return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: str = "orden"
 ) -> DataFrame:
@@ -60,3 +85,9 @@ def top_per_group(
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each group by the ``ORDER BY`` text ``order``."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

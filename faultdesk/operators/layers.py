@@ -12,7 +12,7 @@ from faultdesk.functions.network import HEAD_END, SECTOR
 from faultdesk.functions.parsing import parsed
 from faultdesk.functions.quality import IS_VALID
 from faultdesk.functions.times import resolution_minutes
-from faultdesk.operators.keyed import attach
+from faultdesk.operators.keyed import attach_salted
 from faultdesk.schema import BRONZE, GOLD, SILVER
 from faultdesk.sources.scratch import materialize
 
@@ -88,7 +88,7 @@ def to_gold(silver: DataFrame) -> DataFrame:
     """
     sectors = sector_statistics(silver)
     measured = materialize(sectors.select(*(name for name in sectors.columns if name in GOLD)))
-    return attach(with_action(silver), measured, SECTOR).selectExpr(*GOLD)
+    return attach_salted(with_action(silver), measured, SECTOR).selectExpr(*GOLD)
 
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:

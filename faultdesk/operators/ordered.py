@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import columns
 from faultdesk.functions.times import HOUR, slot
-from faultdesk.operators.keyed import is_hot_key
+from faultdesk.operators.keyed import find_hot_keys
 from faultdesk.sources.scratch import materialize
 
 Combine = Literal["sum", "min", "max"]
@@ -86,11 +86,11 @@ class Timelines:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._keys = keys
-        self._is_hot = is_hot_key(rows, keys)
+        self._hot = find_hot_keys(rows, keys)
 
     def running(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """``running`` for an order that starts with a timestamp."""
-        return running(rows, self._keys, order, slot(order[0], HOUR), self._is_hot, **measures)
+        return running(rows, self._keys, order, slot(order[0], HOUR), self._hot, **measures)
 
 
 def as_of(

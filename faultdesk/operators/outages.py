@@ -11,7 +11,7 @@ from faultdesk.functions.network import ELEMENT, HAS_ELEMENT, HAS_SECTOR, SECTOR
 from faultdesk.functions.numbers import rounded_ratio
 from faultdesk.functions.times import HOUR, minutes_apart, month_of, slot
 from faultdesk.operators.components import connected_components
-from faultdesk.operators.keyed import attach
+from faultdesk.operators.keyed import attach_salted
 from faultdesk.operators.layers import with_head_end
 from faultdesk.operators.ordered import Timelines, earlier, later, running, so_far
 from faultdesk.sources.scratch import materialize
@@ -100,7 +100,7 @@ def sector_downtime(silver: DataFrame) -> DataFrame:
         n_tickets="count(DISTINCT ticket)",
         clientes_max="max(clientes_afectados)",
     )
-    in_periods = attach(tickets, periods.select(*start, "inicio"), start)
+    in_periods = attach_salted(tickets, periods.select(*start, "inicio"), start)
     return in_periods.groupBy(*SECTOR, "inicio").agg(*figures)
 
 
@@ -165,16 +165,10 @@ def linked_ticket_groups(bronze: DataFrame, links: Sequence[str] = LINK_COLUMNS)
     storm case with millions of tickets adds only that many edges.
     """
     tickets = bronze.where("ticket IS NOT NULL")
-    mentions = tickets.unpivot(["ticket"], list(links), "system", "id").where("id != ''")
-    shared = (
-        mentions.groupBy("system", "id")
-        .agg(*columns(first="min(ticket)", last="max(ticket)"))
-        .where("first != last")
-    )
-    edges = attach(mentions, shared, ["system", "id"], "inner").selectExpr("first a", "ticket b")
-    members = materialize(connected_components(edges))
-    incidents = members.groupBy("component").agg(*columns(first="min(node)", size="count(*)"))
-    linked = attach(members, incidents, ["component"]).withColumnRenamed("node", "ticket")
+    members = materialize(connected_components(_links(tickets, links)))
+    figures = columns(first="min(node)", size="count(*)")
+    incidents = members.groupBy("component").agg(*figures)
+    linked = attach_salted(members, incidents, ["component"]).withColumnRenamed("node", "ticket")
     return (
         tickets.select("ticket")
         .distinct()
@@ -186,3 +180,12 @@ def linked_ticket_groups(bronze: DataFrame, links: Sequence[str] = LINK_COLUMNS)
 def _outages(tickets: DataFrame, place: Sequence[str]) -> DataFrame:
     """One row per place and start time, with the latest end (``fin``) among its tickets."""
     return tickets.groupBy(*place, "hora_caida").agg(*columns(fin="max(hora_restablecimiento)"))
+
+
+def _links(tickets: DataFrame, links: Sequence[str]) -> DataFrame:
+    """Edges from the smallest ticket with a shared id to all that have it."""
+    link = ["system", "id"]
+    mentions = tickets.unpivot(["ticket"], list(links), *link).where("id != ''")
+    figures = columns(first="min(ticket)", last="max(ticket)")
+    shared = materialize(mentions.groupBy(*link).agg(*figures).where("first != last"))
+    return attach_salted(mentions, shared, link, "inner").selectExpr("first AS a", "ticket AS b")

@@ -7,7 +7,7 @@ order and any number of times. The record is written last: a stopped batch is ap
 from pyspark.sql import DataFrame
 
 from faultdesk.operators.changes import latest_changes, newer_than, rows_after
-from faultdesk.operators.keyed import attach
+from faultdesk.operators.keyed import attach_salted
 from faultdesk.operators.layers import to_gold, to_silver
 from faultdesk.sources.files import Folder
 from faultdesk.sources.lakehouse import Lakehouse
@@ -33,7 +33,7 @@ def merge_into_silver_and_gold(lake: Lakehouse, changes: DataFrame) -> None:
     silver.finish_upsert()
     fresh = _not_yet_applied(silver, changes)
     tickets, incoming = fresh.select("ticket"), to_silver(rows_after(fresh))
-    outgoing = attach(silver.read(), tickets, ["ticket"], "left_semi")
+    outgoing = attach_salted(silver.read(), tickets, ["ticket"], "left_semi")
     gold.mark_stale(gold.partitions_of(outgoing.unionByName(incoming)))
 
     silver.upsert(tickets, incoming)

@@ -1,37 +1,31 @@
-WITH typed AS (
-    SELECT
-        fila_id,
-        CASE WHEN regexp_full_match(trim(COLUMNS('^(clientes_|cantidad_|adjuntos|nodos_|delta_|tiempo_)')), '[+-]?[0-9]+')
-            THEN TRY_CAST(COLUMNS('^(clientes_|cantidad_|adjuntos|nodos_|delta_|tiempo_)') AS INTEGER) END,
-        CASE WHEN regexp_full_match(
-                trim(COLUMNS('^fuente_(voltaje|amperaje)')),
-                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity')
-            THEN TRY_CAST(COLUMNS('^fuente_(voltaje|amperaje)') AS DOUBLE) END,
-        TRY_CAST(trim(COLUMNS('^(nodo_|existe_|flag_|restablecio_|correlacion_|falla_|requiere_)')) AS BOOLEAN),
-        CASE WHEN regexp_full_match(
-                trim(COLUMNS('^hora_')), '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?')
-            THEN TRY_CAST(trim(COLUMNS('^hora_')) AS TIMESTAMP) END
+WITH cells AS (
     FROM ticket_export
+    UNPIVOT INCLUDE NULLS (valor FOR columna IN (COLUMNS(* EXCLUDE (fila_id))))
 ),
-texts AS (SELECT fila_id, nullif(COLUMNS(* EXCLUDE (fila_id)), '') FROM ticket_export)
-SELECT texts.* EXCLUDE (fila_id, archivo, canal_origen) REPLACE (
-    typed.clientes_afectados AS clientes_afectados,
-    typed.cantidad_nodos AS cantidad_nodos,
-    typed.cantidad_arpones AS cantidad_arpones,
-    typed.adjuntos AS adjuntos,
-    typed.nodos_sector_en_bateria AS nodos_sector_en_bateria,
-    typed.delta_correlacion_min AS delta_correlacion_min,
-    typed.tiempo_resolucion_min AS tiempo_resolucion_min,
-    typed.fuente_voltaje AS fuente_voltaje,
-    typed.fuente_amperaje AS fuente_amperaje,
-    typed.nodo_vip AS nodo_vip,
-    typed.existe_en_cacti AS existe_en_cacti,
-    typed.flag_en_bateria AS flag_en_bateria,
-    typed.restablecio_autonomo AS restablecio_autonomo,
-    typed.correlacion_grafica_monitoreo AS correlacion_grafica_monitoreo,
-    typed.falla_simultanea_nodo_arpon AS falla_simultanea_nodo_arpon,
-    typed.requiere_notificacion AS requiere_notificacion,
-    typed.hora_caida AS hora_caida,
-    typed.hora_restablecimiento AS hora_restablecimiento
+readable AS (
+    SELECT fila_id, map(list(columna), list(nullif(trim(valor, ' '), ''))) AS text
+    FROM cells ANTI JOIN {{landing_cast_errors}} USING (fila_id, columna)
+    GROUP BY fila_id
 )
-FROM texts JOIN typed ON texts.fila_id = typed.fila_id
+SELECT * EXCLUDE (fila_id, archivo, canal_origen, text) REPLACE (
+    text['clientes_afectados']::INTEGER AS clientes_afectados,
+    text['cantidad_nodos']::INTEGER AS cantidad_nodos,
+    text['cantidad_arpones']::INTEGER AS cantidad_arpones,
+    text['adjuntos']::INTEGER AS adjuntos,
+    text['nodos_sector_en_bateria']::INTEGER AS nodos_sector_en_bateria,
+    text['delta_correlacion_min']::INTEGER AS delta_correlacion_min,
+    text['tiempo_resolucion_min']::INTEGER AS tiempo_resolucion_min,
+    text['fuente_voltaje']::DOUBLE AS fuente_voltaje,
+    text['fuente_amperaje']::DOUBLE AS fuente_amperaje,
+    text['nodo_vip']::BOOLEAN AS nodo_vip,
+    text['existe_en_cacti']::BOOLEAN AS existe_en_cacti,
+    text['flag_en_bateria']::BOOLEAN AS flag_en_bateria,
+    text['restablecio_autonomo']::BOOLEAN AS restablecio_autonomo,
+    text['correlacion_grafica_monitoreo']::BOOLEAN AS correlacion_grafica_monitoreo,
+    text['falla_simultanea_nodo_arpon']::BOOLEAN AS falla_simultanea_nodo_arpon,
+    text['requiere_notificacion']::BOOLEAN AS requiere_notificacion,
+    text['hora_caida']::TIMESTAMP AS hora_caida,
+    text['hora_restablecimiento']::TIMESTAMP AS hora_restablecimiento
+)
+FROM (SELECT fila_id, nullif(COLUMNS(* EXCLUDE (fila_id)), '') FROM ticket_export)
+JOIN readable USING (fila_id)

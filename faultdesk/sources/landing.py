@@ -31,8 +31,14 @@ _WRITING = {
     "maxRecordsPerFile": str(ROWS_PER_FILE),
     "partitionOverwriteMode": "static",
 }
-# Spark binds CSV fields by position, so each file's header is checked against the expected one.
-_READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+_READING = {
+    **_DIALECT,
+    "multiLine": "true",
+    # Spark binds fields by position, so each file's header is checked against the expected one.
+    "enforceSchema": "false",
+    # The default is NUL, which the parser would then drop from values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # Text that every header line contains, and hardly any other line.
 _HEADER_MARK = "hora_caida"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import quoted
-from faultdesk.operators.keyed import attach
+from faultdesk.operators.keyed import attach, attach_salted
 from faultdesk.schema import Schema, ddl
 from faultdesk.sources.files import Folder
 
@@ -146,10 +146,17 @@ class Table:
 
     def _define(self, columns: Schema, location: str, source: str) -> None:
         definition = _Definition(dict(columns), self.partition_column, location, source)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._remove_from_catalog()
         self.folder.write_text(_DEFINITION, json.dumps(definition._asdict()))
         self._add_to_catalog(definition)
 
+    def _remove_from_catalog(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            # Dropping any but an external table would delete somebody else's files.
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"The name {self.name} is taken by a table of another application")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def _add_to_catalog(self, definition: _Definition) -> None:
         columns, partition_column, location, source = definition
         layout = f"PARTITIONED BY ({partition_column} int)" if partition_column else ""
@@ -168,21 +175,25 @@ class Partitioning(NamedTuple):
     """How rows are dealt into folders.
 
     The column's name spells out the scheme, so a job with other settings cannot write to the table.
+    It is ``scattered`` if neighbouring rows rarely share a partition.
     """
 
     column: str
     expression: str
+    scattered: bool
 
 
 def by_period(timestamp: str, period: str = "month") -> Partitioning:
     """One partition per ``day``, ``week`` or ``month``: recent changes leave the past unwritten."""
     day = f"date({timestamp})" if period == "day" else f"trunc({timestamp}, {quoted(period)})"
-    return Partitioning(f"{timestamp}_{period}", f"nvl(int(date_format({day}, 'yyyyMMdd')), 0)")
+    number = f"nvl(int(date_format({day}, 'yyyyMMdd')), 0)"
+    return Partitioning(f"{timestamp}_{period}", number, scattered=False)
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, with all rows of a key in the same one."""
-    return Partitioning(f"{key}_mod_{buckets}", f"int(pmod(xxhash64({key}), {buckets}))")
+    number = f"int(pmod(xxhash64({key}), {buckets}))"
+    return Partitioning(f"{key}_mod_{buckets}", number, scattered=True)
 
 
 @dataclass(frozen=True)
@@ -223,11 +234,12 @@ class PartitionedTable(Table):
         survives a stop in the middle of overwriting them. Repeating an upsert changes nothing.
         """
         self.finish_upsert()
-        outgoing = attach(self.read(), keys, keys.columns, "left_semi")
+        outgoing = attach_salted(self.read(), keys, keys.columns, "left_semi")
         touched = self.partitions_of(outgoing.unionByName(rows))
         if touched:
-            kept = attach(self.read_partitions(touched), keys, keys.columns, "left_anti")
-            kept.unionByName(rows).write.parquet(f"{self.path}/{_JOURNAL}", mode="overwrite")
+            kept = attach_salted(self.read_partitions(touched), keys, keys.columns, "left_anti")
+            content = kept.unionByName(self._gathered(rows).drop(self.partition_column))
+            content.write.parquet(f"{self.path}/{_JOURNAL}", mode="overwrite")
             self.mark_stale(touched)
             self.finish_upsert()
 
@@ -263,8 +275,15 @@ class PartitionedTable(Table):
         self.folder.write_text(_STALE_PARTITIONS, "")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        column, expression = self.partitioning
-        return rows.selectExpr("*", f"{expression} AS {column}").write.partitionBy(column)
+        numbered = self._gathered(rows) if self.partitioning.scattered else self._numbered(rows)
+        return numbered.write.partitionBy(self.partition_column)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_column, F.expr(self.partitioning.expression))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows grouped by partition, so that not every task writes a file into every one."""
+        return self._numbered(rows).hint("rebalance", self.partition_column)
 
     def _check_layout(self) -> None:
         stored = self._definition().partition_column

@@ -18,7 +18,7 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 def spark(tmp_path_factory):
     session = (
         session_builder("faultdesk-tests")
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")

@@ -22,7 +22,7 @@ def run_selected(request, spark, data_dir):
         result = QUERIES[name](spark, data_dir)
         return result.columns, result.collect()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         names = [test.callspec.params["name"] for test in tests]
         runs = {name: pool.submit(run, name) for name in names}
 
@@ -42,8 +42,11 @@ def check_on_sample(request, spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def check_on_awkward(request, spark, awkward_dir):
-    foreign_zone = {"spark.sql.session.timeZone": "Pacific/Chatham"}
-    with session_settings(spark, foreign_zone), small_hot_keys():
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings), small_hot_keys():
         return run_selected(request, spark, awkward_dir)
 
 
@@ -56,7 +59,7 @@ def test_on_the_sample_tables(check_on_sample, name):
     check_on_sample(name)
 
 
-def test_on_awkward_tables_with_hot_keys_in_a_foreign_time_zone(check_on_awkward, name):
+def test_on_awkward_tables_as_if_large_and_in_a_foreign_time_zone(check_on_awkward, name):
     check_on_awkward(name)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 from uuid import uuid4
 
@@ -40,6 +41,14 @@ def test_csv_round_trip_changes_nothing_but_empty_strings(spark, awkward_dir):
     assert_same_frames(layers.landing_csv_export(spark, awkward_dir), expected)
 
 
+def test_any_short_run_of_special_characters_survives_landing(spark, landing):
+    special = ['"', "\\", ",", "\r", "\n", " ", "\0", "#", "\ufeff", "N"]
+    texts = ["".join(run) for length in (1, 2, 3) for run in product(special, repeat=length)]
+    rows = frame(spark, [ticket(text, avances=text, accion_recomendada=text) for text in texts])
+    write_landing_csv(rows, landing)
+    assert_same_frames(to_bronze(read_landing_csv(spark, landing)), rows)
+
+
 def test_a_new_export_replaces_the_last_and_spares_other_files(spark, landing):
     land_by_hand(landing, [ticket("by hand")])
     write_landing_csv(frame(spark, [ticket("old")]), landing)
@@ -73,13 +82,13 @@ def test_strict_mode_stops_at_an_unreadable_value_and_keeps_the_old_table(lake,
     assert values(lake.bronze.read(), "ticket", "adjuntos") == {"good": None}
 
 
-@pytest.mark.parametrize("stopped_layer", [1, 2, 3])
-def test_a_stopped_refresh_is_completed_by_running_it_again(spark, lake, landing, stopped_layer):
+def test_a_stopped_refresh_is_completed_by_running_it_again(spark, lake, landing):
     export = frame(spark, [ticket(requiere_notificacion=True)] * 2 + [ticket(end=None)])
-    with stopped_at(Table, "_define", call=stopped_layer):
-        refresh.full_refresh(lake, landing, export)
-    with pytest.raises(LookupError, match="no complete table"):
-        lake.gold.read()
+    for step, table in enumerate(lake.layers().values(), 1):
+        with stopped_at(Table, "_define", call=step):
+            refresh.full_refresh(lake, landing, export)
+        with pytest.raises(LookupError, match="no complete table"):
+            table.read()
     counts = refresh.full_refresh(lake, landing, export)
     assert values(counts, "capa", "filas") == {"bronze": 3, "silver": 2, "gold": 2}
     assert spark.table(lake.names.alert_view).count() == 2
@@ -91,6 +100,14 @@ def test_replacing_a_table_replaces_its_schema(spark, lake):
     assert [row.asDict() for row in spark.table(lake.gold.name).collect()] == [{"other": "x"}]
 
 
+def test_another_applications_table_of_the_same_name_is_left_alone(spark, lake):
+    spark.sql(f"CREATE SCHEMA {lake.namespace('gold').name}")
+    spark.range(3).write.saveAsTable(lake.gold.name)
+    with pytest.raises(ValueError, match="another application"):
+        lake.gold.replace(spark.range(1))
+    assert spark.table(lake.gold.name).count() == 3
+
+
 def test_a_session_without_the_catalog_entry_finds_the_table(spark, lake):
     lake.bronze.replace(frame(spark, [ticket()]), source="last night's export")
     spark.sql(f"DROP TABLE {lake.bronze.name}")

@@ -81,6 +81,10 @@ class TestEncoding:
         assert list(encoding.features()) == ["x", "constant", "flag", "kind_z", "kind_é"]
         assert values(vectors, "kind", "v") == {"é": [2, 0, 1, 0, 1], "new": [0, 0, 0, 0, 0]}
 
+    def test_a_constant_stays_constant_across_tasks(self, spark):
+        rows = spark.range(0, 1000, numPartitions=7).selectExpr("0.1D AS x", "0.217D AS y")
+        assert Encoding.fit(rows, Inputs(numbers=("x", "y"))).deviations == {"x": 0, "y": 0}
+
     def test_free_text_is_refused_as_a_category(self, spark):
         texts = spark.range(MAX_INDICATORS + 1).selectExpr("string(id) AS kind")
         with pytest.raises(ValueError, match="different values"):

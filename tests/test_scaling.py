@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultdesk.operators.components import connected_components
 from faultdesk.operators.history import SIGNALS
-from faultdesk.operators.keyed import attach, is_hot_key, top_per_group
+from faultdesk.operators.keyed import attach, attach_salted, find_hot_keys, top_per_group
 from faultdesk.operators.neighbours import nearest_neighbours
 from faultdesk.operators.ordered import Timelines, earlier, later, number_rows, running, so_far
 from faultdesk.queries import dashboard, operations
@@ -58,8 +58,16 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark
         assert largest_task_share(joined) < 0.15
 
 
+def test_salting_splits_copies_that_are_too_few_bytes_for_spark_to_notice(spark, skewed):
+    copies = skewed.select("key")
+    with session_settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = attach_salted(copies, copies.groupBy("key").count(), ["key"])
+        assert largest_task_share(joined) < 0.15
+        assert_same_frames(joined, copies.join(copies.groupBy("key").count(), "key"))
+
+
 def test_a_hot_keys_timeline_is_spread_over_tasks(spark, skewed):
-    found_hot = skewed.where(is_hot_key(skewed, ["key"])).groupBy("key").count()
+    found_hot = skewed.where(find_hot_keys(skewed, ["key"])).groupBy("key").count()
     assert values(found_hot, "key", "count") == {"hot": 20_000}
     with session_settings(spark, NO_COALESCING):
         scanned = Timelines(skewed, ["key"]).running(skewed, ["time"], n=so_far("sum", "1"))
