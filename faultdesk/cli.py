@@ -27,13 +27,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query":
         result = all_queries()[args.name](spark, args.data)
     else:
-        names = TableNames(*(getattr(args, field) for field in TableNames._fields))
-        layout = Layout(args.period, args.buckets)
-        result = args.job(Lakehouse(spark, args.root, names, args.mergeable, layout), args)
+        result = args.job(_lakehouse(spark, args), args)
     if result is not None:
         result.show(args.rows, truncate=False)
 
 
+def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
+    names = TableNames(*(getattr(args, field) for field in TableNames._fields))
+    return Lakehouse(spark, args.root, names, args.mergeable, Layout(args.period, args.buckets))
+
+
 def _refresh(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Rebuild bronze, silver and gold from the CSV files in the landing folder."""
     export = lake.spark.read.parquet(args.export) if args.export else None

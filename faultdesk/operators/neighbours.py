@@ -23,7 +23,7 @@ _Z_KEYS = ("z_high", "z_low")
 
 
 class _Space(NamedTuple):
-    """How many locations there are, and the cube that holds them."""
+    """How many queries and points there are, and the cube that holds the points."""
 
     size: int
     width: float
@@ -47,7 +47,7 @@ def nearest_neighbours(
     # Queries at one location share a search, and there no more than that many points can matter.
     sites = top_per_group(points.selectExpr(*axes, "id AS site"), axes, "site", needed)
     locations = sites.unionByName(queries.select(*axes).distinct(), allowMissingColumns=True)
-    space = _measure(points.select(*axes).union(queries.select(*axes)), axes)
+    space = _measure(queries, points, axes)
     placed = number_rows(_with_z_order(locations, space), [*_Z_KEYS, *axes], "place")
     placed = placed.withColumn("cell", F.expr(f"(place - 1) DIV {cell_size}"))
     members = placed.where("site IS NOT NULL").select("cell", "site", *axes)
@@ -72,9 +72,11 @@ def nearest_neighbours(
     )
 
 
-def _measure(locations: DataFrame, axes: Sequence[str]) -> _Space:
+def _measure(queries: DataFrame, points: DataFrame, axes: Sequence[str]) -> _Space:
     extents = ", ".join(f"max({axis}) - min({axis})" for axis in axes)
-    size, width, *origin = locations.selectExpr(
+    # Queries are only counted: a single wild one must not coarsen the grid for all points.
+    counted = points.unionByName(queries.select("id"), allowMissingColumns=True)
+    size, width, *origin = counted.selectExpr(
         "count(*)", f"greatest(1E-9, {extents})", *(f"nvl(min({axis}), 0D)" for axis in axes)
     ).first()
     return _Space(size, width, dict(zip(axes, origin)))
@@ -87,10 +89,11 @@ def _with_z_order(locations: DataFrame, space: _Space) -> DataFrame:
     """
     lanes = len(space.origin)
     bits = min(60 // lanes // 4 * 4, 12)
-    spaced = array_of(f"{int(('0' * (lanes - 1)).join(f'{n:04b}'), 2)}L" for n in range(16))
+    spaced = array_of(f"{sum((n >> i & 1) << i * lanes for i in range(4))}L" for n in range(16))
+    shares = {axis: f"({axis} - {low!r}D) / {space.width!r}D" for axis, low in space.origin.items()}
     grid = {
-        f"grid_{axis}": f"int(({axis} - {low!r}D) / {space.width!r}D * {4**bits - 1})"
-        for axis, low in space.origin.items()
+        f"grid_{axis}": f"int(least(greatest({share}, 0), 1) * {4**bits - 1})"
+        for axis, share in shares.items()
     }
     keys = {
         key: " | ".join(

@@ -46,6 +46,15 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new small file appear whole, also if others are writing the same text to it."""
+        draft = _draft_name()
+        try:
+            self.write_text(draft, text)
+            self._files.rename(self._entry(draft), self._entry(name))
+        finally:
+            self._files.delete(self._entry(draft), False)
+
     def numbers(self, key: str) -> list[int]:
         """The numbers of the subfolders named ``key=number``, ascending."""
         found = self._files.globStatus(self._entry(f"{key}=*")) or []
@@ -63,7 +72,7 @@ class Folder:
         ``numbers`` that is free; ``None`` if all are taken. Of several writers that race for a
         number exactly one wins, provided that the store renames folders atomically.
         """
-        draft = location = f"_draft-{uuid4().hex}"
+        draft = location = _draft_name()
         try:
             write(f"{self.path}/{draft}")
             for number in numbers:
@@ -93,3 +102,7 @@ class Folder:
 
     def _entry(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def _draft_name() -> str:
+    return f"_draft-{uuid4().hex}"

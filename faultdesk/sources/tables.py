@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,9 +108,12 @@ class Table:
         return files.selectExpr(*definition.columns)
 
     def create(self, columns: Schema) -> None:
-        """Make the table, empty, unless it exists."""
+        """Make the table, empty, unless it exists. Several runs may do so at once."""
         if not self.exists():
-            self._define(columns, self.path, self.source)
+            self._refuse_foreign_table()
+            definition = _Definition(dict(columns), self.partition_column, self.path, self.source)
+            self.folder.publish_text(_DEFINITION, json.dumps(definition._asdict()))
+            self._add_to_catalog(definition)
 
     def link(self, location: str, columns: Schema, source: str) -> None:
         """Let the table stand for Parquet data that lies elsewhere, without copying it."""
@@ -146,27 +150,32 @@ class Table:
 
     def _define(self, columns: Schema, location: str, source: str) -> None:
         definition = _Definition(dict(columns), self.partition_column, location, source)
-        self._remove_from_catalog()
+        self._refuse_foreign_table()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.folder.write_text(_DEFINITION, json.dumps(definition._asdict()))
         self._add_to_catalog(definition)
 
-    def _remove_from_catalog(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            # Dropping any but an external table would delete somebody else's files.
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"The name {self.name} is taken by a table of another application")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+    def _refuse_foreign_table(self) -> None:
+        """Only an external table's name can be taken over without deleting anybody's files."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"The name {self.name} is taken by a table of another application")
 
     def _add_to_catalog(self, definition: _Definition) -> None:
         columns, partition_column, location, source = definition
         layout = f"PARTITIONED BY ({partition_column} int)" if partition_column else ""
         self.namespace.create(self.spark)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {layout}"
-            f" LOCATION {quoted(location)}"
-            f" COMMENT {quoted(f'{self.description}. Source: {source}')}"
-            f" TBLPROPERTIES ({quoted(SOURCE_PROPERTY)} = {quoted(source)})"
-        )
+        try:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {layout}"
+                f" LOCATION {quoted(location)}"
+                f" COMMENT {quoted(f'{self.description}. Source: {source}')}"
+                f" TBLPROPERTIES ({quoted(SOURCE_PROPERTY)} = {quoted(source)})"
+            )
+        except AnalysisException as error:
+            # IF NOT EXISTS does not cover a run that adds the table at the same moment.
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
         if partition_column:
             self.spark.catalog.recoverPartitions(self.name)
 

@@ -106,6 +106,15 @@ def test_overlapping_and_repeated_runs_audit_no_ticket_twice(spark, queue):
     assert audited(queue) == ALL_AUDITED_ONCE_MORE
 
 
+def test_writers_that_race_for_a_new_log_each_get_a_batch_of_their_own(spark, lake):
+    def append(number):
+        lake.log("gold", "raced", "A log", "a test").append(spark.range(number, number + 1, 1, 1))
+
+    side_by_side(spark, append, range(8))
+    stored = spark.table(f"{lake.namespace('gold').name}.raced")
+    assert sorted(values(stored, "id", "lote").values()) == list(range(1, 9))
+
+
 def test_delivery_goes_out_in_waves_and_audits_what_it_cannot_send(queue):
     with patch.object(alerting, "WAVE", timedelta(milliseconds=10)):
         attempts = alerting.deliver_alerts(queue, DryRun(per_second=100), senders=2)
