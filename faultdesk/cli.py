@@ -179,7 +179,7 @@ def _parser() -> ArgumentParser:
     channel.add_argument("--gateway", help="URL of the messaging service")
     channel.add_argument("--simulate", action="store_true", help="audit, but send nothing")
     command.add_argument("--per-second", type=float, default=MESSAGES_PER_SECOND)
-    command.add_argument("--senders", type=int, default=4, help="tasks that send in parallel")
+    command.add_argument("--senders", type=int, help="tasks that send in parallel")
     command.add_argument("--retry-failed", action="store_true", help="try failed tickets again")
 
     command = add(_stream_landing, landing, streaming)

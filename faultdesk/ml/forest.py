@@ -107,8 +107,11 @@ class Classifier:
 
     def score(self, rows: DataFrame, prediction: str = PREDICTION) -> DataFrame:
         """Add the most probable class as ``prediction``, and the probability of each class."""
-        features = array_to_vector(F.expr(self.encoding.vector()))
-        vectors = spread(rows).withColumn("features", features)
+        # Rows that are alike take the same paths through the trees, which then stay in the CPU's
+        # cache; that saves more than the sort costs.
+        numbers, flags, categories = self.encoding.inputs
+        alike = spread(rows).sortWithinPartitions(*flags, *categories, *numbers)
+        vectors = alike.withColumn("features", array_to_vector(F.expr(self.encoding.vector())))
         scored = self.forest.transform(vectors).withColumn("_p", vector_to_array("probability"))
         return scored.selectExpr(
             *rows.columns, *(f"_p[{n}] AS {name}" for n, name in enumerate(PROBABILITIES))

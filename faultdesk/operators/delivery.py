@@ -1,5 +1,6 @@
 """Getting alerts to the chat groups: what is still to send, in which order, and how it went."""
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -68,12 +69,18 @@ def simulated_sends(alerts: DataFrame) -> DataFrame:
     )
 
 
-def send_attempts(schedule: DataFrame, messenger: Messenger, senders: int) -> DataFrame:
+def send_attempts(
+    schedule: DataFrame, messenger: Messenger, senders: int | None = None
+) -> DataFrame:
     """Send scheduled alerts from ``senders`` tasks and give an audit row for every attempt.
 
+    By default there is a sender per core, as long as each gets to send once a second.
+
     Messages go out whenever the result is computed, so write it once and do nothing else with it.
     A task that is rerun after its executor was lost repeats its messages under the same keys.
     """
+    cores = schedule.sparkSession.sparkContext.defaultParallelism
+    senders = senders or min(cores, math.ceil(messenger.per_second or cores))
     audit_columns = list(AUDIT)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -79,7 +79,7 @@ def record_simulated_sends(audit: Log, alerts: DataFrame) -> DataFrame:
 
 
 def deliver_alerts(
-    lake: Lakehouse, messenger: Messenger, senders: int = 4, retry_failed: bool = False
+    lake: Lakehouse, messenger: Messenger, senders: int | None = None, retry_failed: bool = False
 ) -> DataFrame:
     """Send each unsent ticket's alert, most pressing first, and return the audit rows added.
 

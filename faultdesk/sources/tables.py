@@ -233,7 +233,7 @@ class PartitionedTable(Table):
     def append(self, rows: DataFrame) -> None:
         """Add rows. A stop may leave some of them added."""
         self._check_layout()
-        self._writer(rows).parquet(self.path, mode="append")
+        self._gathered(rows).write.parquet(self.path, "append", partitionBy=self.partition_column)
         self._register_partitions()
 
     def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
