@@ -14,7 +14,7 @@ from faultdesk.functions.quality import IS_VALID, IS_VALID_BUT_OPEN
 from faultdesk.operators.keyed import attach, attach_salted, first_per_group, top_per_group
 from faultdesk.operators.layers import with_action, with_head_end, with_signals
 from faultdesk.operators.neighbours import nearest_neighbours
-from faultdesk.operators.ordered import Measure, Timelines, as_of, earlier, so_far
+from faultdesk.operators.ordered import Measure, as_of, earlier, running_in_time, so_far
 from faultdesk.sources.scratch import materialize
 
 # The measurements by which two faults are held to be alike.
@@ -51,8 +51,7 @@ def prior_solutions(silver: DataFrame, place: Sequence[str] = SECTOR, k: int = 3
     openings = tickets.selectExpr(*place, "hora_caida AS instant", "0 AS turn").distinct()
     marks = closings.unionByName(openings, allowMissingColumns=True)
     serial = so_far("sum", "int(turn > 0)")
-    timelines = Timelines(tickets, place)
-    numbered = materialize(timelines.running(marks, ["instant", "turn"], serial=serial))
+    numbered = materialize(running_in_time(marks, place, ["instant", "turn"], serial=serial))
 
     closed_by_then = numbered.where("turn = 0 AND serial > 0").selectExpr(
         *place, "instant AS hora_caida", "serial AS closed"

@@ -51,9 +51,7 @@ def nearest_neighbours(
     placed = number_rows(_with_z_order(locations, space), [*_Z_KEYS, *axes], "place")
     placed = placed.withColumn("cell", F.expr(f"(place - 1) DIV {cell_size}"))
     members = placed.where("site IS NOT NULL").select("cell", "site", *axes)
-    searches = placed.where("site IS NULL").selectExpr(
-        "place AS search", "cell", *(f"{axis} AS q_{axis}" for axis in axes)
-    )
+    searches = _searches(placed, axes)
 
     levels = _box_levels(members, axes, space.size, cell_size)
     frontier = _with_first_radius(searches, members, axes, needed).withColumn(
@@ -106,6 +104,15 @@ def _with_z_order(locations: DataFrame, space: _Space) -> DataFrame:
     return locations.select("*", *columns(**grid)).select(*locations.columns, *columns(**keys))
 
 
+def _searches(placed: DataFrame, axes: Sequence[str]) -> DataFrame:
+    searches = placed.where("site IS NULL").selectExpr(
+        "place AS search", "cell", *(f"{axis} AS q_{axis}" for axis in axes)
+    )
+    # A search is few bytes but much work, so Spark must not merge their partitions by size.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return searches.repartition(tasks, "search")
+
+
 def _box_levels(
     members: DataFrame, axes: Sequence[str], size: int, cell_size: int
 ) -> list[DataFrame]:

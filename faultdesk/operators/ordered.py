@@ -78,19 +78,17 @@ def running(
     )
 
 
-class Timelines:
-    """Scans along time per key, in which the hot keys of ``rows`` are cut into hours.
+def running_in_time(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``running`` for an order that starts with a timestamp, with the hot keys cut into hours.
 
     Cutting every key would double the data for nothing, since most have a row in few of the hours.
+    The rows are read three times, so they are computed first; give only the columns needed.
     """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = keys
-        self._hot = find_hot_keys(rows, keys)
-
-    def running(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
-        """``running`` for an order that starts with a timestamp."""
-        return running(rows, self._keys, order, slot(order[0], HOUR), self._hot, **measures)
+    computed = materialize(rows)
+    hot = find_hot_keys(computed, keys)
+    return running(computed, keys, order, slot(order[0], HOUR), hot, **measures)
 
 
 def as_of(
@@ -108,7 +106,7 @@ def as_of(
     per_instant = {f"_{name}": f"{measure.combine}({name})" for name, measure in measures.items()}
     instants = marks.groupBy(*keys, time).agg(*columns(_asked="any(_asked)", **per_instant))
     totals = {name: measure._replace(value=f"_{name}") for name, measure in measures.items()}
-    scanned = Timelines(marks, keys).running(instants, [time], **totals)
+    scanned = running_in_time(instants, keys, [time], **totals)
     return scanned.where("_asked").select(*keys, time, *measures)
 
 

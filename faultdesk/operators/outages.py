@@ -13,7 +13,7 @@ from faultdesk.functions.times import HOUR, minutes_apart, month_of, slot
 from faultdesk.operators.components import connected_components
 from faultdesk.operators.keyed import attach_salted
 from faultdesk.operators.layers import with_head_end
-from faultdesk.operators.ordered import Timelines, earlier, later, running, so_far
+from faultdesk.operators.ordered import earlier, later, running, running_in_time, so_far
 from faultdesk.sources.scratch import materialize
 
 # The columns through which follow-up tickets refer to the same incident.
@@ -73,8 +73,7 @@ def failing_elements_estimate(silver: DataFrame) -> DataFrame:
 
 def repeat_faults(silver: DataFrame, within_hours: int = 168) -> DataFrame:
     """The elements that failed again soon after being restored: repairs that did not hold."""
-    tickets = with_head_end(silver).where(HAS_ELEMENT)
-    outages = _outages(tickets, ELEMENT)
+    outages = _outages(with_head_end(silver).where(HAS_ELEMENT), ELEMENT)
     previous = earlier("max", "struct(hora_caida, fin)")
     relapse = f"hora_caida BETWEEN previous.fin AND previous.fin + INTERVAL {within_hours} HOURS"
     figures = columns(
@@ -82,7 +81,7 @@ def repeat_faults(silver: DataFrame, within_hours: int = 168) -> DataFrame:
         n_reincidencias=f"count_if({relapse})",
         ultima_reincidencia=f"max(IF({relapse}, hora_caida, NULL))",
     )
-    in_sequence = Timelines(tickets, ELEMENT).running(outages, ["hora_caida"], previous=previous)
+    in_sequence = running_in_time(outages, ELEMENT, ["hora_caida"], previous=previous)
     return in_sequence.groupBy(*ELEMENT).agg(*figures).where("n_reincidencias > 0")
 
 
@@ -90,10 +89,10 @@ def sector_downtime(silver: DataFrame) -> DataFrame:
     """Each sector's periods of unavailability, with overlapping or touching tickets merged."""
     tickets = silver.where(HAS_SECTOR)
     start = [*SECTOR, "hora_caida"]
-    outages, timelines = _outages(tickets, SECTOR), Timelines(tickets, SECTOR)
-    covered = timelines.running(outages, ["hora_caida"], down_until=earlier("max", "fin"))
+    outages = _outages(tickets, SECTOR)
+    covered = running_in_time(outages, SECTOR, ["hora_caida"], down_until=earlier("max", "fin"))
     period_start = so_far("max", "IF(down_until >= hora_caida, NULL, hora_caida)")
-    periods = timelines.running(covered, ["hora_caida"], inicio=period_start)
+    periods = running_in_time(covered.drop("fin"), SECTOR, ["hora_caida"], inicio=period_start)
     figures = columns(
         fin="max(hora_restablecimiento)",
         minutos=minutes_apart("inicio", "max(hora_restablecimiento)"),

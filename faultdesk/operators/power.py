@@ -8,7 +8,7 @@ from faultdesk.functions.expressions import as_rows, columns
 from faultdesk.functions.network import COAX, HAS_SECTOR, SECTOR
 from faultdesk.functions.times import slot
 from faultdesk.operators.keyed import attach
-from faultdesk.operators.ordered import Timelines, as_of, earlier, later, so_far
+from faultdesk.operators.ordered import as_of, earlier, later, running_in_time, so_far
 
 # Nodes report every five minutes during a cut, so a reading this old says nothing any more.
 FRESH_MINUTES = 15
@@ -52,9 +52,8 @@ def battery_episodes(readings: DataFrame, max_gap_minutes: int = FRESH_MINUTES)
     reading = "struct(ts, volts)"
     continues = f"previous.volts < {MAINS_VOLTS} AND ts - previous.ts <= {gap}"
     recovers = f"next.volts >= {MAINS_VOLTS} AND next.ts - ts <= {gap}"
-    timelines = Timelines(readings, node)
-    with_neighbours = timelines.running(
-        usable, ["ts"], previous=earlier("max", reading), next=later("min", reading)
+    with_neighbours = running_in_time(
+        usable, node, ["ts"], previous=earlier("max", reading), next=later("min", reading)
     )
     on_battery = with_neighbours.where(f"volts < {MAINS_VOLTS}").selectExpr(
         *usable.columns,
@@ -64,7 +63,7 @@ def battery_episodes(readings: DataFrame, max_gap_minutes: int = FRESH_MINUTES)
     figures = columns(
         fin="max(ts)", n_lecturas="count(*)", voltaje_min="min(volts)", vuelta_red="max(recovery)"
     )
-    in_episodes = timelines.running(on_battery, ["ts"], inicio=so_far("max", "start"))
+    in_episodes = running_in_time(on_battery, node, ["ts"], inicio=so_far("max", "start"))
     return in_episodes.groupBy(*node, "inicio").agg(*figures)
 
 

@@ -1,10 +1,14 @@
 """The command line, from landed files to audited alerts."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from faultdesk.cli import main
 from faultdesk.plans.alerting import audit_log
 from faultdesk.queries.crosscheck import statement
+from faultdesk.queries.index import all_queries
 from faultdesk.sources.feeds import TICKETS
 from faultdesk.sources.landing import write_landing_csv
 from faultdesk.streaming.monitoring import power_cuts_table
@@ -55,6 +59,11 @@ def test_a_query_is_run_by_name(spark, sample_dir, capsys):
     assert "TECNICO_URGENTE" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(all_queries())
+
+
 def test_sending_needs_an_explicit_channel(run):
     with pytest.raises(SystemExit):
         run("send")

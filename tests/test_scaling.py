@@ -3,6 +3,7 @@
 import math
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from faultdesk.operators.components import connected_components
 from faultdesk.operators.history import SIGNALS
 from faultdesk.operators.keyed import attach, attach_salted, find_hot_keys, top_per_group
 from faultdesk.operators.neighbours import nearest_neighbours
-from faultdesk.operators.ordered import Timelines, earlier, later, number_rows, running, so_far
+from faultdesk.operators.ordered import (
+    earlier,
+    later,
+    number_rows,
+    running,
+    running_in_time,
+    so_far,
+)
 from faultdesk.queries import dashboard, operations
 from faultdesk.queries.crosscheck import statement
 from faultdesk.queries.workspace import gold_rows
+from faultdesk.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from tests.builders import frame, values
 from tests.compare import assert_same_frames, assert_same_rows, run_sql
 from tests.overrides import session_settings
@@ -70,7 +79,7 @@ def test_a_hot_keys_timeline_is_spread_over_tasks(spark, skewed):
     found_hot = skewed.where(find_hot_keys(skewed, ["key"])).groupBy("key").count()
     assert values(found_hot, "key", "count") == {"hot": 20_000}
     with session_settings(spark, NO_COALESCING):
-        scanned = Timelines(skewed, ["key"]).running(skewed, ["time"], n=so_far("sum", "1"))
+        scanned = running_in_time(skewed, ["key"], ["time"], n=so_far("sum", "1"))
         assert largest_task_share(scanned) < 0.15
         assert scanned.where("key = 'hot' AND n != id / 3 + 1").isEmpty()
 
@@ -174,6 +183,14 @@ def test_similar_tickets_equal_a_search_of_all_pairs(spark, request, tables):
     assert_same_rows(found.collect(), run_sql(all_pairs, data_dir)[1])
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster, "test")
+
+
 def test_gold_uses_no_window_and_no_python(spark, sample_dir):
     assert not re.search("Window|Python|Arrow", plan_of(gold_rows(spark, sample_dir)))
 
