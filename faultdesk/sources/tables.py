@@ -95,7 +95,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, through the catalog."""
-        names = self._definition().columns
+        names = self._settled_definition().columns
         return self._stored().selectExpr(*names)
 
     def snapshot(self) -> DataFrame:
@@ -103,7 +103,7 @@ class Table:
 
         Every action on the result sees this one state, or fails if it has been replaced meanwhile.
         """
-        definition = self._definition()
+        definition = self._settled_definition()
         files = self.spark.read.schema(ddl(definition.columns)).parquet(definition.location)
         return files.selectExpr(*definition.columns)
 
@@ -148,6 +148,12 @@ class Table:
             raise LookupError(f"There is no complete table {self.name} in {self.path}")
         return _Definition(**json.loads(text))
 
+    def _settled_definition(self) -> _Definition:
+        """The definition, provided that no merge has left partitions missing or out of date."""
+        if self.folder.read_text(_STALE_PARTITIONS):
+            raise LookupError(f"A merge into {self.name} is unfinished; await or repeat it")
+        return self._definition()
+
     def _define(self, columns: Schema, location: str, source: str) -> None:
         definition = _Definition(dict(columns), self.partition_column, location, source)
         self._refuse_foreign_table()

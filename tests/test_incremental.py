@@ -79,10 +79,13 @@ def test_late_and_repeated_batches_undo_nothing_not_even_a_delete(spark, with_br
 
 def test_rows_survive_a_stop_between_deleting_and_rewriting_a_partition(spark, with_bronze):
     changes = frame(spark, CHANGES, CHANGE)
+    overwritten_files = files_of(with_bronze.bronze, "neighbour")
     with stopped_at(PartitionedTable, "rewrite_stale"):
         merge_into_bronze(with_bronze, changes)
-    for file in files_of(with_bronze.bronze, "neighbour"):
+    for file in overwritten_files:
         Path(file.removeprefix("file://")).unlink()
+    with pytest.raises(LookupError, match="unfinished"):
+        with_bronze.bronze.read()
     merge_into_bronze(with_bronze, changes)
     assert_same_frames(with_bronze.bronze.read(), frame(spark, MERGED))
 
