@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark would expand ${...} even inside quotes, so the dollar sign is escaped as well.
@@ -14,6 +14,14 @@ def columns(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def quoted(text: str) -> str:
     """A string literal that stands for exactly ``text``."""
     return f"'{text.translate(_ESCAPES)}'"

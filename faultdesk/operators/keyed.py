@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultdesk.functions.expressions import all_of
+from faultdesk.functions.expressions import all_of, unused_name
 
 # A key is hot from about this many rows on, as estimated from this share of the table.
 HOT_KEY_ROWS = 5000
@@ -45,7 +45,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     ``rows``. It can split them only if both sides are shuffled for this very join, which the
     null-safe comparison ensures even when ``lookup`` has just been grouped by the same keys.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: unused_name(rows, f"_lookup_{key}") for key in keys}
     same_key = F.expr(all_of(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
@@ -66,9 +66,10 @@ def attach_salted(
     hot = _NO_HOT_KEY if _fits_broadcast(lookup) else find_hot_keys(probe or rows, keys)
     if hot == _NO_HOT_KEY:
         return attach(rows, lookup, keys, how)
-    salted = rows.selectExpr("*", f"IF({hot}, spark_partition_id() % {SALTS}, 0) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {SALTS - 1}, 0))) AS _salt")
-    return attach(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted = rows.selectExpr("*", f"IF({hot}, spark_partition_id() % {SALTS}, 0) AS {salt}")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {SALTS - 1}, 0))) AS {salt}")
+    return attach(salted, copies, [*keys, salt], how).drop(salt)
 
 
 def top_per_group(

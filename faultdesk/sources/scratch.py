@@ -1,7 +1,5 @@
 """Working space on the cluster's shared storage."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from faultdesk.sources.files import Folder
@@ -26,10 +24,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] == "local":
-        return f"file:{tempfile.gettempdir()}"
-    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    """The checkpoint folder, or else a folder in the warehouse, which executors share as well."""
+    return (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/faultdesk-scratch"
+    )

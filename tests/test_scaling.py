@@ -183,12 +183,13 @@ def test_similar_tickets_equal_a_search_of_all_pairs(spark, request, tables):
     assert_same_rows(found.collect(), run_sql(all_pairs, data_dir)[1])
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = Mock(conf={})
-    cluster.sparkContext.master = "yarn"
+def test_working_space_lies_in_the_checkpoint_folder_or_else_in_the_warehouse(spark, tmp_path):
+    settings = {"spark.sql.warehouse.dir": f"{tmp_path}/warehouse"}
+    cluster = Mock(conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
     cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(cluster, "test")
+    assert scratch_folder(cluster, "test").startswith(f"file:{tmp_path}/warehouse/")
+    settings[SHARED_FOLDER_SETTING] = f"{tmp_path}/shared"
+    assert scratch_folder(cluster, "test").startswith(f"file:{tmp_path}/shared/")
 
 
 def test_gold_uses_no_window_and_no_python(spark, sample_dir):
