@@ -8,6 +8,8 @@ divided by the length and held against a threshold instead of being used to draw
 
 import json
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from faultdesk.llm.arrays import let, tabulate
 from faultdesk.llm.frames import whole_text, with_fields
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Characters are listed one by one, since Java matches such a class much faster than ranges.
+_BREAKS = r"\t\n\x0B\f\r"
+_PUNCTUATION = f"[{re.escape(string.punctuation)}]+"
 _SYMBOL = r"[#*$%&|<>]"
-# Runs of ASCII punctuation are tokens of their own, and case is kept: both are signs of quality.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+|\p{Punct}+"
 _REPEAT_WINDOW = 5
 # Added both to a bucket's trusted count and to the count that the raw corpus predicts for it.
 _PRIOR_COUNT = 20
@@ -43,7 +45,12 @@ class NgramRatio:
         texts = trusted.select("text", F.lit(True).alias("trusted")).unionByName(
             raw.select("text", F.lit(False).alias("trusted"))
         )
-        ngrams = texts.select("trusted", F.explode(_ngram_buckets(buckets)).alias("bucket"))
+        both = F.array(*_buckets(F.col("token"), F.col("successor"), buckets))
+        ngrams = (
+            texts.select("trusted", _tokens().alias("tokens"))
+            .select("trusted", F.inline(_with_successors(F.col("tokens"))))
+            .select("trusted", F.explode(both).alias("bucket"))
+        )
         counts = {True: [0] * buckets, False: [1] * buckets}
         for is_trusted, bucket, count in ngrams.groupBy("trusted", "bucket").count().collect():
             counts[is_trusted][bucket] += count
@@ -60,12 +67,15 @@ class NgramRatio:
         """The mean weight of the n-grams of ``text``; zero if it has none."""
         weights = F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "array<long>")
 
-        def mean(buckets: Column) -> Column:
-            zero = F.lit(0).cast("long")
-            total = F.aggregate(buckets, zero, lambda so_far, bucket: so_far + weights[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1)) / _SCALE
+        def add(total: Column, pair: Column) -> Column:
+            unigram, bigram = _buckets(pair.token, pair.successor, len(self.weights))
+            return total + weights[unigram] + weights[bigram]
+
+        def mean(tokens: Column) -> Column:
+            total = F.aggregate(_with_successors(tokens), F.lit(0).cast("long"), add)
+            return total / F.greatest(2 * F.size(tokens), F.lit(1)) / _SCALE
 
-        return let(_ngram_buckets(len(self.weights)), mean)
+        return let(_tokens(), mean)
 
 
 def apply_quality_rules(
@@ -103,7 +113,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     words inside any five consecutive words that occur more than once, the first time included.
     """
     text = whole_text()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_BREAKS}]"))
 
     def statistics(words: Column) -> Column:
         counts = {
@@ -111,38 +121,62 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, _surplus),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return with_fields(docs, let(F.regexp_extract_all(text, F.lit(_WORD), 0), statistics))
+    return with_fields(docs, let(_words(text), statistics))
 
 
-def _ngram_buckets(buckets: int) -> Column:
-    def ngrams(unigrams: Column) -> Column:
-        bigrams = tabulate(
-            F.lit(1), F.size(unigrams), lambda i: F.xxhash64(unigrams[i - 1], unigrams[i])
-        )
-        return F.transform(F.concat(unigrams, bigrams), lambda h: F.pmod(h, buckets).cast("int"))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text, f"[{_BREAKS}]", " "), " "), "")
+
+
+def _tokens() -> Column:
+    """Runs of ASCII punctuation are tokens of their own, and case is kept: both show quality."""
+    return _words(F.regexp_replace(whole_text(), _PUNCTUATION, " $0 "))
+
+
+def _with_successors(tokens: Column) -> Column:
+    successors = F.slice(tokens, 2, F.size(tokens))
+    return F.arrays_zip(tokens.alias("token"), successors.alias("successor"))
+
 
-    tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), ngrams)
+def _buckets(token: Column, successor: Column, buckets: int) -> list[Column]:
+    """The buckets of the unigram and of the bigram that begin at a token. In the last token's
+    bigram, the end of the text stands for the successor.
+    """
+    return [F.pmod(F.hash(*ngram), buckets) for ngram in ([token], [token, successor, F.lit(2)])]
 
 
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _windows(words: Column) -> Column:
-    return tabulate(
-        F.lit(0),
-        F.size(words) - (_REPEAT_WINDOW - 1),
-        lambda start: F.concat_ws(" ", *(words[start + i] for i in range(_REPEAT_WINDOW))),
-    )
+def _window_hashes(words: Column) -> Column:
+    """A hash of every five consecutive words, grown from those of one, two and four words."""
+
+    def widen(hashes: Column, by: int, shift: int) -> Column:
+        def join(own: Column) -> Column:
+            count = F.greatest(F.size(own) - by, F.lit(0))
+            firsts, seconds = F.slice(own, 1, count), F.slice(own, 1 + by, count)
+            return F.zip_with(firsts, seconds, lambda a, b: a.bitwiseXOR(F.shiftleft(b, shift)))
+
+        return let(hashes, join)
 
+    singles = F.transform(words, lambda word: F.xxhash64(word))
+    return widen(widen(widen(singles, 1, shift=1), 2, shift=2), 1, shift=4)
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting brings equal windows together; each then covers the words up to the next such one.
+
+    Most texts need no sorting, because the hashes of their windows already differ.
+    """
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; each then covers the words up to the next such one."""
+    def window(start: Column) -> Column:
+        joined = F.concat_ws(" ", *(words[start + i] for i in range(_REPEAT_WINDOW)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
@@ -156,6 +190,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(shares, F.lit(0), lambda total, share: total + share)
 
-    placed = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("start")))
-    count = let(let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(_surplus(windows) > 0, count).otherwise(0)
+    windows = tabulate(F.lit(0), F.size(words) - (_REPEAT_WINDOW - 1), window)
+    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when(let(_window_hashes(words), _surplus) > 0, count).otherwise(0)

@@ -42,19 +42,20 @@ def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
     ratio = NgramRatio.fit(trusted, documents(spark, ["a b", "a!!", None] * copies), buckets)
 
     def raw(count):
-        return (count * copies + 1) / (6 * copies + buckets)
+        return (count * copies + 1) / (8 * copies + buckets)
 
     def smoothed(in_trusted, in_raw):
-        return raw(in_raw) * (in_trusted * copies + 20) / (3 * copies * raw(in_raw) + 20)
+        return raw(in_raw) * (in_trusted * copies + 20) / (4 * copies * raw(in_raw) + 20)
 
     def weight(in_trusted, in_raw):
-        counts = [(1, 2), (1, 1), (1, 1), (0, 1), (0, 1)] + [(0, 0)] * (buckets - 5)
+        counts = [(1, 2)] + [(1, 1), (0, 1)] * 3 + [(0, 0)] * (buckets - 7)
         mass = sum(smoothed(*pair) for pair in counts)
         return math.log(smoothed(in_trusted, in_raw) / mass / raw(in_raw))
 
     scored = apply_quality_rules(documents(spark, ["a b", "a!!", "a", ""]), ratio)
     shared = weight(1, 2)
-    expected = [(shared + 2 * weight(1, 1)) / 3, (shared + 2 * weight(0, 1)) / 3, shared, 0]
+    expected = [(shared + 3 * weight(1, 1)) / 4, (shared + 3 * weight(0, 1)) / 4]
+    expected += [(shared + weight(0, 0)) / 2, 0]
     assert by_id(scored, "log_ratio") == pytest.approx(expected, abs=1e-4)
 
 
