@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultdesk.llm.bpe_automaton import TokenAutomaton
-from faultdesk.llm.frames import batch_function, list_array, whole_text
+from faultdesk.llm.frames import batch_function, list_array, struct_array, whole_text, with_fields
 from faultdesk.llm.tokenizer_file import TokenizerFile, byte_alphabet
 
 # A task remembers the encodings of this many words, each of at most this many characters.
@@ -46,6 +46,19 @@ def decode_documents(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return encoded.withColumn("decoded", decode(F.col("token_ids")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python worker per task."""
+    encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        counts = ids.value_lengths().cast(pa.int64())
+        return struct_array(token_ids=ids, n_tokens=counts, decoded=decoder.decode(ids))
+
+    returns = "token_ids array<int>, n_tokens long, decoded string"
+    return with_fields(docs, batch_function(round_trip, returns)(whole_text()))
+
+
 class Encoder:
     """Turns texts into token ids."""
 

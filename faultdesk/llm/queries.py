@@ -10,7 +10,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultdesk.llm.bpe import decode_documents, encode_documents
+from faultdesk.llm.bpe import encode_and_decode
 from faultdesk.llm.chat import ChatTemplate, format_conversations
 from faultdesk.llm.decontamination import find_leaks
 from faultdesk.llm.labelled import labelled_sample
@@ -45,7 +45,7 @@ def statement(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of their decoding."""
     tokenizer = TokenizerFile.read(tokenizer_path(BPE_FILE))
-    decoded = decode_documents(encode_documents(_texts(spark, data_dir), tokenizer), tokenizer)
+    decoded = encode_and_decode(_texts(spark, data_dir), tokenizer)
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return decoded.select(
         "doc_id",
