@@ -14,6 +14,8 @@ PROBED_SHARE = 0.01
 MAX_HOT_KEYS = 2000
 # Into how many parts a join divides the rows of a hot key.
 SALTS = 256
+# Up to this many keys, their eight-byte hashes are broadcast to narrow a table down.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _NO_HOT_KEY = "false"
 
@@ -72,6 +74,18 @@ def attach_salted(
     return attach(salted, copies, [*keys, salt], how).drop(salt)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` in its columns, and very rarely one that does not.
+
+    Keys are compared by hash. Unless there are very many, the rows are not shuffled.
+    """
+    wanted = keys.select(F.xxhash64(*keys.columns).alias("_wanted"))
+    hashed = rows.withColumn("_wanted", F.xxhash64(*keys.columns))
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        return hashed.join(F.broadcast(wanted), "_wanted", "left_semi").drop("_wanted")
+    return attach_salted(hashed, wanted.distinct(), ["_wanted"], "left_semi").drop("_wanted")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: str = "orden"
 ) -> DataFrame:

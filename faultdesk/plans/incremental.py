@@ -7,7 +7,8 @@ order and any number of times. The record is written last: a stopped batch is ap
 from pyspark.sql import DataFrame
 
 from faultdesk.operators.changes import latest_changes, newer_than, rows_after
-from faultdesk.operators.keyed import attach_salted
+from faultdesk.operators.decision_history import HISTORY, decision_history, decisions
+from faultdesk.operators.keyed import attach, attach_salted
 from faultdesk.operators.layers import to_gold, to_silver
 from faultdesk.sources.files import Folder
 from faultdesk.sources.lakehouse import Lakehouse
@@ -26,22 +27,44 @@ def merge_into_bronze(lake: Lakehouse, changes: DataFrame) -> None:
 def merge_into_silver_and_gold(lake: Lakehouse, changes: DataFrame) -> None:
     """Apply a batch of changes to stored silver, and recompute gold for the sectors they touch.
 
-    Gold is rewritten only in the partitions that hold a sector which loses or gains a row. Those
+    Both tables have the same sector buckets. One scan of two of silver's columns finds the buckets
+    that lose a row; after that, only those and the ones that gain a row are read or written. They
     are noted before silver changes, because afterwards the sectors that tickets left are unknown.
     """
     silver, gold = _mergeable(lake.silver), _mergeable(lake.gold)
-    silver.finish_upsert()
+    silver.finish_rewrite()
     fresh = _not_yet_applied(silver, changes)
     tickets, incoming = fresh.select("ticket"), to_silver(rows_after(fresh))
-    outgoing = attach_salted(silver.read(), tickets, ["ticket"], "left_semi")
-    gold.mark_stale(gold.partitions_of(outgoing.unionByName(incoming)))
+    touched = silver.locate(tickets) | silver.partitions_of(incoming)
+    gold.mark_stale(touched)
 
-    silver.upsert(tickets, incoming)
-    if gold.stale_partitions():
-        gold.rewrite_stale(to_gold(gold.in_stale_partitions(silver.read())))
+    silver.upsert(tickets, incoming, touched)
+    if stale := gold.stale_partitions():
+        gold.rewrite_stale(to_gold(silver.read_partitions(stale)))
     _record_applied(silver, fresh)
 
 
+def update_decision_history(lake: Lakehouse, changes: DataFrame) -> DataFrame:
+    """Bring the stored history of the changed tickets up to date, and return all of it.
+
+    A late change may split an old run, so the decision after every single change is kept as well.
+    """
+    by_ticket, source = lake.layout.by_key("ticket"), "ticket_changes"
+    seen = lake.partitioned_table("silver", "decisiones", "Advice by change", source, by_ticket)
+    history = lake.partitioned_table("gold", "historial", "Advice over time", source, by_ticket)
+    batch = materialize(decisions(changes))
+    seen.create(dict(batch.dtypes))
+    history.create(HISTORY)
+
+    stored = seen.read_partitions(seen.partitions_of(batch))
+    fresh = materialize(attach(batch, stored.select("cambio_id"), ["cambio_id"], "left_anti"))
+    tickets = materialize(fresh.select("ticket").distinct())
+    known = attach_salted(stored, tickets, ["ticket"], "left_semi")
+    history.upsert(tickets, decision_history(known.unionByName(fresh)), history.locate(tickets))
+    seen.append(fresh)
+    return history.read()
+
+
 def _mergeable(table: Table) -> PartitionedTable:
     if not isinstance(table, PartitionedTable):
         raise ValueError(f"{table.name} can take changes only in a mergeable lakehouse")

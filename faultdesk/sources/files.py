@@ -3,7 +3,8 @@
 They go through Hadoop's file system API, so a path may name any store that Spark can reach.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from uuid import uuid4
 
@@ -20,9 +21,9 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are missing."""
-        self._files.mkdirs(self._entry())
+    def create(self, name: str = "") -> None:
+        """Make the folder, or a subfolder, and its parents if they are missing."""
+        self._files.mkdirs(self._entry(name))
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder of that name is here."""
@@ -55,6 +56,22 @@ class Folder:
         finally:
             self._files.delete(self._entry(draft), False)
 
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry to a name that is free."""
+        self._files.mkdirs(self._entry(target).getParent())
+        if self.contains(target) or not self._files.rename(self._entry(name), self._entry(target)):
+            raise OSError(f"Could not rename {name} to {target} in {self.path}")
+
+    @contextmanager
+    def draft(self, keep: Callable[[str], bool] = lambda _: False) -> Iterator[str]:
+        """A fresh, hidden name to write under. It is removed afterwards unless ``keep`` objects."""
+        name = _draft_name()
+        try:
+            yield name
+        finally:
+            if not keep(name):
+                self._files.delete(self._entry(name), True)
+
     def numbers(self, key: str) -> list[int]:
         """The numbers of the subfolders named ``key=number``, ascending."""
         found = self._files.globStatus(self._entry(f"{key}=*")) or []

@@ -40,8 +40,8 @@ class TableNames(NamedTuple):
 class Layout(NamedTuple):
     """How tables that are updated in place are partitioned. Finer layouts suit larger tables."""
 
-    period: str = "month"
-    buckets: int = 8
+    period: str = "day"
+    buckets: int = 128
 
     def by_time(self, timestamp: str) -> Partitioning:
         """One partition per period."""
@@ -82,7 +82,7 @@ class Lakehouse:
     @property
     def silver(self) -> Table:
         """The valid tickets."""
-        return self._main_table("silver", "bronze", self.layout.by_time("hora_caida"))
+        return self._main_table("silver", "bronze", self.layout.by_key("cable_padre"))
 
     @property
     def gold(self) -> Table:

@@ -2,12 +2,17 @@
 
 A ``Table`` is replaced as a whole, a ``PartitionedTable`` can also swap the rows of some keys, and
 a ``Log`` only grows. Only logs allow several writers at once.
+
+New content is written to a draft and renamed into place, so a failed write harms nothing. What it
+displaces is kept in the namespace's ``_retired`` folder, for the deployment to expire.
 """
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from functools import cached_property
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import quoted
-from faultdesk.operators.keyed import attach, attach_salted
+from faultdesk.operators.keyed import attach, attach_salted, narrowed_to
 from faultdesk.schema import Schema, ddl
 from faultdesk.sources.files import Folder
 
@@ -25,7 +30,9 @@ SOURCE_PROPERTY = "faultdesk.source"
 # underscore and where replacing the table resets it.
 _DEFINITION = "_table.json"
 _STALE_PARTITIONS = "_merge/stale"
-_JOURNAL = "_merge/journal"
+_JOURNAL = "_merge/pending"
+
+RETIRED = "_retired"
 
 
 class Namespace(NamedTuple):
@@ -79,6 +86,10 @@ class Table:
         """The table's own folder, for bookkeeping files."""
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, self.namespace.path)
+
     @property
     def partition_column(self) -> str | None:
         """The integer column, if any, that only lays the table out in folders; reads hide it."""
@@ -119,28 +130,34 @@ class Table:
         """Let the table stand for Parquet data that lies elsewhere, without copying it."""
         if self.partition_column:
             raise ValueError(f"{self.name} is partitioned, so it has to hold its own data")
-        self._define(columns, Folder(self.spark, location).path, source)
+        self._refuse_foreign_table()
+        with self._parent.draft() as draft:
+            self._install(draft, columns, Folder(self.spark, location).path, source)
 
     def replace(self, rows: DataFrame, source: str | None = None) -> None:
-        """Make the rows, with their schema, the table's whole content."""
-        self._overwrite(rows, "static")
-        self._define(dict(rows.dtypes), self.path, source or self.source)
+        """Make the rows, with their schema, the table's whole content, once all are written."""
+        self._refuse_foreign_table()
+        with self._parent.draft() as draft:
+            self._writer(rows).parquet(f"{self._parent.path}/{draft}")
+            self._install(draft, dict(rows.dtypes), self.path, source or self.source)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _overwrite(self, rows: DataFrame, partitions: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", partitions)
-        writer.parquet(self.path, mode="overwrite")
-
     def _stored(self) -> DataFrame:
         self.register()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _register_partitions(self) -> None:
+    def _register_partitions(self, numbers: Iterable[int]) -> None:
         self.register()
-        self.spark.catalog.recoverPartitions(self.name)
+        if listed := " ".join(f"PARTITION ({self.partition_column} = {n})" for n in numbers):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
+
+    def _read_folders(self, numbers: Iterable[int]) -> DataFrame:
+        names = (f"{self.partition_column}={number}" for number in sorted(numbers))
+        paths = [f"{self.path}/{name}" for name in names if self.folder.contains(name)]
+        return self.spark.read.schema(ddl(self._definition().columns)).parquet(*paths)
 
     def _definition(self) -> _Definition:
         text = self.folder.read_text(_DEFINITION)
@@ -150,22 +167,30 @@ class Table:
 
     def _settled_definition(self) -> _Definition:
         """The definition, provided that no merge has left partitions missing or out of date."""
-        if self.folder.read_text(_STALE_PARTITIONS):
+        if self.folder.read_text(_STALE_PARTITIONS) or self.folder.read_text(_JOURNAL):
             raise LookupError(f"A merge into {self.name} is unfinished; await or repeat it")
         return self._definition()
 
-    def _define(self, columns: Schema, location: str, source: str) -> None:
+    def _install(self, draft: str, columns: Schema, location: str, source: str) -> None:
         definition = _Definition(dict(columns), self.partition_column, location, source)
-        self._refuse_foreign_table()
+        self._parent.write_text(f"{draft}/{_DEFINITION}", json.dumps(definition._asdict()))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.folder.write_text(_DEFINITION, json.dumps(definition._asdict()))
+        self._displace(draft, self.short_name)
         self._add_to_catalog(definition)
 
+    def _displace(self, draft: str, current: str) -> None:
+        """Put one folder of the namespace in the place of another, which is retired."""
+        if self._parent.contains(current):
+            now = datetime.now(timezone.utc)
+            self._parent.move(current, f"{RETIRED}/{now:%Y-%m-%d}/{current}-{now:%H%M%S%f}")
+        self._parent.move(draft, current)
+
     def _refuse_foreign_table(self) -> None:
-        """Only an external table's name can be taken over without deleting anybody's files."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"The name {self.name} is taken by a table of another application")
+        """A name may be taken over only from a table that this library has put in the catalog."""
+        if self.spark.catalog.tableExists(self.name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if SOURCE_PROPERTY not in properties:
+                raise ValueError(f"The name {self.name} is taken by a table of another application")
 
     def _add_to_catalog(self, definition: _Definition) -> None:
         columns, partition_column, location, source = definition
@@ -190,33 +215,33 @@ class Partitioning(NamedTuple):
     """How rows are dealt into folders.
 
     The column's name spells out the scheme, so a job with other settings cannot write to the table.
-    It is ``scattered`` if neighbouring rows rarely share a partition.
+    The ``expression`` numbers a row's partition, and reads no column but ``key``.
     """
 
     column: str
     expression: str
-    scattered: bool
+    key: str
 
 
-def by_period(timestamp: str, period: str = "month") -> Partitioning:
+def by_period(timestamp: str, period: str) -> Partitioning:
     """One partition per ``day``, ``week`` or ``month``: recent changes leave the past unwritten."""
     day = f"date({timestamp})" if period == "day" else f"trunc({timestamp}, {quoted(period)})"
     number = f"nvl(int(date_format({day}, 'yyyyMMdd')), 0)"
-    return Partitioning(f"{timestamp}_{period}", number, scattered=False)
+    return Partitioning(f"{timestamp}_{period}", number, timestamp)
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, with all rows of a key in the same one."""
     number = f"int(pmod(xxhash64({key}), {buckets}))"
-    return Partitioning(f"{key}_mod_{buckets}", number, scattered=True)
+    return Partitioning(f"{key}_mod_{buckets}", number, key)
 
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
     """A table that is updated by rewriting only some of its partitions.
 
-    Overwriting a partition is not atomic, so the partitions are first marked as stale. The mark
-    outlasts a stop, and tells the next run what is left to do.
+    Several partitions cannot be swapped at once, so a journal names their draft first. It outlasts
+    a stop, and tells the next run what is left to do.
     """
 
     partitioning: Partitioning
@@ -230,39 +255,51 @@ class PartitionedTable(Table):
         numbers = rows.selectExpr(self.partitioning.expression).distinct()
         return {number for (number,) in numbers.collect()}
 
+    def locate(self, keys: DataFrame) -> set[int]:
+        """The partitions that may hold the keys; the table is scanned only if they cannot tell."""
+        if self.partitioning.key in keys.columns:
+            return self.partitions_of(keys)
+        return self.partitions_of(narrowed_to(self.read(), keys))
+
     def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
         """The rows of those partitions; no other files are listed or opened."""
         self._check_layout()
-        wanted = F.col(self.partition_column).isin(sorted(partitions))
-        return self._stored().where(wanted).drop(self.partition_column)
+        return self._read_folders(partitions)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with these, and lie within their range of keys."""
+        key = self.partitioning.key
+        partitions, *ends = rows.selectExpr(
+            f"collect_set({self.partitioning.expression})",
+            f"string(min({key}))",
+            f"string(max({key}))",
+        ).first()
+        first, last = (F.lit(end).cast(rows.schema[key].dataType) for end in ends)
+        return self.read_partitions(partitions).where(F.col(key).between(first, last))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A stop may leave some of them added."""
         self._check_layout()
-        self._gathered(rows).write.parquet(self.path, "append", partitionBy=self.partition_column)
-        self._register_partitions()
+        self._register_partitions(self.partitions_of(rows))
+        self._writer(rows).parquet(self.path, "append")
 
-    def upsert(self, keys: DataFrame, rows: DataFrame) -> None:
+    def upsert(self, keys: DataFrame, rows: DataFrame, touched: set[int] | None = None) -> None:
         """Take out the stored rows that match a row of ``keys``, and put in ``rows``.
 
-        The new content of the partitions that lose or gain a row goes to a journal first, so it
-        survives a stop in the middle of overwriting them. Repeating an upsert changes nothing.
+        ``touched`` are the partitions that lose or gain a row, if the caller knows them already.
+        No others are read or written. Repeating an upsert changes nothing.
         """
-        self.finish_upsert()
-        outgoing = attach_salted(self.read(), keys, keys.columns, "left_semi")
-        touched = self.partitions_of(outgoing.unionByName(rows))
-        if touched:
-            kept = attach_salted(self.read_partitions(touched), keys, keys.columns, "left_anti")
-            content = kept.unionByName(self._gathered(rows).drop(self.partition_column))
-            content.write.parquet(f"{self.path}/{_JOURNAL}", mode="overwrite")
-            self.mark_stale(touched)
-            self.finish_upsert()
-
-    def finish_upsert(self) -> None:
-        """Complete an upsert that was stopped after it had written its journal."""
-        if self.stale_partitions():
-            reader = self.spark.read.schema(ddl(self._definition().columns))
-            self.rewrite_stale(reader.parquet(f"{self.path}/{_JOURNAL}"))
+        self.finish_rewrite()
+        if touched is None:
+            touched = self.locate(keys) | self.partitions_of(rows)
+        kept = attach_salted(self.read_partitions(touched), keys, keys.columns, "left_anti")
+        self._rewrite(touched, kept.unionByName(rows))
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped after it had written its journal."""
+        self._check_layout()
+        if draft := self.folder.read_text(_JOURNAL):
+            self._swap_in(draft)
 
     def stale_partitions(self) -> set[int]:
         """The partitions that are waiting for ``rewrite_stale``."""
@@ -275,30 +312,36 @@ class PartitionedTable(Table):
         if partitions - stale:
             self.folder.write_text(_STALE_PARTITIONS, " ".join(map(str, stale | partitions)))
 
-    def in_stale_partitions(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that belong in a stale partition."""
-        partition = F.expr(self.partitioning.expression)
-        return rows.where(partition.isin(sorted(self.stale_partitions())))
-
     def rewrite_stale(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the stale partitions."""
-        for emptied in self.stale_partitions() - self.partitions_of(rows):
-            partition = f"{self.path}/{self.partition_column}={emptied}"
-            rows.limit(0).write.parquet(partition, mode="overwrite")
-        self._overwrite(rows, "dynamic")
-        self._register_partitions()
+        self.finish_rewrite()
+        self._rewrite(self.stale_partitions(), rows)
         self.folder.write_text(_STALE_PARTITIONS, "")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        numbered = self._gathered(rows) if self.partitioning.scattered else self._numbered(rows)
-        return numbered.write.partitionBy(self.partition_column)
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_column, F.expr(self.partitioning.expression))
+    def _rewrite(self, partitions: set[int], rows: DataFrame) -> None:
+        if not partitions:
+            return
+        with self._parent.draft(keep=lambda name: self.folder.read_text(_JOURNAL) == name) as draft:
+            self._writer(rows).parquet(f"{self._parent.path}/{draft}")
+            for number in partitions:
+                self._parent.create(f"{draft}/{self.partition_column}={number}")
+            self._register_partitions(partitions)
+            self.folder.write_text(_JOURNAL, draft)
+            self._swap_in(draft)
+
+    def _swap_in(self, draft: str) -> None:
+        column = self.partition_column
+        for number in Folder(self.spark, f"{self._parent.path}/{draft}").numbers(column):
+            self._displace(f"{draft}/{column}={number}", f"{self.short_name}/{column}={number}")
+        self.folder.write_text(_JOURNAL, "")
+        self.register()
+        self.spark.catalog.refreshTable(self.name)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows grouped by partition, so that not every task writes a file into every one."""
-        return self._numbered(rows).hint("rebalance", self.partition_column)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rows are grouped by partition, so that not every task writes a file into every one."""
+        numbered = rows.withColumn(self.partition_column, F.expr(self.partitioning.expression))
+        gathered = numbered.hint("rebalance", self.partition_column)
+        return gathered.write.partitionBy(self.partition_column)
 
     def _check_layout(self) -> None:
         stored = self._definition().partition_column
@@ -311,48 +354,73 @@ class PartitionedTable(Table):
 
 @dataclass(frozen=True)
 class Log(Table):
-    """An append-only table that grows by numbered batches, each visible whole or not at all."""
+    """An append-only table that grows by numbered batches, each visible whole or not at all.
+
+    A batch without rows is not stored. ``own_batches`` are those appended through this object.
+    """
+
+    own_batches: set[int] = field(default_factory=set, compare=False)
 
     @property
     def partition_column(self) -> str:
         return "lote"
 
+    def batches(self) -> set[int]:
+        """The numbers of the stored batches."""
+        return set(self.folder.numbers(self.partition_column))
+
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of those batches; no other files are opened."""
+        return self._read_folders(numbers)
+
+    def after_batch(self, number: int) -> DataFrame:
+        """The rows that were appended after that batch."""
+        return self.read_batches(batch for batch in self.batches() if batch > number)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, store them as the next batch and return them as stored."""
-        self.create(dict(rows.dtypes))
-        number = self.folder.publish_next(self.partition_column, rows.write.parquet)
-        return self._published(number, rows)
+        return self._publish(count(self.folder.next_number(self.partition_column)), rows)
 
     def append_at(self, number: int, rows: DataFrame) -> DataFrame | None:
         """Like ``append``, as that very batch; ``None``, and no change, if the batch exists."""
-        self.create(dict(rows.dtypes))
-        taken = self.folder.contains(f"{self.partition_column}={number}") or (
-            self.folder.publish(self.partition_column, [number], rows.write.parquet) is None
-        )
-        # Also if it was taken: its writer may have been stopped before telling the catalog.
-        stored = self._published(number, rows)
-        return None if taken else stored
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
+        if self.folder.contains(f"{self.partition_column}={number}"):
+            # Its writer may have been stopped before telling the catalog.
+            self._register_partitions([number])
+            return None
+        return self._publish([number], rows)
+
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], checked: Iterable[int] = ()
+    ) -> DataFrame:
         """Append the rows whose key no stored row has, and return them as they were stored.
 
-        Only stored rows that meet the condition ``among`` count. If another writer takes the next
-        batch number first, the rows are checked again, now against that writer's as well.
+        The batches that the caller has ``checked`` are not read, and the others are narrowed to the
+        rows' keys before any shuffle. If another writer takes the next batch number first, the rows
+        are checked again, now against that writer's as well.
         """
         self.create(dict(rows.dtypes))
         added = None
         while added is None:
-            number = self.folder.next_number(self.partition_column)
-            known = self.snapshot().where(among).select(*keys).distinct()
-            added = self.append_at(number, attach(rows, known, keys, "left_anti"))
+            stored, new = self.batches(), rows
+            if unchecked := stored.difference(checked):
+                known = narrowed_to(self.read_batches(unchecked), rows.select(*keys))
+                new = attach(rows, known.select(*keys).distinct(), keys, "left_anti")
+            added = self.append_at(max(stored, default=0) + 1, new)
         return added
 
-    def after_batch(self, number: int) -> DataFrame:
-        """The rows that were appended after that batch."""
-        batch = self.partition_column
-        return self._stored().where(f"{batch} > {number}").drop(batch)
-
-    def _published(self, number: int, rows: DataFrame) -> DataFrame:
-        self._register_partitions()
-        batch = f"{self.path}/{self.partition_column}={number}"
-        return self.spark.read.schema(rows.schema).parquet(batch)
+    def _publish(self, numbers: Iterable[int], rows: DataFrame) -> DataFrame | None:
+        self.create(dict(rows.dtypes))
+        has_rows = False
+
+        def write(path: str) -> None:
+            nonlocal has_rows
+            rows.write.parquet(path)
+            has_rows = not self.spark.read.schema(rows.schema).parquet(f"{path}/part-*").isEmpty()
+
+        wanted = takewhile(lambda _: has_rows, numbers)
+        number = self.folder.publish(self.partition_column, wanted, write)
+        if number is None:
+            return None if has_rows else self.read_batches([])
+        self.own_batches.add(number)
+        self._register_partitions([number])
+        return self.read_batches([number])

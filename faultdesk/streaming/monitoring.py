@@ -2,7 +2,7 @@
 
 Files may arrive in any order here, and a watermark would silently drop the rows of a delayed one.
 So what has been seen is kept in tables partitioned by time and not in the state store, which
-without a watermark would grow for ever. A batch reads back only the periods that its rows fall in.
+without a watermark would grow for ever. A batch reads back only the span of time that it covers.
 """
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def stream_power_cuts(
     def revise(batch: DataFrame, _: int) -> None:
         seen.append(batch)
         windows = batch.select(*SECTOR_WINDOW).distinct()
-        around = seen.read_partitions(seen.partitions_of(batch))
+        around = seen.read_around(batch)
         with cached(power_cuts(attach(around, windows, SECTOR_WINDOW, "left_semi"))) as revised:
             cuts.upsert(revised.select(*SECTOR_WINDOW), revised)
 
@@ -85,7 +85,7 @@ def stream_alarm_matches(
     within_reach = f"explode(array(hora_caida - {reach}, hora_caida + {reach})) AS hora_caida"
 
     def match(batch: DataFrame, number: int) -> None:
-        old = seen.read_partitions(seen.partitions_of(batch.selectExpr(within_reach)))
+        old = seen.read_around(batch.selectExpr(within_reach))
         with cached(attach(batch.distinct(), old, batch.columns, "left_anti")) as new:
             matches.append_at(number, _pairs(new, new.union(old)).union(_pairs(old, new)))
             seen.append(new)

@@ -33,7 +33,7 @@ def backlog_table(lake: Lakehouse) -> PartitionedTable:
         "tickets_abiertos",
         description="The tickets that are open now",
         source="ticket_changes",
-        partitioning=lake.layout.by_time("hora_caida"),
+        partitioning=lake.layout.by_key("ticket"),
     )
 
 

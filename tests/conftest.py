@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 
 from faultdesk.session import session_builder
-from faultdesk.sources.lakehouse import Lakehouse, TableNames
+from faultdesk.sources.lakehouse import Lakehouse, Layout, TableNames
 from faultdesk.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -58,5 +58,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    """An empty lakehouse."""
-    return Lakehouse(spark, str(tmp_path / "lake"), TableNames().prefixed(f"t{uuid4().hex[:8]}_"))
+    """An empty lakehouse, with as few buckets as suit a handful of rows."""
+    names = TableNames().prefixed(f"t{uuid4().hex[:8]}_")
+    return Lakehouse(spark, str(tmp_path / "lake"), names, layout=Layout(buckets=8))

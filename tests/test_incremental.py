@@ -10,9 +10,10 @@ from faultdesk.plans import incremental
 from faultdesk.plans.incremental import merge_into_bronze, merge_into_silver_and_gold
 from faultdesk.plans.refresh import build_gold
 from faultdesk.schema import CHANGE
+from faultdesk.sources.files import Folder
 from faultdesk.sources.lakehouse import Layout
 from faultdesk.sources.tables import PartitionedTable
-from tests.builders import change, frame, ticket
+from tests.builders import at, change, frame, ticket
 from tests.compare import assert_same_frames
 from tests.overrides import stopped_at
 
@@ -80,7 +81,7 @@ def test_late_and_repeated_batches_undo_nothing_not_even_a_delete(spark, with_br
 def test_rows_survive_a_stop_between_deleting_and_rewriting_a_partition(spark, with_bronze):
     changes = frame(spark, CHANGES, CHANGE)
     overwritten_files = files_of(with_bronze.bronze, "neighbour")
-    with stopped_at(PartitionedTable, "rewrite_stale"):
+    with stopped_at(PartitionedTable, "_swap_in"):
         merge_into_bronze(with_bronze, changes)
     for file in overwritten_files:
         Path(file.removeprefix("file://")).unlink()
@@ -116,11 +117,12 @@ def test_gold_is_rewritten_only_where_a_sector_was_touched(spark, with_silver_an
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
     [
+        (PartitionedTable, "_swap_in", 1),
+        (Folder, "move", 4),
         (PartitionedTable, "rewrite_stale", 1),
-        (PartitionedTable, "rewrite_stale", 2),
         (incremental, "_record_applied", 1),
     ],
-    ids=["before silver", "between silver and gold", "after gold"],
+    ids=["before silver", "within silver", "between silver and gold", "after gold"],
 )
 def test_a_stopped_merge_is_completed_by_running_it_again(
     spark, with_silver_and_gold, owner, step, call
@@ -130,3 +132,22 @@ def test_a_stopped_merge_is_completed_by_running_it_again(
         merge_into_silver_and_gold(with_silver_and_gold, changes)
     merge_into_silver_and_gold(with_silver_and_gold, changes)
     assert_merged(with_silver_and_gold)
+
+
+def test_a_late_change_splits_a_run_of_the_history_and_a_replay_changes_nothing(spark, lake):
+    def history_after(*changes):
+        batch = [{**entry, "ts_cambio": at(entry["cambio_id"])} for entry in changes]
+        history = incremental.update_decision_history(lake, frame(spark, batch, CHANGE))
+        return sorted(history.drop("ticket", "accion_recomendada").collect())
+
+    opened = [change(number, "U", ticket(end=None)) for number in (1, 3, 3, 4)]
+    assert history_after(*opened, change(5, "D", {"ticket": "T1"})) == [
+        (1, "abierto", None, 1, 3, at(1), at(5)),
+        (2, "borrado", None, 5, 1, at(5), None),
+    ]
+    assert history_after(change(2, "U", ticket(nodo_vip=True)), *opened) == [
+        (1, "abierto", None, 1, 1, at(1), at(2)),
+        (2, "cerrado", "P2", 2, 1, at(2), at(3)),
+        (3, "abierto", None, 3, 2, at(3), at(5)),
+        (4, "borrado", None, 5, 1, at(5), None),
+    ]
