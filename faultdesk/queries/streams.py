@@ -12,10 +12,9 @@ from faultdesk.streaming import ingest, monitoring, tickets
 def stream_landing_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export file by file, stream it into bronze and silver, and return silver."""
     lake = temporary_lakehouse(spark)
-    landing, export = f"{lake.root}/landing", EXPORT.read(spark, data_dir)
-    write_landing_csv(export, landing, split_by="archivo")
-    raw = stream_landing_csv(spark, landing, header=export.drop("archivo").columns)
-    ingest.stream_to_bronze(lake, raw).awaitTermination()
+    landing = f"{lake.root}/landing"
+    write_landing_csv(EXPORT.read(spark, data_dir), landing, split_by="archivo")
+    ingest.stream_to_bronze(lake, stream_landing_csv(spark, landing)).awaitTermination()
     ingest.stream_to_silver(lake).awaitTermination()
     return lake.silver.read()
 

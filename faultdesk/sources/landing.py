@@ -1,11 +1,12 @@
 """The landing folder, where tickets arrive as CSV files with headers."""
 
-import csv
-from collections.abc import Iterable
-from functools import reduce
+import sys
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultdesk.schema import BRONZE, ddl
 from faultdesk.session import spread
@@ -18,7 +19,6 @@ ROWS_PER_FILE = 250_000
 
 # RFC 4180: a quote is doubled, a backslash is an ordinary character and spaces are data.
 _DIALECT = {
-    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -26,6 +26,7 @@ _DIALECT = {
 }
 _WRITING = {
     **_DIALECT,
+    "header": "true",
     "quoteAll": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": str(ROWS_PER_FILE),
@@ -34,14 +35,12 @@ _WRITING = {
 _READING = {
     **_DIALECT,
     "multiLine": "true",
-    # Spark binds fields by position, so each file's header is checked against the expected one.
-    "enforceSchema": "false",
     # The default is NUL, which the parser would then drop from values.
     "charToEscapeQuoteEscaping": '"',
 }
 
-# Text that every header line contains, and hardly any other line.
-_HEADER_MARK = "hora_caida"
+# How far into a line the ticket columns may stand, unless the caller says otherwise.
+FIELDS = 64
 
 
 def write_landing_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
@@ -54,53 +53,57 @@ def write_landing_csv(rows: DataFrame, folder: str, split_by: str | None = None)
     writer.options(**_WRITING).csv(f"{folder}/{EXPORT_SUBFOLDER}", mode="overwrite")
 
 
-def read_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """All landed files as text, each by its own header; only the columns that all of them have."""
-
-    def read(header: str) -> DataFrame:
-        names = next(csv.reader([header]))
-        reader = spark.read.schema(_all_text(names)).options(**_READING)
-        return reader.csv(folder, recursiveFileLookup=True)
+def read_landing_csv(spark: SparkSession, folder: str, fields: int = FIELDS) -> DataFrame:
+    """The ticket columns of all landed files, as text, each file read once and by its own header.
 
-    headers = _headers(spark, folder)
-    layouts = dict(headers.groupBy("header").count().collect())
-    if not layouts:
-        raise ValueError(f"No file in {folder} has a header with the column {_HEADER_MARK}")
-    usual = max(layouts, key=layouts.get)
-    if len(layouts) == 1:
-        return read(usual)
-
-    unusual = dict(headers.where(F.col("header") != usual).collect())
-    file = F.col("_metadata.file_path")
-    parts = [read(usual).where(~file.isin(list(unusual)))] + [
-        read(header).where(file.isin([path for path in unusual if unusual[path] == header]))
-        for header in set(unusual.values())
-    ]
-    shared = [name for name in parts[0].columns if all(name in part.columns for part in parts)]
-    return reduce(DataFrame.union, (part.select(*shared) for part in parts))
+    Reading fails at a file that lacks one of them among its first ``fields`` fields.
+    """
+    reader = spark.read.schema(_by_position(fields)).options(**_READING)
+    lines = reader.csv(folder, recursiveFileLookup=True)
+    if lines.isEmpty():
+        raise ValueError(f"No file has landed in {folder}")
+    return _by_header(lines)
 
 
 def stream_landing_csv(
-    spark: SparkSession,
-    folder: str,
-    header: Iterable[str] = tuple(BRONZE),
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, fields: int = FIELDS, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Landed files as they arrive, as text. A file with another ``header`` stops the stream."""
-    reader = spark.readStream.schema(_all_text(header))
-    return reader.options(**_READING, **arrival_options(files_per_batch)).csv(folder)
+    """``read_landing_csv`` for the files as they arrive."""
+    reader = spark.readStream.schema(_by_position(fields))
+    return _by_header(reader.options(**_READING, **arrival_options(files_per_batch)).csv(folder))
+
+
+def _by_position(fields: int) -> str:
+    # One column is declared but never selected: Spark's parser then pads short lines itself, where
+    # it would otherwise take the slow path for malformed ones.
+    return ddl({f"_{position}": "string" for position in range(fields + 1)})
+
+
+def _by_header(lines: DataFrame) -> DataFrame:
+    """Spark would bind all files to one header. But it hands a file to one task, whole and in
+    order, so the task can take each file's first line as its header.
+    """
+    placed = lines.select(*lines.columns[:-1], "_metadata.file_path")
+    return placed.mapInArrow(_bind_columns, ddl(dict.fromkeys(BRONZE, "string")))
+
+
+def _bind_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, positions = None, []
+    for batch in batches:
+        files, start = pc.run_end_encode(batch["file_path"]), 0
+        for path, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+            if path != current:
+                header = [(column[start].as_py() or "").lower() for column in batch.columns]
+                current, positions, start = path, _positions(header, path), start + 1
+            yield batch[start:end].select(positions).rename_columns(list(BRONZE))
+            start = end
 
 
-def _all_text(names: Iterable[str]) -> str:
-    return ddl(dict.fromkeys(names, "string"))
+def _positions(header: list[str], path: str) -> list[int]:
+    if missing := [name for name in BRONZE if name not in header]:
+        raise ValueError(f"{path} lacks the ticket columns {', '.join(missing)}")
+    return [header.index(name) for name in BRONZE]
 
 
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's path and ``header`` line."""
-    return (
-        spark.read.text(folder, recursiveFileLookup=True)
-        .where(f"_metadata.file_block_start = 0 AND contains(value, '{_HEADER_MARK}')")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
-    )
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

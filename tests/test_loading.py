@@ -17,7 +17,7 @@ from faultdesk.sources.database import CREDENTIAL_VARIABLES, DatabaseTable
 from faultdesk.sources.feeds import TICKETS
 from faultdesk.sources.lakehouse import TableNames
 from faultdesk.sources.landing import read_landing_csv, write_landing_csv
-from faultdesk.sources.tables import Table
+from faultdesk.sources.tables import RETIRED, Table
 from tests.builders import at, frame, ticket, values
 from tests.compare import assert_same_frames, run_sql
 from tests.overrides import stopped_at
@@ -66,11 +66,14 @@ def test_columns_are_matched_by_each_files_own_header(spark, lake, landing):
     assert_same_frames(lake.bronze.read(), frame(spark, rows))
 
 
-def test_a_missing_column_fails_the_load(lake, landing):
-    land_by_hand(landing, [ticket()])
-    land_by_hand(landing, [ticket()], header=[name for name in BRONZE if name != "olt"])
-    with pytest.raises(ValueError, match="olt"):
+@pytest.mark.parametrize("missing", ["olt", "hora_caida"])
+def test_a_missing_column_fails_the_load_and_keeps_the_old_table(lake, landing, missing):
+    land_by_hand(landing, [ticket("good")])
+    refresh.ingest_landing(lake, landing)
+    land_by_hand(landing, [ticket()], header=[name for name in BRONZE if name != missing])
+    with pytest.raises(Exception, match=f"lacks the ticket columns {missing}"):
         refresh.ingest_landing(lake, landing)
+    assert [row.ticket for row in lake.bronze.read().collect()] == ["good"]
 
 
 def test_strict_mode_stops_at_an_unreadable_value_and_keeps_the_old_table(lake, landing):
@@ -85,7 +88,7 @@ def test_strict_mode_stops_at_an_unreadable_value_and_keeps_the_old_table(lake,
 def test_a_stopped_refresh_is_completed_by_running_it_again(spark, lake, landing):
     export = frame(spark, [ticket(requiere_notificacion=True)] * 2 + [ticket(end=None)])
     for step, table in enumerate(lake.layers().values(), 1):
-        with stopped_at(Table, "_define", call=step):
+        with stopped_at(Table, "_install", call=step):
             refresh.full_refresh(lake, landing, export)
         with pytest.raises(LookupError, match="no complete table"):
             table.read()
@@ -100,8 +103,19 @@ def test_replacing_a_table_replaces_its_schema(spark, lake):
     assert [row.asDict() for row in spark.table(lake.gold.name).collect()] == [{"other": "x"}]
 
 
-def test_another_applications_table_of_the_same_name_is_left_alone(spark, lake):
-    spark.sql(f"CREATE SCHEMA {lake.namespace('gold').name}")
+def test_a_table_can_be_replaced_from_itself_and_its_old_rows_are_retired(spark, lake):
+    lake.gold.replace(spark.range(3))
+    lake.gold.replace(lake.gold.read().where("id > 0"))
+    assert lake.gold.read().count() == 2
+    retired = f"{lake.namespace('gold').path}/{RETIRED}/*/*/*.parquet"
+    assert spark.read.parquet(retired).count() == 3
+
+
+@pytest.mark.parametrize("in_own_folder", [False, True])
+def test_another_applications_table_of_the_same_name_is_left_alone(spark, lake, in_own_folder):
+    if in_own_folder:
+        lake.create_layers()
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {lake.namespace('gold').name}")
     spark.range(3).write.saveAsTable(lake.gold.name)
     with pytest.raises(ValueError, match="another application"):
         lake.gold.replace(spark.range(1))

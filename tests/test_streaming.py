@@ -1,7 +1,10 @@
 """Streams that get their files out of order and are stopped in the middle of a batch."""
 
+from pathlib import Path
+
 import pytest
 
+from faultdesk.operators.keyed import narrowed_to
 from faultdesk.operators.layers import to_bronze
 from faultdesk.plans.alerting import audit_log
 from faultdesk.queries.crosscheck import statement
@@ -10,9 +13,9 @@ from faultdesk.sources.landing import stream_landing_csv, write_landing_csv
 from faultdesk.sources.tables import Log, PartitionedTable
 from faultdesk.streaming import ingest, monitoring, tickets
 from tests.awkward import awkward_tables
-from tests.builders import deliver, frame, gold_of, ticket, write_tables
+from tests.builders import at, deliver, frame, gold_of, ticket, write_tables
 from tests.compare import assert_same_frames, assert_same_rows, run_sql
-from tests.overrides import stopped_at
+from tests.overrides import session_settings, stopped_at
 
 TABLES = awkward_tables(seed=11, size=240)
 
@@ -59,7 +62,7 @@ def test_open_backlog(spark, lake, data_dir):
         snapshot = TICKETS.read(spark, data_dir)
         return tickets.stream_open_backlog(lake, snapshot, CHANGES.stream(spark, data_dir))
 
-    feed_in_three_parts(data_dir, [CHANGES], run, stopped_at(PartitionedTable, "rewrite_stale"))
+    feed_in_three_parts(data_dir, [CHANGES], run, stopped_at(PartitionedTable, "_swap_in"))
     assert_matches_sql(tickets.backlog_table(lake), "stream_open_backlog", data_dir)
 
 
@@ -95,14 +98,16 @@ def test_each_landing_file_is_taken_once_despite_replays(spark, lake, data_dir,
     landing = tmp_path / "landing"
 
     def run():
-        raw = stream_landing_csv(spark, str(landing), header=EXPORT.schema)
+        raw = stream_landing_csv(spark, str(landing))
         ingest.stream_to_bronze(lake, raw).awaitTermination()
         ingest.stream_to_silver(lake).awaitTermination()
 
     for part in range(2):
         rows = TABLES[EXPORT.name][part::2]
         deliver(data_dir, EXPORT, rows)
-        write_landing_csv(frame(spark, rows, EXPORT.schema), str(landing / f"week{part}"))
+        # Each week's files have an extra column, and the columns in another order.
+        export = frame(spark, rows, EXPORT.schema).select(sorted(EXPORT.schema, reverse=part == 1))
+        write_landing_csv(export, str(landing / f"week{part}"))
         run()
         # Without its commit marks a stream takes its last batch to be unfinished.
         for mark in tmp_path.glob(f"lake/*/*/_stream/commits/*{part}*"):
@@ -116,3 +121,46 @@ def test_a_stream_refuses_a_table_that_a_batch_job_loaded(spark, lake, tmp_path)
     lake.bronze.replace(frame(spark, [ticket()]))
     with pytest.raises(ValueError, match="loaded by a batch job"):
         ingest.stream_to_bronze(lake, stream_landing_csv(spark, str(tmp_path)))
+
+
+def spoil(folder, pattern):
+    """Deliberately corrupts the matching files, so that any attempt to read them fails."""
+    files = list(Path(folder.removeprefix("file:")).glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"corrupted for the test")
+
+
+def test_a_batch_of_readings_opens_no_file_of_another_day(spark, lake, data_dir):
+    def report_cut(*days):
+        reading = {"cable_padre": "CP_1", "fuente_voltaje": 45.0}
+        times = [dict.fromkeys(["ts", "recibido"], at(day * 24 * 60)) for day in days]
+        deliver(
+            data_dir, READINGS, [reading | time | {"nodo_id": n} for time in times for n in (1, 2)]
+        )
+        monitoring.stream_power_cuts(lake, READINGS.stream(spark, data_dir)).awaitTermination()
+
+    report_cut(0, 1, 3)
+    spoil(lake.root, "*/*/ventana_inicio_day=*/*.parquet")
+    report_cut(2)
+    assert monitoring.power_cuts_table(lake).read_partitions([20251008]).count() == 1
+
+
+def test_an_upsert_by_key_opens_no_other_bucket(spark, lake):
+    table = lake.partitioned_table("gold", "keyed", "Numbers", "a test", lake.layout.by_key("id"))
+    table.replace(spark.range(100))
+    (own,) = table.locate(spark.range(1))
+    spoil(table.path, f"id_mod_8=[!{own}]/*.parquet")
+    table.upsert(spark.range(1), spark.range(0))
+    assert table.read_partitions([own]).where("id = 0").isEmpty()
+
+
+def test_a_log_is_not_shuffled_for_a_batch_and_gains_no_empty_folder(spark, lake):
+    log = lake.log("gold", "numbers", "Numbers", "a test")
+    log.append(spark.range(1000))
+    assert log.append_new(spark.range(5), ["id"]).isEmpty()
+    assert log.batches() == {1}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = narrowed_to(log.read(), spark.range(5))
+        assert "hashpartitioning" not in narrowed._jdf.queryExecution().executedPlan().toString()
+        assert narrowed.count() == 5
