@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultdesk.functions.expressions import columns
 from faultdesk.operators.alerts import (
     alert_queue,
     alert_queue_sql,
@@ -21,6 +21,7 @@ from faultdesk.operators.delivery import (
     simulated_sends,
     unsent_alerts,
 )
+from faultdesk.operators.keyed import attach, attach_salted
 from faultdesk.plans.reporting import store_reports
 from faultdesk.schema import AUDIT
 from faultdesk.sources.lakehouse import Lakehouse
@@ -33,6 +34,8 @@ WAVE = timedelta(minutes=2)
 CLAIM_LIFETIME = timedelta(hours=1)
 
 _NEEDED_TO_SEND = ("ticket", "grupo_whatsapp", "prioridad", "clientes_afectados", "mensaje")
+# A claim is on a ticket's next attempt, so it ends as soon as that attempt is audited.
+_CLAIM = ("ticket", "intentos_previos")
 
 
 def publish_alert_view(lake: Lakehouse) -> None:
@@ -86,23 +89,38 @@ def deliver_alerts(
     With ``retry_failed``, tickets whose attempts have all failed count as unsent.
 
     The queue goes out in waves. A wave's tickets are claimed before anything is sent, so runs that
-    overlap never take the same ticket; the rate limit, however, is kept by each run on its own.
+    overlap never take the same ticket; the rate limit, however, is kept by each run on its own. The
+    audit and the claims are read once; a wave reads only what other runs have added since.
     """
+    lake.spark.range(1, numPartitions=1).foreach(lambda _: messenger.check())
     audit = audit_log(lake)
-    claims = lake.log("gold", "envios_reclamados", "Alerts that a run has taken on", "alert queue")
-    still_claimed = f"reclamado > now() - INTERVAL {CLAIM_LIFETIME.total_seconds()} SECONDS"
-
-    def unsent(alerts: DataFrame) -> DataFrame:
-        tried = audit.snapshot()
-        return unsent_alerts(alerts, tried.where(WAS_DELIVERED) if retry_failed else tried)
-
-    schedule = send_schedule(unsent(load_alerts(lake).select(*_NEEDED_TO_SEND)))
-    attempts = []
-    for wave in _waves(schedule, messenger.per_second):
-        wanted = unsent(wave).withColumn("reclamado", F.now())
-        claimed = claims.append_new(wanted, ["ticket"], among=still_claimed)
-        attempts.append(audit.append(send_attempts(claimed, messenger, senders)))
-    return reduce(DataFrame.unionByName, attempts, audit.snapshot().limit(0))
+    claims = lake.log("gold", "intentos_reclamados", "Sends that a run has taken on", "alert queue")
+    old_attempts, old_claims = audit.batches(), claims.batches()
+
+    due = _due(load_alerts(lake), audit.read_batches(old_attempts), retry_failed)
+    if old_claims:
+        lasting = f"reclamado > now() - INTERVAL {CLAIM_LIFETIME.total_seconds()} SECONDS"
+        held = claims.read_batches(old_claims).where(lasting).select(*_CLAIM)
+        due = attach(due, held, _CLAIM, "left_anti")
+
+    for wave in _waves(send_schedule(due), messenger.per_second):
+        if meanwhile := audit.batches() - old_attempts - audit.own_batches:
+            wave = unsent_alerts(wave, audit.read_batches(meanwhile))
+        wanted = wave.withColumn("reclamado", F.now())
+        claimed = claims.append_new(wanted, _CLAIM, checked=old_claims | claims.own_batches)
+        audit.append(send_attempts(claimed, messenger, senders))
+    return audit.read_batches(audit.own_batches)
+
+
+def _due(alerts: DataFrame, attempts: DataFrame, retry_failed: bool) -> DataFrame:
+    """The alerts that are to be sent, each with the number of attempts that its ticket has had."""
+    figures = columns(tried="count(*)", delivered=f"any({WAS_DELIVERED})")
+    history = attempts.groupBy("ticket").agg(*figures)
+    return (
+        attach_salted(alerts.select(*_NEEDED_TO_SEND), history, ["ticket"])
+        .where("delivered IS NOT TRUE" if retry_failed else "tried IS NULL")
+        .selectExpr(*_NEEDED_TO_SEND, "nvl(tried, 0) AS intentos_previos")
+    )
 
 
 def _waves(schedule: DataFrame, per_second: float | None) -> Iterator[DataFrame]:

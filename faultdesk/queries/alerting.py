@@ -16,6 +16,8 @@ from faultdesk.sources.feeds import SEND_AUDIT
 from faultdesk.sources.messaging import DryRun
 
 _SCHEDULED = ("ticket", "grupo_whatsapp", "prioridad", "clientes_afectados")
+# The dry run is paced like a real one, but fast enough to work off months of alerts in seconds.
+_DRY_RUN_PER_SECOND = 10_000
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +72,14 @@ def audit_append_sends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_send_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim, send and audit all unsent alerts, as a dry run; return the audit rows added.
+    """Claim, send and audit all unsent alerts, as a paced dry run; return the audit rows added.
 
     A temporary audit would forget what went out, so real messages are sent only from a deployment's
     own lakehouse: ``python -m faultdesk send --gateway URL``.
     """
     lake = lakehouse_with_gold(spark, data_dir)
     alerting.import_audit(lake, SEND_AUDIT.read(spark, data_dir))
-    return alerting.deliver_alerts(lake, DryRun())
+    return alerting.deliver_alerts(lake, DryRun(_DRY_RUN_PER_SECOND))
 
 
 def alert_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,6 +159,9 @@ REQUEST: Schema = {"solicitud_id": "bigint", "recibido": "timestamp_ntz", "cuerp
 # A city that the network serves.
 CITY: Schema = dict.fromkeys(["ciudad", "departamento", "region"], "string")
 
+# A chat group and the id by which the messaging service knows it.
+CHAT_GROUP: Schema = dict.fromkeys(["grupo_whatsapp", "destinatario_id"], "string")
+
 # The variables of gold that are profiled and fed to the model, in the model's order.
 NUMBERS = (
     "elementos_afectados",

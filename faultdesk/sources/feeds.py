@@ -45,6 +45,9 @@ CITIES = Feed("service_cities", schema.CITY)
 
 FEEDS = (TICKETS, EXPORT, CHANGES, SEND_AUDIT, ALARMS, READINGS, PILOT_SCORES, REQUESTS, CITIES)
 
+# The messaging service's directory, which only live delivery reads.
+CHAT_GROUPS = Feed("chat_groups", schema.CHAT_GROUP)
+
 
 def stream_parquet(
     spark: SparkSession, path: str, columns: Schema, files_per_batch: int | None = None

@@ -35,6 +35,9 @@ class Messenger(Protocol):
 
     per_second: float | None
 
+    def check(self) -> None:
+        """Raise ``SendError`` if this process could not send any message at all."""
+
     def send(self, group: str, text: str, key: str) -> str:
         """Send one message and return its audit status, or raise ``SendError``.
 
@@ -48,6 +51,9 @@ class DryRun:
 
     per_second: float | None = None
 
+    def check(self) -> None:
+        """A dry run needs nothing."""
+
     def send(self, group: str, text: str, key: str) -> str:
         """Send nothing."""
         return SIMULATED
@@ -57,8 +63,8 @@ class DryRun:
 class ChatGateway:
     """An HTTP endpoint that takes WhatsApp text messages as JSON.
 
-    ``recipients`` maps group names to the service's own ids where they differ. The bearer token is
-    read from each executor's environment, so it is never part of a serialised task.
+    ``recipients`` maps group names to the service's own ids; without it the names are used. The
+    bearer token is read from each executor's environment, so it is never part of a serialised task.
     """
 
     url: str
@@ -66,8 +72,16 @@ class ChatGateway:
     recipients: Mapping[str, str] = field(default_factory=dict)
     timeout_seconds: float = 10
 
+    def check(self) -> None:
+        """Insist on the token."""
+        if not os.environ.get(TOKEN_VARIABLE):
+            raise SendError(f"{TOKEN_VARIABLE} is not set on the executor")
+
     def send(self, group: str, text: str, key: str) -> str:
         """Post the message, with ``key`` as its idempotency key."""
+        self.check()
+        if self.recipients and not self.recipients.get(group):
+            raise SendError(f"The group {group} has no recipient id")
         body = {
             "messaging_product": "whatsapp",
             "to": self.recipients.get(group, group),

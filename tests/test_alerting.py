@@ -16,7 +16,7 @@ from faultdesk.queries import streams
 from faultdesk.queries.crosscheck import statement
 from faultdesk.schema import AUDIT
 from faultdesk.session import side_by_side
-from faultdesk.sources.messaging import TOKEN_VARIABLE, ChatGateway, DryRun, PacedSender
+from faultdesk.sources.messaging import TOKEN_VARIABLE, ChatGateway, DryRun, PacedSender, SendError
 from faultdesk.sources.tables import Log
 from tests.builders import frame, gold_of, ticket, values
 from tests.compare import assert_same_frames, assert_same_rows, run_sql
@@ -125,7 +125,14 @@ def test_delivery_goes_out_in_waves_and_audits_what_it_cannot_send(queue):
     ]
     assert alerting.deliver_alerts(queue, DryRun()).isEmpty()
     retried = alerting.deliver_alerts(queue, DryRun(), retry_failed=True)
-    assert values(retried, "ticket", "status_envio") == {"failed": "simulado"}
+    assert values(retried, "ticket", "status_envio") == {"failed": "simulado", "nowhere": "error"}
+
+
+def test_a_missing_token_stops_the_run_before_it_claims_anything(queue):
+    with pytest.raises(Exception, match=f"{TOKEN_VARIABLE} is not set"):
+        alerting.deliver_alerts(queue, ChatGateway("https://chat.invalid"))
+    alerting.deliver_alerts(queue, DryRun())
+    assert audited(queue) == ALL_AUDITED_ONCE_MORE
 
 
 def test_overlapping_deliveries_send_each_ticket_once(spark, queue):
@@ -174,6 +181,8 @@ def test_the_gateway_posts_the_message_with_token_and_key(http):
     assert (body["to"], body["text"]["body"]) == ("group-7", "¡Caída!")
     assert request.get_header("Authorization") == "Bearer made-up-token"
     assert request.get_header("Idempotency-key") == "key-1"
+    with pytest.raises(SendError, match="no recipient id"):
+        gateway.send("GRP_NOC_Sur", "hola", "key-2")
 
 
 def test_only_transient_errors_are_tried_again(http):
