@@ -53,20 +53,18 @@ def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The class scores, followed by their plain means and their means weighted by support."""
-    lines = as_rows(
-        [
-            {"line": "clase", "weight": "1L"},
-            {"line": "'macro avg'", "weight": "1L"},
-            {"line": "'weighted avg'", "weight": "soporte"},
-        ]
-    )
-    means = {name: f"sum(weight * `{name}`) / sum(weight)" for name in _MEASURES}
-    return (
-        class_scores(counts, by)
-        .select("*", lines)
-        .groupBy(*by, *columns(clase="line"))
-        .agg(*columns(**means, soporte="sum(soporte)"))
-    )
+    return _with_means(class_scores(counts, by), by, totals=["soporte"])
+
+
+def holdout_report(sizes: DataFrame, counts: DataFrame) -> DataFrame:
+    """The classification report and the confusion matrix in one, for the classes of a training run.
+
+    ``sizes`` has each ``clase`` with its ``n_filas``, also one of which no row was held out.
+    """
+    matrix = confusion_matrix(counts).withColumnRenamed("accion_real", "clase")
+    classes = sizes.join(matrix, "clase", "left").join(class_scores(counts), "clase", "left")
+    totals = ["n_filas", "soporte", *matrix.columns[1:]]
+    return _with_means(classes.fillna(0), (), totals).select("clase", *totals, *_MEASURES)
 
 
 def run_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,3 +79,19 @@ def run_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         f1_macro="nvl(avg(f1), 0D)",
     )
     return class_scores(counts, by).groupBy(*by).agg(*figures)
+
+
+def _with_means(classes: DataFrame, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    lines = as_rows(
+        [
+            {"line": "clase", "weight": "1L"},
+            {"line": "'macro avg'", "weight": "1L"},
+            {"line": "'weighted avg'", "weight": "soporte"},
+        ]
+    )
+    means = {name: ratio_or_zero(f"sum(weight * `{name}`)", "sum(weight)") for name in _MEASURES}
+    return (
+        classes.select("*", lines)
+        .groupBy(*by, *columns(clase="line"))
+        .agg(*columns(**means, **{name: f"sum({name})" for name in totals}))
+    )

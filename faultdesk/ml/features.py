@@ -1,21 +1,22 @@
 """From ticket columns to the numeric vectors that the classifiers learn from."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultdesk.functions.decision import ACTIONS, Branches
-from faultdesk.functions.expressions import array_of, columns, holds, one_of, quoted
+from faultdesk.functions.expressions import array_of, as_rows, columns, holds, one_of, quoted
 from faultdesk.functions.numbers import deviation, finite
-from faultdesk.operators.keyed import attach
-from faultdesk.operators.profiling import long_form
+from faultdesk.operators.keyed import attach, attach_salted
+from faultdesk.operators.ordered import number_rows
 from faultdesk.schema import CATEGORIES, FLAGS, NUMBERS
+from faultdesk.sources.files import Folder
+from faultdesk.sources.scratch import materialize
 
-# Every row carries one indicator per category, so a column of free text must not get in.
-MAX_INDICATORS = 2000
+_VOCABULARY = "variable string, valor string, indicador int"
 
 
 class Inputs(NamedTuple):
@@ -46,33 +47,41 @@ IN_SILVER = ALL_INPUTS.without("pct_autorrestablecimiento_sector", "n_fallas_sec
 
 @dataclass(frozen=True)
 class Encoding:
-    """Fitted preprocessing. Applying it is a plain projection, whatever the rows hold.
+    """Fitted preprocessing.
 
-    A deviation of 0 marks a column that was constant or empty when it was fitted.
+    A deviation of 0 marks a column that was constant or empty when it was fitted. Categories are
+    free text and may be many, so they stay in a table: ``vocabulary`` numbers each ``variable`` and
+    ``valor`` with an ``indicador``, from 0, by column and then in byte order.
     """
 
     means: dict[str, float]
     deviations: dict[str, float]
     flags: list[str]
-    categories: dict[str, list[str]]
+    categories: list[str]
+    indicator_count: int
+    vocabulary: DataFrame = field(compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Inputs = ALL_INPUTS) -> "Encoding":
         """Learn means, population deviations and categories, leaving out unusable values."""
-        return cls(
-            *_fit_scales(rows, inputs.numbers),
-            list(inputs.flags),
-            _fit_categories(rows, inputs.categories),
-        )
+        vocabulary = _fit_vocabulary(rows, inputs.categories)
+        names = list(inputs.flags), list(inputs.categories)
+        return cls(*_fit_scales(rows, inputs.numbers), *names, vocabulary.count(), vocabulary)
 
     @classmethod
-    def from_json(cls, text: str) -> "Encoding":
-        """The encoding that ``to_json`` wrote."""
-        return cls(**json.loads(text))
-
-    def to_json(self) -> str:
-        """All fitted figures, without loss."""
-        return json.dumps(asdict(self))
+    def load(cls, spark: SparkSession, path: str) -> "Encoding":
+        """The encoding that ``save`` wrote to the folder."""
+        figures = Folder(spark, path).read_text("encoding.json")
+        if not figures:
+            raise LookupError(f"No encoding has been saved in {path}")
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")
+        return cls(**json.loads(figures), vocabulary=vocabulary)
+
+    def save(self, path: str) -> None:
+        """Write the vocabulary and all fitted figures to a folder, without loss."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary", mode="overwrite")
+        figures = {name: value for name, value in vars(self).items() if name != "vocabulary"}
+        Folder(self.vocabulary.sparkSession, path).write_text("encoding.json", json.dumps(figures))
 
     @property
     def inputs(self) -> Inputs:
@@ -88,25 +97,32 @@ class Encoding:
             for name, unit in self.deviations.items()
         }
 
-    def indicators(self) -> dict[str, str]:
-        """A 0 or 1 per learned category, so a null or unseen value is all zeros."""
-        return {
-            f"{column}_{value}": f"int({column} <=> {quoted(value)})"
-            for column, values in self.categories.items()
-            for value in values
-        }
-
-    def features(self) -> dict[str, str]:
-        """The entries of the vector by name. A missing number counts as the mean."""
-        return {
-            **{name: f"coalesce({value}, 0D)" for name, value in self.scaled().items()},
-            **{name: f"double({holds(name)})" for name in self.flags},
-            **{name: f"double({value})" for name, value in self.indicators().items()},
-        }
-
-    def vector(self) -> str:
-        """The whole vector as an array of doubles."""
-        return array_of(self.features().values())
+    def with_indicators(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add an array with a 0 or 1 per learned category; a null or unseen value is all zeros."""
+        places = [f"_place_of_{column}" for column in self.categories]
+        placed = rows
+        for column, place in zip(self.categories, places):
+            own = self.vocabulary.where(f"variable = {quoted(column)}").drop("variable")
+            placed = attach_salted(placed, own.toDF(column, place), [column], probe=rows)
+        is_set = holds(f"n IN ({', '.join(places) or 'NULL'})")
+        indicators = f"transform(array_repeat(0, {self.indicator_count}), (_, n) -> int({is_set}))"
+        return placed.withColumn(name, F.expr(indicators)).drop(*places)
+
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the numbers, flags and indicators as one array. A missing number is the mean."""
+        numbers = (f"coalesce({value}, 0D)" for value in self.scaled().values())
+        flags = (f"double({holds(flag)})" for flag in self.flags)
+        vector = f"concat({array_of([*numbers, *flags])}, CAST({name} AS ARRAY<DOUBLE>))"
+        return self.with_indicators(rows, name).withColumn(name, F.expr(vector))
+
+    def feature_names(self) -> DataFrame:
+        """The name (``variable``) of each ``posicion`` of the vector, from 0."""
+        plain = [*self.means, *self.flags]
+        named = f"posexplode({array_of(map(quoted, plain))}) AS (posicion, variable)"
+        indicators = self.vocabulary.selectExpr(
+            f"indicador + {len(plain)}", "concat(variable, '_', valor)"
+        )
+        return self.vocabulary.sparkSession.range(1).selectExpr(named).union(indicators)
 
 
 def standardize(rows: DataFrame, encoding: Encoding) -> DataFrame:
@@ -116,14 +132,14 @@ def standardize(rows: DataFrame, encoding: Encoding) -> DataFrame:
 
 def one_hot(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Each ticket's categories as one list of indicators."""
-    indicators = array_of(encoding.indicators().values())
-    return rows.selectExpr("ticket", f"CAST({indicators} AS ARRAY<INT>) AS indicadores")
+    return encoding.with_indicators(rows, "indicadores").select("ticket", "indicadores")
 
 
 def feature_matrix(gold: DataFrame, encoding: Encoding) -> DataFrame:
     """Each ticket's numbered action and its vector."""
     label = label_number("accion_recomendada", ACTIONS)
-    return gold.select("ticket", *columns(etiqueta=label, entradas=encoding.vector()))
+    encoded = encoding.with_vector(gold, "entradas")
+    return encoded.select("ticket", *columns(etiqueta=label), "entradas")
 
 
 def label_number(label: str, classes: Branches) -> str:
@@ -150,11 +166,12 @@ def _fit_scales(
     return dict(zip(numbers, means)), dict(zip(numbers, deviations))
 
 
-def _fit_categories(rows: DataFrame, names: tuple[str, ...]) -> dict[str, list[str]]:
+def _fit_vocabulary(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     if not names:
-        return {}
-    values = long_form(rows, {name: name for name in names}).where("valor IS NOT NULL").distinct()
-    found = values.orderBy(F.asc("valor")).take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(names)} hold more than {MAX_INDICATORS} different values")
-    return {name: [row.valor for row in found if row.variable == name] for name in names}
+        return rows.sparkSession.createDataFrame([], _VOCABULARY).limit(0)
+    cells = as_rows(
+        {"columna": str(n), "variable": quoted(name), "valor": name} for n, name in enumerate(names)
+    )
+    values = rows.select(cells).where("valor IS NOT NULL").distinct()
+    numbered = number_rows(values, ["columna", "valor"], "n")
+    return materialize(numbered.selectExpr("variable", "valor", "int(n - 1) AS indicador"))

@@ -2,22 +2,16 @@
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultdesk.functions.decision import ACTIONS, OUTCOMES, PROBABILITIES, Branches, most_probable
-from faultdesk.functions.expressions import as_rows, quoted
-from faultdesk.ml.features import (
-    ALL_INPUTS,
-    KNOWN_AT_OPENING,
-    Encoding,
-    Inputs,
-    class_weights,
-    label_number,
-)
+from faultdesk.functions.expressions import array_of, columns, quoted
+from faultdesk.ml.features import ALL_INPUTS, KNOWN_AT_OPENING, Encoding, Inputs, label_number
 from faultdesk.session import spread
 from faultdesk.sources.files import Folder
 from faultdesk.sources.scratch import materialize
@@ -27,7 +21,11 @@ PREDICTION = "prediccion"
 
 @dataclass(frozen=True)
 class Recipe:
-    """What a classifier predicts, from which inputs, and with how large a forest."""
+    """What a classifier predicts, from which inputs, and with how large a forest.
+
+    The forest is fitted on at most ``rows_per_class`` different rows of each class, spread over
+    ``fit_tasks`` tasks. Encoding, evaluation and scoring always take all rows.
+    """
 
     label: str
     classes: Branches
@@ -37,6 +35,8 @@ class Recipe:
     features_per_split: str = "sqrt"
     min_leaf_rows: int = 1
     seed: int = 42
+    rows_per_class: int = 10_000
+    fit_tasks: int = 8
 
 
 # Learns the recommended action. The label is a rule over the inputs, so deep trees do no harm.
@@ -65,14 +65,15 @@ class Classifier:
     def fit(cls, rows: DataFrame, recipe: Recipe) -> "Classifier":
         """Fit the encoding, balanced class weights and the forest, all on these rows only."""
         encoding = Encoding.fit(rows, recipe.inputs)
-        examples = class_weights(rows, recipe.label, recipe.classes).selectExpr(
-            f"{encoding.vector()} AS features",
-            f"{label_number(recipe.label, recipe.classes)} AS label",
-            "peso",
+        examples = encoding.with_vector(materialize(fitting_rows(rows, recipe)), "features")
+        label = label_number(recipe.label, recipe.classes)
+        # Bagging and the node cache go by row position, which must therefore follow from the rows'
+        # content alone, whatever files they came from and whichever executors are lost.
+        stable = (
+            examples.selectExpr("features", f"{label} AS label", "peso", "draw")
+            .repartition(recipe.fit_tasks, "draw")
+            .sortWithinPartitions("draw", "label", "features", "peso")
         )
-        # Bagging and the node cache go by row position, so the rows must come back in the same
-        # order after the loss of an executor.
-        stable = materialize(spread(examples))
         # Declaring the classes gives a probability also to one that no training row has.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(recipe.classes)}}
         learner = RandomForestClassifier(
@@ -94,16 +95,15 @@ class Classifier:
         folder = Folder(spark, path)
         return cls(
             Branches(*json.loads(folder.read_text("classes.json"))),
-            Encoding.from_json(folder.read_text("encoding.json")),
+            Encoding.load(spark, path),
             RandomForestClassificationModel.load(f"{path}/forest"),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest, its encoding with the input schema, and its class names to a folder."""
         self.forest.save(f"{path}/forest")
-        folder = Folder(spark, path)
-        folder.write_text("encoding.json", self.encoding.to_json())
-        folder.write_text("classes.json", json.dumps(self.classes))
+        self.encoding.save(path)
+        Folder(spark, path).write_text("classes.json", json.dumps(self.classes))
 
     def score(self, rows: DataFrame, prediction: str = PREDICTION) -> DataFrame:
         """Add the most probable class as ``prediction``, and the probability of each class."""
@@ -111,19 +111,54 @@ class Classifier:
         # cache; that saves more than the sort costs.
         numbers, flags, categories = self.encoding.inputs
         alike = spread(rows).sortWithinPartitions(*flags, *categories, *numbers)
-        vectors = alike.withColumn("features", array_to_vector(F.expr(self.encoding.vector())))
+        encoded = self.encoding.with_vector(alike, "features")
+        vectors = encoded.withColumn("features", array_to_vector("features"))
         scored = self.forest.transform(vectors).withColumn("_p", vector_to_array("probability"))
         return scored.selectExpr(
             *rows.columns, *(f"_p[{n}] AS {name}" for n, name in enumerate(PROBABILITIES))
         ).withColumn(prediction, F.expr(most_probable(self.classes)))
 
-    def feature_importance(self, spark: SparkSession, k: int = 20) -> DataFrame:
+    def feature_importance(self, k: int = 20) -> DataFrame:
         """The ``k`` features with the largest share of the forest's decrease in Gini impurity."""
-        shares = zip(self.encoding.features(), self.forest.featureImportances.toArray().tolist())
-        ranked = sorted(shares, key=lambda feature: (-feature[1], feature[0]))[:k]
-        return spark.range(1).select(
-            as_rows(
-                {"puesto": str(place), "variable": quoted(name), "importancia": f"{share!r}D"}
-                for place, (name, share) in enumerate(ranked, 1)
-            )
+        shares = self.forest.featureImportances
+        used = array_of(map(str, shares.indices))
+        values = array_of(f"{value!r}D" for value in [0.0, *shares.values.tolist()])
+        share = f"{values}[int(array_position({used}, posicion))]"
+        return (
+            self.encoding.feature_names()
+            .select("variable", *columns(importancia=share))
+            .orderBy(F.desc("importancia"), "variable")
+            .limit(k)
+            .selectExpr("row_number() OVER (ORDER BY importancia DESC, variable) AS puesto", "*")
         )
+
+
+def fitting_rows(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """The different rows that a forest is fitted on, with a ``peso`` that sums to 1 in each class.
+
+    A class with too many is sampled by priority: a row's copies over a seeded hash of it, its
+    ``draw``. A row stands for its copies or for the priority it took to be drawn, whichever is
+    more, so a flood of copies neither crowds out the other rows nor loses its share.
+    """
+    label, names, limit = recipe.label, recipe.inputs.names, recipe.rows_per_class
+    distinct = (
+        rows.groupBy(label, *names)
+        .agg(*columns(copies="count(*)"))
+        .withColumn("draw", F.xxhash64(F.lit(recipe.seed), *names))
+        .withColumn("priority", F.expr("copies * pow(2, 53) / ((draw >>> 11) + 1)"))
+    )
+    order = F.desc("priority"), *names
+    tops = (
+        distinct.where(f"{label} = {quoted(name)}").orderBy(*order).limit(limit + 1)
+        for name in recipe.classes
+    )
+    in_class = Window.partitionBy(label)
+    needed = F.when(F.count("*").over(in_class) > limit, F.min("priority").over(in_class))
+    return (
+        reduce(DataFrame.union, tops)
+        .withColumn("stands_for", F.greatest("copies", needed).cast("decimal(28, 6)"))
+        .withColumn("place", F.row_number().over(in_class.orderBy(*order)))
+        .where(F.col("place") <= limit)
+        .withColumn("peso", F.col("stands_for").cast("double") / F.sum("stands_for").over(in_class))
+        .select(label, *names, "draw", "peso")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultdesk.functions.decision import (
@@ -39,13 +39,20 @@ def explain_recommendation(gold: DataFrame, scores: DataFrame, min_wait: float =
     current = first_per_group(usable, ["ticket"], "ts DESC, puntaje_id DESC").select(
         "ticket", *columns(accion_modelo=most_probable(), score=TOP_PROBABILITY)
     )
+    return attach_salted(gold, current, ["ticket"], "inner").select("ticket", *justified(min_wait))
+
+
+def justified(min_wait: float) -> list[Column]:
+    """A ticket's ``accion_modelo`` and ``score``, what comes of them, and the rule's verdict."""
     doubtful = f"(accion_modelo = '{ACTIONS.wait}' AND score < {min_wait})"
-    return attach_salted(gold, current, ["ticket"], "inner").selectExpr(
-        *current.columns,
-        f"IF({doubtful}, '{ACTIONS.dispatch}', accion_modelo) AS accion_final",
-        f"{doubtful} AS revisar",
-        "accion_recomendada",
-        f"{decide(CAUSES)} AS regla",
+    advised = "coalesce(accion_modelo, accion_recomendada)"
+    return columns(
+        accion_modelo="accion_modelo",
+        score="score",
+        accion_final=f"IF({doubtful}, '{ACTIONS.dispatch}', {advised})",
+        revisar=f"coalesce({doubtful}, true)",
+        accion_recomendada="accion_recomendada",
+        regla=decide(CAUSES),
     )
 
 

@@ -1,30 +1,64 @@
-"""Using the action classifier: on gold, and on a table of JSON requests with records to score."""
+"""Using the classifiers: on gold, on open tickets, and on JSON requests with records to score."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from faultdesk.functions.decision import PROBABILITIES, TOP_PROBABILITY
-from faultdesk.functions.expressions import all_of, first_label
-from faultdesk.ml.features import Inputs
+from faultdesk.functions.decision import PROBABILITIES, TOP_PROBABILITY, most_probable
+from faultdesk.functions.expressions import all_of, columns, first_label
+from faultdesk.functions.quality import IS_VALID_BUT_OPEN
+from faultdesk.ml.features import ALL_INPUTS, Inputs
 from faultdesk.ml.forest import PREDICTION, Classifier
+from faultdesk.ml.pilot import justified
+from faultdesk.operators.layers import with_action, with_signals
+from faultdesk.sources.scratch import materialize
 
 RECORDS_PATH = "$.dataframe_records"
 
 OK, BAD_BODY, BAD_RECORD = "ok", "cuerpo_invalido", "registro_invalido"
 
 
-def ticket_scores(gold: DataFrame, classifier: Classifier) -> DataFrame:
+def scored_by(classifier: Classifier | None, rows: DataFrame, prediction: str) -> DataFrame:
+    """``Classifier.score``, with nulls if there was nothing to train a classifier on."""
+    if classifier:
+        return classifier.score(rows, prediction)
+    unknown = (f"double(NULL) AS {name}" for name in PROBABILITIES)
+    return rows.selectExpr("*", *unknown, f"string(NULL) AS {prediction}")
+
+
+def ticket_scores(gold: DataFrame, classifier: Classifier | None) -> DataFrame:
     """Each ticket's predicted action and probabilities, beside the action that the rule gives."""
-    scored = classifier.score(gold, "accion_predicha")
+    scored = scored_by(classifier, gold, "accion_predicha")
     return scored.select("ticket", "accion_recomendada", "accion_predicha", *PROBABILITIES)
 
 
+def open_ticket_scores(
+    bronze: DataFrame, outcomes: Classifier | None, version: int | None, min_wait: float = 0.8
+) -> DataFrame:
+    """Each open ticket's advice by a model of real outcomes, beside the rule's action and cause.
+
+    A doubtful wait becomes a dispatch for review. Without a model every ticket is for review, with
+    the rule's action.
+    """
+    still_open = with_action(with_signals(bronze.where(IS_VALID_BUT_OPEN)))
+    advice = columns(accion_modelo=most_probable(), score=TOP_PROBABILITY)
+    return (
+        scored_by(outcomes, still_open, PREDICTION)
+        .select("*", F.lit(version).cast("int").alias("version_modelo"), *advice)
+        .select("ticket", "hora_caida", "version_modelo", *PROBABILITIES, *justified(min_wait))
+    )
+
+
 def parse_requests(requests: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per record, with its ``posicion``, its ``estado`` and the inputs as typed columns.
 
     A record is valid if it has every input with the right JSON type. A body without records gives
     a single row. Bodies are parsed as variants, because a fixed schema would quietly turn a number
     into a string and lose a whole body to one bad record.
+
+    Of a repeated key the last value counts. Spark offers that only as a setting of the session,
+    which is therefore switched on and left on.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The variant parser stops at the end of the first value; the bracketed text shows what follows.
     is_one_value = "json_array_length(concat('[', cuerpo, ', 0]')) = 2"
     listed = f"try_variant_get(try_parse_json(cuerpo), '{RECORDS_PATH}', 'array<variant>')"
@@ -43,16 +77,17 @@ def parse_requests(requests: DataFrame, inputs: Inputs) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, classifier: Classifier) -> DataFrame:
-    """Each record's most probable action and its probability; both null unless it is valid."""
-    scored = classifier.score(parse_requests(requests, classifier.encoding.inputs))
-    return scored.selectExpr(
-        "solicitud_id",
-        "posicion",
-        "estado",
-        f"IF(estado = '{OK}', {PREDICTION}, NULL) AS accion_predicha",
-        f"IF(estado = '{OK}', {TOP_PROBABILITY}, NULL) AS score",
-    )
+def answer_requests(requests: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """Each valid record's most probable action and its probability; null without a classifier."""
+    inputs = classifier.encoding.inputs if classifier else ALL_INPUTS
+    records = materialize(parse_requests(requests, inputs))
+    known = ("solicitud_id", "posicion", "estado")
+    unanswered = records.selectExpr(*known, "string(NULL) accion_predicha", "double(NULL) score")
+    if classifier is None:
+        return unanswered
+    scored = classifier.score(records.where(f"estado = '{OK}'"))
+    answered = scored.selectExpr(*known, PREDICTION, TOP_PROBABILITY)
+    return unanswered.where(f"estado != '{OK}'").union(answered)
 
 
 def _field(name: str, kind: str, json_types: str) -> str:

@@ -1,41 +1,35 @@
 """Training runs: what they store, and how later jobs get at the model."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from faultdesk.functions.decision import PROBABILITIES
-from faultdesk.functions.expressions import as_rows, columns, quoted
-from faultdesk.ml.evaluation import (
-    classification_report,
-    confusion_counts,
-    confusion_matrix,
-    run_metrics,
-)
+from faultdesk.functions.decision import PROBABILITIES, SHORT_NAMES
+from faultdesk.functions.expressions import as_rows, columns, one_of, quoted
+from faultdesk.ml.evaluation import confusion_counts, holdout_report, run_metrics
 from faultdesk.ml.features import WITHOUT_OWN_OUTCOME, Encoding, Inputs
-from faultdesk.ml.forest import ACTION_RECIPE, PREDICTION, Classifier, Recipe
+from faultdesk.ml.forest import ACTION_RECIPE, OUTCOME_RECIPE, PREDICTION, Classifier, Recipe
 from faultdesk.ml.pilot import VERSION, pilot_counts
 from faultdesk.ml.registry import ModelRegistry
-from faultdesk.ml.scoring import answer_requests, ticket_scores
+from faultdesk.ml.scoring import answer_requests, open_ticket_scores, ticket_scores
 from faultdesk.ml.split import TEST, TRAIN, stratified_split
 from faultdesk.plans.reporting import store_reports
 from faultdesk.session import side_by_side
-from faultdesk.sources.files import Folder
 from faultdesk.sources.lakehouse import Lakehouse
 from faultdesk.sources.scratch import materialize
+from faultdesk.sources.tables import Log
 
 _METRICS = ("recall_despachar", "accuracy", "f1_macro")
-
-
-class TrainingRun(NamedTuple):
-    """A saved model, and per action its rows, its held-out predictions and the run's metrics."""
-
-    version: int
-    classifier: Classifier
-    summary: DataFrame
+_CELLS = tuple(f"pred_{name}" for name in SHORT_NAMES)
+_EVALUATION = {
+    "version": "int",
+    "clase": "string",
+    **dict.fromkeys(["n_filas", "soporte", *_CELLS], "bigint"),
+    **dict.fromkeys(["precision", "recall", "f1"], "double"),
+}
+_RELOADS = "pedido string, version int, n_entradas int, n_filas bigint, n_diferencias bigint"
 
 
 def action_models(lake: Lakehouse) -> ModelRegistry:
@@ -43,23 +37,55 @@ def action_models(lake: Lakehouse) -> ModelRegistry:
     return ModelRegistry(lake.spark, f"{lake.root}/models/action")
 
 
-def train_action_classifier(lake: Lakehouse, recipe: Recipe = ACTION_RECIPE) -> TrainingRun:
+def outcome_models(lake: Lakehouse) -> ModelRegistry:
+    """The saved versions of the classifier of real outcomes."""
+    return ModelRegistry(lake.spark, f"{lake.root}/models/outcome")
+
+
+def evaluations(lake: Lakehouse) -> Log:
+    """The class report and confusion matrix of every version of the action classifier."""
+    log = lake.log("gold", "evaluaciones_modelo", "Held-out results of each model version", "gold")
+    log.create(_EVALUATION)
+    return log
+
+
+def train_action_classifier(lake: Lakehouse, recipe: Recipe = ACTION_RECIPE) -> DataFrame:
     """Train on three quarters of stored gold, save the model and evaluate it on the rest.
 
-    The class report and confusion matrix of the latest run are stored as tables, and every run's
-    parameters and metrics are appended to ``metricas_modelo``.
+    The run's parameters and metrics are appended to ``metricas_modelo`` and its results by class to
+    ``evaluations``; the two are returned together. Empty gold gives no version and no rows.
     """
     examples = _split_examples(lake.gold.read(), recipe)
+    if examples.isEmpty():
+        return _per_action(evaluations(lake).read_batches([]), dict.fromkeys(_METRICS, 0.0), recipe)
     classifier = Classifier.fit(examples.where(f"particion = '{TRAIN}'"), recipe)
     version = action_models(lake).save(classifier)
 
     held_out = classifier.score(examples.where(f"particion = '{TEST}'"))
     counts = materialize(confusion_counts(held_out, recipe.label, PREDICTION))
-    matrix = confusion_matrix(counts)
-    store_reports(lake, "model", {"classes": classification_report(counts), "confusion": matrix})
-    metrics = _record_run(lake, version, recipe, counts)
-    summary = _per_action(examples, matrix).withColumns({m: F.lit(metrics[m]) for m in _METRICS})
-    return TrainingRun(version, classifier, summary)
+    sizes = examples.groupBy(*columns(clase=recipe.label)).agg(*columns(n_filas="count(*)"))
+    report = holdout_report(sizes, counts).select(*columns(version=str(version)), "*")
+    stored = evaluations(lake).append(report)
+    return _per_action(stored, _record_run(lake, version, recipe, counts).asDict(), recipe)
+
+
+def train_outcome_classifier(
+    lake: Lakehouse, silver: DataFrame, recipe: Recipe = OUTCOME_RECIPE
+) -> int | None:
+    """Learn how faults end from all closed tickets, and save a version, unless there are none."""
+    labelled = silver.where(one_of(recipe.label, recipe.classes))
+    examples = materialize(labelled.select(recipe.label, *recipe.inputs.names))
+    if examples.isEmpty():
+        return None
+    return outcome_models(lake).save(Classifier.fit(examples, recipe))
+
+
+def store_open_ticket_scores(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+    """Advise on the open tickets with the latest saved outcome model, and store the advice."""
+    registry = outcome_models(lake)
+    version = max(registry.versions(), default=None)
+    advice = open_ticket_scores(bronze, registry.load(version) if version else None, version)
+    return store_reports(lake, "model", {"open_tickets": advice})["open_tickets"].read()
 
 
 def store_ticket_scores(lake: Lakehouse, version: int | None = None) -> DataFrame:
@@ -80,9 +106,11 @@ def verify_saved_versions(
     """Save a model with and one without the inputs that leak the outcome, and reload both.
 
     The first is asked for by its number and the second as the latest. For each, the result counts
-    the gold rows that it predicts differently than before it was saved.
+    the gold rows that it predicts differently than before it was saved. Empty gold gives none.
     """
     spark, examples = gold.sparkSession, _split_examples(gold, recipe)
+    if examples.isEmpty():
+        return spark.createDataFrame([], _RELOADS)
     training = examples.where(f"particion = '{TRAIN}'")
     recipes = [recipe, replace(recipe, inputs=WITHOUT_OWN_OUTCOME)]
     trained = side_by_side(spark, lambda each: Classifier.fit(training, each), recipes)
@@ -117,19 +145,18 @@ def record_pilot_metrics(lake: Lakehouse, scores: DataFrame, run_name: str) -> D
 
 def save_encoding(lake: Lakehouse, name: str, rows: DataFrame, inputs: Inputs) -> None:
     """Fit an encoding and keep it under a name, so that later batches are encoded alike."""
-    _encodings(lake).write_text(f"{name}.json", Encoding.fit(rows, inputs).to_json())
+    Encoding.fit(rows, inputs).save(_encoding_path(lake, name))
 
 
 def load_encoding(lake: Lakehouse, name: str) -> Encoding:
     """The encoding that was saved under that name."""
-    text = _encodings(lake).read_text(f"{name}.json")
-    if not text:
-        raise LookupError(f"No encoding named {name!r} has been saved in {lake.root}")
-    return Encoding.from_json(text)
+    return Encoding.load(lake.spark, _encoding_path(lake, name))
 
 
-def _encodings(lake: Lakehouse) -> Folder:
-    return Folder(lake.spark, f"{lake.root}/models/encodings")
+def _encoding_path(lake: Lakehouse, name: str) -> str:
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is no name for an encoding")
+    return f"{lake.root}/models/encodings/{name}"
 
 
 def _split_examples(gold: DataFrame, recipe: Recipe) -> DataFrame:
@@ -140,21 +167,24 @@ def _split_examples(gold: DataFrame, recipe: Recipe) -> DataFrame:
 def _record_run(lake: Lakehouse, version: int, recipe: Recipe, counts: DataFrame) -> Row:
     parameters = columns(
         version=str(version),
+        origen=quoted(lake.gold.name),
         n_arboles=str(recipe.trees),
         profundidad_max=str(recipe.max_depth),
         semilla=str(recipe.seed),
+        filas_por_clase=str(recipe.rows_per_class),
         n_entradas=str(len(recipe.inputs.names)),
     )
     log = lake.log("gold", "metricas_modelo", "Parameters and metrics of each training run", "gold")
     return log.append(run_metrics(counts).select(*parameters, "*")).first()
 
 
-def _per_action(examples: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Each action's rows, how many of them were held out, and how those were predicted."""
-    action, cells = "accion_recomendada", matrix.columns[1:]
-    sizes = examples.groupBy(action).agg(*columns(n_filas="count(*)"))
-    predicted = sizes.join(matrix.toDF(action, *cells), action, "left").fillna(0)
-    return predicted.selectExpr(*sizes.columns, f"{' + '.join(cells)} AS n_test", *cells)
+def _per_action(report: DataFrame, metrics: Mapping[str, float], recipe: Recipe) -> DataFrame:
+    """Each action's rows, how many were held out and how those were predicted, and the metrics."""
+    return (
+        report.where(one_of("clase", recipe.classes))
+        .selectExpr(f"clase AS {recipe.label}", "n_filas", "soporte AS n_test", *_CELLS)
+        .withColumns({name: F.lit(metrics[name]) for name in _METRICS})
+    )
 
 
 def _with_predictions(

@@ -7,7 +7,7 @@ from faultdesk.ml.features import Encoding, Inputs
 from faultdesk.ml.forest import Classifier
 from faultdesk.ml.scoring import answer_requests, ticket_scores
 from faultdesk.operators.layers import with_signals
-from faultdesk.plans import training
+from faultdesk.plans import incremental, refresh, training
 from faultdesk.queries.workspace import (
     decided_rows,
     gold_rows,
@@ -16,7 +16,7 @@ from faultdesk.queries.workspace import (
     temporary_lakehouse,
 )
 from faultdesk.schema import CATEGORIES, NUMBERS
-from faultdesk.sources.feeds import REQUESTS, TICKETS
+from faultdesk.sources.feeds import CHANGES, REQUESTS, TICKETS
 
 _LABEL = "accion_recomendada"
 
@@ -54,7 +54,7 @@ def train_action_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save a new version of the action classifier; return its results."""
     lake = modelling_lakehouse(spark, data_dir)
     lake.gold.replace(gold_rows(spark, data_dir))
-    return training.train_action_classifier(lake).summary
+    return training.train_action_classifier(lake)
 
 
 def score_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,9 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that the saved classifier relies on most."""
-    return _latest_classifier(spark, data_dir).feature_importance(spark)
+    if classifier := _latest_classifier(spark, data_dir):
+        return classifier.feature_importance()
+    return spark.createDataFrame([], "puesto int, variable string, importancia double")
 
 
 def model_version_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,24 @@ def model_version_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.verify_saved_versions(gold_rows(spark, data_dir), registry)
 
 
+def model_evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train before and after the change feed is merged; return both versions' stored results."""
+    lake = temporary_lakehouse(spark, mergeable=True)
+    lake.silver.replace(silver_rows(spark, data_dir))
+    refresh.build_gold(lake)
+    training.train_action_classifier(lake)
+    incremental.merge_into_silver_and_gold(lake, CHANGES.read(spark, data_dir))
+    training.train_action_classifier(lake)
+    return training.evaluations(lake).read()
+
+
+def open_ticket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of how faults really end, and give each open ticket its action and score."""
+    lake = temporary_lakehouse(spark)
+    training.train_outcome_classifier(lake, silver_rows(spark, data_dir))
+    return training.store_open_ticket_scores(lake, TICKETS.read(spark, data_dir))
+
+
 def outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the latest month's faults really ended, beside what a model of the past predicts."""
     return backtest.predict_latest_month(silver_rows(spark, data_dir))
@@ -93,8 +113,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(silver_rows(spark, data_dir))
 
 
-def _latest_classifier(spark: SparkSession, data_dir: str) -> Classifier:
+def _latest_classifier(spark: SparkSession, data_dir: str) -> Classifier | None:
     registry = training.action_models(modelling_lakehouse(spark, data_dir))
     if not registry.versions():
         train_action_classifier(spark, data_dir)
-    return registry.load()
+    return registry.load() if registry.versions() else None

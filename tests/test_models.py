@@ -10,8 +10,8 @@ import pytest
 
 from faultdesk.functions.decision import ACTIONS, OUTCOMES, PROBABILITIES
 from faultdesk.ml import backtest
-from faultdesk.ml.features import MAX_INDICATORS, Encoding, Inputs
-from faultdesk.ml.forest import ACTION_RECIPE, Classifier
+from faultdesk.ml.features import Encoding, Inputs, one_hot
+from faultdesk.ml.forest import ACTION_RECIPE, Classifier, fitting_rows
 from faultdesk.ml.registry import ModelRegistry
 from faultdesk.ml.scoring import parse_requests
 from faultdesk.ml.split import stratified_split
@@ -20,7 +20,7 @@ from faultdesk.queries import modelling
 from faultdesk.queries.crosscheck import statement
 from faultdesk.queries.workspace import gold_rows, modelling_lakehouse, silver_rows
 from faultdesk.schema import REQUEST
-from faultdesk.sources.feeds import PILOT_SCORES, REQUESTS
+from faultdesk.sources.feeds import PILOT_SCORES, REQUESTS, TICKETS
 from faultdesk.sources.files import Folder
 from tests.builders import POWER_CUT, frame, gold_of, ticket, values
 from tests.compare import assert_same_frames, assert_same_rows, run_sql
@@ -77,18 +77,20 @@ class TestEncoding:
             {"x": 7.0, "constant": 9.0, "flag": True, "kind": "é"},
             {"x": math.nan, "kind": "new"},
         ]
-        vectors = frame(spark, later, self.SCHEMA).selectExpr("kind", f"{encoding.vector()} AS v")
-        assert list(encoding.features()) == ["x", "constant", "flag", "kind_z", "kind_é"]
+        vectors = frame(spark, later, self.SCHEMA).transform(encoding.with_vector, "v")
+        names = [name for _, name in sorted(encoding.feature_names().collect())]
+        assert names == ["x", "constant", "flag", "kind_z", "kind_é"]
         assert values(vectors, "kind", "v") == {"é": [2, 0, 1, 0, 1], "new": [0, 0, 0, 0, 0]}
 
     def test_a_constant_stays_constant_across_tasks(self, spark):
         rows = spark.range(0, 1000, numPartitions=7).selectExpr("0.1D AS x", "0.217D AS y")
         assert Encoding.fit(rows, Inputs(numbers=("x", "y"))).deviations == {"x": 0, "y": 0}
 
-    def test_free_text_is_refused_as_a_category(self, spark):
-        texts = spark.range(MAX_INDICATORS + 1).selectExpr("string(id) AS kind")
-        with pytest.raises(ValueError, match="different values"):
-            Encoding.fit(texts, Inputs(categories=("kind",)))
+    def test_thousands_of_categories_are_kept_and_stay_out_of_the_plan(self, spark):
+        rows = spark.range(5000).selectExpr("id AS ticket", "format_string('R%04d', id) AS kind")
+        encoded = one_hot(rows, Encoding.fit(rows, Inputs(categories=("kind",))))
+        assert "R4321" not in encoded._jdf.queryExecution().toString()
+        assert encoded.where("ticket = 4321").first()[1] == [n == 4321 for n in range(5000)]
 
 
 class TestRegistry:
@@ -130,6 +132,52 @@ class TestRegistry:
         assert_same_rows(report.collect(), [("1", 1, 22, size, 0), ("ultima", 2, 20, size, 0)])
 
 
+class TestFitting:
+    def test_a_flood_of_copies_keeps_its_share_of_the_bounded_sample(self, spark):
+        rows = spark.range(30_010).selectExpr(
+            "IF(id < 10000, -1, id) AS x",
+            f"IF(id < 30000, '{ACTIONS.dispatch}', '{ACTIONS.wait}') AS {LABEL}",
+        )
+        recipe = replace(SMALL_FOREST, inputs=Inputs(numbers=("x",)), rows_per_class=500)
+        drawn = fitting_rows(rows, recipe).collect()
+        assert Counter(row[LABEL] for row in drawn) == {ACTIONS.dispatch: 500, ACTIONS.wait: 10}
+        weights = {row.x: row.peso for row in drawn}
+        assert weights[-1] == pytest.approx(1 / 3, abs=0.04)
+        assert (weights[30_000], sum(weights.values())) == pytest.approx((0.1, 2))
+
+    def test_the_same_rows_give_the_same_forest_in_any_layout(self, spark, sample_dir, tmp_path):
+        def importances(files):
+            gold_rows(spark, sample_dir).repartition(files).write.parquet(f"{tmp_path}/{files}")
+            forest = Classifier.fit(spark.read.parquet(f"{tmp_path}/{files}"), SMALL_FOREST).forest
+            return forest.featureImportances.toArray().tolist()
+
+        assert importances(3) == pytest.approx(importances(4))
+
+    def test_each_version_keeps_its_evaluation_and_empty_gold_makes_none(self, spark, lake):
+        for rows in ([ticket()] * 8, [], [ticket(), ticket(**POWER_CUT)] * 4):
+            lake.gold.replace(gold_of(spark, rows))
+            training.train_action_classifier(lake, SMALL_FOREST)
+        stored = {row[:2]: row[2:] for row in training.evaluations(lake).read().collect()}
+        assert Counter(version for version, _ in stored) == {1: 3, 2: 4}
+        assert stored[1, ACTIONS.dispatch] == stored[1, "macro avg"] == (8, 2, 2, 0, 0, 1, 1, 1)
+        assert stored[2, "weighted avg"][:2] == (8, 2)
+
+    @pytest.mark.parametrize(
+        "query",
+        [
+            modelling.train_action_classifier,
+            modelling.score_tickets,
+            modelling.score_requests,
+            modelling.feature_importance,
+            modelling.model_version_reload,
+            modelling.model_evaluation_history,
+            modelling.open_ticket_scores,
+        ],
+    )
+    def test_no_tickets_give_no_rows(self, spark, empty_dir, query):
+        assert query(spark, empty_dir).collect() == []
+
+
 class TestActionClassifier:
     """The full-size forest, trained once."""
 
@@ -151,8 +199,7 @@ class TestActionClassifier:
         gold = modelling_lakehouse(spark, larger_sample_dir).namespace("gold").name
         (run,) = spark.table(f"{gold}.metricas_modelo").collect()
         assert (run.version, run.n_arboles, run.profundidad_max, run.n_entradas) == (1, 300, 12, 22)
-        assert spark.table(f"{gold}.model_classes").count() == 5
-        assert spark.table(f"{gold}.model_confusion").count() == 3
+        assert spark.table(f"{gold}.evaluaciones_modelo").count() == 5
 
     def test_every_gold_row_is_scored(self, spark, larger_sample_dir, summary):
         scored = modelling.score_tickets(spark, larger_sample_dir).collect()
@@ -188,7 +235,7 @@ class TestActionClassifier:
 
 def test_each_body_and_record_is_judged_on_its_own(spark):
     # Made-up request bodies, most of them deliberately corrupted.
-    good = '{"kind": "S\\u0055R", "other": [1], "flag": false, "x": 1e2}'
+    good = '{"kind": "S\\u0055R", "other": [1], "other": 2, "flag": false, "x": 1e2}'
     bad_records = [
         '{"x": "1", "flag": true, "kind": "a"}',
         '{"x": true, "flag": true, "kind": "a"}',
@@ -255,3 +302,29 @@ class TestOutcomes:
         predicted = backtest.predict_latest_month(first_month).collect()
         assert {row.forma_predicha for row in predicted} == {None}
         assert backtest.monthly_retrain_backtest(first_month).isEmpty()
+
+    def test_open_tickets_are_advised_from_what_is_known_at_opening(
+        self, spark, lake, larger_sample_dir
+    ):
+        assert training.train_outcome_classifier(lake, silver_rows(spark, larger_sample_dir)) == 1
+        hindsight = {"forma_resolucion": OUTCOMES.urgent, "tiempo_resolucion_min": 9999}
+        rows = [
+            ticket("cut", end=None, **POWER_CUT), ticket("told", end=None, **POWER_CUT, **hindsight)
+        ]
+        bronze = TICKETS.read(spark, larger_sample_dir).union(frame(spark, rows))
+        advice = training.store_open_ticket_scores(lake, bronze).collect()
+
+        cut, told = (row[1:] for row in advice if row.ticket in ("cut", "told"))
+        assert cut == told and cut[-1] == "CORTE_ELECTRICO"
+        assert len(advice) == len(
+            run_sql(statement("open_ticket_triage"), larger_sample_dir)[1]
+        ) + 2
+        assert fmean(row.accion_modelo == row.accion_recomendada for row in advice) > 0.8
+        for row in advice:
+            assert row.revisar == (row.accion_modelo == ACTIONS.wait and row.score < 0.8)
+            assert row.accion_final == (ACTIONS.dispatch if row.revisar else row.accion_modelo)
+
+    def test_without_a_model_open_tickets_go_to_review_with_the_rules_action(self, spark, lake):
+        bronze = frame(spark, [ticket(end=None, **POWER_CUT)])
+        (row,) = training.store_open_ticket_scores(lake, bronze).collect()
+        assert row[2:] == (*[None] * 6, ACTIONS.wait, True, ACTIONS.wait, "CORTE_ELECTRICO")
