@@ -1,4 +1,7 @@
-"""The dashboard's figures. Each is one pre-aggregated pass over the few columns that it needs."""
+"""The dashboard's figures. Each is one pre-aggregated pass over the few columns that it needs.
+
+Those in ``ADDITIVE`` take either gold or its ``dashboard_cells``, so one scan can serve them all.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultdesk.functions.decision import ACTIONS, count_of
-from faultdesk.functions.expressions import array_of, as_rows, columns, quoted
+from faultdesk.functions.expressions import array_of, as_rows, columns, holds, quoted
 from faultdesk.functions.notification import (
     CRITICAL,
     CURRENT_RULE,
@@ -16,14 +19,38 @@ from faultdesk.functions.notification import (
     filled_in,
 )
 from faultdesk.functions.numbers import percentage, rounded_mean, rounded_ratio
+from faultdesk.sources.scratch import materialize
 
 _CUSTOMERS = "sum(clientes_afectados)"
 _MEAN_MINUTES = rounded_mean("tiempo_resolucion_min", 1)
 _MEDIAN_MINUTES = "percentile_approx(tiempo_resolucion_min, 0.5)"
-# Sector rates have three decimals, so as thousandths they add up without error.
-_MEAN_SECTOR_PERCENT = rounded_ratio(
-    "sum(bigint(rint(1000 * pct_autorrestablecimiento_sector)))", "10 * count(*)", 2
+_MEAN_SECTOR_PERCENT = rounded_ratio("sum(milesimas_sector)", "10 * sum(tickets)", 2)
+
+_CELL = (
+    "region",
+    "tecnologia",
+    "accion_recomendada",
+    "impacto",
+    "urgencia",
+    "requiere_notificacion",
 )
+_GROUNDS = {f"por_{trigger.name}": trigger.condition for trigger in CURRENT_RULE.triggers()}
+# What one ticket adds to its cell.
+_AMOUNTS = {
+    "tickets": "1",
+    "clientes": "clientes_afectados",
+    "con_clientes": "int(clientes_afectados IS NOT NULL)",
+    "minutos": "tiempo_resolucion_min",
+    "con_minutos": "int(tiempo_resolucion_min IS NOT NULL)",
+    "nodos": "nodos_sector_en_bateria",
+    "con_nodos": "int(nodos_sector_en_bateria IS NOT NULL)",
+    "vip": f"int({holds('nodo_vip')})",
+    "en_bateria": f"int({holds('flag_en_bateria')})",
+    "clientes_en_bateria": "IF(flag_en_bateria, clientes_afectados, 0)",
+    # Sector rates have three decimals, so as thousandths they add up without error.
+    "milesimas_sector": "bigint(rint(1000 * pct_autorrestablecimiento_sector))",
+    **{name: f"int({holds(condition)})" for name, condition in _GROUNDS.items()},
+}
 
 # The lines of the management summary and the figure that each shows.
 SUMMARY_LINES = {
@@ -35,6 +62,12 @@ SUMMARY_LINES = {
 }
 
 
+def dashboard_cells(gold: DataFrame) -> DataFrame:
+    """Gold summed up by region, technology, action, severities and notification flag."""
+    sums = columns(**{name: f"sum({name})" for name in _AMOUNTS}, mas_clientes="max(mas_clientes)")
+    return _cells(gold).groupBy(*_CELL).agg(*sums)
+
+
 def share_of_total(groups: DataFrame, measure: str, name: str) -> DataFrame:
     """Add each group's percentage of the measure's grand total."""
     total = groups.agg(F.sum(measure)).scalar()
@@ -77,10 +110,10 @@ def self_restore_by_region(gold: DataFrame) -> DataFrame:
     """Regions ranked by how often their tickets' sectors recover without a visit."""
     figures = columns(
         pct_autorres_promedio=_MEAN_SECTOR_PERCENT,
-        total_tickets="count(*)",
-        tickets_esperados=count_of(ACTIONS.wait),
+        total_tickets="sum(tickets)",
+        tickets_esperados=_tickets_to(ACTIONS.wait),
     )
-    return gold.groupBy("region").agg(*figures).orderBy(F.desc("pct_autorres_promedio"))
+    return _cells(gold).groupBy("region").agg(*figures).orderBy(F.desc("pct_autorres_promedio"))
 
 
 def resolution_by_action(gold: DataFrame) -> DataFrame:
@@ -95,14 +128,14 @@ def resolution_by_technology(gold: DataFrame) -> DataFrame:
 
 def customers_by_region(gold: DataFrame) -> DataFrame:
     """Customers affected in each region, and the region's share of them all."""
-    regions = gold.groupBy("region").agg(
-        *columns(
-            clientes_afectados_total=_CUSTOMERS,
-            clientes_afectados_promedio=rounded_mean("clientes_afectados", 0),
-            clientes_afectados_max="max(clientes_afectados)",
-            n_tickets="count(*)",
-        )
+    figures = columns(
+        clientes_afectados_total="sum(clientes)",
+        clientes_afectados_promedio=_mean_of("clientes", 0),
+        clientes_afectados_max="max(mas_clientes)",
+        n_tickets="sum(tickets)",
     )
+    # Spark would work out the grand total, which needs fewer columns, from a scan of its own.
+    regions = materialize(_cells(gold).groupBy("region").agg(*figures))
     shares = share_of_total(regions, "clientes_afectados_total", "pct_del_total")
     return shares.orderBy(F.desc("clientes_afectados_total"))
 
@@ -110,13 +143,13 @@ def customers_by_region(gold: DataFrame) -> DataFrame:
 def notifications_by_group(gold: DataFrame) -> DataFrame:
     """The notification load of each regional chat group, with its critical and VIP cases."""
     figures = columns(
-        n_notificaciones="count(*)",
-        clientes_afectados_total=_CUSTOMERS,
-        n_criticos=f"count_if(impacto = '{IMPACTS[CRITICAL]}')",
-        n_vip="count_if(nodo_vip)",
+        n_notificaciones="sum(tickets)",
+        clientes_afectados_total="sum(clientes)",
+        n_criticos=f"sum(IF(impacto = '{IMPACTS[CRITICAL]}', tickets, 0))",
+        n_vip="sum(vip)",
     )
     return (
-        gold.where("requiere_notificacion")
+        _cells(gold.where("requiere_notificacion"))
         .groupBy("region")
         .agg(*figures)
         .select(*columns(grupo_whatsapp=filled_in(GROUP_FORMAT)), "*")
@@ -126,11 +159,11 @@ def notifications_by_group(gold: DataFrame) -> DataFrame:
 
 def notification_reasons(gold: DataFrame) -> DataFrame:
     """Each region's notifications by their grounds, of which a ticket may have several."""
-    grounds = {f"por_{t.name}": f"count_if({t.condition})" for t in CURRENT_RULE.triggers()}
+    grounds = {name: f"sum({name})" for name in _GROUNDS}
     return (
-        gold.where("requiere_notificacion")
+        _cells(gold.where("requiere_notificacion"))
         .groupBy("region")
-        .agg(*columns(total_notificaciones="count(*)", **grounds))
+        .agg(*columns(total_notificaciones="sum(tickets)", **grounds))
         .orderBy(F.desc("total_notificaciones"))
     )
 
@@ -151,28 +184,28 @@ def top_sectors(gold: DataFrame, k: int = 10) -> DataFrame:
 def battery_risk_by_region(gold: DataFrame) -> DataFrame:
     """How many tickets and customers of each region depend on nodes running on battery."""
     figures = columns(
-        n_tickets="count(*)",
-        n_en_bateria="count_if(flag_en_bateria)",
-        prom_nodos_en_bateria=rounded_mean("nodos_sector_en_bateria", 1),
-        clientes_en_riesgo_bateria="sum(IF(flag_en_bateria, clientes_afectados, 0))",
+        n_tickets="sum(tickets)",
+        n_en_bateria="sum(en_bateria)",
+        prom_nodos_en_bateria=_mean_of("nodos", 1),
+        clientes_en_riesgo_bateria="sum(clientes_en_bateria)",
     )
-    return gold.groupBy("region").agg(*figures).orderBy(F.desc("n_en_bateria"))
+    return _cells(gold).groupBy("region").agg(*figures).orderBy(F.desc("n_en_bateria"))
 
 
 def executive_summary(gold: DataFrame) -> DataFrame:
     """The main figures in one row. Without tickets, all but the ticket count are null."""
-    figures = {
-        "total_con_notificacion": "count_if(requiere_notificacion)",
-        "total_clientes_afectados": _CUSTOMERS,
-        "tiempo_resolucion_prom_min": _MEAN_MINUTES,
-        "total_tecnico_urgente": count_of(ACTIONS.urgent),
-        "total_despachar": count_of(ACTIONS.dispatch),
-        "total_esperar": count_of(ACTIONS.wait),
-        "total_nodos_vip": "count_if(nodo_vip)",
-        "pct_autorres_global": _MEAN_SECTOR_PERCENT,
-    }
-    if_any = {name: f"IF(count(*) > 0, {figure}, NULL)" for name, figure in figures.items()}
-    return gold.agg(*columns(total_tickets="count(*)", **if_any))
+    figures = columns(
+        total_tickets="nvl(sum(tickets), 0)",
+        total_con_notificacion="sum(IF(requiere_notificacion, tickets, 0))",
+        total_clientes_afectados="sum(clientes)",
+        tiempo_resolucion_prom_min=_mean_of("minutos", 1),
+        total_tecnico_urgente=_tickets_to(ACTIONS.urgent),
+        total_despachar=_tickets_to(ACTIONS.dispatch),
+        total_esperar=_tickets_to(ACTIONS.wait),
+        total_nodos_vip="sum(vip)",
+        pct_autorres_global=_MEAN_SECTOR_PERCENT,
+    )
+    return _cells(gold).agg(*figures)
 
 
 def management_summary(summary: DataFrame) -> DataFrame:
@@ -207,34 +240,50 @@ def filter_totals(gold: DataFrame) -> DataFrame:
     return settings.selectExpr(*filters, *totals, "tiempo_resolucion_prom_min")
 
 
-DASHBOARD: tuple[Callable[[DataFrame], DataFrame], ...] = (
+ADDITIVE: tuple[Callable[[DataFrame], DataFrame], ...] = (
     action_distribution,
     actions_by_region,
     actions_by_technology,
     self_restore_by_region,
-    resolution_by_action,
-    resolution_by_technology,
     customers_by_region,
     notifications_by_group,
     notification_reasons,
-    top_sectors,
     impact_distribution,
     urgency_distribution,
     battery_risk_by_region,
     executive_summary,
 )
+DASHBOARD = (resolution_by_action, resolution_by_technology, top_sectors, *ADDITIVE)
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Cells as they are, and tickets as cells of one; those need not have their sector's rate."""
+    if "tickets" in rows.columns:
+        return rows
+    if "pct_autorrestablecimiento_sector" not in rows.columns:
+        rows = rows.selectExpr("*", "double(NULL) AS pct_autorrestablecimiento_sector")
+    return rows.select(*_CELL, *columns(**_AMOUNTS, mas_clientes="clientes_afectados"))
+
+
+def _tickets_to(action: str) -> str:
+    return f"sum(IF(accion_recomendada = '{action}', tickets, 0))"
+
+
+def _mean_of(amount: str, places: int) -> str:
+    return rounded_ratio(f"sum({amount})", f"sum(con_{amount})", places)
 
 
 def _distribution(gold: DataFrame, column: str) -> DataFrame:
-    counts = gold.groupBy(column).agg(*columns(cantidad="count(*)"))
+    counts = _cells(gold).groupBy(column).agg(*columns(cantidad="sum(tickets)"))
     return share_of_total(counts, "cantidad", "porcentaje")
 
 
 def _action_mix(gold: DataFrame, parent: str) -> DataFrame:
     share = percentage("cantidad", f"sum(cantidad) OVER (PARTITION BY {parent})")
     return (
-        gold.groupBy(parent, "accion_recomendada")
-        .agg(*columns(cantidad="count(*)"))
+        _cells(gold)
+        .groupBy(parent, "accion_recomendada")
+        .agg(*columns(cantidad="sum(tickets)"))
         .withColumn(f"pct_dentro_{parent}", F.expr(share))
         .orderBy(parent, F.desc("cantidad"))
     )

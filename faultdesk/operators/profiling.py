@@ -48,15 +48,18 @@ def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(*columns(filas="count(*)")).select(described, "filas")
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
+def shared_totals(gold: DataFrame) -> DataFrame:
+    """One row, from one scan, that spares each function with a ``totals`` argument its own."""
+    figures = _nulls(gold) | _flags(FLAGS) | _ranges(HISTOGRAM_VARIABLES) | _confidences()
+    return _totals(gold, figures, None)
+
+
+def null_counts(rows: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """The nulls in each column, and in all columns together."""
-    nulls = {name: f"`{name}`" for name in rows.columns}
-    counts = rows.selectExpr(
-        "count(*) AS _rows", *(f"count(*) - count({name}) AS {name}" for name in nulls.values())
-    )
+    nulls = {name: f"`nulls_{name}`" for name in rows.columns}
     nulls[ALL_COLUMNS] = " + ".join(nulls.values())
     cells = as_rows({"columna": quoted(name), "n_nulos": count} for name, count in nulls.items())
-    return counts.select(cells, *columns(n_filas="_rows"))
+    return _totals(rows, _nulls(rows), totals).select(cells, "n_filas")
 
 
 def numeric_summary(rows: DataFrame, variables: Sequence[str] = NUMBERS) -> DataFrame:
@@ -85,15 +88,16 @@ def value_counts(rows: DataFrame, variables: Sequence[str] = CATEGORIES) -> Data
     return counts.orderBy("variable", F.desc("cantidad"))
 
 
-def flag_rates(rows: DataFrame, variables: Sequence[str] = FLAGS) -> DataFrame:
+def flag_rates(
+    rows: DataFrame, variables: Sequence[str] = FLAGS, totals: DataFrame | None = None
+) -> DataFrame:
     """How often each flag is true where it is known."""
-    counts = {flag: f"struct(count({flag}) AS known, count_if({flag}) AS on)" for flag in variables}
     lines = as_rows(
         {"variable": quoted(flag), "n": f"{flag}.known", "n_verdadero": f"{flag}.on"}
         for flag in variables
     )
     share = F.expr(percentage("n_verdadero", "n"))
-    return rows.agg(*columns(**counts)).select(lines).withColumn("porcentaje", share)
+    return _totals(rows, _flags(variables), totals).select(lines).withColumn("porcentaje", share)
 
 
 def action_crosstab(gold: DataFrame, variables: Sequence[str] = CROSSTAB_VARIABLES) -> DataFrame:
@@ -116,13 +120,21 @@ def action_crosstab_percent(
 
 
 def histograms(
-    rows: DataFrame, variables: Sequence[str] = HISTOGRAM_VARIABLES, bins: int = 30
+    rows: DataFrame,
+    variables: Sequence[str] = HISTOGRAM_VARIABLES,
+    bins: int = 30,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Equal-width bins from each variable's minimum to its maximum, empty bins included."""
     values = _numbers(rows, variables).where("valor IS NOT NULL")
-    margin = "IF(min(valor) = max(valor), 0.5D, 0D)"
-    range_per_variable = values.groupBy("variable").agg(
-        *columns(low=f"min(valor) - {margin}", high=f"max(valor) + {margin}")
+    ends = as_rows(
+        {"variable": quoted(v), "low": f"min_{v}", "high": f"max_{v}"} for v in variables
+    )
+    margin = "IF(low = high, 0.5D, 0D)"
+    range_per_variable = (
+        _totals(rows, _ranges(variables), totals)
+        .select(ends)
+        .select("variable", *columns(low=f"low - {margin}", high=f"high + {margin}"))
     )
     bin_of_value = f"least(1 + int({bins} * (valor - low) / (high - low)), {bins})"
     filled = (
@@ -176,24 +188,43 @@ def box_stats(
     return attach(frequencies, quartiles, group).groupBy(*quartiles.columns).agg(*whiskers)
 
 
-def class_imbalance(rows: DataFrame, label: str = "accion_recomendada") -> DataFrame:
-    """One row: the size of the largest class over that of the smallest."""
-    sizes = rows.groupBy(label).count()
-    return sizes.agg(*columns(ratio_desbalance=rounded_ratio("max(count)", "min(count)", 1)))
+def class_imbalance(sizes: DataFrame) -> DataFrame:
+    """One row: the size (``cantidad``) of the largest class over that of the smallest."""
+    return sizes.agg(*columns(ratio_desbalance=rounded_ratio("max(cantidad)", "min(cantidad)", 1)))
 
 
-def rule_confidence(gold: DataFrame) -> DataFrame:
+def rule_confidence(gold: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """One row: how often each rule's action is the stored one where the rule's premise holds."""
+    return _totals(gold, _confidences(), totals)
+
+
+def _totals(rows: DataFrame, figures: Mapping[str, str], known: DataFrame | None) -> DataFrame:
+    return rows.agg(*columns(**figures)) if known is None else known.select(*figures)
+
+
+def _nulls(rows: DataFrame) -> dict[str, str]:
+    return {
+        "n_filas": "count(*)", **{f"nulls_{c}": f"count(*) - count(`{c}`)" for c in rows.columns}
+    }
+
+
+def _flags(flags: Sequence[str]) -> dict[str, str]:
+    return {flag: f"struct(count({flag}) AS known, count_if({flag}) AS on)" for flag in flags}
+
+
+def _ranges(variables: Sequence[str]) -> dict[str, str]:
+    return {f"{end}_{v}": f"{end}({finite(v)})" for v in variables for end in ("min", "max")}
+
+
+def _confidences() -> dict[str, str]:
     premises = {
         "p_urgente": (SEVERE_DAMAGE, ACTIONS.urgent),
         "p_esperar": (f"{power_cut()} AND NOT {SEVERE_DAMAGE}", ACTIONS.wait),
     }
-    return gold.selectExpr(
-        *(
-            f"avg(int(accion_recomendada <=> '{action}')) FILTER (WHERE {premise}) AS {name}"
-            for name, (premise, action) in premises.items()
-        )
-    )
+    return {
+        name: f"avg(int(accion_recomendada <=> '{action}')) FILTER (WHERE {premise})"
+        for name, (premise, action) in premises.items()
+    }
 
 
 def _numbers(rows: DataFrame, variables: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from faultdesk.operators import kpis, profiling
 from faultdesk.operators.correlation import correlation_matrix
 from faultdesk.session import side_by_side
 from faultdesk.sources.lakehouse import Lakehouse
+from faultdesk.sources.scratch import materialize
 from faultdesk.sources.tables import Table
 
 
@@ -25,9 +26,14 @@ def store_reports(
 
 
 def refresh_dashboard(lake: Lakehouse) -> DataFrame:
-    """Replace every KPI table from one state of gold, and return the management summary."""
+    """Replace every KPI table from one state of gold, and return the management summary.
+
+    Gold is scanned four times: for the cells that most KPIs share, two medians, and the sectors.
+    """
     gold = lake.gold.snapshot()
-    tables = store_reports(lake, "kpi", {kpi.__name__: kpi(gold) for kpi in kpis.DASHBOARD})
+    cells = materialize(kpis.dashboard_cells(gold))
+    reports = {kpi.__name__: kpi(cells if kpi in kpis.ADDITIVE else gold) for kpi in kpis.DASHBOARD}
+    tables = store_reports(lake, "kpi", reports)
     return kpis.management_summary(tables["executive_summary"].read())
 
 
@@ -38,14 +44,15 @@ def write_descriptive_report(lake: Lakehouse) -> DataFrame:
         correlation_matrix,
         profiling.box_stats,
         profiling.numeric_summary,
-        profiling.histograms,
-        profiling.null_counts,
         profiling.value_counts,
-        profiling.flag_rates,
         profiling.action_crosstab,
         kpis.action_distribution,
     )
-    tables = store_reports(lake, "report", {step.__name__: step(gold) for step in analyses})
+    reports = {step.__name__: step(gold) for step in analyses}
+    totals = materialize(profiling.shared_totals(gold))
+    for step in (profiling.histograms, profiling.null_counts, profiling.flag_rates):
+        reports[step.__name__] = step(gold, totals=totals)
+    tables = store_reports(lake, "report", reports)
 
     nulls = tables["null_counts"].read().where(f"columna = '{profiling.ALL_COLUMNS}'")
     figures = {
@@ -53,10 +60,10 @@ def write_descriptive_report(lake: Lakehouse) -> DataFrame:
         "filas_gold": nulls.select("n_filas"),
         "total_nulos": nulls.select("n_nulos"),
         "tickets": gold.select("ticket").distinct().selectExpr("count(*)"),
-        "ratio_desbalance": profiling.class_imbalance(gold),
+        "ratio_desbalance": profiling.class_imbalance(tables["action_distribution"].read()),
     }
     return (
-        profiling.rule_confidence(gold)
+        profiling.rule_confidence(gold, totals)
         .withColumns({name: figure.scalar() for name, figure in figures.items()})
         .selectExpr(
             "filas_silver",

@@ -16,6 +16,7 @@ from faultdesk.queries import statistics as statistics_queries
 from faultdesk.queries.crosscheck import statement
 from faultdesk.queries.workspace import gold_rows
 from faultdesk.schema import NUMBERS
+from faultdesk.sources.scratch import materialize
 from tests.builders import frame, gold_of, ticket, values
 from tests.compare import assert_same_frames, run_sql
 
@@ -154,3 +155,11 @@ def test_the_descriptive_report_stores_its_tables_and_measures_the_rules(spark,
     assert (headline.p_urgente, headline.p_esperar, headline.ratio_desbalance) == (0.75, None, 3.0)
     stored = spark.catalog.listTables(lake.namespace("gold").name, "report_*")
     assert len(stored) == 9
+
+
+def test_the_shared_cells_give_the_same_kpis_as_gold_itself(spark, awkward_dir):
+    gold = materialize(gold_rows(spark, awkward_dir))
+    cells = materialize(kpis.dashboard_cells(gold))
+    assert len(set(kpis.DASHBOARD) - set(kpis.ADDITIVE)) == 3
+    for kpi in kpis.ADDITIVE:
+        assert_same_frames(kpi(cells), kpi(gold))
