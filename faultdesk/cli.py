@@ -6,14 +6,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from faultdesk.plans import alerting, incremental, refresh, reporting, training
+from faultdesk.plans import alerting, incremental, refresh, reporting, telemetry, training
 from faultdesk.queries.index import all_queries
-from faultdesk.schema import BRONZE
 from faultdesk.session import session_builder
 from faultdesk.sources import feeds
 from faultdesk.sources.database import DatabaseTable
 from faultdesk.sources.lakehouse import Lakehouse, Layout, TableNames
-from faultdesk.sources.landing import stream_landing_csv
+from faultdesk.sources.landing import FIELDS, stream_landing_csv
 from faultdesk.sources.messaging import MESSAGES_PER_SECOND, ChatGateway, DryRun
 from faultdesk.streaming import ingest, monitoring, tickets
 
@@ -58,6 +57,16 @@ def _merge(lake: Lakehouse, args: Namespace) -> DataFrame:
     return refresh.count_layers(lake)
 
 
+def _history(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Add the change feed to the history of what was advised for each ticket."""
+    return incremental.update_decision_history(lake, feeds.CHANGES.read(lake.spark, args.data))
+
+
+def _telemetry(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Store the clean readings of the backup supplies, and quarantine the others."""
+    return telemetry.validate_readings(lake, feeds.READINGS.read(lake.spark, args.data))
+
+
 def _quarantine(lake: Lakehouse, _: Namespace) -> DataFrame:
     """Store the tickets that silver drops, with the reasons."""
     return refresh.quarantine_rejects(lake).groupBy("motivos").count()
@@ -80,7 +89,7 @@ def _report(lake: Lakehouse, _: Namespace) -> DataFrame:
 
 def _train(lake: Lakehouse, _: Namespace) -> DataFrame:
     """Train, evaluate and save a new version of the action classifier."""
-    return training.train_action_classifier(lake).summary
+    return training.train_action_classifier(lake)
 
 
 def _score(lake: Lakehouse, args: Namespace) -> DataFrame:
@@ -91,6 +100,13 @@ def _score(lake: Lakehouse, args: Namespace) -> DataFrame:
     return training.store_ticket_scores(lake, args.version)
 
 
+def _advise(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Store an action, a score and its justification for every open ticket."""
+    if args.retrain:
+        training.train_outcome_classifier(lake, lake.silver.read())
+    return training.store_open_ticket_scores(lake, lake.bronze.read())
+
+
 def _rehearse(lake: Lakehouse, _: Namespace) -> DataFrame:
     """Summarise the alert queue and show its first messages, leaving the audit as it is."""
     return alerting.rehearse_sends(lake)
@@ -98,14 +114,18 @@ def _rehearse(lake: Lakehouse, _: Namespace) -> DataFrame:
 
 def _send(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Send the unsent alerts and audit every attempt. Simulated sends count as delivered."""
-    messenger = DryRun() if args.simulate else ChatGateway(args.gateway, args.per_second)
+    directory = feeds.CHAT_GROUPS.read(lake.spark, args.data).collect() if args.data else []
+    recipients = dict([*directory, *(pair.split("=", 1) for pair in args.recipients)])
+    messenger = DryRun() if args.simulate else ChatGateway(
+        args.gateway, args.per_second, recipients
+    )
     attempts = alerting.deliver_alerts(lake, messenger, args.senders, args.retry_failed)
     return attempts.groupBy("status_envio").count()
 
 
 def _stream_landing(lake: Lakehouse, args: Namespace) -> None:
     """Take new landing files into bronze and silver."""
-    raw = stream_landing_csv(lake.spark, args.landing, args.header, args.files_per_batch)
+    raw = stream_landing_csv(lake.spark, args.landing, args.fields, args.files_per_batch)
     to_bronze = ingest.stream_to_bronze(lake, raw, args.every)
     if not args.every:
         to_bronze.awaitTermination()
@@ -166,10 +186,14 @@ def _parser() -> ArgumentParser:
     command.add_argument("--time-column", default=DatabaseTable.time_column)
     command.add_argument("--slices", type=int, default=DatabaseTable.slices, help="parallel reads")
 
-    add(_merge, data)
+    for job in (_merge, _history, _telemetry):
+        add(job, data)
     for job in (_quarantine, _catalog, _dashboard, _report, _train, _rehearse):
         add(job)
 
+    command = add(_advise)
+    command.add_argument("--retrain", action="store_true", help="first save a new outcome model")
+
     command = add(_score)
     command.add_argument("--data", help="folder of the source tables")
     command.add_argument("--version", type=int, help="model version; by default the latest")
@@ -178,12 +202,14 @@ def _parser() -> ArgumentParser:
     channel = command.add_mutually_exclusive_group(required=True)
     channel.add_argument("--gateway", help="URL of the messaging service")
     channel.add_argument("--simulate", action="store_true", help="audit, but send nothing")
+    command.add_argument("--data", help="folder of the source tables, for the groups' ids")
+    command.add_argument("--recipients", nargs="+", default=[], metavar="GROUP=ID")
     command.add_argument("--per-second", type=float, default=MESSAGES_PER_SECOND)
     command.add_argument("--senders", type=int, help="tasks that send in parallel")
     command.add_argument("--retry-failed", action="store_true", help="try failed tickets again")
 
     command = add(_stream_landing, landing, streaming)
-    command.add_argument("--header", nargs="+", default=list(BRONZE), help="the files' columns")
+    command.add_argument("--fields", type=int, default=FIELDS, help="fields to read of each line")
     add(_stream_alerts, streaming)
     add(_stream_operations, data, streaming)
 

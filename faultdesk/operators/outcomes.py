@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from faultdesk.functions.decision import ACTIONS, OUTCOMES, decide
 from faultdesk.functions.expressions import columns, one_of
+from faultdesk.functions.numbers import percentage, rounded_mean
 from faultdesk.functions.times import month_of
 
 
@@ -39,3 +40,30 @@ def dispatch_savings(tickets: DataFrame) -> DataFrame:
             minutos_cliente_en_riesgo=f"coalesce(sum(IF({false_wait}, {customer_minutes}, 0)), 0)",
         )
     )
+
+
+def advice_adoption(tickets: DataFrame) -> DataFrame:
+    """By region, month and advice, how often operators followed it, and the repair time either way.
+
+    Takes valid tickets whose ``accion_recomendada`` is still the operator's own choice. A choice
+    that is none of the three actions is no decision.
+    """
+    decided = one_of("accion_recomendada", ACTIONS)
+    compared = tickets.selectExpr(
+        "region",
+        f"{month_of('hora_caida')} AS mes",
+        f"{decide()} AS advice",
+        f"IF({decided}, accion_recomendada = {decide()}, NULL) AS followed",
+        "tiempo_resolucion_min AS minutes",
+    )
+    return compared.groupBy("region", "mes", *columns(accion_recomendada="advice")).agg(
+        *columns(
+            n_tickets="count(*)",
+            n_seguidas="count_if(followed)",
+            n_no_seguidas="count_if(NOT followed)",
+            n_sin_decision="count_if(followed IS NULL)",
+            pct_adopcion=percentage("count_if(followed)", "count(followed)"),
+            tiempo_prom_seguidas_min=rounded_mean("IF(followed, minutes, NULL)", 1),
+            tiempo_prom_no_seguidas_min=rounded_mean("IF(NOT followed, minutes, NULL)", 1),
+        )
+    )

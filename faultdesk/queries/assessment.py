@@ -47,5 +47,10 @@ def dispatch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.dispatch_savings(valid_tickets(TICKETS.read(spark, data_dir)))
 
 
+def advice_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often operators follow the advice, and the repair time when they do and do not."""
+    return outcomes.advice_adoption(valid_tickets(TICKETS.read(spark, data_dir)))
+
+
 def _pilot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilot.pilot_counts(PILOT_SCORES.read(spark, data_dir))

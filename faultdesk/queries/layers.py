@@ -98,6 +98,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def ticket_decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each ticket's successive states, actions and priorities, with when each was valid."""
+    changes = CHANGES.read(spark, data_dir)
+    return incremental.update_decision_history(temporary_lakehouse(spark), changes)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickets break each quality check."""
     return quality.quality_report(TICKETS.read(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faultdesk.functions.network import ELEMENT
 from faultdesk.operators import alarms, history, outages, power
 from faultdesk.operators.layers import valid_tickets
-from faultdesk.queries.workspace import silver_rows
+from faultdesk.plans.telemetry import validate_readings
+from faultdesk.queries.workspace import silver_rows, temporary_lakehouse
 from faultdesk.sources.feeds import ALARMS, READINGS, TICKETS
 
 
@@ -89,3 +90,8 @@ def nodes_on_battery_at_outage(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's spells on battery, with its lowest voltage and the return of mains."""
     return power.battery_episodes(READINGS.read(spark, data_dir))
+
+
+def power_telemetry_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean readings, quarantine the rest, and show where the signal is unreliable."""
+    return validate_readings(temporary_lakehouse(spark), READINGS.read(spark, data_dir))

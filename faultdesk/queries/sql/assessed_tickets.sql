@@ -17,17 +17,18 @@ WITH signals AS (
 )
 SELECT
     *,
-    greatest(
-        1,
-        if(flag_en_bateria AND nodos_sector_en_bateria >= 2 AND correlacion_grafica_monitoreo, 2,
-            1),
-        if(falla_simultanea_nodo_arpon, 3, 1)
-    ) AS rama,
+    CASE
+        WHEN falla_simultanea_nodo_arpon THEN 3
+        WHEN flag_en_bateria AND nodos_sector_en_bateria >= 2 AND correlacion_grafica_monitoreo
+            THEN 2
+        ELSE 1
+    END AS rama,
     ['DESPACHAR_CUADRILLA', 'ESPERAR_AUTORRESTABLECIMIENTO', 'TECNICO_URGENTE'][rama] AS accion,
     (nodo_vip OR clientes_afectados > 2000 OR impacto IN ('Alto', 'Critico')
         OR urgencia IN ('Alta', 'Critica')) IS TRUE AS requiere_regla,
-    'P' || least(
-        if(rama = 3 OR impacto = 'Critico' OR urgencia = 'Critica', 1, 3),
-        if(nodo_vip OR impacto = 'Alto' OR urgencia = 'Alta', 2, 3)
-    ) AS prioridad
+    CASE
+        WHEN rama = 3 OR impacto = 'Critico' OR urgencia = 'Critica' THEN 'P1'
+        WHEN impacto = 'Alto' OR urgencia = 'Alta' OR nodo_vip THEN 'P2'
+        ELSE 'P3'
+    END AS prioridad
 FROM signals
