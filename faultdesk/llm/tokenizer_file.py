@@ -36,6 +36,7 @@ class PreTokenizer:
         self._normalizers = [_normalizer(step) for step in steps]
         self._pattern = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
         self._word = _compile(self._pattern)
+        _require(not self._word.groups, "capture groups in the word pattern")
         self._library_normalizer = library_normalizer
 
     def words(self, text: str) -> list[str]:
