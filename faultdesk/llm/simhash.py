@@ -53,10 +53,13 @@ def drop_near_duplicates(
     grouped = _grouped(docs, row_identity(), shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("member.doc_id"), "member"))["member"]
     chosen = grouped.groupBy("component").agg(first.alias("member"))
-    rows = docs.select(row_identity().alias("member"), F.struct("*").alias("original"))
+    # One shuffle of the texts serves both steps below, provided that the keys have the very same
+    # type and the join is an inner one: Spark would move a semi join ahead of the window.
+    member = row_identity().cast(chosen.schema["member"].dataType)
+    rows = docs.select(member.alias("member"), F.struct("*").alias("original"))
     details = F.to_json(F.col("original").dropFields("text"))
     distinct = first_per_group(rows.withColumn("details", details), ["member"], "details")
-    return distinct.join(chosen, "member", "left_semi").select("original.*")
+    return distinct.join(chosen, "member").select("original.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
