@@ -9,7 +9,7 @@ alike until the third stage keeps one of them, and no documents in means none ou
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultdesk.llm.bpe import decode_documents, encode_documents
+from faultdesk.llm.bpe import encode_and_decode
 from faultdesk.llm.decontamination import find_leaks
 from faultdesk.llm.line_dedup import drop_common_lines
 from faultdesk.llm.queries import BPE_FILE, read_table, tokenizer_path, toxicity_model
@@ -51,8 +51,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``token_ids``, ``n_tokens``, and the ids ``decoded`` again."""
     tokenizer = TokenizerFile.read(tokenizer_path(BPE_FILE))
-    encoded = encode_documents(docs.select("doc_id", "text"), tokenizer).drop("text")
-    return decode_documents(encoded, tokenizer)
+    return encode_and_decode(docs.select("doc_id", "text"), tokenizer).drop("text")
 
 
 STAGES = [
