@@ -27,14 +27,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that ten documents or more share; ``n_chars`` follows a changed text."""
-    cleaned = drop_common_lines(_set_aside(docs), min_documents=10, min_length=1)
-    updated = F.col("original").withField("text", F.col("text"))
+    # The row that is set aside goes without its text, which would otherwise be shuffled twice.
+    original, stand_in = F.col("original"), F.when(F.isnotnull("text"), "")
+    rows = _set_aside(docs).withColumn("original", original.withField("text", stand_in))
+    restored = original.withField("text", F.when(original.text.isNotNull(), F.col("text")))
     if "n_chars" in docs.columns:
-        updated = updated.withField(
-            "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-        )
-    row = F.when(F.col("n_dropped") > 0, updated).otherwise(F.col("original"))
-    return cleaned.select(row.alias("row")).select("row.*")
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.col("n_dropped") > 0, length).otherwise(original.n_chars)
+        restored = restored.withField("n_chars", n_chars)
+    cleaned = drop_common_lines(rows, min_documents=10, min_length=1)
+    return cleaned.select(restored.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
