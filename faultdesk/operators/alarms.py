@@ -18,7 +18,7 @@ from faultdesk.functions.network import (
 )
 from faultdesk.functions.notification import GROUP_FORMAT, IMPACTS, URGENCIES, filled_in
 from faultdesk.functions.times import minutes_apart, slot
-from faultdesk.operators.keyed import attach
+from faultdesk.operators.keyed import attach, pair_up
 from faultdesk.operators.layers import with_head_end
 from faultdesk.operators.ordered import as_of, later, running_in_time, so_far
 from faultdesk.schema import BRONZE
@@ -146,7 +146,8 @@ def same_drop_matches(drops: DataFrame, alarms: DataFrame) -> DataFrame:
     """Every pair of a reported drop and an alarm on its element at nearly the same time.
 
     Rows meet only within time slots twice as long as that tolerance, so the join's work follows the
-    number of matches and not the length of an element's history. Inputs should be free of repeats.
+    number of matches and not the length of an element's history. The matches of a flapping
+    element's slot are spread over many tasks. Inputs should be free of repeats.
     """
     reach = SAME_DROP_MINUTES + 1
     seconds = 2 * 60 * reach
@@ -155,7 +156,7 @@ def same_drop_matches(drops: DataFrame, alarms: DataFrame) -> DataFrame:
     slotted = drops.withColumn("slot", F.expr(slot("hora_caida", seconds)))
     minutes = f"int({minutes_apart('hora_caida', 'inicio')}) AS delta_correlacion_min"
     return (
-        attach(slotted, reaching, [*ELEMENT, "slot"], "inner")
+        pair_up(slotted, reaching, [*ELEMENT, "slot"])
         .selectExpr("ticket", "hora_caida", "alarma_id", "inicio", minutes)
         .where(f"delta_correlacion_min < {reach}")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from faultdesk.functions.expressions import as_rows, columns
 from faultdesk.operators.keyed import attach
-from faultdesk.sources.scratch import materialize
+from faultdesk.sources.scratch import materialize, passing_copies
 
 _JUMPS = 2
 
@@ -15,19 +15,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph is contracted as in Borůvka's algorithm: nodes gather around leaders, and the edges
     between different leaders form the next, smaller graph. A fresh hash ranks the nodes in each
     pass, so a star collapses at once, a chain shrinks by a constant factor whatever its ids, and
-    the number of passes is logarithmic. Each pass is written out, which keeps the lineage short.
+    the number of passes is logarithmic. Each pass is written out, which keeps the lineage short,
+    and only the final labels stay on disk.
     """
-    edges = materialize(_simple(edges))
-    passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-
-    labels = passes.pop() if passes else edges.toDF("node", "leader")
-    for leaders in reversed(passes):
-        labels = _relabel(leaders, "leader", labels)
-    return labels.selectExpr("node", "leader AS component")
+    with passing_copies(edges.sparkSession) as written:
+        edges = written(_simple(edges))
+        passes = []
+        while not edges.isEmpty():
+            leaders = written(_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            edges = written(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+
+        labels = passes.pop() if passes else edges.toDF("node", "leader")
+        for leaders in reversed(passes):
+            labels = _relabel(leaders, "leader", labels)
+        return materialize(labels.selectExpr("node", "leader AS component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

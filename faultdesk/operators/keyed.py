@@ -1,6 +1,7 @@
 """Per-key operations that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ PROBED_SHARE = 0.01
 MAX_HOT_KEYS = 2000
 # Into how many parts a join divides the rows of a hot key.
 SALTS = 256
+# In a join of many rows to many, a key is hot from this many pairs on.
+HOT_KEY_PAIRS = 1_000_000
 # Up to this many keys, their eight-byte hashes are broadcast to narrow a table down.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -23,20 +26,11 @@ _NO_HOT_KEY = "false"
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str:
     """A condition that holds for the keys with very many rows, so that their work can be split.
 
-    It only steers how work is spread: no result depends on which keys it picks.
+    ``keys`` are columns or expressions. The condition only steers how work is spread: no result
+    depends on which keys it picks.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    heaviest = (
-        rows.select(*keys)
-        .sample(PROBED_SHARE, seed=0)
-        .groupBy(F.expr(fingerprint))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBED_SHARE)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    listed = ", ".join(f"{key}L" for key, _ in heaviest)
-    return f"{fingerprint} IN ({listed})" if listed else _NO_HOT_KEY
+    probed = rows.selectExpr(f"{_fingerprint(keys)} AS key").sample(PROBED_SHARE, seed=0)
+    return _among_heaviest(keys, probed.groupBy("key").count(), HOT_KEY_ROWS * PROBED_SHARE)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,22 +52,57 @@ def attach_salted(
     keys: Sequence[str],
     how: str = "left",
     probe: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """``attach`` for rows that may hold a flood of copies.
 
     Spark finds skew by compressed bytes, of which copies have few. So unless ``lookup`` is small
-    enough to broadcast, hot keys are salted outright, by their rows' partition of origin. They are
-    looked for in ``probe``, if there is a cheaper DataFrame than ``rows`` with the same keys.
+    enough to broadcast, hot keys are salted outright: by their rows' partition of origin, which
+    parts copies, and by the columns ``spread_by``, which part the rows of one partition. Neither
+    depends on the order of rows, so a task that is run again salts alike. Hot keys are looked for
+    in ``probe``, if there is a cheaper DataFrame than ``rows`` with the same keys.
     """
     hot = _NO_HOT_KEY if _fits_broadcast(lookup) else find_hot_keys(probe or rows, keys)
     if hot == _NO_HOT_KEY:
         return attach(rows, lookup, keys, how)
     salt = unused_name(rows, "_salt")
-    salted = rows.selectExpr("*", f"IF({hot}, spark_partition_id() % {SALTS}, 0) AS {salt}")
+    shift = f"hash({', '.join(spread_by)}) % {SALTS}" if spread_by else "0"
+    own_salt = f"pmod(spark_partition_id() + {shift}, {SALTS})"
+    salted = rows.selectExpr("*", f"IF({hot}, {own_salt}, 0) AS {salt}")
     copies = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {SALTS - 1}, 0))) AS {salt}")
     return attach(salted, copies, [*keys, salt], how).drop(salt)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, null keys matching, in which both sides may have many rows of one key.
+
+    Spark sizes a join's tasks by their input, which says little about the pairs that they make. So
+    the pairs of a hot key are laid out as a grid: a left row goes to every cell of one of its rows,
+    a right row to every cell of one of its columns, and each pair meets in exactly one cell.
+    """
+    key = f"{_fingerprint(keys)} AS key"
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    pairs = sides.groupBy("key").agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left)"))
+    hot = _among_heaviest(keys, pairs, HOT_KEY_PAIRS)
+    if hot == _NO_HOT_KEY:
+        return attach(left, right, keys, "inner")
+    cell, width = unused_name(left, "_cell"), f"IF({hot}, {isqrt(SALTS)}, 1)"
+    # A stated number of partitions keeps Spark from merging cells because their input is small. The
+    # join adopts that layout only if both sides' cells have the very same type.
+    tasks = left.sparkSession._jconf.numShufflePartitions()
+    cell_type = left.selectExpr(*keys, "0 AS _across", "0 AS _down").schema.simpleString()
+
+    def in_cells(rows: DataFrame, own: str, every: str) -> DataFrame:
+        placed = rows.selectExpr(
+            "*", f"pmod(hash(*), {width}) AS {own}", f"explode(sequence(0, {width} - 1)) AS {every}"
+        )
+        keyed = placed.withColumn(cell, F.struct(*keys, "_across", "_down").cast(cell_type))
+        return keyed.drop(own, every).repartition(tasks, cell)
+
+    partners = in_cells(right, "_across", "_down").drop(*keys)
+    return in_cells(left, "_down", "_across").join(partners, cell).drop(cell)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in its columns, and very rarely one that does not.
 
@@ -102,6 +131,17 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _among_heaviest(keys: Sequence[str], weights: DataFrame, at_least: float) -> str:
+    """A condition for the heaviest keys, from rows of a key's fingerprint and its weight."""
+    heavy = weights.toDF("key", "weight").where(F.col("weight") >= at_least)
+    listed = ", ".join(f"{key}L" for key, _ in heavy.orderBy(F.desc("weight")).take(MAX_HOT_KEYS))
+    return f"{_fingerprint(keys)} IN ({listed})" if listed else _NO_HOT_KEY
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

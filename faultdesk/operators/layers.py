@@ -88,7 +88,8 @@ def to_gold(silver: DataFrame) -> DataFrame:
     """
     sectors = sector_statistics(silver)
     measured = materialize(sectors.select(*(name for name in sectors.columns if name in GOLD)))
-    return attach_salted(with_action(silver), measured, SECTOR).selectExpr(*GOLD)
+    joined = attach_salted(with_action(silver), measured, SECTOR, spread_by=["ticket"])
+    return joined.selectExpr(*GOLD)
 
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultdesk.functions.expressions import columns
-from faultdesk.functions.times import HOUR, slot
+from faultdesk.functions.times import HOUR, slot, whole_seconds
 from faultdesk.operators.keyed import find_hot_keys
 from faultdesk.sources.scratch import materialize
 
@@ -84,11 +84,14 @@ def running_in_time(
     """``running`` for an order that starts with a timestamp, with the hot keys cut into hours.
 
     Cutting every key would double the data for nothing, since most have a row in few of the hours.
-    The rows are read three times, so they are computed first; give only the columns needed.
+    An hour that is hot by itself, as in a storm, is cut into seconds. The rows are read several
+    times, so they are computed first; give only the columns needed.
     """
-    computed = materialize(rows)
+    computed, hour = materialize(rows), slot(order[0], HOUR)
     hot = find_hot_keys(computed, keys)
-    return running(computed, keys, order, slot(order[0], HOUR), hot, **measures)
+    in_storm = find_hot_keys(computed.where(hot), [*keys, hour])
+    block = f"IF({in_storm}, {whole_seconds(order[0])}, {hour} * {HOUR})"
+    return running(computed, keys, order, block, hot, **measures)
 
 
 def as_of(

@@ -1,5 +1,9 @@
 """Working space on the cluster's shared storage."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultdesk.sources.files import Folder
@@ -18,7 +22,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor, and unlike an RDD checkpoint it lets later steps prune columns
     and plan joins from its true size.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    return _written_copy(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def passing_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of a loop, whose copies are removed when the block ends.
+
+    They lie in a fresh folder of their own. Whatever is to outlast the block must be given to
+    ``materialize`` itself inside it.
+    """
+    root, steps = Folder(spark, _shared_root(spark)), count()
+    with root.draft() as own:
+        yield lambda rows: _written_copy(rows, f"{root.path}/{own}/step-{next(steps)}")
+
+
+def _written_copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,14 +3,17 @@
 import math
 import re
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from faultdesk.functions.network import ELEMENT
+from faultdesk.operators import keyed
+from faultdesk.operators.alarms import same_drop_matches
 from faultdesk.operators.components import connected_components
 from faultdesk.operators.history import SIGNALS
-from faultdesk.operators.keyed import attach, attach_salted, find_hot_keys, top_per_group
+from faultdesk.operators.keyed import attach, attach_salted, find_hot_keys, pair_up, top_per_group
 from faultdesk.operators.neighbours import nearest_neighbours
 from faultdesk.operators.ordered import (
     earlier,
@@ -23,6 +26,7 @@ from faultdesk.operators.ordered import (
 from faultdesk.queries import dashboard, operations
 from faultdesk.queries.crosscheck import statement
 from faultdesk.queries.workspace import gold_rows
+from faultdesk.sources import scratch
 from faultdesk.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from tests.builders import frame, values
 from tests.compare import assert_same_frames, assert_same_rows, run_sql
@@ -75,6 +79,54 @@ def test_salting_splits_copies_that_are_too_few_bytes_for_spark_to_notice(spark,
         assert_same_frames(joined, copies.join(copies.groupBy("key").count(), "key"))
 
 
+def test_salting_splits_a_hot_key_that_comes_from_one_partition(spark, skewed):
+    gathered = skewed.coalesce(1)
+    with session_settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = attach_salted(gathered, skewed.groupBy("key").count(), ["key"], spread_by=["id"])
+        assert largest_task_share(joined) < 0.15
+        assert joined.where("key = 'hot' AND count = 20000").count() == 20_000
+
+
+@pytest.mark.parametrize("hot_pairs", [1, 2000, 10**6])
+def test_pairing_on_a_grid_equals_a_plain_join(spark, hot_pairs):
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id % 11 END AS key"
+    left = spark.range(120).selectExpr(key, "id % 50 AS a")
+    right = spark.range(90).selectExpr(key, "id % 40 AS b")
+    with patch.object(keyed, "HOT_KEY_PAIRS", hot_pairs):
+        assert_same_frames(pair_up(left, right, ["key"]), attach(left, right, ["key"], "inner"))
+
+
+def test_the_matches_of_a_flapping_element_are_spread_over_tasks(spark):
+    flapping = spark.range(0, 150, numPartitions=1).selectExpr(
+        *(f"'one' AS {name}" for name in ELEMENT),
+        "id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-10-01') AS time",
+    )
+    drops = flapping.toDF(*ELEMENT, "ticket", "hora_caida")
+    alarms = flapping.toDF(*ELEMENT, "alarma_id", "inicio")
+    for threshold in ("-1", "10MB"):
+        settings = {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.autoBroadcastJoinThreshold": threshold,
+        }
+        with session_settings(spark, settings), patch.object(keyed, "HOT_KEY_PAIRS", 10_000):
+            matches = same_drop_matches(drops, alarms)
+            assert largest_task_share(matches) < 0.15
+            assert matches.count() == matches.distinct().count() == 150 * 150
+
+
+def test_a_storm_hour_is_spread_over_tasks(spark, skewed):
+    in_storm = "timestampadd(MILLISECOND, 50 * id, TIMESTAMP_NTZ '2025-10-02')"
+    storm = skewed.withColumn("time", F.expr(f"IF(id > 3000, {in_storm}, time)"))
+    over = "OVER (PARTITION BY key ORDER BY time, id)"
+    expected = storm.selectExpr("*", f"count(*) {over} AS n", f"lead(time) {over} AS next")
+    with session_settings(spark, NO_COALESCING):
+        measures = {"n": so_far("sum", "1"), "next": later("min", "time")}
+        scanned = running_in_time(storm, ["key"], ["time", "id"], **measures)
+        assert largest_task_share(scanned) < 0.15
+        assert sorted(scanned.collect()) == sorted(expected.collect())
+
+
 def test_a_hot_keys_timeline_is_spread_over_tasks(spark, skewed):
     found_hot = skewed.where(find_hot_keys(skewed, ["key"])).groupBy("key").count()
     assert values(found_hot, "key", "count") == {"hot": 20_000}
@@ -133,6 +185,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert len({row.component for row in found}) == len(groups)
 
 
+def test_components_leave_only_their_result_in_the_shared_folder(spark, tmp_path):
+    (tmp_path / "not-ours").mkdir()
+    with patch.object(scratch, "_shared_root", return_value=str(tmp_path)):
+        labels = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert labels.groupBy("component").count().first()["count"] == 41
+    assert len(list(tmp_path.iterdir())) == 2 and (tmp_path / "not-ours").is_dir()
+
+
 @pytest.mark.parametrize(("size", "cell_size"), [(3, 64), (600, 4), (600, 64)])
 def test_nearest_neighbours_are_exact(spark, size, cell_size):
     draw = Random(size)
