@@ -188,6 +188,17 @@ def test_database_slices_are_balanced_also_over_times_as_text(spark):
     assert max(row["count"] for row in slices) <= 25
 
 
+@pytest.mark.parametrize("dated", [0, 20])
+def test_many_rows_without_a_time_are_divided_among_connections(spark, dated):
+    rows = [{"ticket": f"T{n}", "hora_caida": at(n) if n < dated else None} for n in range(80)]
+    rows += [{"ticket": None}, {"ticket": "no digit"}]
+    source = frame(spark, rows, {"ticket": "string", "hora_caida": "timestamp_ntz"})
+    read = in_database(source).read(spark)
+    slices = read.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    assert_same_frames(read.toDF(*source.columns), source)
+    assert max(row["count"] for row in slices) <= 26
+
+
 def test_the_database_login_comes_from_the_environment(spark, monkeypatch):
     database = in_database(frame(spark, [ticket()]))
     # A made-up login. Derby accepts anyone, and looks for the table in that user's own schema.
