@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faultdesk import schema
 from faultdesk.schema import Schema, ddl
 
+MAX_FILE_AGE_SETTING = "spark.faultdesk.stream.maxFileAge"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -52,14 +54,19 @@ CHAT_GROUPS = Feed("chat_groups", schema.CHAT_GROUP)
 def stream_parquet(
     spark: SparkSession, path: str, columns: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Each Parquet file below ``path`` once, however old its modification time is on arrival."""
+    """Each Parquet file below ``path`` once, as it arrives."""
     reader = spark.readStream.schema(ddl(columns))
-    return reader.options(**arrival_options(files_per_batch)).parquet(path)
+    return reader.options(**arrival_options(spark, files_per_batch)).parquet(path)
+
 
+def arrival_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, str]:
+    """Options of a file stream.
 
-def arrival_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options of a file stream. By default Spark skips files a week older than the newest."""
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    Spark forgets the names of files that are some age older than the newest, and skips any that
+    arrive that old. To lose no file, none is too old unless ``MAX_FILE_AGE_SETTING`` gives an age.
+    """
+    age = spark.conf.get(MAX_FILE_AGE_SETTING, "36500d")
+    options = {"recursiveFileLookup": "true", "maxFileAge": age}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return options

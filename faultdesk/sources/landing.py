@@ -70,7 +70,8 @@ def stream_landing_csv(
 ) -> DataFrame:
     """``read_landing_csv`` for the files as they arrive."""
     reader = spark.readStream.schema(_by_position(fields))
-    return _by_header(reader.options(**_READING, **arrival_options(files_per_batch)).csv(folder))
+    options = {**_READING, **arrival_options(spark, files_per_batch)}
+    return _by_header(reader.options(**options).csv(folder))
 
 
 def _by_position(fields: int) -> str:

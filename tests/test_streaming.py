@@ -1,5 +1,7 @@
 """Streams that get their files out of order and are stopped in the middle of a batch."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from faultdesk.operators.keyed import narrowed_to
 from faultdesk.operators.layers import to_bronze
 from faultdesk.plans.alerting import audit_log
 from faultdesk.queries.crosscheck import statement
-from faultdesk.sources.feeds import ALARMS, CHANGES, EXPORT, READINGS, TICKETS
+from faultdesk.sources.feeds import ALARMS, CHANGES, EXPORT, MAX_FILE_AGE_SETTING, READINGS, TICKETS
 from faultdesk.sources.landing import stream_landing_csv, write_landing_csv
 from faultdesk.sources.tables import Log, PartitionedTable
 from faultdesk.streaming import ingest, monitoring, tickets
@@ -117,6 +119,20 @@ def test_each_landing_file_is_taken_once_despite_replays(spark, lake, data_dir,
     assert_matches_sql(lake.silver, "stream_landing_to_silver", data_dir)
 
 
+@pytest.mark.parametrize(
+    ("settings", "sectors"), [({}, {"new", "old"}), ({MAX_FILE_AGE_SETTING: "30d"}, {"new"})]
+)
+def test_a_year_old_file_is_taken_unless_an_age_is_set(spark, lake, data_dir, settings, sectors):
+    for sector, days in (("new", 0), ("old", 365)):
+        modified = time.time() - days * 24 * 3600
+        os.utime(deliver(data_dir, TICKETS, [ticket(cable_padre=sector)]), (modified, modified))
+        with session_settings(spark, settings):
+            arriving = TICKETS.stream(spark, data_dir)
+        tickets.stream_sector_statistics(lake, arriving).awaitTermination()
+    stored = tickets.sector_statistics_table(lake).read().collect()
+    assert {row.cable_padre for row in stored} == sectors
+
+
 def test_a_stream_refuses_a_table_that_a_batch_job_loaded(spark, lake, tmp_path):
     lake.bronze.replace(frame(spark, [ticket()]))
     with pytest.raises(ValueError, match="loaded by a batch job"):
