@@ -4,8 +4,10 @@ import math
 import statistics
 from bisect import bisect_left, bisect_right
 from random import Random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from faultdesk.operators import kpis, profiling
 from faultdesk.operators.correlation import correlation_matrix
@@ -19,6 +21,7 @@ from faultdesk.schema import NUMBERS
 from faultdesk.sources.scratch import materialize
 from tests.builders import frame, gold_of, ticket, values
 from tests.compare import assert_same_frames, run_sql
+from tests.overrides import session_settings
 
 
 def assert_near_quantile(value, ordered, share):
@@ -146,6 +149,20 @@ def test_the_dashboard_replaces_its_fourteen_tables(spark, lake):
         assert_same_frames(stored, kpi(lake.gold.read()))
 
 
+def test_the_dashboard_scans_gold_at_most_four_times(spark, lake):
+    lake.gold.replace(gold_of(spark, [ticket()]))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    whole_paths = session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    with whole_paths, patch.object(DataFrameWriter, "parquet", recording):
+        refresh_dashboard(lake)
+    assert 0 < sum(plan.count(f"{lake.gold.path}]") for plan in plans) <= 4
+
+
 def test_the_descriptive_report_stores_its_tables_and_measures_the_rules(spark, lake):
     rows = [ticket(str(n), falla_simultanea_nodo_arpon=True) for n in range(4)]
     wrong = gold_of(spark, rows[:1]).replace("TECNICO_URGENTE", "DESPACHAR_CUADRILLA")
