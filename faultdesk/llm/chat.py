@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultdesk.llm.arrays import let, running_sum, tabulate
+from faultdesk.operators.keyed import attach_salted
+from faultdesk.operators.ordered import number_rows
+from faultdesk.sources.scratch import materialize
+
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -100,27 +105,51 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one training text each.
 
-    The result has ``conv_id``, ``part``, ``formatted``, ``n_messages`` and ``loss_spans``. Adjacent
-    turns of one role are merged into a message. The spans (``start`` and exclusive ``end``, in code
-    points) cover the texts of the trained roles and nothing else.
+    The result has ``conv_id``, ``part``, ``n_parts``, ``formatted``, ``n_messages`` and
+    ``loss_spans``. Adjacent turns of one role are merged into a message. The spans (``start`` and
+    exclusive ``end``, in code points) cover the texts of the trained roles and nothing else.
 
-    A conversation is a single part 0 unless its turn numbers reach ``turns_per_part``. A longer one
-    continues in further rows, which different tasks format, so no task gathers a runaway
-    conversation and no turn is lost.
+    A conversation of up to ``turns_per_part`` turns is a single part 0, however they are numbered.
+    A longer one, even if all its rows are copies of one, continues in further rows of that many
+    turns, which different tasks format. So no task gathers a runaway conversation, and no turn is
+    lost.
 
-    A null role or text is empty, and long texts are kept whole. Turns without a number come last in
-    part 0, and turns with one number are ordered by role and text; repeated rows are repeated
-    turns. Rows without ``conv_id`` are one conversation. Other columns are not read, and an empty
-    table gives an empty one.
+    A null role or text is empty, and long texts are kept whole. Turns without a number come last,
+    and turns with one number are ordered by role and text; repeated rows are repeated turns. Rows
+    without ``conv_id`` are one conversation. Other columns are not read, and an empty table gives
+    an empty one.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    part = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(0)).alias("part")
-    ordered = F.sort_array(F.collect_list(turn))
-    gathered = turns.groupBy("conv_id", part).agg(ordered.alias("turns"))
+    texts = (F.coalesce(F.col(own).cast("string"), F.lit("")) for own in ("role", "text"))
+    rows = turns.select("conv_id", F.isnull("turn"), "turn", *texts).toDF("conv_id", *_TURN_ORDER)
+    keys = ["conv_id", "part", "n_parts"]
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    gathered = _in_parts(rows, turns_per_part).groupBy(*keys).agg(ordered.alias("turns"))
     messages = _merge_turns(F.col("turns"), template, trained_roles)
     rendered = let(messages, lambda merged: _render(merged, template))
-    return gathered.select("conv_id", "part", F.inline(F.array(rendered)))
+    once = F.explode(F.array(rendered)).alias("rendered")
+    return gathered.select(*keys, once).select(*keys, "rendered.*")
+
+
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part`` and its conversation's ``n_parts``.
+
+    Turns are counted from their ids alone. Only the conversations with too many are sorted across
+    the cluster, to be cut by position.
+    """
+    key = ["conv_id"]
+    too_long = materialize(rows.groupBy(key).count().where(F.col("count") > size).select(key))
+    uncut = rows.selectExpr("*", "0L AS part", "1L AS n_parts")
+    if too_long.isEmpty():
+        return uncut
+    to_cut = attach_salted(rows, too_long, key, "left_semi")
+    numbered = number_rows(to_cut, [*key, *_TURN_ORDER], "serial")
+    extents = numbered.groupBy(key).agg(
+        F.min("serial").alias("opening"), F.ceil(F.count("*") / size).alias("n_parts")
+    )
+    cut = attach_salted(numbered, materialize(extents), key).selectExpr(
+        *rows.columns, f"(serial - opening) DIV {size} AS part", "n_parts"
+    )
+    return attach_salted(uncut, too_long, key, "left_anti").unionByName(cut)
 
 
 def _merge_turns(turns: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:

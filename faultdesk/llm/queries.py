@@ -4,9 +4,13 @@ Every query takes the session and the folder that holds ``documents``, ``labels`
 ``conversations`` as Parquet. Tokenizer files come from the folder named by ``TOKENIZER_DIR``.
 """
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
 from importlib.resources import files
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,29 +147,63 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format the conversations, and digest the turns and the trained text as read back."""
+    """Format the conversations, and digest the turns and the trained text as read back.
+
+    A conversation of one part is digested where it was formatted. A digest cannot be put together
+    from those of parts, so the parts of a longer one stream past it in order.
+    """
     template = ChatTemplate()
     formatted = F.col("formatted")
-    parts = format_conversations(turns, template).select(
+    read_back = format_conversations(turns, template).withColumns(
+        {
+            "turns": template.read_turns(formatted),
+            "trained": F.concat_ws("", template.read_spans(formatted, F.col("loss_spans"))),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = read_back.select(
         "conv_id",
         "part",
-        F.length(formatted).alias("formatted_chars"),
-        template.read_turns(formatted).alias("turns"),
-        F.concat_ws("", template.read_spans(formatted, F.col("loss_spans"))).alias("trained"),
+        "n_parts",
+        "trained",
+        F.concat_ws("", lines).alias("transcript"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
-
-    def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.concat_ws("", in_order.text), 256)
-
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.concat_ws("", lines)).alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        digest(F.col("trained")).alias("loss_sha256"),
-        F.sum("formatted_chars").alias("formatted_chars"),
+    whole = parts.where("n_parts = 1").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
+    continued = parts.where("n_parts > 1").repartition("conv_id")
+    in_order = continued.sortWithinPartitions("conv_id", "part")
+    return whole.union(in_order.mapInArrow(_digest_parts, whole.schema))
+
+
+def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
+    for conv_id, parts in groupby(rows, key=lambda row: row["conv_id"]):
+        digests = {"transcript": hashlib.sha256(), "trained": hashlib.sha256()}
+        totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+        for part in parts:
+            for name, digest in digests.items():
+                digest.update(part[name][0].as_buffer())
+            for name in totals:
+                totals[name] += part[name][0].as_py()
+        yield pa.record_batch(
+            {
+                "conv_id": conv_id,
+                "n_turns": [totals["n_turns"]],
+                "turns_sha256": [digests["transcript"].hexdigest()],
+                "loss_chars": [totals["loss_chars"]],
+                "loss_sha256": [digests["trained"].hexdigest()],
+                "formatted_chars": [totals["formatted_chars"]],
+            }
+        )
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

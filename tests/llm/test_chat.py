@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultdesk.llm.chat import ChatTemplate, format_conversations
 from faultdesk.llm.queries import chat_round_trip
-from tests.llm.corpus import runs_python
+from tests.llm.corpus import plan, runs_python
 
 # Every conversation in this file is made up for the tests.
 
@@ -122,5 +122,35 @@ def test_a_long_conversation_continues_in_further_parts(spark):
     assert [(row.part, len(row.loss_spans)) for row in parts] == [(0, 2), (1, 2), (2, 1)]
 
 
+def test_a_short_conversation_is_one_part_however_its_turns_are_numbered(spark):
+    numbers = [-(2**62), -5000, 0, 1_700_000_000_000, 2**62, None]
+    turns = table(spark, [(1, turn, "assistant", str(n)) for n, turn in enumerate(numbers)][::-1])
+    (row,) = format_conversations(turns).collect()
+    assert (row.part, row.n_parts) == (0, 1)
+    assert "".join(row.formatted[start:end] for start, end in row.loss_spans) == "012345"
+
+
+def test_copies_and_turns_without_a_number_are_cut_into_bounded_parts(spark):
+    in_order = {
+        1: [(0, "assistant", "again")] * 2500,
+        2: [(None, "assistant", f"{n:04}") for n in range(2048)],
+        3: [(7, "assistant", "just fits")] * 1024,
+        None: [*((n, "assistant", str(n)) for n in range(1024)), (None, "assistant", "last")],
+    }
+    turns = table(spark, [(key, *turn) for key, own in in_order.items() for turn in own[::-1]])
+    parts = format_conversations(turns).select("conv_id", "part", "n_parts", F.size("loss_spans"))
+    assert set(parts.collect()) == {
+        *[(1, 0, 3, 1024), (1, 1, 3, 1024), (1, 2, 3, 452), (2, 0, 2, 1024), (2, 1, 2, 1024)],
+        *[(3, 0, 1, 1024), (None, 0, 2, 1024), (None, 1, 2, 1)],
+    }
+    digests = dict(chat_round_trip(turns).select("conv_id", "loss_sha256").collect())
+    assert digests == {key: sha256("".join(t[2] for t in own)) for key, own in in_order.items()}
+
+
+def test_ordinary_conversations_are_shuffled_once_also_when_digested(spark):
+    turns = spark.range(100).selectExpr("id % 7 conv_id", "id turn", "'user' role", "'Hi' text")
+    assert plan(chat_round_trip(turns)).count("Exchange") == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_round_trip(table(spark, [])).collect() == []
