@@ -7,6 +7,7 @@ was learned over to other forms of the word.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +27,10 @@ _MARKER_SHARE = 1e-3
 _MARKER_COUNTS = (9.0, 1.0)
 _NEUTRAL_WEIGHT = 50.0
 
+# Each half of a term's hash picks a cell of the count table, which tasks fill in this many blocks.
+_HALVES = (0, 32)
+_BLOCKS = 64
+
 # Training texts count as copies if they agree in any of these many pairs of min-hashes.
 _COPY_BANDS = 6
 _COPY_SHINGLE = 5
@@ -33,34 +38,53 @@ _COPY_SHINGLE = 5
 
 @dataclass(frozen=True)
 class TermCounts:
-    """In how many toxic and how many clean documents each term (a word or a stem) occurs."""
+    """In how many toxic and how many clean documents each term (a word or a stem) occurs.
+
+    The table has one size for any vocabulary, and yet leaves no term out. A term has two cells, a
+    cell holds the highest counts among the terms that share it, and the lower of the two is read.
+    So a count is never too low, and too high only if both cells are shared with commoner terms.
+    """
 
-    terms: pd.Index
-    documents: np.ndarray
+    table: np.ndarray
     class_sizes: np.ndarray
 
     @classmethod
-    def gather(cls, sample: DataFrame, splitter: WordSplitter, max_terms: int) -> "TermCounts":
-        """Count over rows of ``text`` and ``label``. The model keeps ``max_terms`` terms: those in
-        the most toxic documents, and then the commonest.
-        """
+    def gather(cls, sample: DataFrame, splitter: WordSplitter, table_bits: int) -> "TermCounts":
+        """Count over rows of ``text`` and ``label``, into a table of ``2 ** table_bits`` cells."""
         distinct_terms = batch_function(partial(_distinct_terms, splitter), "array<long>")
         by_class = [
             F.count_if(F.col("label") == 1).alias("toxic"),
             F.count_if(F.col("label") == 0).alias("clean"),
         ]
-        table = (
+        sizes = np.array(sample.agg(*by_class).first())
+        table = np.zeros((1 << table_bits, 2), np.min_scalar_type(sizes.max()))
+        cells = [F.shiftright("term", half).bitwiseAND(len(table) - 1) for half in _HALVES]
+        shape, count_type = table[::_BLOCKS].shape, table.dtype
+
+        def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = np.zeros(shape, count_type)
+            for batch in batches:
+                counts = np.column_stack([batch["toxic"], batch["clean"]]).astype(count_type)
+                np.maximum.at(block, batch["cell"].to_numpy() // _BLOCKS, counts)
+            yield pa.record_batch({"number": [key[0].as_py()], "block": [block.tobytes()]})
+
+        blocks = (
             sample.select("label", F.explode(distinct_terms("text")).alias("term"))
             .groupBy("term")
             .agg(*by_class)
-            .orderBy(F.desc("toxic"), F.desc("clean"), "term")
-            .limit(max_terms)
+            .select(F.explode(F.array(*cells)).alias("cell"), "toxic", "clean")
+            .groupBy(F.col("cell") % _BLOCKS)
+            .applyInArrow(fill, "number long, block binary")
             .toArrow()
         )
-        # The extra row of zeros is where the index's answer for an unknown term, -1, points.
-        documents = np.vstack([np.column_stack([table["toxic"], table["clean"]]), [0, 0]])
-        sizes = np.array(sample.agg(*by_class).first())
-        return cls(pd.Index(table["term"].to_numpy()), documents.astype(np.int32), sizes)
+        for number, block in zip(*blocks.to_pydict().values()):
+            table[number::_BLOCKS] = np.frombuffer(block, count_type).reshape(shape)
+        return cls(table, sizes)
+
+    def documents(self, terms: np.ndarray) -> np.ndarray:
+        """For each term's hash, a row of its toxic and its clean documents."""
+        held = (self.table[(terms >> half) & (len(self.table) - 1)] for half in _HALVES)
+        return np.minimum(*held).astype(np.int64)
 
     def log_odds(self, words: Words, own_label: int | None = None) -> np.ndarray:
         """By how much each word raises the log-odds of its document being toxic.
@@ -75,8 +99,8 @@ class TermCounts:
         examples[repeats] = np.arange(len(repeats))
 
         is_marker = np.zeros(len(vocabulary))
-        for terms in _terms(words):
-            counts = np.maximum(self.documents[self.terms.get_indexer(terms[examples])] - own, 0)
+        for terms in terms_of(words, examples):
+            counts = np.maximum(self.documents(terms) - own, 0)
             prior = np.clip(is_marker, _MARKER_SHARE, 1 - _MARKER_SHARE)
             evidence = _log_likelihood(counts, _MARKER_COUNTS) - _log_likelihood(counts, neutral)
             is_marker = np.exp(-np.logaddexp(0, -evidence - np.log(prior / (1 - prior))))
@@ -100,15 +124,15 @@ def without_copies(sample: DataFrame, splitter: WordSplitter) -> DataFrame:
     return sample.join(F.broadcast(originals.select("doc_id")), "doc_id")
 
 
-def _terms(words: Words) -> list[np.ndarray]:
-    """Each word's terms, from the shortest stem to the word itself."""
-    levels = [*words.stems, words.hashes]
-    return [(hashes + np.uint64(level)).view(np.int64) for level, hashes in enumerate(levels)]
+def terms_of(words: Words, places: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+    """The hashed terms of the words at those places, from the shortest stem to the word itself."""
+    levels = enumerate([*words.stems, words.hashes])
+    return [scramble(hashes[places] + np.uint64(level)).view(np.int64) for level, hashes in levels]
 
 
 def _distinct_terms(splitter: WordSplitter, texts: pa.Array) -> pa.Array:
     words = splitter.split(texts.to_pylist(), STEM_LENGTHS)
-    per_text = np.split(np.column_stack(_terms(words)), words.offsets[1:-1])
+    per_text = np.split(np.column_stack(terms_of(words)), words.offsets[1:-1])
     distinct = [pd.unique(terms.ravel()) for terms in per_text]
     return list_array(np.concatenate(distinct), [len(terms) for terms in distinct])
 

@@ -80,17 +80,18 @@ class ToxicityModel:
         labels: DataFrame,
         column: str = "toxic",
         max_rows: int = 30_000,
-        max_terms: int = 300_000,
+        table_bits: int = 22,
     ) -> "ToxicityModel":
         """Learn from the texts of at most ``max_rows`` labelled documents; see ``labelled_sample``.
 
-        The calibration scans each of them with its own counts left out, as if it were new. Without
-        toxic examples the model finds nothing toxic.
+        All their terms are counted, in a table of ``2 ** table_bits`` cells (16 MB by default). The
+        calibration scans each text with its own counts left out, as if it were new. Without toxic
+        examples the model finds nothing toxic.
         """
         splitter = WordSplitter()
         sample = materialize(labelled_sample(docs, labels, column, max_rows))
         sample = materialize(without_copies(sample, splitter))
-        scanner = PassageScanner(splitter, TermCounts.gather(sample, splitter, max_terms))
+        scanner = PassageScanner(splitter, TermCounts.gather(sample, splitter, table_bits))
         clean, toxic = (
             sample.where(F.col("label") == label).select("label", scanner.scan(label).alias("scan"))
             for label in (0, 1)

@@ -1,13 +1,16 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from faultdesk.llm import queries
 from faultdesk.llm.segments import ExtremeValues, maximal_segments
+from faultdesk.llm.toxic_terms import STEM_LENGTHS, TermCounts, terms_of
 from faultdesk.llm.toxicity import ToxicityModel, score_toxicity
+from faultdesk.llm.words import WordSplitter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan, prose, words
 
 # Made-up words that stand for insults in these tests.
@@ -64,6 +67,21 @@ def test_extreme_values_predict_how_often_chance_reaches_a_higher_score():
     assert (totals > 6).sum() == pytest.approx(expected, rel=0.25)
 
 
+@pytest.mark.parametrize(("table_bits", "exact_share"), [(22, 1.0), (14, 0.85), (4, 0.0)])
+def test_no_word_is_left_out_of_the_counts_however_small_the_table(spark, table_bits, exact_share):
+    texts, splitter = [words(n, 100) for n in range(300)], WordSplitter()
+    rows = [(" ".join(own), int(n < 40)) for n, own in enumerate(texts)]
+    sample = spark.createDataFrame(rows, "text string, label int").coalesce(2)
+    holders = Counter((word, n < 40) for n, own in enumerate(texts) for word in set(own))
+    vocabulary = sorted({word for word, _ in holders})
+    expected = np.array([(holders[word, True], holders[word, False]) for word in vocabulary])
+
+    *_, terms = terms_of(splitter.split(vocabulary, STEM_LENGTHS))
+    found = TermCounts.gather(sample, splitter, table_bits).documents(terms)
+    assert (found >= expected).all()
+    assert (found == expected).all(axis=1).mean() >= exact_share
+
+
 def test_every_passage_of_a_long_text_is_found_and_located(spark, model):
     first, second = "Zorchwit, YUXXLE quazzhead", "yuxxle yuxxle zorchface"
     filler = " ".join(f"word{n % 5000}" for n in range(150_000))
