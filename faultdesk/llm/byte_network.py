@@ -118,7 +118,7 @@ def train(
     mean, square = dict.fromkeys(network.weights, 0.0), dict.fromkeys(network.weights, 0.0)
     for step in range(1, steps + 1) if classes else ():
         drawn = np.concatenate([random.choice(members, texts_per_class) for members in classes])
-        batch = [random.permutation(texts[number])[:chunks_per_text] for number in drawn]
+        batch = [texts[n][random.permutation(len(texts[n]))[:chunks_per_text]] for n in drawn]
         rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in network.gradients(batch, labels[drawn]).items():
             mean[name] = 0.9 * mean[name] + 0.1 * gradient

@@ -1,10 +1,11 @@
 """Drawing the bounded sample of labelled documents that a classifier is fitted on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultdesk.llm.frames import whole_text
 from faultdesk.operators.keyed import first_per_group
+from faultdesk.sources.scratch import materialize
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -27,3 +28,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     return first_per_group(texts, ["doc_id"], "xxhash64(text)")
+
+
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Whole rows of a ``labelled_sample`` whose texts take at most ``max_bytes`` together.
+
+    If not all fit, a row's chance falls with its length, so that no giant crowds out the others.
+    """
+    sample = materialize(sample)
+    sizes = sample.select("doc_id", F.octet_length("text").alias("size"))
+    lot = F.pmod(F.xxhash64("doc_id", "size"), 1 << 20) + 1
+    total = F.sum("size").over(Window.orderBy(F.col("size") * lot, "doc_id"))
+    drawn = sizes.select("doc_id", total.alias("total")).where(F.col("total") <= max_bytes)
+    return sample.join(F.broadcast(drawn), "doc_id", "left_semi")

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from faultdesk.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_into_chunks, train
+from faultdesk.llm.byte_network import ByteNetwork, cut_into_chunks, train
 from faultdesk.llm.frames import batch_function, whole_text
-from faultdesk.llm.labelled import labelled_sample
+from faultdesk.llm.labelled import labelled_sample, within_bytes
 
 
 def fit_quality_network(
@@ -16,23 +16,18 @@ def fit_quality_network(
     labels: DataFrame,
     column: str = "quality",
     max_rows: int = 10_000,
-    chunks_per_row: int = 16,
+    max_bytes: int = 40_000_000,
 ) -> ByteNetwork:
     """Learn from the texts of at most ``max_rows`` labelled documents; see ``labelled_sample``.
 
-    A long text is represented by ``chunks_per_row`` chunks, spread evenly from its start to its
-    end. The two bounds fix the size of the training set, 40 MB by default, which is fitted in one
-    process. Both classes weigh the same. Without labelled rows, every text will score one half.
+    Texts are taken whole, and fewer of them if they would exceed ``max_bytes``. The two bounds fix
+    the size of the training set, which is fitted in one process. Both classes weigh the same.
+    Without labelled rows, every text will score one half.
     """
-    spread = batch_function(partial(_spread_chunks, chunks_per_row), "binary")
-    sample = labelled_sample(docs, labels, column, max_rows)
-    table = sample.select("label", spread("text").alias("chunks")).toArrow()
-    table = table.sort_by([("label", "ascending"), ("chunks", "ascending")])
-    texts = [
-        np.frombuffer(chunks, np.uint8).reshape(-1, CHUNK_BYTES)
-        for chunks in table["chunks"].to_pylist()
-    ]
-    return train(texts, table["label"].to_numpy())
+    sample = within_bytes(labelled_sample(docs, labels, column, max_rows), max_bytes)
+    table = sample.select("label", "text").toArrow()
+    table = table.sort_by([("label", "ascending"), ("text", "ascending")])
+    return train(_chunks(table["text"]), table["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -51,14 +46,6 @@ def _chunks(texts: pa.Array) -> list[np.ndarray]:
     return [cut_into_chunks(text) for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def _spread_chunks(count: int, texts: pa.Array) -> pa.Array:
-    chosen = (
-        chunks[np.linspace(0, len(chunks) - 1, min(count, len(chunks)), dtype=int)].tobytes()
-        for chunks in _chunks(texts)
-    )
-    return pa.array(chosen, pa.binary())
-
-
 def _score(network: ByteNetwork, texts: pa.Array) -> pa.Array:
     # The last digits depend on which other texts share the matrix products.
     return pa.array(network.probabilities(_chunks(texts)).round(9))

@@ -5,7 +5,7 @@ import pytest
 
 from faultdesk.llm import queries
 from faultdesk.llm.byte_network import CHUNK_BYTES, CHUNK_OVERLAP, ByteNetwork, cut_into_chunks
-from faultdesk.llm.labelled import labelled_sample
+from faultdesk.llm.labelled import labelled_sample, within_bytes
 from faultdesk.llm.quality_classifier import fit_quality_network, score_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan, prose, words
 
@@ -88,3 +88,10 @@ def test_the_sample_has_one_row_per_usable_label_and_keeps_its_bound(spark):
     )
     assert by_id(labelled_sample(docs, truth, "quality", 10)) == [(1, "a", 1), (2, "", 0)]
     assert labelled_sample(docs, truth, "quality", 1).count() == 1
+
+
+def test_the_bound_on_bytes_leaves_out_rows_and_never_cuts_a_text(spark):
+    texts = ["é" * 50] * 40 + ["giant " * 480]
+    sample = documents(spark, texts)
+    assert by_id(within_bytes(sample, 10_000), "text") == texts
+    assert by_id(within_bytes(sample, 3000), "text") == texts[:30]
