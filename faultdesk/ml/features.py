@@ -78,8 +78,8 @@ class Encoding:
         return cls(**json.loads(figures), vocabulary=vocabulary)
 
     def save(self, path: str) -> None:
-        """Write the vocabulary and all fitted figures to a folder, without loss."""
-        self.vocabulary.write.parquet(f"{path}/vocabulary", mode="overwrite")
+        """Write the vocabulary and all fitted figures to a new folder, without loss."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
         figures = {name: value for name, value in vars(self).items() if name != "vocabulary"}
         Folder(self.vocabulary.sparkSession, path).write_text("encoding.json", json.dumps(figures))
 

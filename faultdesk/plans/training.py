@@ -17,6 +17,7 @@ from faultdesk.ml.scoring import answer_requests, open_ticket_scores, ticket_sco
 from faultdesk.ml.split import TEST, TRAIN, stratified_split
 from faultdesk.plans.reporting import store_reports
 from faultdesk.session import side_by_side
+from faultdesk.sources.files import Folder
 from faultdesk.sources.lakehouse import Lakehouse
 from faultdesk.sources.scratch import materialize
 from faultdesk.sources.tables import Log
@@ -145,18 +146,23 @@ def record_pilot_metrics(lake: Lakehouse, scores: DataFrame, run_name: str) -> D
 
 def save_encoding(lake: Lakehouse, name: str, rows: DataFrame, inputs: Inputs) -> None:
     """Fit an encoding and keep it under a name, so that later batches are encoded alike."""
-    Encoding.fit(rows, inputs).save(_encoding_path(lake, name))
+    with _encodings(lake).replacing(_checked_name(name)) as path:
+        Encoding.fit(rows, inputs).save(path)
 
 
 def load_encoding(lake: Lakehouse, name: str) -> Encoding:
     """The encoding that was saved under that name."""
-    return Encoding.load(lake.spark, _encoding_path(lake, name))
+    return Encoding.load(lake.spark, f"{_encodings(lake).path}/{_checked_name(name)}")
 
 
-def _encoding_path(lake: Lakehouse, name: str) -> str:
+def _encodings(lake: Lakehouse) -> Folder:
+    return Folder(lake.spark, f"{lake.root}/models/encodings")
+
+
+def _checked_name(name: str) -> str:
     if not name.isidentifier():
         raise ValueError(f"{name!r} is no name for an encoding")
-    return f"{lake.root}/models/encodings/{name}"
+    return name
 
 
 def _split_examples(gold: DataFrame, recipe: Recipe) -> DataFrame:

@@ -5,12 +5,16 @@ They go through Hadoop's file system API, so a path may name any store that Spar
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from itertools import count
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Replaced entries are kept under this name, which Spark's readers skip.
+RETIRED = "_retired"
+
 
 class Folder:
     """A folder on shared storage."""
@@ -62,6 +66,20 @@ class Folder:
         if self.contains(target) or not self._files.rename(self._entry(name), self._entry(target)):
             raise OSError(f"Could not rename {name} to {target} in {self.path}")
 
+    def displace(self, name: str, target: str) -> None:
+        """Put one entry in the place of another, which is kept in ``_retired`` if it exists."""
+        if self.contains(target):
+            now = datetime.now(timezone.utc)
+            self.move(target, f"{RETIRED}/{now:%Y-%m-%d}/{target}-{now:%H%M%S%f}")
+        self.move(name, target)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A path to write to, which displaces the entry ``name`` only if the block succeeds."""
+        with self.draft() as draft:
+            yield f"{self.path}/{draft}"
+            self.displace(draft, name)
+
     @contextmanager
     def draft(self, keep: Callable[[str], bool] = lambda _: False) -> Iterator[str]:
         """A fresh, hidden name to write under. It is removed afterwards unless ``keep`` objects."""

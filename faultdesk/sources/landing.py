@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultdesk.schema import BRONZE, ddl
 from faultdesk.session import spread
 from faultdesk.sources.feeds import arrival_options
+from faultdesk.sources.files import Folder
 
 EXPORT_SUBFOLDER = "export"
 
@@ -30,7 +31,6 @@ _WRITING = {
     "quoteAll": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": str(ROWS_PER_FILE),
-    "partitionOverwriteMode": "static",
 }
 _READING = {
     **_DIALECT,
@@ -44,13 +44,14 @@ FIELDS = 64
 
 
 def write_landing_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
-    """Land the rows as CSV files, in place of the previous export.
+    """Land the rows as CSV files, in place of the previous export once all are written.
 
     The export has a subfolder of its own, so files that other systems have landed stay untouched.
     With ``split_by``, rows that differ in that column go to different files.
     """
     writer = rows.write.partitionBy(split_by) if split_by else spread(rows).write
-    writer.options(**_WRITING).csv(f"{folder}/{EXPORT_SUBFOLDER}", mode="overwrite")
+    with Folder(rows.sparkSession, folder).replacing(EXPORT_SUBFOLDER) as path:
+        writer.options(**_WRITING).csv(path)
 
 
 def read_landing_csv(spark: SparkSession, folder: str, fields: int = FIELDS) -> DataFrame:

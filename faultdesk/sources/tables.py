@@ -10,7 +10,6 @@ displaces is kept in the namespace's ``_retired`` folder, for the deployment to
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 from functools import cached_property
 from itertools import count, takewhile
 from typing import NamedTuple
@@ -32,8 +31,6 @@ _DEFINITION = "_table.json"
 _STALE_PARTITIONS = "_merge/stale"
 _JOURNAL = "_merge/pending"
 
-RETIRED = "_retired"
-
 
 class Namespace(NamedTuple):
     """A catalog schema and the folder that holds its tables."""
@@ -175,16 +172,9 @@ class Table:
         definition = _Definition(dict(columns), self.partition_column, location, source)
         self._parent.write_text(f"{draft}/{_DEFINITION}", json.dumps(definition._asdict()))
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._displace(draft, self.short_name)
+        self._parent.displace(draft, self.short_name)
         self._add_to_catalog(definition)
 
-    def _displace(self, draft: str, current: str) -> None:
-        """Put one folder of the namespace in the place of another, which is retired."""
-        if self._parent.contains(current):
-            now = datetime.now(timezone.utc)
-            self._parent.move(current, f"{RETIRED}/{now:%Y-%m-%d}/{current}-{now:%H%M%S%f}")
-        self._parent.move(draft, current)
-
     def _refuse_foreign_table(self) -> None:
         """A name may be taken over only from a table that this library has put in the catalog."""
         if self.spark.catalog.tableExists(self.name):
@@ -332,7 +322,8 @@ class PartitionedTable(Table):
     def _swap_in(self, draft: str) -> None:
         column = self.partition_column
         for number in Folder(self.spark, f"{self._parent.path}/{draft}").numbers(column):
-            self._displace(f"{draft}/{column}={number}", f"{self.short_name}/{column}={number}")
+            partition = f"{column}={number}"
+            self._parent.displace(f"{draft}/{partition}", f"{self.short_name}/{partition}")
         self.folder.write_text(_JOURNAL, "")
         self.register()
         self.spark.catalog.refreshTable(self.name)

@@ -15,9 +15,10 @@ from faultdesk.queries.crosscheck import statement
 from faultdesk.schema import BRONZE, GOLD, SILVER
 from faultdesk.sources.database import CREDENTIAL_VARIABLES, DatabaseTable
 from faultdesk.sources.feeds import TICKETS
+from faultdesk.sources.files import RETIRED
 from faultdesk.sources.lakehouse import TableNames
 from faultdesk.sources.landing import read_landing_csv, write_landing_csv
-from faultdesk.sources.tables import RETIRED, Table
+from faultdesk.sources.tables import Table
 from tests.builders import at, frame, ticket, values
 from tests.compare import assert_same_frames, run_sql
 from tests.overrides import stopped_at
