@@ -6,6 +6,8 @@ that they were given, extra ones unchanged. Null texts count as empty, repeated
 alike until the third stage keeps one of them, and no documents in means none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from faultdesk.llm.queries import BPE_FILE, read_table, tokenizer_path, toxicity
 from faultdesk.llm.simhash import drop_near_duplicates
 from faultdesk.llm.tokenizer_file import TokenizerFile
 from faultdesk.llm.toxicity import score_toxicity
+from faultdesk.session import session_builder
+from faultdesk.sources.files import Folder
 from faultdesk.sources.scratch import materialize
 
 
@@ -76,6 +80,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_stage(spark, docs, sf_dir)
 
 
+def store(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, int]:
+    """Apply the stages, keep each one's result in ``<folder>/<stage name>``, and count its rows.
+
+    A result appears only when it is complete, and one that is there is not computed again. So a
+    stopped application resumes at the stage that it was in, and new input needs a new folder.
+    """
+    results, docs, counts = Folder(spark, folder), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not results.contains(name):
+            with results.replacing(name) as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(f"{results.path}/{name}")
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """``store`` from the command line, printing how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for name, count in store(spark, options.data, options.out).items():
+        print(f"{name}: {count}")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and the text, beside the whole ``original`` row, safe from any result column."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -5,12 +7,15 @@ from faultdesk.llm import queries
 from tests.llm.corpus import by_id, documents, prose
 from tests.llm.test_toxicity import insulting
 
+CLEAN = [prose(n, 80) for n in range(2, 100)] + [prose(100, 5000)]
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
-    item = prose(-1, 30)
-    clean = [prose(n, 80) for n in range(2, 100)] + [prose(100, 5000)]
-    texts = [f"{text}\nAll rights reserved" for text in clean]
-    texts += [clean[0].upper(), f"{clean[-1]} end", f"{prose(101, 50)} {item}"]
+
+@pytest.fixture(scope="module")
+def corpus_dir(spark, tmp_path_factory):
+    """The clean texts under one footer, with two copies, a leak and twenty toxic texts."""
+    folder, item = tmp_path_factory.mktemp("corpus"), prose(-1, 30)
+    texts = [f"{text}\nAll rights reserved" for text in CLEAN]
+    texts += [CLEAN[0].upper(), f"{CLEAN[-1]} end", f"{prose(101, 50)} {item}"]
     toxic = [insulting(n + 0.5, 80) for n in range(20)]
     marks = list(enumerate([0] * len(texts) + [1] * 15))
     tables = {
@@ -19,15 +24,41 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         "benchmark": spark.createDataFrame([(0, item)], "item_id long, text string"),
     }
     for name, table in tables.items():
-        table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
 
-    rows = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
+    rows = by_id(corpus_pipeline.run(spark, corpus_dir))
     library = Tokenizer.from_file(queries.tokenizer_path(queries.BPE_FILE))
-    assert [row.doc_id for row in rows] == list(range(len(clean)))
-    assert [row.token_ids for row in rows] == [library.encode(text).ids for text in clean]
+    assert [row.doc_id for row in rows] == list(range(len(CLEAN)))
+    assert [row.token_ids for row in rows] == [library.encode(text).ids for text in CLEAN]
     assert all(row.decoded == library.decode(row.token_ids) for row in rows)
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_it_was_in(
+    spark, corpus_dir, tmp_path, monkeypatch, capsys
+):
+    def failing(spark, docs, _):
+        return docs.where("assert_true(doc_id != 50, 'stopped') IS NULL")
+
+    first, second, *later = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("line_dedup", failing), *later])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.store(spark, corpus_dir, str(tmp_path))
+    assert (tmp_path / "toxicity").exists() and not (tmp_path / "line_dedup").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("toxicity", failing), second, *later])
+    corpus_pipeline.main(["--data", corpus_dir, "--out", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [
+        "toxicity: 102",
+        "line_dedup: 102",
+        "simhash_near_dedup: 100",
+        "benchmark_decontamination: 99",
+        "bpe_encoding_and_decoding: 99",
+    ]
+
+
 def test_the_length_follows_a_text_that_lost_lines(spark):
     docs = documents(spark, [f"Menu\n{n}é" for n in range(10)]).selectExpr("*", "7L AS n_chars")
     cleaned = corpus_pipeline.remove_common_lines(spark, docs, "")
