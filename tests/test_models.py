@@ -131,6 +131,11 @@ class TestRegistry:
         size = gold.count()
         assert_same_rows(report.collect(), [("1", 1, 22, size, 0), ("ultima", 2, 20, size, 0)])
 
+    def test_full_size_forests_predict_as_before_when_reloaded(self, spark, sample_dir):
+        report = modelling.model_version_reload(spark, sample_dir)
+        size = gold_rows(spark, sample_dir).count()
+        assert_same_rows(report.collect(), [("1", 1, 22, size, 0), ("ultima", 2, 20, size, 0)])
+
 
 class TestFitting:
     def test_a_flood_of_copies_keeps_its_share_of_the_bounded_sample(self, spark):
