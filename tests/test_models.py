@@ -5,8 +5,10 @@ import math
 from collections import Counter
 from dataclasses import replace
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from faultdesk.functions.decision import ACTIONS, OUTCOMES, PROBABILITIES
 from faultdesk.ml import backtest
@@ -24,7 +26,7 @@ from faultdesk.sources.feeds import PILOT_SCORES, REQUESTS, TICKETS
 from faultdesk.sources.files import Folder
 from tests.builders import POWER_CUT, frame, gold_of, ticket, values
 from tests.compare import assert_same_frames, assert_same_rows, run_sql
-from tests.overrides import stopped_at
+from tests.overrides import session_settings, stopped_at
 
 SMALL_FOREST = replace(ACTION_RECIPE, trees=3, max_depth=3)
 LABEL = ACTION_RECIPE.label
@@ -183,6 +185,40 @@ class TestFitting:
         assert query(spark, empty_dir).collect() == []
 
 
+class TestScoring:
+    INPUTS = Inputs(("x", "y"), ("flag",), ("kind",))
+
+    @pytest.mark.parametrize("depth", [0, 1, 14])
+    def test_batches_get_exactly_the_probabilities_of_a_walk_per_row(self, spark, depth):
+        """Labels are noise, so deep trees have hundreds of leaves, many of them mixed."""
+        rows = spark.range(4001).selectExpr(
+            "id",
+            "double(nullif(id % 29, 7)) AS x",
+            "double(hash(id, 1)) AS y",
+            "nullif(id % 3, 2) = 1 AS flag",
+            "string(nullif(id % 5, 4)) AS kind",
+            f"array{tuple(ACTIONS)}[pmod(hash(id), 3)] AS {LABEL}",
+        )
+        recipe = replace(
+            SMALL_FOREST, inputs=self.INPUTS, max_depth=depth, features_per_split="all"
+        )
+        classifier = Classifier.fit(rows, recipe)
+        # Halves fall exactly on the thresholds between whole numbers.
+        odd = rows.selectExpr("-1 - id", "x + 0.5", "double('NaN')", "flag", "'unseen'", LABEL)
+        asked = rows.union(odd)
+        encoded = classifier.encoding.with_vector(asked, "v")
+        walked = classifier.forest.transform(encoded.withColumn("features", array_to_vector("v")))
+        expected = {n: tuple(p) for n, p in values(walked, "id", "probability").items()}
+
+        with (
+            patch.object(classifier.forest, "transform", side_effect=AssertionError("row by row")),
+            session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}),
+        ):
+            scored = classifier.score(asked).select("id", *PROBABILITIES).collect()
+            assert classifier.score(asked.where("y = 0.5")).collect() == []
+        assert sorted((row.id, row[1:]) for row in scored) == sorted(expected.items())
+
+
 class TestActionClassifier:
     """The full-size forest, trained once."""
 
