@@ -133,6 +133,26 @@ class TestRegistry:
         size = gold.count()
         assert_same_rows(report.collect(), [("1", 1, 22, size, 0), ("ultima", 2, 20, size, 0)])
 
+    def test_more_rows_are_compared_in_more_tasks_not_longer_ones(self, spark, lake):
+        size = 40 * spark.sparkContext.defaultParallelism
+        gold = gold_of(spark, [ticket(), ticket(**POWER_CUT)] * (size // 2))
+        score, largest_tasks = Classifier.score, []
+
+        def watched(*arguments, **options):
+            scored = score(*arguments, **options)
+            tasks = Counter(scored.selectExpr("spark_partition_id()").collect())
+            largest_tasks.append(max(tasks.values()))
+            return scored
+
+        with (
+            patch.object(training, "COMPARED_ROWS_PER_TASK", 10),
+            patch.object(Classifier, "score", watched),
+        ):
+            registry = training.action_models(lake)
+            report = training.verify_saved_versions(gold, registry, SMALL_FOREST)
+        assert len(largest_tasks) == 4 and max(largest_tasks) <= 20
+        assert_same_rows(report.collect(), [("1", 1, 22, size, 0), ("ultima", 2, 20, size, 0)])
+
     def test_full_size_forests_predict_as_before_when_reloaded(self, spark, sample_dir):
         report = modelling.model_version_reload(spark, sample_dir)
         size = gold_rows(spark, sample_dir).count()
