@@ -26,6 +26,7 @@ from faultdesk.plans.reporting import store_reports
 from faultdesk.schema import AUDIT
 from faultdesk.sources.lakehouse import Lakehouse
 from faultdesk.sources.messaging import Messenger
+from faultdesk.sources.scratch import materialize
 from faultdesk.sources.tables import Log
 
 # Live delivery audits its work this often, which bounds what a stopped run can send again.
@@ -126,5 +127,8 @@ def _due(alerts: DataFrame, attempts: DataFrame, retry_failed: bool) -> DataFram
 def _waves(schedule: DataFrame, per_second: float | None) -> Iterator[DataFrame]:
     length = schedule.count()
     size = max(1, int(per_second * WAVE.total_seconds()) if per_second else length)
+    if length > size:
+        # Once the positions are stored, a wave skips the row groups that hold none of its own.
+        schedule = materialize(schedule)
     for sent in range(0, length, size):
         yield schedule.where(F.col("posicion").between(sent + 1, sent + size))

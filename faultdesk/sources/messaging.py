@@ -1,11 +1,13 @@
 """Handing messages to the chat service. This code runs inside Spark tasks."""
 
 import json
+import math
 import os
 import sys
 import time
 import urllib.error
 import urllib.request
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -20,6 +22,8 @@ TOKEN_VARIABLE = "FAULTDESK_CHAT_TOKEN"
 SENT, SIMULATED, FAILED = "enviado", "simulado", "error"
 
 MESSAGES_PER_SECOND = 20
+# A sender that falls behind its timetable makes up for at most this many seconds.
+CATCH_UP_SECONDS = 0.1
 
 
 class SendError(Exception):
@@ -110,7 +114,11 @@ class Attempt(NamedTuple):
 
 
 class PacedSender:
-    """One of ``senders`` parallel users of a messenger, keeping to its share of the rate limit."""
+    """One of ``senders`` parallel users of a messenger, keeping to its share of the rate limit.
+
+    Tries follow a timetable, so sleeps that end late do not add up. Even while it catches up, a
+    sender starts no more tries in any second than its share, rounded up.
+    """
 
     def __init__(
         self, messenger: Messenger, senders: int, retry_waits: Iterable[float] = (1, 4)
@@ -118,7 +126,8 @@ class PacedSender:
         self._messenger = messenger
         self._gap = senders / messenger.per_second if messenger.per_second else 0
         self._retry_waits = tuple(retry_waits)
-        self._last_start = time.monotonic()
+        self._turn = time.monotonic()
+        self._starts = deque(maxlen=math.ceil((messenger.per_second or 1) / senders))
 
     def attempts(self, group: str | None, text: str | None, key: str) -> Iterator[Attempt]:
         """Send a message, trying again after transient errors, and report every try."""
@@ -138,10 +147,14 @@ class PacedSender:
                 return
 
     def _wait(self, at_least: float) -> None:
-        pause = max(at_least, self._last_start + self._gap - time.monotonic())
+        now = time.monotonic()
+        self._turn = max(self._turn + self._gap, now - CATCH_UP_SECONDS)
+        pause = max(at_least, self._turn - now)
+        if len(self._starts) == self._starts.maxlen:
+            pause = max(pause, self._starts[0] + len(self._starts) * self._gap - now)
         if pause > 0:
             time.sleep(pause)
-        self._last_start = time.monotonic()
+        self._starts.append(time.monotonic())
 
 
 def _attempt(status: str, error: str) -> Attempt:

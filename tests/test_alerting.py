@@ -6,16 +6,18 @@ import time
 import urllib.error
 from collections import Counter
 from datetime import datetime, timedelta, timezone
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
+from faultdesk.operators.delivery import send_schedule
 from faultdesk.plans import alerting
 from faultdesk.queries import alerting as queries
 from faultdesk.queries import streams
 from faultdesk.queries.crosscheck import statement
 from faultdesk.schema import AUDIT
 from faultdesk.session import side_by_side
+from faultdesk.sources import messaging
 from faultdesk.sources.messaging import TOKEN_VARIABLE, ChatGateway, DryRun, PacedSender, SendError
 from faultdesk.sources.tables import Log
 from tests.builders import frame, gold_of, ticket, values
@@ -128,6 +130,16 @@ def test_delivery_goes_out_in_waves_and_audits_what_it_cannot_send(queue):
     assert values(retried, "ticket", "status_envio") == {"failed": "simulado", "nowhere": "error"}
 
 
+def test_a_wave_asks_the_files_for_its_own_positions_only(spark, queue):
+    schedule = send_schedule(alerting.load_alerts(queue))
+    with patch.object(alerting, "WAVE", timedelta(seconds=1)):
+        waves = list(alerting._waves(schedule, per_second=3))
+    assert [sorted(row.posicion for row in wave.collect()) for wave in waves] == [[1, 2, 3], [4]]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = waves[1]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(posicion,4\)", plan)
+
+
 def test_a_missing_token_stops_the_run_before_it_claims_anything(queue):
     with pytest.raises(Exception, match=f"{TOKEN_VARIABLE} is not set"):
         alerting.deliver_alerts(queue, ChatGateway("https://chat.invalid"))
@@ -198,3 +210,40 @@ def test_a_sender_keeps_to_its_share_of_the_rate_limit():
     for _ in range(10):
         list(sender.attempts("GRP_NOC_SUR", "hola", "key"))
     assert time.monotonic() - began >= 10 * 4 / 100
+
+
+class LateClock:
+    """A clock on which every sleep ends two milliseconds late."""
+
+    now = 0.0
+
+    def monotonic(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds + 0.002
+
+
+def start_times(count, stalls):
+    """When a sender with a share of 100 a second starts each message, if some are slow."""
+    clock, starts = LateClock(), []
+
+    def send(*_):
+        starts.append(clock.now)
+        clock.now += stalls.get(len(starts), 0)
+
+    with patch.object(messaging, "time", clock):
+        sender = PacedSender(Mock(per_second=400, send=send), senders=4)
+        for _ in range(count):
+            list(sender.attempts("GRP_NOC_SUR", "hola", "key"))
+    return starts
+
+
+def test_sleeps_that_end_late_do_not_add_up():
+    assert 10 <= start_times(1000, stalls={})[-1] < 10.05
+
+
+def test_catching_up_never_exceeds_the_share_of_any_second():
+    starts = start_times(1000, stalls={50: 0.08, 300: 5, 420: 0.3})
+    assert min(later - earlier for earlier, later in zip(starts, starts[100:])) >= 1
+    assert max(Counter(starts).values()) <= 100 * messaging.CATCH_UP_SECONDS + 2
