@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from faultdesk.functions.decision import ACTIONS, OUTCOMES, PROBABILITIES
-from faultdesk.ml import backtest
+from faultdesk.ml import backtest, features
 from faultdesk.ml.features import Encoding, Inputs, one_hot
 from faultdesk.ml.forest import ACTION_RECIPE, Classifier, fitting_rows
 from faultdesk.ml.registry import ModelRegistry
@@ -84,6 +84,20 @@ class TestEncoding:
         assert names == ["x", "constant", "flag", "kind_z", "kind_é"]
         assert values(vectors, "kind", "v") == {"é": [2, 0, 1, 0, 1], "new": [0, 0, 0, 0, 0]}
 
+    def test_encodings_that_are_looked_up_together_keep_their_own_numbers(self, spark):
+        def rows(*pairs):
+            return spark.createDataFrame(pairs, "kind string, zone string")
+
+        encodings = {
+            "one": Encoding.fit(rows(("b", "b"), ("c", "x")), Inputs(categories=("kind", "zone"))),
+            "other": Encoding.fit(rows(("", "x"), ("b", "x")), Inputs(categories=("kind",))),
+            "neither": Encoding.fit(rows(("b", "x")), Inputs()),
+        }
+        asked = rows(("b", "x"), ("b", "x"), ("", "b"), (None, ""))
+        expected = [("b", "x", [0, 3], [1], [])] * 2
+        expected += [("", "b", [-1, 2], [0], []), (None, "", [-1, -1], [-1], [])]
+        assert_same_rows(features.with_places(asked, encodings).collect(), expected)
+
     def test_a_constant_stays_constant_across_tasks(self, spark):
         rows = spark.range(0, 1000, numPartitions=7).selectExpr("0.1D AS x", "0.217D AS y")
         assert Encoding.fit(rows, Inputs(numbers=("x", "y"))).deviations == {"x": 0, "y": 0}
@@ -153,6 +167,31 @@ class TestRegistry:
         assert len(largest_tasks) == 4 and max(largest_tasks) <= 20
         assert_same_rows(report.collect(), [("1", 1, 22, size, 0), ("ultima", 2, 20, size, 0)])
 
+    def test_tasks_stay_short_when_categories_cannot_be_broadcast(self, spark, lake):
+        size = 40 * spark.sparkContext.defaultParallelism
+        gold = gold_of(spark, [ticket(), ticket(**POWER_CUT)] * (size // 2))
+        score, results = Classifier.score, []
+
+        def watched(*arguments, **options):
+            results.append(score(*arguments, **options))
+            return results[-1]
+
+        with (
+            session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+            patch.object(training, "COMPARED_ROWS_PER_TASK", 10),
+            patch.object(Classifier, "score", watched),
+        ):
+            training.verify_saved_versions(gold, training.action_models(lake), SMALL_FOREST)
+            scored = results[-1].selectExpr("spark_partition_id() AS task", "*").collect()
+        assert len(scored) == size and max(Counter(row.task for row in scored).values()) <= 20
+        assert all((row.before_0, row.before_1) == (row.after_0, row.after_1) for row in scored)
+
+    def test_the_four_forests_share_one_python_worker_per_task(self, spark, lake):
+        gold = gold_of(spark, [ticket(), ticket(**POWER_CUT)] * 4)
+        report = training.verify_saved_versions(gold, training.action_models(lake), SMALL_FOREST)
+        plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert [step.count("vote(") for step in plan if "ArrowEvalPython" in step] == [4]
+
     def test_full_size_forests_predict_as_before_when_reloaded(self, spark, sample_dir):
         report = modelling.model_version_reload(spark, sample_dir)
         size = gold_rows(spark, sample_dir).count()
